@@ -18,7 +18,6 @@ HOSPITAL_PLACE = "3"
 # death_cause.code: the chain runs from the immediate cause (1) back to its origin (3).
 # Line 4 holds the external cause and line 5 any other conditions.
 CHAIN_LINES = (1, 2, 3)
-EXTERNAL_LINE = 4
 SHOWN_LINES = (1, 2, 3, 4, 5)
 
 # address.kind

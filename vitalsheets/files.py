@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -34,9 +36,18 @@ class Folder:
         if self._system.exists(new) or not self._system.rename(old, new):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._location):
-            raise FileExistsError(self.path)
-        self.create()
+
+class ScratchFolder(Folder):
+    """A subfolder under a new random name. It is the only kind of folder that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
         self._system.deleteOnExit(self._location)

@@ -35,7 +35,7 @@ def clinic_mortality(
         .selectExpr("pid AS agent", "lpu_reg_name AS clinic", "report_year")
         .distinct()
     )
-    died = deaths(extract.cert).selectExpr("agent", "year(date_death) AS report_year", "true AS died")
+    died = deaths(extract.cert).selectExpr("agent", "year(date_death) AS report_year", "1 AS died")
     return (
         attached.join(died.distinct(), ["agent", "report_year"], "left")
         .groupBy("clinic", "report_year")

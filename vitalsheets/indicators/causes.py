@@ -15,6 +15,15 @@ from vitalsheets.plans.deaths import deaths
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import checkpoint
 
+# Hash buckets per wording that can be frequent. Only one in this many buckets can then be heavy.
+BUCKETS_PER_FREQUENT_WORDING = 64
+
+# The exact count of every wording, against which the tests check the frequent ones.
+WORDING_COUNTS_SQL = """
+SELECT trim(regexp_replace(lower(disease), ' +', ' ', 'g'), ' ') AS wording, count(*)
+FROM causes WHERE wording <> '' GROUP BY wording
+"""
+
 
 def leading_causes(spark: SparkSession, source: str, *, top: int = 10) -> DataFrame:
     """Rank the categories of the underlying causes of death by year, sex and age band."""
@@ -24,7 +33,8 @@ def leading_causes(spark: SparkSession, source: str, *, top: int = 10) -> DataFr
         deaths(extract.cert)
         .where(F.col("sex").isin(FEMALE, MALE))
         .where("date_death IS NOT NULL AND full_years >= 0")
-        .withColumns({"death_year": F.year("date_death"), "age_band": age_band(F.col("full_years"))})
+        .withColumn("death_year", F.year("date_death"))
+        .withColumn("age_band", age_band(F.col("full_years")))
         .join(underlying_codes(extract.death_cause), "cert_id")
         .groupBy(*strata, F.substring("underlying_mkb", 1, 3).alias("category"))
         .agg(F.count("*").alias("deaths"))
@@ -46,8 +56,9 @@ def cause_combinations(
     """Pairs and triples of categories that often share a certificate, and their lift over chance.
 
     A set is frequent if it stands on ``at_least`` certificates and on one in ``one_in`` of them.
-    As in the Apriori algorithm, only frequent categories are paired and only frequent pairs are
-    extended. Certificates with the same categories are handled as one weighted basket.
+    Certificates with the same categories are handled as one weighted basket. A basket holds at most
+    2,600 categories, a letter and two digits each, however many rows its certificates have. As in
+    the Apriori algorithm, only frequent pairs are extended to triples.
     """
     baskets = checkpoint(_baskets(Extract(spark, source)))
     total = baskets.agg(F.sum("count")).first()[0] or 0
@@ -56,14 +67,8 @@ def cause_combinations(
     def count_frequent(sets: DataFrame, *members: str) -> DataFrame:
         return sets.groupBy(*members).agg(F.sum("count").alias("certificates")).where(frequent)
 
-    singles = count_frequent(baskets.withColumn("a", F.explode("basket")), "a")
-    # One row of at most 2,600 entries, as a category is a letter and two digits.
-    entries = F.collect_list(F.struct("a", F.try_divide("certificates", F.lit(total))))
-    shares = checkpoint(singles.agg(F.map_from_entries(entries))).scalar()
-
     paired = (
-        baskets.withColumn("basket", F.array_intersect("basket", F.map_keys(shares)))
-        .withColumn("a", F.explode("basket"))
+        baskets.withColumn("a", F.explode("basket"))
         .withColumn("b", F.explode("basket"))
         .where("a < b")
     )
@@ -74,6 +79,10 @@ def cause_combinations(
         .where("b < c")
     )
     sets = pairs.unionByName(count_frequent(extended, "a", "b", "c"), allowMissingColumns=True)
+
+    singles = count_frequent(baskets.withColumn("a", F.explode("basket")), "a")
+    entries = F.collect_list(F.struct("a", F.col("certificates") / total))
+    shares = singles.agg(F.map_from_entries(entries)).scalar()
     by_chance = shares[F.col("a")] * shares[F.col("b")] * F.coalesce(shares[F.col("c")], F.lit(1))
     return sets.select(
         F.concat_ws("+", "a", "b", "c").alias("categories"),
@@ -86,22 +95,27 @@ def cause_combinations(
 def approx_frequent_diagnoses(spark: SparkSession, source: str, *, one_in: int = 1000) -> DataFrame:
     """Find the free-text diagnoses that stand on at least one in ``one_in`` cause rows.
 
-    Most wordings are rare, and counting them all would shuffle nearly every text. A first pass
-    keeps a fixed number of counters per task, which cannot miss a frequent wording. A second pass
-    counts those candidates exactly.
+    Most wordings are rare, and counting them all would shuffle nearly every text. A first pass only
+    counts a fixed number of hash buckets. A frequent wording makes its bucket frequent, so the
+    second pass need count just the wordings in those few buckets, and the counts come out exact.
     """
-    wordings = Extract(spark, source).death_cause.where(F.trim("disease") != "")
-    wordings = wordings.select(wording("disease").alias("text"))
-    counters = wordings.freqItems(["text"], support=1 / (2 * one_in))
-    candidates = checkpoint(counters.select(F.explode("text_freqItems").alias("wording")))
-    # The rows of all other wordings are counted under null.
-    counts = checkpoint(
-        wordings.join(broadcast_if_small(candidates), F.col("text") == F.col("wording"), "left")
+    buckets = F.lit(BUCKETS_PER_FREQUENT_WORDING * one_in)
+    rows = (
+        Extract(spark, source)
+        .death_cause.where(F.trim("disease") != "")
+        .select(wording("disease").alias("wording"))
+        .withColumn("bucket", F.pmod(F.xxhash64("wording"), buckets))
+    )
+    bucket_counts = checkpoint(rows.groupBy("bucket").count())
+    total = bucket_counts.agg(F.sum("count")).first()[0] or 0
+    frequent = F.col("count") * one_in >= total
+    return (
+        rows.join(broadcast_if_small(bucket_counts.where(frequent)), "bucket", "left_semi")
         .groupBy("wording")
-        .agg(F.count("*").alias("estimated_rows"))
+        .count()
+        .where(frequent)
+        .withColumnRenamed("count", "estimated_rows")
     )
-    total = counts.agg(F.sum("estimated_rows")).scalar()
-    return counts.where(F.col("wording").isNotNull() & (F.col("estimated_rows") * one_in >= total))
 
 
 def _baskets(extract: Extract) -> DataFrame:

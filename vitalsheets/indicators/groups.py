@@ -17,6 +17,12 @@ from vitalsheets.sources.extract import Extract
 # Quantile summaries of this size are off by at most 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 2000
 
+# All ages of each group and sex, against which the tests check the percentiles.
+SORTED_AGES_SQL = """
+SELECT report_id, sex, list_sort(list(death_day - birth_day))
+FROM deaths JOIN members USING (id) WHERE sex IN (0, 1) AND birth_day <= death_day GROUP BY ALL
+"""
+
 
 def monthly_group_deaths(
     spark: SparkSession,
@@ -71,17 +77,19 @@ def facility_place_summary(
         "place": ["report_id", "in_hospital"],
         "total": ["report_id"],
     }
-    columns = ["report_id", "breakdown", "lpu", "in_hospital", "certificates", "persons", "mean_age"]
+    figures = {
+        "certificates": F.count("*"),
+        "persons": F.count_distinct("agent"),
+        "mean_age": F.avg("full_years"),
+    }
     return (
         with_groups(rows, extract.death_cause, extract.report_rule)
         .groupingSets(list(breakdowns.values()), *breakdowns["facility_place"])
         .agg(
             F.lit(list(breakdowns))[F.grouping_id().cast("int")].alias("breakdown"),
-            F.count("*").alias("certificates"),
-            F.count_distinct("agent").alias("persons"),
-            F.avg("full_years").alias("mean_age"),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
-        .select(*columns)
+        .select("report_id", "breakdown", "lpu", "in_hospital", *figures)
     )
 
 

@@ -16,6 +16,14 @@ from vitalsheets.sources.extract import Extract
 # A HyperLogLog sketch with 2**14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# The exact numbers of stays and persons, against which the tests check the estimates.
+EXACT_PATIENTS_SQL = """
+SELECT report_id, time_span, count(*), count(DISTINCT agent)
+FROM (SELECT *, unnest([strftime(date_in, '%Y-%m'), strftime(date_in, '%Y'), 'all']) AS time_span
+      FROM stays JOIN code_groups USING (mkb))
+WHERE date_in IS NOT NULL AND agent IS NOT NULL GROUP BY ALL
+"""
+
 
 def fatal_outcome_facilities(spark: SparkSession, source: str) -> DataFrame:
     """Count deaths by the issuing facility and the hospital whose case record shows the death."""

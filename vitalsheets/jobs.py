@@ -55,6 +55,7 @@ from vitalsheets.registry.register import certificate_register_merge
 from vitalsheets.reports.ad_hoc import diagnosis_line_list, diagnosis_line_list_outcome
 from vitalsheets.reports.delivery import report_files_readback
 from vitalsheets.reports.forms import (
+    corrected_hospital_reports,
     custom_catalogue_reports,
     hospital_reports,
     sorted_line_lists,
@@ -83,6 +84,7 @@ JOBS = (
     diagnosis_line_list_outcome,
     request_periods,
     request_population_counts,
+    corrected_hospital_reports,
     source_snapshot_load,
     certificate_register_merge,
     pseudonymised_extract,

@@ -14,12 +14,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalsheets.functions.logic import all_of
 from vitalsheets.functions.text import comparable_name, wording
 from vitalsheets.operators.graphs import connected_components
-from vitalsheets.operators.joins import with_group_totals
+from vitalsheets.operators.joins import skew_join, with_group_totals
 from vitalsheets.plans.deaths import certificates
 from vitalsheets.plans.persons import addresses_on, death_days, join_on_death_day
 from vitalsheets.sources.extract import Extract
@@ -58,26 +59,17 @@ def probabilistic_person_linkage(
     """
     profiles = materialize(_profiles(Extract(spark, source)))
     probabilities = fit(count_patterns(profiles)).match_probabilities()
-    convincing = [pattern for pattern in PATTERNS[1:] if probabilities[pattern] >= threshold]
-
-    members = with_group_totals(
-        _keyed(profiles, convincing).select("cert_id", "pattern", "key"),
-        ["key", "pattern"],
-        {"first_id": F.min("cert_id"), "members": F.count("*")},
-        spread_by="cert_id",
-        having=F.col("members") > 1,
-    )
-    probability = F.lit(probabilities.tolist())[F.col("pattern")]
-    links = materialize(members.groupBy("cert_id", "first_id").agg(F.max(probability).alias("p")))
+    links = materialize(_links(profiles, probabilities, threshold))
     persons = with_group_totals(
-        connected_components(links.selectExpr("cert_id AS a", "first_id AS b")),
+        connected_components(links),
         ["component"],
         {"person_id": F.min("node"), "certificates": F.count("*")},
         spread_by="node",
     )
+    ends = links.selectExpr("explode(array(a, b)) AS cert_id", "p")
     return (
         profiles.join(persons.withColumnRenamed("node", "cert_id"), "cert_id", "left")
-        .join(links.groupBy("cert_id").agg(F.max("p").alias("p")), "cert_id", "left")
+        .join(ends.groupBy("cert_id").agg(F.max("p").alias("p")), "cert_id", "left")
         .selectExpr(
             "cert_id",
             "agent",
@@ -148,12 +140,37 @@ def _profiles(extract: Extract) -> DataFrame:
     )
 
 
+def _links(profiles: DataFrame, probabilities: np.ndarray, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``, probability ``p``) that connect all pairs which reach the threshold.
+
+    Agreeing in more fields only adds evidence, so grouping by the smallest convincing sets of
+    fields finds every such pair.
+    """
+    convincing = [pattern for pattern in PATTERNS[1:] if probabilities[pattern] >= threshold]
+    smallest = [
+        pattern
+        for pattern in convincing
+        if not any(other != pattern and other & pattern == other for other in convincing)
+    ]
+    members = with_group_totals(
+        _keyed(profiles, smallest).selectExpr("cert_id AS a", "pattern", "key"),
+        ["key", "pattern"],
+        {"b": F.min("a"), "members": F.count("*")},
+        spread_by="a",
+        having=F.col("members") > 1,
+    )
+    links = members.where("a <> b").select("a", "b").distinct()
+    for end in ("a", "b"):
+        fields = profiles.select(F.col("cert_id").alias(end), F.struct(*FIELDS).alias(f"of_{end}"))
+        links = skew_join(links, fields, [end])
+    bits = (f"if(of_a.{name} = of_b.{name}, {1 << bit}, 0)" for bit, name in enumerate(FIELDS))
+    probability = F.lit(probabilities.tolist())[F.expr(" + ".join(bits))]
+    return links.select("a", "b", probability.alias("p"))
+
+
 def _keyed(profiles: DataFrame, patterns: Iterable[int]) -> DataFrame:
     """Each profile once per pattern whose fields it has, with a ``key`` of their values."""
     rows = profiles.withColumn("pattern", F.explode(F.lit(list(patterns)).cast("array<int>")))
-    parts = [F.expr(f"if(getbit(pattern, {bit}) = 1, {name}, 0)") for bit, name in enumerate(FIELDS)]
-    return rows.where(_all_present(parts)).withColumn("key", F.xxhash64(*parts))
-
-
-def _all_present(parts: list[Column]) -> Column:
-    return F.greatest(*(part.isNull() for part in parts)) == F.lit(False)
+    parts = [F.expr(f"if(pattern & {1 << bit} > 0, {name}, 0)") for bit, name in enumerate(FIELDS)]
+    complete = all_of(part.isNotNull() for part in parts)
+    return rows.where(complete).withColumn("key", F.xxhash64(*parts))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalsheets.operators.graphs import find_roots
 from vitalsheets.operators.joins import skew_join
+from vitalsheets.plans.deaths import replacements
 from vitalsheets.sources.extract import Extract
 
 
@@ -17,7 +18,7 @@ def replacement_chains(spark: SparkSession, source: str) -> DataFrame:
     ends is ``looped`` and has no root.
     """
     cert = Extract(spark, source).cert
-    named = cert.where("prev_id <> id").selectExpr("id AS node", "prev_id AS parent")
+    named = replacements(cert).selectExpr("id AS node", "prev_id AS parent")
     walks = find_roots(skew_join(named, cert.selectExpr("id AS parent"), ["parent"], "left_semi"))
     return cert.join(walks, F.col("id") == F.col("node"), "left").selectExpr(
         "id AS cert_id",

@@ -64,7 +64,7 @@ class CauseCoder:
 
     def suggest(self, texts: DataFrame) -> DataFrame:
         """Add a ``suggested_category`` to distinct rows that have a ``disease``."""
-        best = F.min_by("category", F.when(F.col("score").isNotNull(), F.expr("(-score, category)")))
+        best = F.expr("min_by(category, (-score, category)) FILTER (WHERE score IS NOT NULL)")
         return (
             skew_join(_with_clues(texts), self.votes, ["clue"], "left")
             .groupBy(*texts.columns, "category")
@@ -84,7 +84,8 @@ def cause_code_model(
     """Learn from causes entered before a day, store the model, and code each wording since."""
     death_cause = Extract(spark, source).death_cause
     new = F.col("entered_at") >= midnight(new_since)
-    coder = CauseCoder.fit(death_cause.where(~new)).save(output_folder(spark, output, "cause-coder"))
+    folder = output_folder(spark, output, "cause-coder")
+    coder = CauseCoder.fit(death_cause.where(~new)).save(folder)
     wordings = death_cause.where(new & F.col("disease").isNotNull()).groupBy("disease")
     return coder.suggest(wordings.agg(F.count("*").alias("cause_rows")))
 

@@ -90,4 +90,5 @@ def _nearest(centres: dict[int, np.ndarray]) -> Column:
 def _squared_distance(centre: np.ndarray) -> Column:
     """From the empty profile it is the centre's squared length; each letter adds 1 - 2 x share."""
     steps = F.expr(f"array({', '.join(f'{step:.17e}D' for step in 1 - 2 * centre)})")
-    return F.aggregate("positions", F.lit(float(centre @ centre)), lambda sum_, bit: sum_ + steps[bit])
+    from_empty = F.lit(float(centre @ centre))
+    return F.aggregate("positions", from_empty, lambda so_far, bit: so_far + steps[bit])

@@ -95,11 +95,11 @@ def underlying_cause_selection(
     died = deaths(extract.cert).select("cert_id")
     selected = materialize(select_causes(extract.death_cause).join(died, "cert_id", "left_semi"))
 
-    filed = match_rules(chain_causes(extract.death_cause), group_rules(rule_table(spark, catalogue)))
-    due = match_rules(
-        selected.selectExpr("cert_id", "underlying_mkb AS mkb"),
-        group_rules(rule_table(spark, as_labelled(catalogue))),
+    written, labelled = (
+        group_rules(rule_table(spark, reading)) for reading in (catalogue, as_labelled(catalogue))
     )
+    filed = match_rules(chain_causes(extract.death_cause), written)
+    due = match_rules(selected.selectExpr("cert_id", "underlying_mkb AS mkb"), labelled)
     groups = stack(
         rows.select("cert_id", F.col("report_id").alias(name))
         for name, rows in (("filed", filed), ("due", due))

@@ -36,7 +36,8 @@ def latest_events(moments: DataFrame, events: DataFrame, keys: Sequence[str]) ->
         .withColumn("day", F.to_date("at"))
     )
 
-    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     carried_over = (
         timeline.groupBy(*keys, "day")
         .agg(*summary)

@@ -14,12 +14,13 @@ from pyspark.sql.types import StructType
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Settings written in code as a table.
 
-    Passed through Arrow it becomes part of the plan, with a known size, and reading it starts no
-    Python worker.
+    Passed through Arrow it becomes part of the plan, with a known size. Reading it takes a single
+    task and no Python worker.
     """
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    table = pa.Table.from_pylist(records, to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared).coalesce(1)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

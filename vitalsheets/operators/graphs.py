@@ -6,7 +6,7 @@ written to shared storage, which keeps plans short and bounds the work lost with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import stack
@@ -109,10 +109,13 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    rank = {name: F.xxhash64(F.lit(seed), name) for name in ("a", "b", "lower_end")}
-    lower_end = F.when(rank["a"] <= rank["b"], F.col("a")).otherwise(F.col("b"))
+    def rank(node: str) -> Column:
+        # The first pass goes by the ids themselves, which folds any star around its lowest id.
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
+
+    lower_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
         .groupBy("node")
-        .agg(F.min_by("lower_end", rank["lower_end"]).alias("component"))
+        .agg(F.min_by("lower_end", rank("lower_end")).alias("component"))
     )

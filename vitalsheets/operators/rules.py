@@ -15,7 +15,7 @@ _NON_ASCII = 128
 _SECOND_CHARACTER_CLASSES = 12
 
 
-def match_rules(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
+def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Label rows by the rules (``op``, ``lo``, ``hi``) that their ``mkb`` satisfies.
 
     The rules' other columns are the label. A row comes out once per label, however many of the
@@ -34,10 +34,11 @@ def match_rules(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFr
         & (code < F.col("_until"))
     )
     if is_small(index):
+        # An index this small is tidied in one task, which spares it a shuffle.
         index = F.broadcast(_without_overlaps(index.coalesce(1), label))
-        return rows.join(index, matches, how).select(*rows.columns, *label)
+        return rows.join(index, matches).select(*rows.columns, *label)
     codes = rows.select("mkb").distinct().join(_without_overlaps(index, label), matches)
-    return skew_join(rows, codes.select("mkb", *label), ["mkb"], how)
+    return skew_join(rows, codes.select("mkb", *label), ["mkb"])
 
 
 def _index(rules: DataFrame, label: Sequence[str]) -> DataFrame:

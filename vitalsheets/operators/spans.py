@@ -42,27 +42,19 @@ def aggregate_covering_spans(
     Returns:
         One row per key, ``day`` and ``by`` value that some span covers.
     """
-    # A set of distinct days is bounded by the calendar, however many rows its key has.
-    calendars = (
-        asked.dropna(subset=[*keys, "day"]).groupBy(*keys).agg(F.collect_set("day").alias("days"))
-    )
-    few = F.size("days") <= FEW_DAYS
+    calendars = _calendars(asked, keys)
+    met = skew_join(spans, calendars.drop("days"), keys)
     aggregates = [combine(name).alias(name) for name, combine in measures.items()]
 
-    day = F.col("day")
-    compared = (
-        skew_join(spans, calendars.where(few), keys)
-        .withColumn("day", F.explode("days"))
-        .where(day.between(F.coalesce("first_day", day), F.coalesce("last_day", day)))
+    compared = met.selectExpr("*", "explode(few_days) AS day").where(
+        "day BETWEEN coalesce(first_day, day) AND coalesce(last_day, day)"
     )
-
-    crowded = _with_range(calendars.where(~few))
     block = [*keys, "level", "block"]
     through_blocks = (
-        _blocks_of_spans(skew_join(spans, crowded.drop("days"), keys))
+        _blocks_of_spans(met.where("few_days IS NULL"))
         .groupBy(*block, *by)
         .agg(*aggregates)
-        .join(_blocks_of_days(crowded, keys), block)
+        .join(_blocks_of_days(calendars.where("few_days IS NULL"), keys), block)
     )
 
     columns = [*keys, "day", *by, *measures]
@@ -72,20 +64,31 @@ def aggregate_covering_spans(
     return stack(covering).groupBy(*keys, "day", *by).agg(*aggregates)
 
 
-def _with_range(calendars: DataFrame) -> DataFrame:
-    """Add each key's first and last asked day, and the level of a block that holds them both."""
-    return calendars.selectExpr(
-        "*", "array_min(days) AS origin", "array_max(days) AS horizon"
-    ).selectExpr("*", "length(bin(datediff(horizon, origin))) AS top_level")
+def _calendars(asked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's asked days, the first and last of them, and the level of a block that holds all.
+
+    A set of distinct days is bounded by the calendar, however many rows its key has.
+    """
+    return (
+        asked.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "day")))
+        .groupBy(*keys)
+        .agg(F.collect_set("day").alias("days"))
+        .selectExpr(
+            "*",
+            f"if(size(days) <= {FEW_DAYS}, days, NULL) AS few_days",
+            "array_min(days) AS origin",
+            "array_max(days) AS horizon",
+            "length(bin(datediff(array_max(days), array_min(days)))) AS top_level",
+        )
+    )
 
 
 def _blocks_of_days(calendars: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The block of each level that holds each asked day. Blocks are counted from the origin."""
     return (
-        calendars.select(*keys, "origin", "top_level", F.explode("days").alias("day"))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), "top_level")))
-        .withColumn("block", F.expr("shiftright(datediff(day, origin), level)"))
-        .select(*keys, "day", "level", "block")
+        calendars.selectExpr(*keys, "origin", "top_level", "explode(days) AS day")
+        .selectExpr("*", "explode(sequence(0, top_level)) AS level")
+        .selectExpr(*keys, "day", "level", "shiftright(datediff(day, origin), level) AS block")
     )
 
 

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from vitalsheets.codes import CHAIN_LINES, SHOWN_LINES
 from vitalsheets.plans.columns import CAUSE_FIELDS
 
+# What a cause row puts into each cause column: its fields on its own line, and null elsewhere.
+CAUSE_CELLS = {
+    f"{shown}_{line}": f"if(code = {line}, {source}, NULL)"
+    for line in SHOWN_LINES
+    for shown, source in CAUSE_FIELDS.items()
+}
+
 
 def causes(death_cause: DataFrame) -> DataFrame:
     """All cause rows, by ``cert_id``."""
@@ -29,21 +36,13 @@ def shown_causes(death_cause: DataFrame) -> DataFrame:
     return causes(death_cause).where(F.col("code").isin(*SHOWN_LINES))
 
 
-def cause_cells() -> dict[str, Column]:
-    """What a cause row puts into each cause column: its fields on its own line, null elsewhere."""
-    return {
-        f"{shown}_{line}": F.expr(f"if(code = {line}, {source}, NULL)")
-        for line in SHOWN_LINES
-        for shown, source in CAUSE_FIELDS.items()
-    }
-
-
 def pivot_causes(rows: DataFrame, *keys: str) -> DataFrame:
     """Turn each group's cause rows into the cause columns.
 
     Where a line was entered in several versions, each field takes its own greatest text.
     """
-    return rows.groupBy(*keys).agg(*(F.max(cell).alias(name) for name, cell in cause_cells().items()))
+    maxima = (F.expr(f"max({cell}) AS {name}") for name, cell in CAUSE_CELLS.items())
+    return rows.groupBy(*keys).agg(*maxima)
 
 
 def underlying_codes(death_cause: DataFrame) -> DataFrame:
@@ -57,8 +56,9 @@ def underlying_codes(death_cause: DataFrame) -> DataFrame:
 
 
 def letter_sets(rows: DataFrame, letters: str) -> DataFrame:
-    """Which of the letters each certificate's codes start with: bit i of ``letter_bits`` for the
-    i-th. Certificates with none of them get no row.
+    """Which of the letters each certificate's codes start with.
+
+    Bit i of ``letter_bits`` stands for letter i. Certificates with none of them get no row.
     """
     return (
         rows.withColumn("position", F.position(F.substring("mkb", 1, 1), F.lit(letters)))

@@ -34,6 +34,11 @@ def deaths(cert: DataFrame, period: Period | None = None) -> DataFrame:
     return certificates(selected)
 
 
+def replacements(cert: DataFrame) -> DataFrame:
+    """The certificates that name another one, known or not, as the one they replace."""
+    return cert.where("prev_id <> id")
+
+
 def shown_sex() -> Column:
     """Sex as the forms code it: 2 for a woman and 1 for anyone else, known or not."""
     return F.when(F.col("sex") == FEMALE, 2).otherwise(1)

@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from enum import Enum
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalsheets.operators.frames import stack
 from vitalsheets.plans.catalogues import (
     CORONARY_CATEGORIES,
     HOSPITAL_CATALOGUE,
@@ -27,6 +26,7 @@ from vitalsheets.plans.populations import (
 )
 
 SHEET_KEY = ("form", "report_id", "sheet")
+SHEET_COLUMNS = (*SHEET_KEY, "column_count")
 
 
 class Outcome(Enum):
@@ -45,6 +45,13 @@ class Sheet:
     population: Population
     outcome: Outcome = Outcome.NEVER
 
+    def layout(self, coronary: Column) -> list[Column]:
+        """The ``sheet`` name and its ``column_count``, in a report that is coronary or not."""
+        always = F.lit(self.outcome is Outcome.ALWAYS)
+        wide = coronary if self.outcome is Outcome.CORONARY else always
+        count = F.when(wide, len(ALL_COLUMNS)).otherwise(len(COMMON_COLUMNS))
+        return [F.lit(self.name).alias("sheet"), count.alias("column_count")]
+
 
 @dataclass(frozen=True, eq=False)
 class Form:
@@ -71,14 +78,27 @@ class Form:
         """The labels, or the column names where none were given."""
         return ALL_COLUMNS if self.labels is None else self.labels
 
+    @property
+    def shows_outcomes(self) -> bool:
+        """Whether any sheet can have the outcome column."""
+        return any(sheet.outcome is not Outcome.NEVER for sheet in self.sheets)
+
     def rules(self, spark: SparkSession) -> DataFrame:
-        """The catalogue as a table, with the form's name."""
-        return rule_table(spark, self.catalogue).withColumn("form", F.lit(self.name))
+        """The catalogue as a table, with the ``form`` and whether each report is ``coronary``."""
+        mentioned = F.concat_ws(" ", "lo", "hi").rlike("|".join(CORONARY_CATEGORIES))
+        coronary = F.bool_or(mentioned).over(Window.partitionBy("report_id"))
+        rules = rule_table(spark, self.catalogue)
+        return rules.withColumns({"form": F.lit(self.name), "coronary": coronary})
+
+    def sheet_table(self, spark: SparkSession) -> DataFrame:
+        """Every sheet of the form, as rows of ``SHEET_COLUMNS``."""
+        layouts = F.array(*(F.struct(*sheet.layout(F.col("coronary"))) for sheet in self.sheets))
+        return self.rules(spark).select("form", "report_id", F.inline(layouts)).distinct()
 
     def fingerprint(self) -> str:
         """A digest that changes whenever the form would give other sheets."""
         if isinstance(self.catalogue, DataFrame):
-            rules = self.rules(self.catalogue.sparkSession)
+            rules = rule_table(self.catalogue.sparkSession, self.catalogue)
             digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
             catalogue = rules.agg(F.sum(digest)).first()[0]
         else:
@@ -95,11 +115,9 @@ class Form:
             raise ValueError(f"form {self.name} needs reports, each with a diagnosis rule")
 
     def _check_labels(self) -> None:
-        counts = {len(ALL_COLUMNS)}
-        if all(sheet.outcome is Outcome.NEVER for sheet in self.sheets):
-            counts.add(len(COMMON_COLUMNS))
-        if len(self.headers) not in counts:
-            raise ValueError(f"form {self.name} needs {min(counts)} labels, not {len(self.headers)}")
+        needed = len(ALL_COLUMNS if self.shows_outcomes else COMMON_COLUMNS)
+        if len(self.headers) not in (needed, len(ALL_COLUMNS)):
+            raise ValueError(f"form {self.name} needs {needed} labels, not {len(self.headers)}")
         names = [name.lower() for name in (*self.headers, *SHEET_KEY)]
         if not all(names) or len(set(names)) < len(names):
             raise ValueError(f"labels must be filled in and differ from each other and {SHEET_KEY}")
@@ -114,28 +132,3 @@ WORKING_AGE_FORM = Form(
     (Sheet("мужчины", WORKING_AGE_MEN), Sheet("женщины", WORKING_AGE_WOMEN)),
 )
 STANDARD_FORMS = (HOSPITAL_FORM, WORKING_AGE_FORM)
-
-
-def sheet_table(spark: SparkSession, forms: Sequence[Form]) -> DataFrame:
-    """Every sheet of the forms: form, report_id, sheet and its column_count."""
-    return stack(_sheets_of(spark, form) for form in forms)
-
-
-def _sheets_of(spark: SparkSession, form: Form) -> DataFrame:
-    mentions_coronary = F.concat_ws(" ", "lo", "hi").rlike("|".join(CORONARY_CATEGORIES))
-    reports = (
-        form.rules(spark)
-        .groupBy("form", "report_id")
-        .agg(F.bool_or(mentions_coronary).alias("coronary"))
-    )
-    narrow, wide = F.lit(len(COMMON_COLUMNS)), F.lit(len(ALL_COLUMNS))
-    widths = {
-        Outcome.NEVER: narrow,
-        Outcome.CORONARY: F.when(F.col("coronary"), wide).otherwise(narrow),
-        Outcome.ALWAYS: wide,
-    }
-    sheets = [
-        F.struct(F.lit(sheet.name).alias("sheet"), widths[sheet.outcome].alias("column_count"))
-        for sheet in form.sheets
-    ]
-    return reports.select("form", "report_id", F.inline(F.array(*sheets)))

@@ -1,9 +1,7 @@
-"""Narrow an extract to a batch of certificates, so that an update shuffles only their rows."""
+"""Narrow the source tables to a batch of certificates, so an update shuffles only their rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,28 +11,37 @@ from vitalsheets.sources.extract import Extract
 _BYTES_PER_ID = 16
 
 
-def id_filter(rows: DataFrame, column: str) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that keeps the rows of a table whose given column is among these ids.
+class BatchIds:
+    """The ids in some columns of a batch, measured once."""
 
-    The ids are measured once. Their range lets a scan skip files, and if there are few enough
-    they are broadcast, so that the rest of the table is never shuffled.
-    """
-    ids = rows.select(F.col(column).alias("_id"))
-    count, lowest, highest = ids.agg(F.count("*"), F.min("_id"), F.max("_id")).first()
-    ids = F.broadcast(ids) if count * _BYTES_PER_ID <= BROADCAST_BYTES else ids.distinct()
+    def __init__(self, batch: DataFrame, *columns: str) -> None:
+        self._batch = batch
+        ranges = (F.array(F.min(column), F.max(column)) for column in columns)
+        count, *bounds = batch.agg(F.count("*"), *ranges).first()
+        self._bounds = dict(zip(columns, bounds, strict=True))
+        self._few = count * _BYTES_PER_ID <= BROADCAST_BYTES
 
-    def keep(table: DataFrame, key: str) -> DataFrame:
-        in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-        return in_range.join(ids, F.col(key) == F.col("_id"), "left_semi")
+    def narrow(self, table: DataFrame, key: str, column: str) -> DataFrame:
+        """Drop rows of a table whose ``key`` is not in the batch's ``column``, without a shuffle.
 
-    return keep
+        The range of the ids lets the scan skip files. If there are few enough ids to broadcast,
+        only matching rows remain; otherwise the join that follows has to drop the rest.
+        """
+        in_range = table.where(F.col(key).between(*map(F.lit, self._bounds[column])))
+        if not self._few:
+            return in_range
+        ids = F.broadcast(self._batch.select(F.col(column).alias("_id")))
+        return in_range.join(ids, F.col(key) == F.col("_id"), "left_semi")
 
 
 def for_certificates(extract: Extract, cert: DataFrame) -> Extract:
-    """The extract with these certificates in place of its own, and their causes and places."""
-    keep = id_filter(cert, "id")
+    """The extract with these certificates in place of its own, and little that is about others."""
+    batch = BatchIds(cert, "id", "agent")
     return extract.replacing(
         cert=cert,
-        death_cause=keep(extract.death_cause, "pid"),
-        death_content=keep(extract.death_content, "pid"),
+        death_cause=batch.narrow(extract.death_cause, "pid", "id"),
+        death_content=batch.narrow(extract.death_content, "pid", "id"),
+        registration=batch.narrow(extract.registration, "pid", "agent"),
+        address=batch.narrow(extract.address, "agent", "agent"),
+        medcard=batch.narrow(extract.medcard, "agent", "agent"),
     )

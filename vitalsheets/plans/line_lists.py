@@ -1,9 +1,10 @@
 """The line lists of any number of forms, reports and sheets, made in one pass.
 
-The pass has two phases. *Selection* reads only short columns and settles which certificate stands
-on which sheet, which leaves a small share of them. *Description* fetches the long texts, the
-addresses and the clinics for that share alone. Every table with several rows per certificate or
-person is reduced before it is joined, so rows multiply only where a list really shows several.
+1. *Selection* reads only short columns and settles which certificates stand on some sheet.
+2. *Description* fetches the long texts, addresses, clinics and outcomes for those alone, once per
+   certificate. Each of these tables is reduced before it is joined, so rows multiply only where a
+   list really shows several.
+3. *Distribution* copies each described row to its sheets and merges the rows that look the same.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from vitalsheets.functions.dates import day_text
 from vitalsheets.functions.logic import any_of
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import broadcast_if_small, skew_join
+from vitalsheets.operators.joins import skew_join
 from vitalsheets.operators.rules import match_rules
 from vitalsheets.periods import Period
-from vitalsheets.plans.catalogues import CERTIFICATE, LINE
-from vitalsheets.plans.causes import causes, in_chain, pivot_causes
+from vitalsheets.plans.catalogues import LINE
+from vitalsheets.plans.causes import causes, chain_causes, in_chain, pivot_causes, shown_causes
 from vitalsheets.plans.columns import (
     ALL_COLUMNS,
     CAUSE_COLUMNS,
@@ -30,7 +31,7 @@ from vitalsheets.plans.columns import (
     IDENTITY_COLUMNS,
 )
 from vitalsheets.plans.deaths import deaths, places, shown_sex
-from vitalsheets.plans.forms import SHEET_KEY, Form, Outcome, sheet_table
+from vitalsheets.plans.forms import SHEET_COLUMNS, Form
 from vitalsheets.plans.hospitals import facility_names, outcome_facilities
 from vitalsheets.plans.persons import (
     addresses_on,
@@ -44,25 +45,23 @@ from vitalsheets.workspace import materialize
 
 # What tells the rows of all lists apart. Merging sorts by it, which is fastest when the first
 # column is a number that seldom ties.
-LINE_KEY = ("date_death", *SHEET_KEY, *(name for name in IDENTITY_COLUMNS if name != "date_death"))
+LINE_KEY = tuple(dict.fromkeys(["date_death", *SHEET_COLUMNS, *IDENTITY_COLUMNS]))
 
-# A listing's `shown_mkb` is this if it shows all causes of its certificate. Under a rule with
-# line scope it is the matching code, and the listing shows only the causes that have it.
+# Which causes of a certificate a report shows is called its `pick`. It is this for all of them.
+# Under a rule with line scope it is the matching code, and stands for the causes that have it.
 _ALL_CAUSES = ""
 
 
 def line_lists(extract: Extract, forms: Sequence[Form], period: Period, run_day: date) -> DataFrame:
-    """The rows of every sheet, in no order: ``SHEET_KEY`` and ``ALL_COLUMNS``.
+    """The rows of every sheet, in no order: ``SHEET_COLUMNS`` and ``ALL_COLUMNS``.
 
     Dates are still timestamps, since rows that differ only in a time of day stay apart.
     ``as_shown`` formats them.
     """
-    if len({form.name for form in forms}) != len(forms) or not forms:
+    if not forms or len({form.name for form in forms}) < len(forms):
         raise ValueError("give one or more forms with different names")
-    listings = materialize(_select(extract, forms, period))
-    described = _describe(extract, listings, forms, run_day)
-    maxima = (F.expr(f"max({name}) AS {name}") for name in CAUSE_COLUMNS)
-    return described.groupBy(*LINE_KEY).agg(*maxima).select(*SHEET_KEY, *ALL_COLUMNS)
+    selected = materialize(_select(extract, forms, period))
+    return _distribute(_describe(extract, selected, forms, run_day))
 
 
 def as_shown(lines: DataFrame) -> DataFrame:
@@ -80,83 +79,86 @@ def print_order() -> list[Column]:
 
 
 def _select(extract: Extract, forms: Sequence[Form], period: Period) -> DataFrame:
-    """One listing per certificate, place of death, sheet and ``shown_mkb``."""
-    sheets = [(form.name, sheet) for form in forms for sheet in form.sheets]
-    sheets_of_row = F.array(
-        *(
-            F.when((F.col("form") == form) & sheet.population.includes(), sheet.name)
-            for form, sheet in sheets
+    """One row per listed certificate and place of death, with its ``listings``: sheet and pick."""
+    sheets = [(form, sheet, sheet.population.includes()) for form in forms for sheet in form.sheets]
+
+    def listings_in(report: Column) -> Column:
+        listing = (report["form"], report["report_id"], report["pick"])
+        options = (
+            F.when(
+                (report["form"] == form.name) & in_population,
+                F.struct(*listing, *sheet.layout(report["coronary"])),
+            )
+            for form, sheet, in_population in sheets
         )
-    )
+        return F.array(*options)
+
     return (
         deaths(extract.cert, period)
         .join(places(extract.death_content).distinct(), "cert_id", "left")
-        # Stated on its own, this lets the limits on place, sex and age reach the scans.
-        .where(any_of(sheet.population.includes() for _, sheet in sheets))
+        .where(any_of(in_population for _, _, in_population in sheets))
         .join(_reports_by_certificate(extract, forms), "cert_id")
-        .select("*", F.inline("reports"))
-        .withColumn("sheet", F.explode(sheets_of_row))
-        .where("sheet IS NOT NULL")
+        # Even a rule with line scope lists only certificates that have a chain of causes.
+        .join(chain_causes(extract.death_cause).select("cert_id").distinct(), "cert_id")
+        .withColumn("listings", F.array_compact(F.flatten(F.transform("reports", listings_in))))
         .withColumn("sex", shown_sex())
-        .select(
-            *SHEET_KEY, "cert_id", "shown_mkb", "agent", "lpu", "dir_place", *CERTIFICATE_COLUMNS
-        )
+        .selectExpr("cert_id", "agent", "lpu", *CERTIFICATE_COLUMNS, "dir_place", "listings")
     )
 
 
 def _reports_by_certificate(extract: Extract, forms: Sequence[Form]) -> DataFrame:
-    """The ``reports`` that each certificate's codes put it in. It needs a chain to be in any."""
     rules = stack(form.rules(extract.spark) for form in forms)
-    codes = causes(extract.death_cause).select("cert_id", "mkb", in_chain().alias("in_chain"))
-    scope = F.col("scope")
-    shown_mkb = F.when(scope == LINE, F.col("mkb")).when(
-        (scope == CERTIFICATE) & F.col("in_chain"), _ALL_CAUSES
-    )
-    report = F.struct("form", "report_id", shown_mkb.alias("shown_mkb"))
+    pick = F.when(F.col("scope") == LINE, F.col("mkb")).when(in_chain(), _ALL_CAUSES)
     return (
-        match_rules(codes, rules, "left")
+        match_rules(causes(extract.death_cause), rules)
+        .withColumn("pick", pick)
+        .where("pick IS NOT NULL")
         .groupBy("cert_id")
-        .agg(
-            F.collect_set(F.when(shown_mkb.isNotNull(), report)).alias("reports"),
-            F.bool_or("in_chain").alias("has_chain"),
-        )
-        .where("has_chain")
+        .agg(F.collect_set(F.struct("form", "report_id", "coronary", "pick")).alias("reports"))
     )
 
 
 def _describe(
-    extract: Extract, listings: DataFrame, forms: Sequence[Form], run_day: date
+    extract: Extract, selected: DataFrame, forms: Sequence[Form], run_day: date
 ) -> DataFrame:
-    """Add every column that comes from another table."""
+    """Add every column that comes from another table. Stays are read only if a sheet needs them."""
     names = facility_names(extract.facility)
-    days = death_days(listings)
-    rows = _with_outcomes(extract, listings, forms, names)
-    rows = with_clinics(rows, clinics_on(days, extract.registration, run_day))
+    days = death_days(selected)
+    rows = with_clinics(selected, clinics_on(days, extract.registration, run_day))
     rows = join_on_death_day(rows, addresses_on(days, extract.address))
-    rows = rows.join(_listed_causes(extract.death_cause, listings), ["cert_id", "shown_mkb"])
-    return rows.join(names, "lpu", "left")
+    if any(form.shows_outcomes for form in forms):
+        outcomes = outcome_facilities(extract.hosp_history, extract.medcard, names)
+        shown_somewhere = F.array_contains("listings.column_count", len(ALL_COLUMNS))
+        rows = skew_join(rows, outcomes, ["agent"], "left", shown_somewhere)
+    else:
+        rows = rows.withColumn("outcome_facility", F.lit(None).cast("string"))
+    return (
+        rows.withColumn("picked", F.explode(F.array_distinct("listings.pick")))
+        .join(_picked_causes(extract.death_cause, selected), ["cert_id", "picked"], "left")
+        .join(names, "lpu", "left")
+    )
 
 
-def _listed_causes(death_cause: DataFrame, listings: DataFrame) -> DataFrame:
-    """The cause columns by ``cert_id`` and ``shown_mkb``, for the certificates that are listed."""
-    listed = listings.groupBy("cert_id").agg(
-        F.bool_or(F.col("shown_mkb") != _ALL_CAUSES).alias("listed_by_line")
-    )
-    selections = F.array(F.lit(_ALL_CAUSES), F.when(F.col("listed_by_line"), F.col("mkb")))
-    selected = (
-        skew_join(causes(death_cause), listed, ["cert_id"])
-        .withColumn("shown_mkb", F.explode(selections))
-        .where("shown_mkb IS NOT NULL")
+def _picked_causes(death_cause: DataFrame, selected: DataFrame) -> DataFrame:
+    """The cause columns of the selected certificates, for each pick that may be asked for."""
+    by_line = F.array_max("listings.pick") != _ALL_CAUSES
+    wanted = selected.groupBy("cert_id").agg(F.bool_or(by_line).alias("by_line"))
+    picks = F.array(F.lit(_ALL_CAUSES), F.when(F.col("by_line"), F.col("mkb")))
+    picked = (
+        skew_join(shown_causes(death_cause), wanted, ["cert_id"])
+        .withColumn("picked", F.explode(picks))
+        .where("picked IS NOT NULL")
     )
-    return pivot_causes(selected, "cert_id", "shown_mkb")
+    return pivot_causes(picked, "cert_id", "picked")
 
 
-def _with_outcomes(
-    extract: Extract, listings: DataFrame, forms: Sequence[Form], names: DataFrame
-) -> DataFrame:
-    """Add ``outcome_facility`` on the sheets that show it. If none does, no stay is read."""
-    if all(sheet.outcome is Outcome.NEVER for form in forms for sheet in form.sheets):
-        return listings.withColumn("outcome_facility", F.lit(None).cast("string"))
-    sized = listings.join(broadcast_if_small(sheet_table(extract.spark, forms)), list(SHEET_KEY))
-    outcomes = outcome_facilities(extract.hosp_history, extract.medcard, names)
-    return skew_join(sized, outcomes, ["agent"], "left", F.col("column_count") == len(ALL_COLUMNS))
+def _distribute(described: DataFrame) -> DataFrame:
+    outcome = F.when(F.col("column_count") == len(ALL_COLUMNS), F.col("outcome_facility"))
+    return (
+        described.select("*", F.inline("listings"))
+        .where("pick = picked")
+        .withColumn("outcome_facility", outcome)
+        .groupBy(*LINE_KEY)
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in CAUSE_COLUMNS))
+        .selectExpr(*SHEET_COLUMNS, *ALL_COLUMNS)
+    )

@@ -11,11 +11,11 @@ standard_reports AS (
         'I21', 'I22', 'I24', 'I60-I66', 'I63,I65,I66', 'I60,I61,I62,I64', 'J12-J16,J18',
         'J44,J47', 'J45,J46', 'K00-K92', 'K25-K26', 'K70-K76', 'K85-K86'
     ]) || '_stac_pd'),
+report_parts AS (
+    SELECT report_id, unnest(split(split_part(report_id, '_', 1), ',')) AS part FROM standard_reports),
 report_codes AS (
     SELECT DISTINCT report_id, mkb, part IN ('I65', 'I66') AS only_itself
-    FROM (SELECT report_id, unnest(split(split_part(report_id, '_', 1), ',')) AS part
-          FROM standard_reports)
-    JOIN (SELECT DISTINCT mkb FROM causes) ON CASE
+    FROM report_parts JOIN (SELECT DISTINCT mkb FROM causes) ON CASE
         WHEN part = 'I20' THEN mkb = 'I20.0'
         WHEN length(part) = 3 THEN mkb[:3] = part
         WHEN part IN ('C00-C98', 'I60-I70') THEN mkb >= part[:3] || '%' AND mkb < part[5:]

@@ -9,6 +9,9 @@ from vitalsheets.operators.ordering import number_rows
 from vitalsheets.plans.deaths import deaths, hospital_deaths
 from vitalsheets.sources.extract import Extract
 
+# Every death that can be drawn, against which the tests check the sample.
+ELIGIBLE_DEATHS_SQL = "SELECT id, lpu, year(date_death) FROM deaths WHERE in_hospital"
+
 
 def audit_sample(
     spark: SparkSession, source: str, *, seed: int = 0, one_in: int = 20, at_least: int = 5

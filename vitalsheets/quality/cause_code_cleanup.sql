@@ -1,12 +1,7 @@
-WITH typed AS (
-    SELECT mkb, count(*) AS cause_rows,
-           rtrim(translate(upper(replace(mkb, ' ', '')), 'АВСЕНКМОРТХ,', 'ABCEHKMOPTX.'), '+*') AS bare
-    FROM causes WHERE mkb IS NOT NULL GROUP BY mkb),
-dotted AS (
-    SELECT *, if(regexp_full_match(bare, '[A-Z][0-9]{3,4}'), bare[:3] || '.' || bare[4:], bare) AS code
-    FROM typed)
-SELECT mkb, if(regexp_full_match(code, '[A-Z][0-9][0-9A-Z](\.[0-9][0-9]?)?'), code, NULL) AS clean_mkb,
+WITH
+-- include quality/clean_codes.sql
+SELECT mkb, clean_mkb,
        CASE WHEN clean_mkb IS NULL THEN 'unusable' WHEN clean_mkb = mkb THEN 'ok' ELSE 'repaired'
        END AS verdict,
        cause_rows
-FROM dotted
+FROM clean_codes

@@ -32,16 +32,16 @@ def line_list_fanout(
     """
     extract = Extract(spark, source)
     rows = deaths(extract.cert).select("cert_id", "agent", "date_death")
-    place_counts = (
-        places(extract.death_content).distinct().groupBy("cert_id").agg(F.count("*").alias("places"))
-    )
+    different_places = places(extract.death_content).distinct()
+    place_counts = different_places.groupBy("cert_id").agg(F.count("*").alias("places"))
     outcome_counts = (
         outcome_facilities(extract.hosp_history, extract.medcard, facility_names(extract.facility))
         .groupBy("agent")
         .agg(F.count("*").alias("outcome_facilities"))
     )
     counted = _with_clinic_count(rows, extract.registration, run_day)
-    counted = skew_join(counted.join(place_counts, "cert_id", "left"), outcome_counts, ["agent"], "left")
+    counted = counted.join(place_counts, "cert_id", "left")
+    counted = skew_join(counted, outcome_counts, ["agent"], "left")
     factors = ("places", "clinics", "outcome_facilities")
     return (
         counted.selectExpr("cert_id", *(f"int(coalesce({name}, 1)) AS {name}" for name in factors))

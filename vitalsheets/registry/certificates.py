@@ -28,7 +28,7 @@ def population_tags(spark: SparkSession, source: str) -> DataFrame:
 
 
 def diagnosis_group_members(spark: SparkSession, source: str) -> DataFrame:
-    """Assign certificates to diagnosis groups, with the first matching line and the codes' count."""
+    """Assign certificates to diagnosis groups, with their first line and number of codes there."""
     extract = Extract(spark, source)
     matches = match_rules(chain_causes(extract.death_cause), group_rules(extract.report_rule))
     members = matches.groupBy("cert_id", "report_id").agg(

@@ -19,6 +19,18 @@ from vitalsheets.workspace import output_folder
 
 _REVEALING = ("sex", "age_band", "code_letter")
 
+# The extract with the person id in place of its token, for the tests to compare with.
+MASKED_DEATHS_SQL = """
+WITH coarse AS (
+    SELECT agent, year(date_death) AS death_year, sex, underlying_mkb[1] AS code_letter,
+           if(full_years >= 0, least(full_years // 10 * 10, 90), NULL) AS age_band
+    FROM deaths LEFT JOIN underlying USING (id))
+SELECT agent, death_year, if(masked, NULL, sex), if(masked, NULL, age_band),
+       if(masked, NULL, code_letter), masked
+FROM (SELECT *, count(*) OVER (PARTITION BY death_year, sex, age_band, code_letter) < 5 AS masked
+      FROM coarse)
+"""
+
 
 def pseudonymised_extract(
     spark: SparkSession,

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import stack
-from vitalsheets.periods import Period
+from vitalsheets.plans.deaths import replacements
 from vitalsheets.sinks.keyed_table import KeyedTable
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import output_folder
@@ -28,7 +26,7 @@ class Register:
         batch_year = F.year("entered_at").alias("batch_year")
         own = F.struct("agent", "c_num_char", "status", "date_death", batch_year)
         entered = cert.select(F.col("id").alias("cert_id"), own.alias("own"))
-        named = cert.where("prev_id <> id").selectExpr("prev_id AS cert_id", "true AS superseded")
+        named = replacements(cert).selectExpr("prev_id AS cert_id", "true AS superseded")
         self._table.upsert(batch, stack([entered, named]))
 
     def read(self) -> DataFrame:
@@ -47,8 +45,7 @@ def certificate_register_merge(
     register = Register(spark, output_folder(spark, output, "register"))
     years = sorted(cert.groupBy(F.year("entered_at")).count().collect())
     for year, entries in years:
-        entered = Period(date(year, 1, 1), date(year, 12, 31)).contains("entered_at")
-        register.merge(f"year-{year}-rows-{entries}", cert.where(entered))
+        register.merge(f"year-{year}-rows-{entries}", cert.where(F.year("entered_at") == year))
     if not years:
         register.merge("empty", cert)
     return register.read()

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalsheets.codes import AMBULANCE_PLACE, FEMALE, HOSPITAL_PLACE, MALE
+from vitalsheets.functions.diagnoses import clean_code
 from vitalsheets.operators.ordering import number_rows
 from vitalsheets.periods import DEFAULT_RUN_DAY, Period
-from vitalsheets.plans.catalogues import Catalogue
+from vitalsheets.plans.catalogues import Catalogue, as_labelled
 from vitalsheets.plans.columns import ALL_COLUMNS, COMMON_COLUMNS, STANDARD_LABELS
+from vitalsheets.plans.deaths import replacements
 from vitalsheets.plans.forms import HOSPITAL_FORM, WORKING_AGE_FORM, Form, Outcome, Sheet
 from vitalsheets.plans.line_lists import line_lists, print_order
 from vitalsheets.plans.populations import Population
@@ -75,6 +79,30 @@ def custom_catalogue_reports(
     return lines.select("report_id", "sheet", *ALL_COLUMNS)
 
 
+def corrected_hospital_reports(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    period: Period | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the hospital form without the distortions that the quality checks measure.
+
+    Mistyped codes are repaired where they can be, certificates that another has replaced are left
+    out, and each report takes exactly the codes that its id names, with all their causes.
+    """
+    extract = Extract(spark, source)
+    replaced = replacements(extract.cert).selectExpr("prev_id AS id").distinct()
+    repaired = F.coalesce(clean_code(F.col("mkb")), "mkb")
+    corrected = extract.replacing(
+        cert=extract.cert.join(replaced, "id", "left_anti"),
+        death_cause=extract.death_cause.withColumn("mkb", repaired),
+    )
+    form = replace(HOSPITAL_FORM, name="corrected", catalogue=as_labelled(HOSPITAL_FORM.catalogue))
+    return write_form(corrected, form, run_day, period, output).select("report_id", *ALL_COLUMNS)
+
+
 def sorted_line_lists(
     spark: SparkSession,
     source: str,

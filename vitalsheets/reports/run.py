@@ -8,14 +8,13 @@ from dataclasses import dataclass
 from datetime import date
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import broadcast_if_small
 from vitalsheets.operators.ordering import in_fixed_order
 from vitalsheets.periods import DEFAULT_RUN_DAY, Period
-from vitalsheets.plans.forms import SHEET_KEY, STANDARD_FORMS, Form, sheet_table
+from vitalsheets.plans.forms import SHEET_COLUMNS, SHEET_KEY, STANDARD_FORMS, Form
 from vitalsheets.plans.line_lists import as_shown, line_lists, print_order
 from vitalsheets.sinks.manifests import ManifestLog
 from vitalsheets.sinks.sheets import write_sheets
@@ -63,21 +62,17 @@ class ReportRun:
 
     def _write(self, forms: Sequence[Form]) -> DataFrame:
         log.info("reporting on deaths from %s through %s", self.period.start, self.period.finish)
-        key = list(SHEET_KEY)
-        sheets = sheet_table(self.extract.spark, forms)
         lines = line_lists(self.extract, forms, self.period, self.run_day)
-        lines = lines.join(broadcast_if_small(sheets), key)
-        lines = as_shown(in_fixed_order(lines, [*key, *print_order()]))
-        counts = lines.groupBy(*key).agg(F.count("*").alias("row_count"))
-        sheets = checkpoint(sheets.join(counts, key, "left").fillna({"row_count": 0}))
+        lines = as_shown(in_fixed_order(lines, [*SHEET_KEY, *print_order()]))
 
         # Earlier sheets stay in force until the new rows are safely computed.
         parameters = {form: self._parameters(form) for form in forms}
         attempts = {form: self._log(form).start(parameters[form]) for form in forms}
         for form in forms:
-            own = F.col("form") == form.name
-            write_sheets(lines.where(own), sheets.where(own), form.headers, self.folders[form.name])
-            manifest = sheets.where(own).withColumns(self._provenance(attempts[form]))
+            own_lines = lines.where(F.col("form") == form.name)
+            sheets = checkpoint(_count_rows(form, own_lines))
+            write_sheets(own_lines, sheets, form.headers, self.folders[form.name])
+            manifest = sheets.withColumns(self._provenance(attempts[form]))
             self._log(form).finish(parameters[form], manifest)
             self.on_finished(form)
         return lines
@@ -89,7 +84,7 @@ class ReportRun:
         described = repr((self.extract.folder, self.period, self.run_day, form.fingerprint()))
         return sha256(described.encode()).hexdigest()[:16]
 
-    def _provenance(self, attempt: int) -> dict:
+    def _provenance(self, attempt: int) -> dict[str, Column]:
         values = {
             "period_start": self.period.start,
             "period_finish": self.period.finish,
@@ -129,3 +124,9 @@ def full_report_run(
     return run.manifest().select(
         *SHEET_KEY, "period_start", "period_finish", "column_count", "row_count"
     )
+
+
+def _count_rows(form: Form, lines: DataFrame) -> DataFrame:
+    """Every sheet of a form with its ``row_count``."""
+    rows = stack([form.sheet_table(lines.sparkSession), lines.select(*SHEET_COLUMNS, "position")])
+    return rows.groupBy(*SHEET_COLUMNS).agg(F.count("position").alias("row_count"))

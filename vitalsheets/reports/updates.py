@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 
 from vitalsheets.functions.dates import midnight
 from vitalsheets.operators.frames import stack
+from vitalsheets.operators.joins import skew_join
 from vitalsheets.periods import DEFAULT_RUN_DAY, Period
 from vitalsheets.plans.columns import ALL_COLUMNS, CAUSE_COLUMNS
-from vitalsheets.plans.forms import HOSPITAL_FORM, Form, sheet_table
-from vitalsheets.plans.increments import for_certificates, id_filter
+from vitalsheets.plans.forms import HOSPITAL_FORM, Form
+from vitalsheets.plans.increments import for_certificates
 from vitalsheets.plans.line_lists import LINE_KEY, as_shown, line_lists
 from vitalsheets.sinks.keyed_table import KeyedTable
 from vitalsheets.sources.extract import Extract
-from vitalsheets.workspace import materialize, output_folder
+from vitalsheets.workspace import materialize, output_folder, short_lived_tables
 
 
 class StoredLists:
@@ -35,25 +37,34 @@ class StoredLists:
     ) -> None:
         self._form, self._period, self._run_day = form, period, run_day
         name = f"{form.name}_{period.start}_{period.finish}_on_{run_day}_{form.fingerprint()[:8]}"
-        merge = dict.fromkeys(CAUSE_COLUMNS, F.max)
-        self._table = KeyedTable(spark, f"{folder}/{name}", LINE_KEY, merge)
+        self.path = f"{folder}/{name}"
+        self._table = KeyedTable(spark, self.path, LINE_KEY, dict.fromkeys(CAUSE_COLUMNS, F.max))
 
     def merge(self, batch: str, extract: Extract) -> None:
         """Merge in the lines of an extract's certificates, unless the batch was merged before."""
         if not self._table.has(batch):
-            lines = line_lists(extract, [self._form], self._period, self._run_day)
-            self._table.upsert(batch, lines)
-
-    def merge_entered_since(self, day: date, extract: Extract) -> None:
-        """Merge in each certificate that was entered, or had a cause entered, from a day on."""
-        recent = F.col("entered_at") >= midnight(day)
-        arrivals = extract.cert.where(recent).select("id")
-        arrivals = arrivals.union(extract.death_cause.where(recent).select("pid"))
-        # Rows are only ever added, so the same number of arrivals means the same arrivals.
-        batch = f"since-{day}-rows-{arrivals.count()}"
-        if not self._table.has(batch):
-            touched = materialize(id_filter(arrivals, "id")(extract.cert, "id"))
-            self.merge(batch, for_certificates(extract, touched))
+            with short_lived_tables():
+                lines = line_lists(extract, [self._form], self._period, self._run_day)
+                self._table.upsert(batch, lines)
+
+    def refresh(self, extract: Extract) -> None:
+        """Merge in each certificate that was entered, or had a cause entered, since the last time.
+
+        A batch is named for its last day of entry and that day's rows so far. The next refresh
+        starts from that day, and if it comes to the same name, nothing has arrived.
+        """
+        since = self.complete_before()
+        daily = _arrivals_since(since or date.min, extract).groupBy("day").count()
+        day, rows = daily.agg(F.max(F.struct("day", "count"))).first()[0] or (date.min, 0)
+        batch = f"up-to-{day}-rows-{rows}"
+        if since is not None and not self._table.has(batch):
+            extract = for_certificates(extract, materialize(_touched_since(since, extract)))
+        self.merge(batch, extract)
+
+    def complete_before(self) -> date | None:
+        """The day before which every entry has been merged in; None before the first refresh."""
+        names = (re.fullmatch(r"up-to-(.+)-rows-\d+", batch) for batch in self._table.batches())
+        return max((date.fromisoformat(name[1]) for name in names if name), default=None)
 
     def read(self) -> DataFrame:
         """The stored lines as shown."""
@@ -72,21 +83,22 @@ def hospital_reports_refresh(
     spark: SparkSession,
     source: str,
     *,
-    since: date = date(2024, 10, 1),
+    first_made_on: date = date(2024, 10, 1),
     run_day: date = DEFAULT_RUN_DAY,
     period: Period | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Bring stored hospital lists up to date with what was entered since a day, and return them.
+    """Merge new and late entries into stored hospital lists, and return the lists.
 
-    The first run stores the lists as they stood before that day. Later runs into the same folder
-    work on the certificates touched since, and on nothing if no row has arrived.
+    A folder without lists first gets them as they stood before ``first_made_on``. From then on a
+    run works only on the certificates touched since the last, and on none if nothing has arrived.
     """
     extract = Extract(spark, source)
     folder = output_folder(spark, output, "stored-lists")
     lists = StoredLists(spark, folder, HOSPITAL_FORM, period or Period.default(run_day), run_day)
-    lists.merge(f"before-{since}", known_before(since, extract))
-    lists.merge_entered_since(since, extract)
+    if lists.complete_before() is None:
+        lists.refresh(known_before(first_made_on, extract))
+    lists.refresh(extract)
     return lists.read().select("report_id", *ALL_COLUMNS)
 
 
@@ -101,25 +113,57 @@ def report_revisions(
     """Count the rows that each hospital report has gained and lost since it was submitted.
 
     By default that was at the start of the run day's month. A changed row is one lost and one
-    gained, and rows that look alike count each.
+    gained, and rows that look alike count each. Only the rows that a later entry can have touched
+    are made in both versions and compared; the others are just counted.
     """
     extract = Extract(spark, source)
     period = period or Period.default(run_day)
-    submitted = known_before(submitted_on or run_day.replace(day=1), extract)
-    versions = stack(
-        line_lists(known, [HOSPITAL_FORM], period, run_day).withColumn(version, F.lit(True))
-        for version, known in (("before", submitted), ("after", extract))
+    submitted_on = submitted_on or run_day.replace(day=1)
+
+    # Certificates that merge into one row have the same stamp, and so has that row.
+    stamp = F.xxhash64("c_num_char", "date_death")
+    touched = _touched_since(submitted_on, extract)
+    stamps = materialize(touched.select(stamp.alias("stamp")).distinct())
+    affected = skew_join(extract.cert.withColumn("stamp", stamp), stamps, ["stamp"])
+    submitted = known_before(submitted_on, for_certificates(extract, materialize(affected)))
+
+    before, after = (
+        line_lists(known, [HOSPITAL_FORM], period, run_day).withColumn("stamp", stamp)
+        for known in (submitted, extract)
     )
-    copies = (
-        as_shown(versions)
-        .groupBy("report_id", *ALL_COLUMNS)
+    after = skew_join(after, stamps.withColumn("compared", F.lit(True)), ["stamp"], "left")
+    line, compared = F.struct(*ALL_COLUMNS), F.col("compared")
+    versions = [
+        as_shown(before).select("report_id", line.alias("line"), F.lit(1).alias("before")),
+        as_shown(after).select(
+            "report_id",
+            F.when(compared, line).alias("line"),
+            F.when(compared.isNull(), 1).alias("before"),
+            F.lit(1).alias("after"),
+        ),
+        HOSPITAL_FORM.sheet_table(spark).select("report_id"),
+    ]
+    return (
+        stack(versions)
+        .groupBy("report_id", "line")
         .agg(F.count("before").alias("before"), F.count("after").alias("after"))
+        .groupBy("report_id")
+        .agg(
+            F.sum("before").alias("rows_before"),
+            F.sum("after").alias("rows_after"),
+            F.expr("sum(greatest(after - before, 0))").alias("rows_added"),
+            F.expr("sum(greatest(before - after, 0))").alias("rows_removed"),
+        )
     )
-    changes = copies.groupBy("report_id").agg(
-        F.sum("before").alias("rows_before"),
-        F.sum("after").alias("rows_after"),
-        F.sum(F.expr("greatest(after - before, 0)")).alias("rows_added"),
-        F.sum(F.expr("greatest(before - after, 0)")).alias("rows_removed"),
-    )
-    reports = sheet_table(spark, [HOSPITAL_FORM]).select("report_id")
-    return reports.join(changes, "report_id", "left").fillna(0)
+
+
+def _arrivals_since(day: date, extract: Extract) -> DataFrame:
+    """The certificate ``id`` and ``day`` of every certificate and cause entered from a day on."""
+    lines = extract.death_cause.select("pid", "entered_at")
+    entries = extract.cert.select("id", "entered_at").union(lines)
+    recent = entries.where(F.col("entered_at") >= midnight(day))
+    return recent.select("id", F.to_date("entered_at").alias("day"))
+
+
+def _touched_since(day: date, extract: Extract) -> DataFrame:
+    return extract.cert.join(_arrivals_since(day, extract).select("id").distinct(), "id")

@@ -10,10 +10,16 @@ SETTINGS = {
     # Adaptive execution sizes the shuffles and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark judges what to broadcast by file size, and these texts compress very well.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Checkpoints hold personal data, so they should not outlive their DataFrames.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report run generates more classes than the default cache holds. With isolation, each
+    # stream would also compile its own copies.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -34,6 +34,10 @@ class KeyedTable:
         self._keys = keys
         self._merge = merge
 
+    def batches(self) -> list[str]:
+        """The names of the batches applied so far, in order."""
+        return [version.label for version in self._folder.history()]
+
     def has(self, batch: str) -> bool:
         """Whether the batch of this name has been applied."""
         return self._folder.has(batch)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalsheets.plans.causes import cause_cells
-from vitalsheets.plans.columns import CAUSE_COLUMNS
+from vitalsheets.plans.causes import CAUSE_CELLS
 from vitalsheets.sinks.keyed_table import KeyedTable
 from vitalsheets.sources.extract import Extract
 from vitalsheets.streaming.feeds import DELIVERIES, FeedJob
@@ -27,13 +26,14 @@ class CausePivotStream(FeedJob):
 
     def __init__(self, spark: SparkSession, feeds: str, folder: str) -> None:
         super().__init__(spark, feeds, folder)
-        merge = dict.fromkeys(CAUSE_COLUMNS, F.max) | {"cause_rows": F.sum, "last_entered_at": F.max}
+        merge = dict.fromkeys(CAUSE_CELLS, F.max) | {"cause_rows": F.sum, "last_entered_at": F.max}
         self._causes = KeyedTable(spark, f"{folder}/causes", ["pid"], merge)
 
     def stages(self) -> Iterator[DataStreamWriter]:
-        tallies = {"cause_rows": F.lit(1).cast("long"), "last_entered_at": F.col("entered_at")}
-        cells = cause_cells() | tallies
-        wide = self.feed("death_cause").withColumns(cells).select("pid", *cells)
+        cells = (f"{cell} AS {name}" for name, cell in CAUSE_CELLS.items())
+        wide = self.feed("death_cause").selectExpr(
+            "pid", *cells, "1L AS cause_rows", "entered_at AS last_entered_at"
+        )
         yield wide.writeStream.foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:

@@ -42,6 +42,7 @@ class CoronaryNoticeStream(FeedJob):
     ) -> None:
         super().__init__(spark, feeds, folder)
         self._coronary_lines = f"{folder}/coronary_lines"
+        self._notices = f"{folder}/notices"
         # Every partition commits its state in every batch, so by default there is one per core.
         self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
@@ -49,10 +50,10 @@ class CoronaryNoticeStream(FeedJob):
         coronary = in_chain() & matches_any(ACUTE_CORONARY, F.col("mkb"))
         yield self.feed("death_cause").where(coronary).writeStream.foreachBatch(self._thin_out)
         with _shuffle_partitions(self.spark, self._state_partitions):
-            yield self._notices().writeStream.format("parquet").option("path", f"{self.folder}/notices")
+            yield self._matches().writeStream.format("parquet").option("path", self._notices)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_NOTICES).parquet(f"{self.folder}/notices")
+        return self.spark.read.schema(_NOTICES).parquet(self._notices)
 
     def _thin_out(self, lines: DataFrame, batch_id: int) -> None:
         """Keep the first and the last line of each certificate, code and day.
@@ -68,7 +69,7 @@ class CoronaryNoticeStream(FeedJob):
         )
         deliver(ends, self._coronary_lines, f"batch-{batch_id}")
 
-    def _notices(self) -> DataFrame:
+    def _matches(self) -> DataFrame:
         certificates = (
             deaths(self.feed("cert"))
             .select("cert_id", "lpu", "date_death", as_instant("entered_at").alias("cert_time"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalsheets.plans.deaths import deaths, with_groups
-from vitalsheets.plans.increments import id_filter
+from vitalsheets.plans.increments import BatchIds
 from vitalsheets.sinks.keyed_table import KeyedTable
 from vitalsheets.sources.extract import Extract
 from vitalsheets.streaming.feeds import DELIVERIES, FeedJob
@@ -41,7 +41,7 @@ class DailyDeathsStream(FeedJob):
 
     def _count(self, cert: DataFrame, batch_id: int) -> None:
         rows = deaths(cert).where("date_death IS NOT NULL")
-        their_causes = id_filter(rows, "id")(self._static.death_cause, "pid")
+        their_causes = BatchIds(rows, "id").narrow(self._static.death_cause, "pid", "id")
         counted = with_groups(rows, their_causes, self._static.report_rule).selectExpr(
             "report_id",
             "date(date_death) AS death_day",

@@ -27,7 +27,8 @@ DELIVERIES = 3
 def deliver(rows: DataFrame, feed: str, name: str) -> None:
     """Add a delivery to a feed, unless it has one of this name.
 
-    It is written under a hidden name and then renamed, so a stream never sees half of it.
+    It is written under a hidden name and then renamed. Where renaming a folder is atomic, as on
+    HDFS or a mounted file system, a stream never sees half of it.
     """
     folder = Folder(rows.sparkSession, feed)
     if name not in folder.names():
@@ -80,7 +81,8 @@ class FeedJob(ABC):
         """
         stored = {table: getattr(extract, table) for table in self.tables}
         entries = stack(rows.select("entered_at") for rows in stored.values())
-        size, first, last = entries.selectExpr("count(*)", "min(entered_at)", "max(entered_at)").first()
+        extent = entries.agg(F.count("*"), F.min("entered_at"), F.max("entered_at"))
+        size, first, last = extent.first()
         prefix = f"backfill-{size}-rows-in-{deliveries}-"
         self._refuse_other_backfill(prefix)
         for number, entered_then in enumerate(_equal_spans(first, last, deliveries)):

@@ -26,9 +26,10 @@ class LineListStream(FeedJob):
     def __init__(
         self, static: Extract, feeds: str, folder: str, form: Form, period: Period, run_day: date
     ) -> None:
-        super().__init__(static.spark, feeds, folder)
         self._static = static
         self._lists = StoredLists(static.spark, folder, form, period, run_day)
+        # Progress is kept with the lists, so lists with other parameters read the feed anew.
+        super().__init__(static.spark, feeds, self._lists.path)
 
     def stages(self) -> Iterator[DataStreamWriter]:
         yield self.feed("cert").writeStream.foreachBatch(self._merge)

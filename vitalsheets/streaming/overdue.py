@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitalsheets.codes import PRELIMINARY
 from vitalsheets.functions.logic import holds
 from vitalsheets.operators.frames import stack
-from vitalsheets.plans.deaths import in_death_journal
-from vitalsheets.plans.increments import id_filter
+from vitalsheets.plans.deaths import in_death_journal, replacements
+from vitalsheets.plans.increments import BatchIds
 from vitalsheets.sinks.keyed_table import KeyedTable
 from vitalsheets.sinks.versions import VersionedFolder
 from vitalsheets.sources.extract import Extract
@@ -51,14 +51,15 @@ class OverdueStream(FeedJob):
         batch = f"batch-{batch_id}"
         if self._watch_list.has(batch):
             return
-        named = cert.where("prev_id <> id").selectExpr("prev_id AS cert_id", "entered_at AS replaced_at")
+        named = replacements(cert).selectExpr("prev_id AS cert_id", "entered_at AS replaced_at")
         self._replaced.upsert(batch, named)
 
         watched = stack([_preliminary(cert), *self._still_waiting()])
-        keep = id_filter(watched, "cert_id")
+        ids = BatchIds(watched, "cert_id")
+        replaced = self._replaced.read(lambda rows: ids.narrow(rows, "cert_id", "cert_id"))
         now = cert.agg(F.max("entered_at")).scalar()
         unreplaced = (
-            watched.join(self._replaced.read(lambda rows: keep(rows, "cert_id")), "cert_id", "left")
+            watched.join(replaced, "cert_id", "left")
             .where("replaced_at IS NULL OR replaced_at > due_at")
             .select(*watched.columns, holds(F.col("due_at") < now).alias("overdue"))
         )
@@ -67,8 +68,8 @@ class OverdueStream(FeedJob):
             self._alerts.upsert(batch, stored.where("overdue").drop("overdue"))
 
     def _still_waiting(self) -> list[DataFrame]:
-        latest = self._watch_list.history()[-1:]
-        return [version.read("certificates").where("NOT overdue").drop("overdue") for version in latest]
+        latest = [version.read("certificates") for version in self._watch_list.history()[-1:]]
+        return [watched.where("NOT overdue").drop("overdue") for watched in latest]
 
 
 def stream_overdue_preliminary(

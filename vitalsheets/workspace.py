@@ -7,12 +7,16 @@ from __future__ import annotations
 
 import re
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalsheets.files import Folder
+from vitalsheets.files import ScratchFolder
+
+_short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,13 +53,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer its true size, from which Spark chooses between broadcast and shuffle.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    folder = Folder(spark, f"{parent}/vitalsheets/scratch-{uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/vitalsheets")
+    _short_lived.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables materialized in a block at its end, so a stream does not pile them up."""
+    folders: list[ScratchFolder] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()
