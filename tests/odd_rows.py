@@ -45,7 +45,8 @@ ADDRESSES = (
 )
 DATE_TEXTS = (
     "01.01.2023", "29.02.2024", "29-02.2023", "31.04.2024", "15-12-2024", "01.03.2024 г.",
-    "1.3.2024", "01.03.2024\n", " 01.03.2024", "01.03.1999", "32.01.2024", "٠١.٠٣.٢٠٢٤", "", None, None,
+    "1.3.2024", "01.03.2024\n", " 01.03.2024", "01.03.1999", "32.01.2024", "٠١.٠٣.٢٠٢٤",
+    "", None, None,
 )
 RULES = (
     ("heart, acute", "prefix", "I21", None),

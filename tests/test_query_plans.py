@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import settings
 from vitalsheets.operators import joins
-from vitalsheets.operators.joins import broadcast_if_small, skew_join, with_group_totals
+from vitalsheets.operators.joins import broadcast_if_small, hot_keys, skew_join, with_group_totals
 from vitalsheets.operators.spans import aggregate_covering_spans
 from vitalsheets.periods import DEFAULT_RUN_DAY, Period
 from vitalsheets.plans.deaths import deaths, diagnosis_groups
@@ -52,6 +52,16 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(skewed, plan_of):
     assert "skew=true" in plan_of(splittable)
 
 
+def test_a_flood_of_identical_rows_is_salted(skewed):
+    copies = skewed.select("key")
+    totals = copies.groupBy("key").agg(F.count("*").alias("size"))
+    joined = skew_join(copies, totals, ["key"], hot=hot_keys(copies, "key"))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("size")).collect()
+    assert sum(sizes for _, _, sizes in tasks) == 60_000 + 30_000**2
+    assert max(rows for _, rows, _ in tasks) < 90_000 / 6
+    assert hot_keys(skewed, "id") is None
+
+
 def test_group_totals_spread_a_hot_group(skewed):
     totalled = with_group_totals(skewed, ["key"], {"size": F.count("*")}, spread_by="id")
     per_task = totalled.withColumn("task", F.spark_partition_id()).groupBy("task").count()

@@ -12,7 +12,7 @@ from vitalsheets.functions.text import district
 from vitalsheets.operators.graphs import ancestors
 from vitalsheets.periods import DEFAULT_RUN_DAY, RECORDS_BEGIN, Period
 from vitalsheets.plans.deaths import deaths, with_in_hospital
-from vitalsheets.plans.persons import addresses_on, death_days, is_serving, join_on_death_day
+from vitalsheets.plans.persons import Deceased, is_serving
 from vitalsheets.sources.extract import Extract
 
 
@@ -52,11 +52,12 @@ def deaths_by_district(spark: SparkSession, source: str) -> DataFrame:
     registered = extract.address.where(F.col("kind") == REGISTERED_ADDRESS).withColumn(
         "full_text", F.lit(None).cast("string")
     )
-    districts = addresses_on(death_days(rows), registered).select(
+    persons = Deceased(rows)
+    districts = persons.addresses(registered).select(
         "agent", "day", district(F.col("address_registered")).alias("district")
     )
     return (
-        join_on_death_day(with_in_hospital(rows, extract.death_content), districts)
+        persons.attach(with_in_hospital(rows, extract.death_content), districts)
         .fillna({"district": "unknown"})
         .groupBy("district", F.year("date_death").alias("death_year"))
         .agg(F.count("*").alias("deaths"), F.count_if("in_hospital").alias("hospital_deaths"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalsheets.codes import STAY_DIED, STAY_DISCHARGED
 from vitalsheets.operators.as_of import latest_events
-from vitalsheets.operators.joins import skew_join, with_group_totals
+from vitalsheets.operators.joins import hot_keys, skew_join, with_group_totals
 from vitalsheets.operators.rules import match_rules
 from vitalsheets.plans.deaths import deaths, group_rules
 from vitalsheets.plans.hospitals import facility_names, outcome_facilities, with_agent
@@ -81,7 +81,7 @@ def deaths_after_discharge(spark: SparkSession, source: str, *, within_days: int
         .withColumn("days_after", F.datediff("at", "event.at"))
         .where(F.col("days_after") <= within_days)
     )
-    return skew_join(died, recent, ["agent", "at"]).select(
+    return skew_join(died, recent, ["agent", "at"], hot=hot_keys(died, "agent", "at")).select(
         "cert_id", "event.stay_id", "event.discharge_lpu", "days_after"
     )
 

@@ -22,7 +22,7 @@ from vitalsheets.functions.text import comparable_name, wording
 from vitalsheets.operators.graphs import connected_components
 from vitalsheets.operators.joins import skew_join, with_group_totals
 from vitalsheets.plans.deaths import certificates
-from vitalsheets.plans.persons import addresses_on, death_days, join_on_death_day
+from vitalsheets.plans.persons import Deceased
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import materialize
 
@@ -133,8 +133,9 @@ def _profiles(extract: Extract) -> DataFrame:
         "death_day": F.to_date("date_death"),
         "address": wording(F.coalesce("address_registered", "address_actual")),
     }
+    persons = Deceased(rows)
     return (
-        join_on_death_day(rows, addresses_on(death_days(rows), extract.address))
+        persons.attach(rows, persons.addresses(extract.address))
         .select("cert_id", "agent", *(values[name].alias(name) for name in FIELDS))
         .withColumns({name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in FIELDS})
     )

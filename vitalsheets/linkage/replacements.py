@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.graphs import find_roots
-from vitalsheets.operators.joins import skew_join
+from vitalsheets.operators.joins import hot_keys, skew_join
 from vitalsheets.plans.deaths import replacements
 from vitalsheets.sources.extract import Extract
 
@@ -19,7 +19,8 @@ def replacement_chains(spark: SparkSession, source: str) -> DataFrame:
     """
     cert = Extract(spark, source).cert
     named = replacements(cert).selectExpr("id AS node", "prev_id AS parent")
-    walks = find_roots(skew_join(named, cert.selectExpr("id AS parent"), ["parent"], "left_semi"))
+    known = cert.selectExpr("id AS parent")
+    walks = find_roots(skew_join(named, known, ["parent"], hot=hot_keys(named, "parent")))
     return cert.join(walks, F.col("id") == F.col("node"), "left").selectExpr(
         "id AS cert_id",
         "if(node IS NULL, id, root) AS root_id",

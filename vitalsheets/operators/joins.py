@@ -12,6 +12,12 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 # The number of pieces into which a hot group is cut.
 SALTS = 1024
 
+# A key with this many rows is hot. Hot keys are recognised in a share of the rows, and the hottest
+# are salted. That decides only which task joins a row; any others are left to adaptive execution.
+HOT_ROWS = 10_000
+MEASURED_SHARE = 0.01
+MOST_SALTED_KEYS = 200
+
 
 def is_small(rows: DataFrame) -> bool:
     """Measure whether a table of plain columns is small enough to broadcast. Runs a job."""
@@ -25,23 +31,50 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
+    """The hashes of the hot values of ``keys``, for a join on just these. Scans them once."""
+    hottest = (
+        rows.select(F.xxhash64(*keys).alias("key"))
+        .sample(MEASURED_SHARE, seed=0)
+        .groupBy("key")
+        .count()
+        .where(F.col("count") >= HOT_ROWS * MEASURED_SHARE)
+        .orderBy(F.desc("count"))
+        .take(MOST_SALTED_KEYS)
+    )
+    return [row.key for row in hottest]
+
+
 def skew_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    hot: Sequence[int] = (),
 ) -> DataFrame:
-    """Join on equal ``keys``, and ``where`` if given, so that Spark can split a hot key.
+    """Look ``rows`` up in ``other`` by equal ``keys``, and ``where`` if given, splitting hot keys.
+
+    The keys in ``hot``, from ``hot_keys``, are salted: their rows stay as spread out as they came
+    in, and their partners are copied to every salt.
 
-    Adaptive execution spreads an oversized partition over many tasks only if both inputs come
-    straight from a shuffle and no later step relies on the join's partitioning. A join beside an
-    aggregate or another join on the same keys meets neither condition, and its hot key silently
-    lands in one task. Joining on a hash of the keys as well changes no result, but gives the join
-    a partitioning of its own, which Spark is free to split.
+    Any other oversized partition is left to adaptive execution. That splits one only if both inputs
+    come straight from a shuffle and no later step relies on the join's partitioning, which is not
+    so beside an aggregate or another join on the same keys. Joining on a hash of the keys as well
+    changes no result, but gives the join a partitioning of its own. Adaptive execution still goes
+    by compressed size, so it overlooks a flood of identical rows; pass ``hot`` where those occur.
 
     Splitting does not shrink the output, so ``other`` should hold few rows per key.
     """
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"a {how} join cannot be split by its left side")
+    if hot:
+        is_hot = F.xxhash64(*keys).isin(*hot)
+        # Unlike a random salt, this one is the same when a lost task is run again.
+        salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
+        salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+        rows, other = rows.withColumn("_salt", salt), other.withColumn("_salt", F.explode(salts))
+        return skew_join(rows, other, [*keys, "_salt"], how, where).drop("_salt")
     types, other_types = dict(rows.dtypes), dict(other.dtypes)
     if any(types[key] != other_types[key] for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")

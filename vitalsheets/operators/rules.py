@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalsheets.operators.joins import is_small, skew_join
+from vitalsheets.operators.joins import hot_keys, is_small, skew_join
 
 EXACT, PREFIX, RANGE = "exact", "prefix", "range"
 
@@ -38,7 +38,7 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
         index = F.broadcast(_without_overlaps(index.coalesce(1), label))
         return rows.join(index, matches).select(*rows.columns, *label)
     codes = rows.select("mkb").distinct().join(_without_overlaps(index, label), matches)
-    return skew_join(rows, codes.select("mkb", *label), ["mkb"])
+    return skew_join(rows, codes.select("mkb", *label), ["mkb"], hot=hot_keys(rows, "mkb"))
 
 
 def _index(rules: DataFrame, label: Sequence[str]) -> DataFrame:

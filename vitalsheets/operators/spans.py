@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import skew_join
+from vitalsheets.operators.joins import hot_keys, skew_join
 
 # A key asked about more days than this goes through blocks. Either way is exact.
 FEW_DAYS = 16
@@ -43,7 +43,7 @@ def aggregate_covering_spans(
         One row per key, ``day`` and ``by`` value that some span covers.
     """
     calendars = _calendars(asked, keys)
-    met = skew_join(spans, calendars.drop("days"), keys)
+    met = skew_join(spans, calendars.drop("days"), keys, hot=hot_keys(spans, *keys))
     aggregates = [combine(name).alias(name) for name, combine in measures.items()]
 
     compared = met.selectExpr("*", "explode(few_days) AS day").where(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalsheets.codes import STAY_DIED
-from vitalsheets.operators.joins import broadcast_if_small, skew_join
+from vitalsheets.operators.joins import broadcast_if_small, hot_keys, skew_join
 
 
 def facility_names(facility: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def facility_names(facility: DataFrame) -> DataFrame:
 def with_agent(stays: DataFrame, medcard: DataFrame) -> DataFrame:
     """Add the person (``agent``) whose card a stay is on. Stays without one are left out."""
     cards = medcard.selectExpr("id AS patient", "agent").where("agent IS NOT NULL")
-    return skew_join(stays, cards, ["patient"])
+    return skew_join(stays, cards, ["patient"], hot=hot_keys(stays, "patient"))
 
 
 def fatal_stays(hosp_history: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vitalsheets.functions.dates import day_text
 from vitalsheets.functions.logic import any_of
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import skew_join
+from vitalsheets.operators.joins import hot_keys, skew_join
 from vitalsheets.operators.rules import match_rules
 from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import LINE
@@ -33,13 +33,7 @@ from vitalsheets.plans.columns import (
 from vitalsheets.plans.deaths import deaths, places, shown_sex
 from vitalsheets.plans.forms import SHEET_COLUMNS, Form
 from vitalsheets.plans.hospitals import facility_names, outcome_facilities
-from vitalsheets.plans.persons import (
-    addresses_on,
-    clinics_on,
-    death_days,
-    join_on_death_day,
-    with_clinics,
-)
+from vitalsheets.plans.persons import Deceased, begun_before_death
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import materialize
 
@@ -123,13 +117,14 @@ def _describe(
 ) -> DataFrame:
     """Add every column that comes from another table. Stays are read only if a sheet needs them."""
     names = facility_names(extract.facility)
-    days = death_days(selected)
-    rows = with_clinics(selected, clinics_on(days, extract.registration, run_day))
-    rows = join_on_death_day(rows, addresses_on(days, extract.address))
+    persons = Deceased(selected)
+    clinics = persons.clinics(extract.registration, run_day)
+    rows = persons.attach(selected, clinics, where=begun_before_death())
+    rows = persons.attach(rows, persons.addresses(extract.address))
     if any(form.shows_outcomes for form in forms):
         outcomes = outcome_facilities(extract.hosp_history, extract.medcard, names)
         shown_somewhere = F.array_contains("listings.column_count", len(ALL_COLUMNS))
-        rows = skew_join(rows, outcomes, ["agent"], "left", shown_somewhere)
+        rows = persons.attach(rows, outcomes, where=shown_somewhere)
     else:
         rows = rows.withColumn("outcome_facility", F.lit(None).cast("string"))
     return (
@@ -144,8 +139,9 @@ def _picked_causes(death_cause: DataFrame, selected: DataFrame) -> DataFrame:
     by_line = F.array_max("listings.pick") != _ALL_CAUSES
     wanted = selected.groupBy("cert_id").agg(F.bool_or(by_line).alias("by_line"))
     picks = F.array(F.lit(_ALL_CAUSES), F.when(F.col("by_line"), F.col("mkb")))
+    rows = shown_causes(death_cause)
     picked = (
-        skew_join(shown_causes(death_cause), wanted, ["cert_id"])
+        skew_join(rows, wanted, ["cert_id"], hot=hot_keys(rows, "cert_id"))
         .withColumn("picked", F.explode(picks))
         .where("picked IS NOT NULL")
     )

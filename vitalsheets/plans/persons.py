@@ -1,36 +1,70 @@
-"""Where a person lived and which clinic served them when they died.
-
-Each lookup has two steps. The first answers the question once per person and day of death, and
-the second adds the answers to certificates. Certificates are thus never paired with the raw rows
-of their person, of which there may be very many on both sides.
-"""
+"""Where a person lived and which clinic served them when they died."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsheets.codes import ACTUAL_ADDRESS, REGISTERED_ADDRESS, SERVING_PURPOSES
-from vitalsheets.operators.joins import skew_join
+from vitalsheets.operators.joins import hot_keys, skew_join
 from vitalsheets.operators.spans import aggregate_covering_spans
 
 # A registration still counts for a death this many days after it was closed.
 GRACE_DAYS = 5
 
 
-def death_days(rows: DataFrame) -> DataFrame:
-    """The person (``agent``) and the ``day`` of death of each certificate."""
-    return rows.select("agent", F.to_date("date_death").alias("day"))
+class Deceased:
+    """Looks up facts about the persons of some certificates.
+
+    Each lookup has two steps. A question is answered once per person and day of death, and the
+    answers are then attached to certificates. Certificates are thus never paired with the raw rows
+    of their person, of which there may be very many on both sides.
+    """
+
+    def __init__(self, certificates: DataFrame) -> None:
+        self._deaths = certificates.selectExpr("agent", "date(date_death) AS day", "date_death")
+        self._hot_keys = cache(partial(hot_keys, self._deaths))
+
+    def covering(
+        self,
+        spans: DataFrame,
+        measures: Mapping[str, Callable[[str], Column]],
+        by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Aggregate, by ``agent`` and ``day``, the spans that cover a day of death."""
+        return aggregate_covering_spans(self._deaths, spans, ["agent"], measures, by)
+
+    def addresses(self, address: DataFrame) -> DataFrame:
+        """The ``address_registered`` and ``address_actual`` on each day of death."""
+        kinds = {"address_registered": REGISTERED_ADDRESS, "address_actual": ACTUAL_ADDRESS}
+        apart = (f"if(kind = {kind}, candidate, NULL) AS {name}" for name, kind in kinds.items())
+        spans = address_spans(address).selectExpr("*", *apart)
+        winners = self.covering(spans, dict.fromkeys(kinds, F.max))
+        return winners.selectExpr("agent", "day", *(f"{name}.text AS {name}" for name in kinds))
+
+    def clinics(self, registration: DataFrame, run_day: date) -> DataFrame:
+        """Each ``clinic`` that served on a day of death, and ``since`` when."""
+        return self.covering(clinic_spans(registration, run_day), {"since": F.min}, by=["clinic"])
+
+    def attach(self, rows: DataFrame, answers: DataFrame, where: Column | None = None) -> DataFrame:
+        """Add answers to rows of the certificates, or nulls where there are none.
 
+        Answers are matched by ``agent``, and by ``day`` or ``date_death`` if they have it.
+        """
+        keys = [key for key in ("agent", "day", "date_death") if key in answers.columns]
+        dated = rows.withColumn("day", F.to_date("date_death"))
+        # Only a hot person can have a hot day, so usually one measurement serves every lookup.
+        hot = self._hot_keys("agent") and self._hot_keys(*keys)
+        return skew_join(dated, answers, keys, "left", where, hot).drop("day")
 
-def join_on_death_day(
-    rows: DataFrame, answers: DataFrame, where: Column | None = None
-) -> DataFrame:
-    """Add the answers for each certificate's person and day of death; nulls if there are none."""
-    dated = rows.withColumn("day", F.to_date("date_death"))
-    return skew_join(dated, answers, ["agent", "day"], "left", where).drop("day")
+
+def begun_before_death() -> Column:
+    """Whether a clinic that served on the day of death already did so at its moment."""
+    return F.col("since") < F.col("date_death")
 
 
 def address_spans(address: DataFrame) -> DataFrame:
@@ -50,16 +84,6 @@ def address_spans(address: DataFrame) -> DataFrame:
     )
 
 
-def addresses_on(days: DataFrame, address: DataFrame) -> DataFrame:
-    """The ``address_registered`` and ``address_actual`` for each person and day that has one."""
-    kinds = {"address_registered": REGISTERED_ADDRESS, "address_actual": ACTUAL_ADDRESS}
-    spans = address_spans(address).withColumns(
-        {name: F.when(F.col("kind") == kind, F.col("candidate")) for name, kind in kinds.items()}
-    )
-    winners = aggregate_covering_spans(days, spans, ["agent"], dict.fromkeys(kinds, F.max))
-    return winners.select("agent", "day", *(F.col(f"{name}.text").alias(name) for name in kinds))
-
-
 def is_serving() -> Column:
     """Whether a registration attaches its person to their serving clinic."""
     return F.col("register_purpose_id").isin(*SERVING_PURPOSES)
@@ -87,14 +111,3 @@ def clinic_spans(registration: DataFrame, run_day: date) -> DataFrame:
     """The spans of the registrations that can name a serving clinic."""
     spans = registration_spans(registration, run_day)
     return spans.where("serving AND NOT ending_later AND since IS NOT NULL")
-
-
-def clinics_on(days: DataFrame, registration: DataFrame, run_day: date) -> DataFrame:
-    """Each ``clinic`` that served a person on a day, and ``since`` when."""
-    spans = clinic_spans(registration, run_day)
-    return aggregate_covering_spans(days, spans, ["agent"], {"since": F.min}, by=["clinic"])
-
-
-def with_clinics(rows: DataFrame, clinics: DataFrame) -> DataFrame:
-    """One row per certificate and answer of ``clinics_on`` that began before the death."""
-    return join_on_death_day(rows, clinics, F.col("since") < F.col("date_death")).drop("since")

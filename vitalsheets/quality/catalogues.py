@@ -9,7 +9,7 @@ from vitalsheets.codes import SHOWN_LINES
 from vitalsheets.functions.logic import holds
 from vitalsheets.functions.text import empty_as_null
 from vitalsheets.operators.frames import constant_table
-from vitalsheets.operators.joins import skew_join
+from vitalsheets.operators.joins import hot_keys, skew_join
 from vitalsheets.operators.rules import match_rules
 from vitalsheets.plans.catalogues import (
     CERTIFICATE,
@@ -127,7 +127,8 @@ def unlisted_certificates(spark: SparkSession, source: str) -> DataFrame:
         .otherwise("no_rule")
     )
     return (
-        skew_join(chain.withColumn("has_cause", F.lit(True)), unlisted, ["cert_id"])
+        skew_join(chain, unlisted, ["cert_id"], hot=hot_keys(chain, "cert_id"))
+        .withColumn("has_cause", F.lit(True))
         .unionByName(unlisted, allowMissingColumns=True)
         .groupBy("cert_id")
         .agg(reason.alias("reason"), codes.alias("mkb_list"))

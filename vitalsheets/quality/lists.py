@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalsheets.functions.logic import holds
-from vitalsheets.operators.joins import skew_join
-from vitalsheets.operators.spans import aggregate_covering_spans
 from vitalsheets.periods import DEFAULT_RUN_DAY
 from vitalsheets.plans.deaths import deaths, places
 from vitalsheets.plans.hospitals import facility_names, outcome_facilities
-from vitalsheets.plans.persons import (
-    clinics_on,
-    death_days,
-    join_on_death_day,
-    registration_spans,
-    with_clinics,
-)
+from vitalsheets.plans.persons import Deceased, begun_before_death, registration_spans
 from vitalsheets.sources.extract import Extract
 
 
@@ -37,11 +29,22 @@ def line_list_fanout(
     outcome_counts = (
         outcome_facilities(extract.hosp_history, extract.medcard, facility_names(extract.facility))
         .groupBy("agent")
-        .agg(F.count("*").alias("outcome_facilities"))
+        .agg(F.count("*").alias("outcomes"))
+    )
+    persons = Deceased(rows)
+    # Clinics that began before the day of death count for every death of that day alike.
+    eve = F.date_sub("day", 1).cast("timestamp_ntz")
+    clinic_counts = (
+        persons.clinics(extract.registration, run_day)
+        .groupBy("agent", "day", F.greatest("since", eve).alias("since"))
+        .count()
+    )
+    counted = (
+        persons.attach(persons.attach(rows, outcome_counts), clinic_counts, begun_before_death())
+        .groupBy("cert_id")
+        .agg(F.sum("count").alias("clinics"), F.max("outcomes").alias("outcome_facilities"))
+        .join(place_counts, "cert_id", "left")
     )
-    counted = _with_clinic_count(rows, extract.registration, run_day)
-    counted = counted.join(place_counts, "cert_id", "left")
-    counted = skew_join(counted, outcome_counts, ["agent"], "left")
     factors = ("places", "clinics", "outcome_facilities")
     return (
         counted.selectExpr("cert_id", *(f"int(coalesce({name}, 1)) AS {name}" for name in factors))
@@ -72,8 +75,8 @@ def missing_clinic_reasons(
         "named_since": F.expr("if(NOT ending_later AND clinic IS NOT NULL, since, NULL)"),
     }
     serving = spans.where("serving AND since IS NOT NULL").withColumns(begins)
-    earliest = dict.fromkeys(begins, F.min)
-    per_day = aggregate_covering_spans(death_days(rows), serving, ["agent"], earliest)
+    persons = Deceased(rows)
+    per_day = persons.covering(serving, dict.fromkeys(begins, F.min))
 
     passes = {
         "no_registration": "registrations > 0",
@@ -85,22 +88,7 @@ def missing_clinic_reasons(
     }
     reason = F.coalesce(*(F.when(~holds(F.expr(test)), name) for name, test in passes.items()))
     return (
-        join_on_death_day(skew_join(rows, per_person, ["agent"], "left"), per_day)
+        persons.attach(persons.attach(rows, per_person), per_day)
         .select("cert_id", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
-
-
-def _with_clinic_count(rows: DataFrame, registration: DataFrame, run_day: date) -> DataFrame:
-    # Clinics that began before the day of death count for every death of that day alike.
-    eve = F.date_sub("day", 1).cast("timestamp_ntz")
-    counts = (
-        clinics_on(death_days(rows), registration, run_day)
-        .groupBy("agent", "day", F.greatest("since", eve).alias("since"))
-        .count()
-    )
-    return (
-        with_clinics(rows, counts)
-        .groupBy("cert_id")
-        .agg(F.max("agent").alias("agent"), F.sum("count").alias("clinics"))
-    )

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import skew_join
-from vitalsheets.operators.spans import aggregate_covering_spans
 from vitalsheets.periods import DEFAULT_RUN_DAY
 from vitalsheets.plans.deaths import certificates
-from vitalsheets.plans.persons import clinic_spans, death_days
+from vitalsheets.plans.persons import Deceased, clinic_spans
 from vitalsheets.sources.extract import Extract
 
 
@@ -25,24 +23,20 @@ def clinic_at_death(
     """
     extract = Extract(spark, source)
     rows = certificates(extract.cert).select("cert_id", "agent", "date_death")
-    counted = _registrations_in_force(rows, clinic_spans(extract.registration, run_day))
-    return skew_join(rows, counted, ["agent", "date_death"], "left").select(
+    persons = Deceased(rows)
+    counted = _registrations_in_force(rows, persons, clinic_spans(extract.registration, run_day))
+    return persons.attach(rows, counted).select(
         "cert_id", "clinic", F.coalesce("registrations", F.lit(0)).alias("registrations")
     )
 
 
-def _registrations_in_force(rows: DataFrame, spans: DataFrame) -> DataFrame:
+def _registrations_in_force(rows: DataFrame, persons: Deceased, spans: DataFrame) -> DataFrame:
     """Count the registrations per person, moment of death and clinic.
 
     They are those that cover the day of death, less those that began on that day but too late.
     """
-    covering = aggregate_covering_spans(
-        death_days(rows),
-        spans.withColumn("covering", F.lit(1)),
-        ["agent"],
-        {"covering": F.sum},
-        by=["clinic"],
-    )
+    single = spans.withColumn("covering", F.lit(1))
+    covering = persons.covering(single, {"covering": F.sum}, by=["clinic"])
     moments = rows.selectExpr("agent", "date_death AS at", "date(date_death) AS day").distinct()
     begins = (
         spans.where("last_day IS NULL OR last_day >= first_day")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalsheets.functions.dates import midnight
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import skew_join
+from vitalsheets.operators.joins import hot_keys, skew_join
 from vitalsheets.periods import DEFAULT_RUN_DAY, Period
 from vitalsheets.plans.columns import ALL_COLUMNS, CAUSE_COLUMNS
 from vitalsheets.plans.forms import HOSPITAL_FORM, Form
@@ -124,7 +124,8 @@ def report_revisions(
     stamp = F.xxhash64("c_num_char", "date_death")
     touched = _touched_since(submitted_on, extract)
     stamps = materialize(touched.select(stamp.alias("stamp")).distinct())
-    affected = skew_join(extract.cert.withColumn("stamp", stamp), stamps, ["stamp"])
+    stamped = extract.cert.withColumn("stamp", stamp)
+    affected = skew_join(stamped, stamps, ["stamp"], hot=hot_keys(stamped, "stamp"))
     submitted = known_before(submitted_on, for_certificates(extract, materialize(affected)))
 
     before, after = (
