@@ -52,14 +52,16 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(skewed, plan_of):
     assert "skew=true" in plan_of(splittable)
 
 
-def test_a_flood_of_identical_rows_is_salted(skewed):
+def test_a_flood_of_identical_rows_is_salted(skewed, monkeypatch):
+    assert hot_keys(skewed, "key") == [], "a table this small is not worth measuring"
+    monkeypatch.setattr(joins, "UNSPLIT_BYTES", 0)
     copies = skewed.select("key")
     totals = copies.groupBy("key").agg(F.count("*").alias("size"))
     joined = skew_join(copies, totals, ["key"], hot=hot_keys(copies, "key"))
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("size")).collect()
     assert sum(sizes for _, _, sizes in tasks) == 60_000 + 30_000**2
     assert max(rows for _, rows, _ in tasks) < 90_000 / 6
-    assert hot_keys(skewed, "id") is None
+    assert hot_keys(skewed, "id") == []
 
 
 def test_group_totals_spread_a_hot_group(skewed):

@@ -18,6 +18,9 @@ HOT_ROWS = 10_000
 MEASURED_SHARE = 0.01
 MOST_SALTED_KEYS = 200
 
+# Spark reads this much in one task anyway, so there is nothing to spread.
+UNSPLIT_BYTES = 4 * 1024 * 1024
+
 
 def is_small(rows: DataFrame) -> bool:
     """Measure whether a table of plain columns is small enough to broadcast. Runs a job."""
@@ -33,6 +36,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     """The hashes of the hot values of ``keys``, for a join on just these. Scans them once."""
+    if _source_bytes(rows) < UNSPLIT_BYTES:
+        return []
     hottest = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(MEASURED_SHARE, seed=0)
@@ -116,3 +121,9 @@ def with_group_totals(
         F.struct(*keys).alias("_group"), F.explode("_salts").alias("_salt"), *totals
     )
     return salted.join(copies, ["_salt", "_group"]).drop("_salt", "_group")
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are read from, which Spark knows without a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))

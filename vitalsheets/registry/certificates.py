@@ -30,13 +30,16 @@ def population_tags(spark: SparkSession, source: str) -> DataFrame:
 def diagnosis_group_members(spark: SparkSession, source: str) -> DataFrame:
     """Assign certificates to diagnosis groups, with their first line and number of codes there."""
     extract = Extract(spark, source)
-    matches = match_rules(chain_causes(extract.death_cause), group_rules(extract.report_rule))
-    members = matches.groupBy("cert_id", "report_id").agg(
-        F.min("code").alias("first_code"),
-        F.count_distinct("mkb").cast("int").alias("matching_codes"),
+    codes = (
+        chain_causes(extract.death_cause)
+        .groupBy("cert_id", "mkb")
+        .agg(F.min("code").alias("code"))
+        .join(certificates(extract.cert), "cert_id", "left_semi")
     )
-    return members.join(certificates(extract.cert), "cert_id", "left_semi").select(
-        "report_id", "cert_id", "first_code", "matching_codes"
+    return (
+        match_rules(codes, group_rules(extract.report_rule))
+        .groupBy("report_id", "cert_id")
+        .agg(F.min("code").alias("first_code"), F.count("*").cast("int").alias("matching_codes"))
     )
 
 

@@ -10,8 +10,10 @@ SETTINGS = {
     # Adaptive execution sizes the shuffles and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Spark judges what to broadcast by file size, and these texts compress very well.
-    "spark.sql.sources.fileCompressionFactor": "5",
+    # Before a query runs, Spark judges what to broadcast by file size, and these texts compress
+    # very well. Once it runs, the true sizes are known.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Checkpoints hold personal data, so they should not outlive their DataFrames.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes wide plans slow to build.
