@@ -26,6 +26,12 @@ def test_reports_writes_the_chosen_form_and_prints_its_manifest(one_death, tmp_p
     assert capsys.readouterr().out.count("2024-03-31") == 15
 
 
+def test_an_impossible_date_ends_with_a_message(one_death, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["reports", one_death, "--finish", "31.02.2024"])
+    assert "'31.02.2024' is not a calendar day" in capsys.readouterr().err
+
+
 def test_a_job_reads_the_current_snapshot_and_stores_its_result(spark, one_death, tmp_path):
     snapshots, result = str(tmp_path / "snapshots"), str(tmp_path / "result")
     store_snapshot(spark, {"cert": Extract(spark, one_death).cert}, snapshots)

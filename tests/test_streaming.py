@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import arrow_table, at, cause, certificate, place, rows_of
+from tests.support import arrow_table, at, cause, certificate, place, rows_of, settings
 from vitalsheets.periods import DEFAULT_RUN_DAY, Period
 from vitalsheets.plans.forms import HOSPITAL_FORM
 from vitalsheets.sources.extract import Extract
@@ -17,7 +17,7 @@ from vitalsheets.streaming.feeds import deliver
 from vitalsheets.streaming.hospital_lists import LineListStream
 from vitalsheets.streaming.overdue import OverdueStream
 
-START = at("2024-03-01")
+START = at("2024-03-01 12:00")
 
 
 def after(**time):
@@ -111,7 +111,33 @@ def test_a_backfill_can_be_repeated_but_not_from_another_extract(spark, extract_
         stream_cause_pivot(spark, extract_of(death_cause=[cause(1, 1, "I50")] * 2), **run)
 
 
-def test_notices_are_given_once_whichever_side_waits(spark, folders, send):
+@pytest.fixture
+def clock_change(spark):
+    """A session zone whose clocks go forward in the night before 31 March 2024."""
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        yield
+
+
+def test_rows_that_can_no_longer_match_leave_the_state(spark, folders, send):
+    job = CoronaryNoticeStream(spark, *folders, state_partitions=1)
+    queries = job.keep_running(every="200 milliseconds")
+    try:
+        for number in range(2):
+            entered_at = after(days=100 * number)
+            send("cert", certificate(number, entered_at=entered_at))
+            send("death_cause", *[cause(number, 1, "I21", entered_at=entered_at)] * 50)
+            for query in queries:
+                query.processAllAvailable()
+        batches = [progress for progress in queries[-1].recentProgress if progress.stateOperators]
+    finally:
+        for query in queries:
+            query.stop()
+    assert job.read().count() == 2
+    # What is left is the last certificate, one of its lines, and the note of its notice.
+    assert sum(state.numRowsTotal for state in batches[-1].stateOperators) == 3
+
+
+def test_notices_are_given_once_whichever_side_waits(spark, folders, send, clock_change):
     job = CoronaryNoticeStream(spark, *folders, state_partitions=2)
     send("cert", certificate(1, entered_at=START))
     send(

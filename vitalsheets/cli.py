@@ -13,13 +13,15 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from vitalsheets.jobs import JOBS
-from vitalsheets.periods import Period
+from vitalsheets.periods import Period, PeriodError
 from vitalsheets.plans.catalogues import as_labelled
 from vitalsheets.plans.forms import HOSPITAL_FORM, SHEET_KEY, WORKING_AGE_FORM
 from vitalsheets.reports.run import full_report_run
 from vitalsheets.session import build_session
 from vitalsheets.sinks.versions import VersionedFolder
 from vitalsheets.sources.database import Server, extract_period
+from vitalsheets.sources.extract import Extract
+from vitalsheets.sources.schemas import SchemaError
 
 FORMS = {"hospital": HOSPITAL_FORM, "working-age": WORKING_AGE_FORM}
 JOBS_BY_NAME = {job.__name__: job for job in JOBS}
@@ -34,8 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("vitalsheets").setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
-    options.command(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.command(options)
+    except (PeriodError, SchemaError) as error:
+        parser.error(str(error))
 
 
 def _parser() -> ArgumentParser:
@@ -124,6 +130,9 @@ def _list_jobs(options: Namespace) -> None:
 
 
 def _tables_in(spark: SparkSession, folder: str) -> str:
-    """The current snapshot if the folder holds snapshots, and else the folder itself."""
+    """The folder itself or its current snapshot, once the schemas of its tables are checked."""
     snapshots = VersionedFolder(spark, folder).history()
-    return snapshots[-1].path if snapshots else folder
+    extract = Extract(spark, snapshots[-1].path if snapshots else folder)
+    for table in extract.stored_tables():
+        extract.check(table)
+    return extract.folder

@@ -25,6 +25,10 @@ RECORDS_BEGIN = date(2022, 1, 1)
 TYPED_DATE = r"^(0[1-9]|[12][0-9]|3[01])[-.](0[1-9]|1[0-2])[-.](20[0-9]{2})"
 
 
+class PeriodError(ValueError):
+    """A typed text starts like a date but is none."""
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from ``start`` through ``finish``; empty if it finishes before it starts."""
@@ -69,7 +73,7 @@ def typed_day(text: str | None, default: date) -> date:
     """Read a typed date.
 
     Text of another shape keeps ``default`` and logs a warning. Text that starts like a date but
-    is not one, such as 31.02.2024, raises ``ValueError``.
+    is not one, such as 31.02.2024, raises ``PeriodError``.
     """
     if not text:
         return default
@@ -78,9 +82,9 @@ def typed_day(text: str | None, default: date) -> date:
         log.warning("%r is not of the form DD.MM.YYYY; keeping %s", text, default)
         return default
     if shape.end() < len(text):
-        raise ValueError(f"{text!r} goes on after the date")
+        raise PeriodError(f"{text!r} goes on after the date")
     day, month, year = map(int, shape.groups())
     try:
         return date(year, month, day)
     except ValueError as error:
-        raise ValueError(f"{text!r} is not a calendar day") from error
+        raise PeriodError(f"{text!r} is not a calendar day") from error

@@ -57,12 +57,9 @@ def starting(*prefixes: str, scope: str = CERTIFICATE) -> list[Rule]:
     return [Rule(PREFIX, prefix, scope=scope) for prefix in prefixes]
 
 
-def subcodes(first: str, *, before: str) -> list[Rule]:
-    """From the subcodes of category ``first`` up to, but without, category ``before``.
-
-    The lower bound ends in a literal '%', which sorts between the bare category and its subcodes.
-    """
-    return [Rule(RANGE, f"{first}%", before)]
+def codes_from(lowest: str, *, before: str) -> list[Rule]:
+    """The codes from ``lowest`` up to, but without, ``before``."""
+    return [Rule(RANGE, lowest, before)]
 
 
 def categories(*blocks: str) -> list[Rule]:
@@ -76,19 +73,20 @@ def matches_any(rules: Sequence[Rule], code: Column) -> Column:
     return any_of(rule.matches(code) for rule in rules)
 
 
-# The code ranges of the standard reports, by their labels. C00-C98 and I60-I70 stop before the
-# last category that the label names; `range_boundary_losses` counts the deaths this leaves out.
+# The code ranges of the standard reports, by their labels. The '%' is literal and sorts between a
+# bare category and its subcodes. C00-C98 and I60-I70 stop before the last category that the label
+# names. `range_boundary_losses` counts the deaths that all this leaves out.
 RANGES = {
-    "C00-C98": subcodes("C00", before="C98"),
-    "I20-I25": subcodes("I20", before="I26"),
-    "I60-I66": subcodes("I60", before="I67"),
-    "I60-I70": subcodes("I60", before="I70"),
-    "J00-J98": subcodes("J00", before="J99"),
-    "J12-J16": subcodes("J12", before="J17"),
-    "K00-K92": subcodes("K00", before="K93"),
-    "K25-K26": subcodes("K25", before="K27"),
-    "K70-K76": subcodes("K70", before="K77"),
-    "K85-K86": subcodes("K85", before="K87"),
+    "C00-C98": codes_from("C00%", before="C98"),
+    "I20-I25": codes_from("I20%", before="I26"),
+    "I60-I66": codes_from("I60%", before="I67"),
+    "I60-I70": codes_from("I60%", before="I70"),
+    "J00-J98": codes_from("J00%", before="J99"),
+    "J12-J16": codes_from("J12%", before="J17"),
+    "K00-K92": codes_from("K00%", before="K93"),
+    "K25-K26": codes_from("K25%", before="K27"),
+    "K70-K76": codes_from("K70%", before="K77"),
+    "K85-K86": codes_from("K85%", before="K87"),
 }
 
 # Here I65 and I66 select single lines; `stroke_report_scope_diff` shows the effect.

@@ -51,7 +51,18 @@ STANDARD_LABELS = (
     "Имя",
     "Отчество",
     "Место",
-    *(f"{field} {line}" for line in "АБВГ" for field in ("Причина", "Период", "МКБ")),
+    "Причина А",
+    "Период А",
+    "МКБ А",
+    "Причина Б",
+    "Период Б",
+    "МКБ Б",
+    "Причина В",
+    "Период В",
+    "МКБ В",
+    "Причина Г",
+    "Период Г",
+    "МКБ Г",
     "Причина проч.",
     "Период проч.",
     "МКБ Проч.",

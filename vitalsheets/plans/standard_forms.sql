@@ -1,16 +1,16 @@
 -- The sheets of the two standard forms. Their rules are read off the report ids.
 standard_reports AS (
     SELECT 'hospstat' AS form, unnest([
-        'I20', 'I21', 'I22', 'I24', 'I60-I66', 'I63,I65,I66', 'I60,I61,I62,I64', 'J00-J98',
-        'J12-J16,J18', 'J44,J47', 'J45,J46', 'K00-K92', 'K25-K26', 'K70-K76', 'K85-K86'
-    ]) || '_stac_pd' AS report_id
-    UNION ALL
-    SELECT 'trudstat', unnest(['C00-C98', 'C44', 'I20-I25', 'I60-I70']) || '_trud_pd'
+        'I20_stac_pd', 'I21_stac_pd', 'I22_stac_pd', 'I24_stac_pd', 'I60-I66_stac_pd',
+        'I63,I65,I66_stac_pd', 'I60,I61,I62,I64_stac_pd', 'J00-J98_stac_pd', 'J12-J16,J18_stac_pd',
+        'J44,J47_stac_pd', 'J45,J46_stac_pd', 'K00-K92_stac_pd', 'K25-K26_stac_pd',
+        'K70-K76_stac_pd', 'K85-K86_stac_pd']) AS report_id
     UNION ALL
     SELECT 'trudstat', unnest([
-        'I21', 'I22', 'I24', 'I60-I66', 'I63,I65,I66', 'I60,I61,I62,I64', 'J12-J16,J18',
-        'J44,J47', 'J45,J46', 'K00-K92', 'K25-K26', 'K70-K76', 'K85-K86'
-    ]) || '_stac_pd'),
+        'C00-C98_trud_pd', 'C44_trud_pd', 'I20-I25_trud_pd', 'I21_stac_pd', 'I22_stac_pd',
+        'I24_stac_pd', 'I60-I66_stac_pd', 'I60-I70_trud_pd', 'I63,I65,I66_stac_pd',
+        'I60,I61,I62,I64_stac_pd', 'J12-J16,J18_stac_pd', 'J44,J47_stac_pd', 'J45,J46_stac_pd',
+        'K00-K92_stac_pd', 'K25-K26_stac_pd', 'K70-K76_stac_pd', 'K85-K86_stac_pd'])),
 report_parts AS (
     SELECT report_id, unnest(split(split_part(report_id, '_', 1), ',')) AS part FROM standard_reports),
 report_codes AS (

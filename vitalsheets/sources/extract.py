@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalsheets.files import Folder
 from vitalsheets.sources.schemas import SCHEMAS, check_schema, ddl
 
 
@@ -48,6 +49,11 @@ class Extract:
         """The same extract with other rows in place of some tables."""
         return Extract(self.spark, self.folder, **{**self._tables, **tables})
 
+    def stored_tables(self) -> list[str]:
+        """The source tables that the folder holds."""
+        names = Folder(self.spark, self.folder).names()
+        return [table for table in SCHEMAS if f"{table}.parquet" in names]
+
     def check(self, table: str) -> None:
         """Compare a table's files with its declared schema. A plain read would fill in nulls."""
         check_schema(table, self.spark.read.parquet(self._path(table)))

@@ -76,11 +76,11 @@ class CoronaryNoticeStream(FeedJob):
             .withWatermark("cert_time", ALLOWED_DISORDER)
         )
         lines = read_deliveries(self.spark, self._coronary_lines, _CORONARY_LINES)
-        belongs = F.expr(
-            "pid = cert_id"
-            f" AND line_time >= cert_time - INTERVAL {HOURS_BEFORE} HOURS"
-            f" AND line_time <= cert_time + INTERVAL {HOURS_AFTER} HOURS"
-        )
+        # An interval literal would add whole days by the session's clock, which may change.
+        before, after = (F.make_interval(hours=F.lit(n)) for n in (HOURS_BEFORE, HOURS_AFTER))
+        entered = F.col("cert_time")
+        in_time = F.col("line_time").between(entered - before, entered + after)
+        belongs = (F.col("pid") == F.col("cert_id")) & in_time
         return (
             certificates.join(lines.withWatermark("line_time", ALLOWED_DISORDER), belongs)
             .select("cert_id", "mkb", "lpu", "date_death", "cert_time")
