@@ -12,15 +12,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._hadoop_path = self._java.org.apache.hadoop.fs.Path
         self._location = self._hadoop_path(path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
-        """The names of the folder's entries, in order."""
+        """The names of the folder's entries in order, without checksum files."""
         if not self._system.exists(self._location):
             return []
-        return sorted(item.getPath().getName() for item in self._system.listStatus(self._location))
+        entries = self._system.listStatus(self._location)
+        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Joined in the JVM, a listing of any length crosses to Python in one call.
+        listing = self._java.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(name for name in names if not name.startswith("."))
 
     def create(self) -> None:
         """Create the folder unless it exists."""

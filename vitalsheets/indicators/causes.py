@@ -93,7 +93,9 @@ def cause_combinations(
 
 
 def approx_frequent_diagnoses(spark: SparkSession, source: str, *, one_in: int = 1000) -> DataFrame:
-    """Find the free-text diagnoses that stand on at least one in ``one_in`` cause rows.
+    """Find the most used wordings of free-text diagnoses, as candidates for a pick list.
+
+    A wording is frequent if it stands on at least one in ``one_in`` cause rows.
 
     Most wordings are rare, and counting them all would shuffle nearly every text. A first pass only
     counts a fixed number of hash buckets. A frequent wording makes its bucket frequent, so the

@@ -22,6 +22,7 @@ def reporting_delay_triangle(
         deaths(Extract(spark, source).cert, Period.all_months(run_day))
         .groupBy(F.trunc(F.to_date("date_death"), "month").alias("month_start"), lag.alias("lag"))
         .count()
+        # From here on there is one row per month and lag, whatever the number of deaths.
         .groupBy("month_start")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("lag", "count"))).alias("count_by_lag"),

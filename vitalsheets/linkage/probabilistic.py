@@ -5,7 +5,7 @@ often each field agrees between certificates of one person and between those of
 is the number of pairs with each pattern of agreement, and that follows from group sizes: a group
 of n certificates with equal values in a set of fields holds n(n-1)/2 pairs. Linking needs no pairs
 either. If agreement in a set of fields is evidence enough, everyone in such a group is linked to
-its first member. So every pair is judged, and no blocking rule can hide a match.
+its first member. So every pair is weighed, and no blocking rule can hide a match.
 """
 
 from __future__ import annotations

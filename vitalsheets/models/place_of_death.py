@@ -20,7 +20,7 @@ OLDEST_AGE = 120
 
 
 def hospital_death_model(spark: SparkSession, source: str, *, penalty: float = 0.0005) -> DataFrame:
-    """Estimate for every death the probability of a hospital, from age, sex and chain of causes.
+    """Estimate the chance that each death took place in hospital, from age, sex and causes.
 
     A logistic regression is fitted to the deaths with a usable place; ``penalty`` weighs the sum
     of its squared weights against the mean log loss. Deaths with equal features enter as one

@@ -53,7 +53,8 @@ def ancestors(links: DataFrame) -> DataFrame:
     """Every distinct (``node``, ``ancestor``) that links (``node``, ``parent``) lead to.
 
     There is one link per node. A node on a loop is among its own ancestors. In each pass a node
-    takes over what its farthest known ancestor knows, which doubles its reach.
+    takes over what its farthest known ancestor knows, which doubles its reach. The result grows
+    with nodes times depth, so this is for hierarchies such as that of the facilities.
     """
     reach = 1
     known = materialize(links.selectExpr("node", "parent AS ancestor", "1L AS hops"))

@@ -41,6 +41,16 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return skew_join(rows, codes.select("mkb", *label), ["mkb"], hot=hot_keys(rows, "mkb"))
 
 
+def satisfies(code: Column, rule: Column) -> Column:
+    """Whether a code satisfies a single rule, given as a struct of ``op``, ``lo`` and ``hi``."""
+    op, lo, hi = rule["op"], rule["lo"], rule["hi"]
+    return (
+        F.when(op == EXACT, code == lo)
+        .when(op == PREFIX, code.startswith(lo))
+        .when(op == RANGE, (code >= lo) & (code < hi))
+    )
+
+
 def _index(rules: DataFrame, label: Sequence[str]) -> DataFrame:
     """Each rule as a half-open interval of UTF-8 bytes, once for every bucket it reaches."""
     op, lo, hi = F.col("op"), F.col("lo"), F.col("hi")

@@ -5,6 +5,9 @@
    certificate. Each of these tables is reduced before it is joined, so rows multiply only where a
    list really shows several.
 3. *Distribution* copies each described row to its sheets and merges the rows that look the same.
+
+A *listing* puts a certificate on one sheet. Its *pick* says which causes that sheet shows: null for
+all of them, or else the rule with line scope that they must satisfy.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from vitalsheets.functions.dates import day_text
 from vitalsheets.functions.logic import any_of
 from vitalsheets.operators.frames import stack
 from vitalsheets.operators.joins import hot_keys, skew_join
-from vitalsheets.operators.rules import match_rules
+from vitalsheets.operators.rules import match_rules, satisfies
 from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import LINE
 from vitalsheets.plans.causes import causes, chain_causes, in_chain, pivot_causes, shown_causes
@@ -41,10 +44,6 @@ from vitalsheets.workspace import materialize
 # column is a number that seldom ties.
 LINE_KEY = tuple(dict.fromkeys(["date_death", *SHEET_COLUMNS, *IDENTITY_COLUMNS]))
 
-# Which causes of a certificate a report shows is called its `pick`. It is this for all of them.
-# Under a rule with line scope it is the matching code, and stands for the causes that have it.
-_ALL_CAUSES = ""
-
 
 def line_lists(extract: Extract, forms: Sequence[Form], period: Period, run_day: date) -> DataFrame:
     """The rows of every sheet, in no order: ``SHEET_COLUMNS`` and ``ALL_COLUMNS``.
@@ -73,7 +72,7 @@ def print_order() -> list[Column]:
 
 
 def _select(extract: Extract, forms: Sequence[Form], period: Period) -> DataFrame:
-    """One row per listed certificate and place of death, with its ``listings``: sheet and pick."""
+    """One row per listed certificate and place of death, with its ``listings``."""
     sheets = [(form, sheet, sheet.population.includes()) for form in forms for sheet in form.sheets]
 
     def listings_in(report: Column) -> Column:
@@ -101,12 +100,12 @@ def _select(extract: Extract, forms: Sequence[Form], period: Period) -> DataFram
 
 
 def _reports_by_certificate(extract: Extract, forms: Sequence[Form]) -> DataFrame:
-    rules = stack(form.rules(extract.spark) for form in forms)
-    pick = F.when(F.col("scope") == LINE, F.col("mkb")).when(in_chain(), _ALL_CAUSES)
+    """The ``reports`` that each certificate's codes match: at most one entry per rule."""
+    pick = F.when(F.col("scope") == LINE, F.struct("op", "lo", "hi"))
+    rules = stack(form.rules(extract.spark) for form in forms).withColumn("pick", pick)
     return (
         match_rules(causes(extract.death_cause), rules)
-        .withColumn("pick", pick)
-        .where("pick IS NOT NULL")
+        .where(in_chain() | F.col("pick").isNotNull())
         .groupBy("cert_id")
         .agg(F.collect_set(F.struct("form", "report_id", "coronary", "pick")).alias("reports"))
     )
@@ -127,32 +126,34 @@ def _describe(
         rows = persons.attach(rows, outcomes, where=shown_somewhere)
     else:
         rows = rows.withColumn("outcome_facility", F.lit(None).cast("string"))
+    picks = F.array_distinct(F.transform("listings.pick", _name_of))
     return (
-        rows.withColumn("picked", F.explode(F.array_distinct("listings.pick")))
+        rows.withColumn("picked", F.explode(picks))
         .join(_picked_causes(extract.death_cause, selected), ["cert_id", "picked"], "left")
         .join(names, "lpu", "left")
     )
 
 
 def _picked_causes(death_cause: DataFrame, selected: DataFrame) -> DataFrame:
-    """The cause columns of the selected certificates, for each pick that may be asked for."""
-    by_line = F.array_max("listings.pick") != _ALL_CAUSES
-    wanted = selected.groupBy("cert_id").agg(F.bool_or(by_line).alias("by_line"))
-    picks = F.array(F.lit(_ALL_CAUSES), F.when(F.col("by_line"), F.col("mkb")))
+    """The cause columns for each selected certificate and each pick of its listings."""
+    pick = F.col("pick")
+    wanted = selected.selectExpr("cert_id", "explode(listings.pick) AS pick").distinct()
     rows = shown_causes(death_cause)
-    picked = (
-        skew_join(rows, wanted, ["cert_id"], hot=hot_keys(rows, "cert_id"))
-        .withColumn("picked", F.explode(picks))
-        .where("picked IS NOT NULL")
-    )
-    return pivot_causes(picked, "cert_id", "picked")
+    shown = pick.isNull() | satisfies(F.col("mkb"), pick)
+    picked = skew_join(rows, wanted, ["cert_id"], where=shown, hot=hot_keys(rows, "cert_id"))
+    return pivot_causes(picked.withColumn("picked", _name_of(pick)), "cert_id", "picked")
+
+
+def _name_of(pick: Column) -> Column:
+    """A pick as text that is never null, to group and join by."""
+    return F.coalesce(F.to_json(pick), F.lit(""))
 
 
 def _distribute(described: DataFrame) -> DataFrame:
     outcome = F.when(F.col("column_count") == len(ALL_COLUMNS), F.col("outcome_facility"))
     return (
         described.select("*", F.inline("listings"))
-        .where("pick = picked")
+        .where(_name_of(F.col("pick")) == F.col("picked"))
         .withColumn("outcome_facility", outcome)
         .groupBy(*LINE_KEY)
         .agg(*(F.expr(f"max({name}) AS {name}") for name in CAUSE_COLUMNS))

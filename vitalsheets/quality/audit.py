@@ -16,10 +16,10 @@ ELIGIBLE_DEATHS_SQL = "SELECT id, lpu, year(date_death) FROM deaths WHERE in_hos
 def audit_sample(
     spark: SparkSession, source: str, *, seed: int = 0, one_in: int = 20, at_least: int = 5
 ) -> DataFrame:
-    """Draw one in ``one_in`` of each facility's hospital deaths, but ``at_least`` that many.
+    """Draw a repeatable random sample of each facility's hospital deaths.
 
-    Deaths are drawn in the order of a seeded hash of their id, so the sample depends on the seed
-    and the rows alone, and not on how the rows are stored.
+    A facility gives one death in ``one_in``, but ``at_least`` that many. Deaths are drawn in the
+    order of a seeded hash of their id, so the sample does not depend on how the rows are stored.
     """
     extract = Extract(spark, source)
     eligible = hospital_deaths(deaths(extract.cert), extract.death_content).select(

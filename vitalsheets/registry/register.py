@@ -43,6 +43,7 @@ def certificate_register_merge(
     """
     cert = Extract(spark, source).cert
     register = Register(spark, output_folder(spark, output, "register"))
+    # One row per calendar year.
     years = sorted(cert.groupBy(F.year("entered_at")).count().collect())
     for year, entries in years:
         register.merge(f"year-{year}-rows-{entries}", cert.where(F.year("entered_at") == year))

@@ -18,7 +18,7 @@ _ASKED_BY = {"hospital": "want_hospital", "men": "want_working_age", "women": "w
 
 
 def request_periods(spark: SparkSession, source: str) -> DataFrame:
-    """Judge the typed dates of every run request and settle its reporting period.
+    """Validate the typed dates of every run request and settle its reporting period.
 
     Each end is 'default' if nothing was typed, 'ignored' if the text does not start like a date,
     'invalid' if it starts like one but is none, and else 'given'.
@@ -72,7 +72,7 @@ def request_population_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def with_periods(requests: DataFrame) -> DataFrame:
-    """Add each request's period and the state of its ends, as ``Period.from_texts`` judges one."""
+    """Add each request's period and the state of its ends, as ``Period.from_texts`` settles one."""
     defaults = {
         "start": F.trunc(F.to_date("requested_at"), "year"),
         "finish": F.date_sub(F.trunc(F.to_date("requested_at"), "month"), 1),

@@ -19,7 +19,7 @@ from vitalsheets.plans.line_lists import as_shown, line_lists, print_order
 from vitalsheets.sinks.manifests import ManifestLog
 from vitalsheets.sinks.sheets import write_sheets
 from vitalsheets.sources.extract import Extract
-from vitalsheets.workspace import checkpoint, output_folder
+from vitalsheets.workspace import checkpoint, output_folder, short_lived_tables
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,9 @@ class ReportRun:
 
     def _write(self, forms: Sequence[Form]) -> DataFrame:
         log.info("reporting on deaths from %s through %s", self.period.start, self.period.finish)
-        lines = line_lists(self.extract, forms, self.period, self.run_day)
-        lines = as_shown(in_fixed_order(lines, [*SHEET_KEY, *print_order()]))
+        with short_lived_tables():
+            lines = line_lists(self.extract, forms, self.period, self.run_day)
+            lines = as_shown(in_fixed_order(lines, [*SHEET_KEY, *print_order()]))
 
         # Earlier sheets stay in force until the new rows are safely computed.
         parameters = {form: self._parameters(form) for form in forms}
