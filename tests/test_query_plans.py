@@ -10,8 +10,9 @@ from vitalsheets.operators import joins
 from vitalsheets.operators.joins import broadcast_if_small, hot_keys, skew_join, with_group_totals
 from vitalsheets.operators.spans import aggregate_covering_spans
 from vitalsheets.periods import DEFAULT_RUN_DAY, Period
-from vitalsheets.plans.deaths import deaths, diagnosis_groups
+from vitalsheets.plans.deaths import deaths
 from vitalsheets.plans.forms import STANDARD_FORMS, WORKING_AGE_FORM
+from vitalsheets.plans.groups import DiagnosisGroups
 from vitalsheets.plans.line_lists import line_lists
 from vitalsheets.sources.extract import Extract
 
@@ -100,8 +101,7 @@ def test_journal_and_period_reach_the_scan(spark, sample, plan_of):
 
 
 def test_grouping_by_diagnosis_reads_no_free_text(spark, sample, plan_of):
-    extract = Extract(spark, sample)
-    plan = plan_of(diagnosis_groups(extract.death_cause, extract.report_rule))
+    plan = plan_of(DiagnosisGroups(Extract(spark, sample)).by_certificate())
     assert "ReadSchema: struct<pid:bigint,code:int,mkb:string>" in plan
     assert "NestedLoop" not in plan
 

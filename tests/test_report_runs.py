@@ -71,16 +71,24 @@ def test_readback_figures_are_those_of_the_lists(spark, source):
 def test_a_rerun_replaces_sheets_and_touches_nothing_else(spark, two_years, tmp_path):
     run = {"forms": SMALL_FORMS[:1], "output": str(tmp_path)}
     full_report_run(spark, two_years, start_text="01.01.2023", finish_text="31.12.2023", **run)
-    note = tmp_path / "hospstat" / "note.txt"
-    note.write_text("kept")
+    folder = tmp_path / "hospstat"
+    sheet = folder / "report_id=heart" / "sheet=all"
+    note, second_part = sheet / "note.csv", sheet / "part-00001.csv"
+    other_report = folder / "report_id=other" / "sheet=all" / "part-00000.csv"
+    other_report.parent.mkdir(parents=True)
+    for foreign in (note, other_report):
+        foreign.write_text("kept")
+    second_part.write_bytes((sheet / "part-00000.csv").read_bytes())
 
     manifest = full_report_run(spark, two_years, start_text="2023", finish_text=None, **run)
     assert rows_of(manifest, "report_id", "period_start", "column_count", "row_count") == Counter(
         [("heart", date(2024, 1, 1), 31, 1), ("lungs", date(2024, 1, 1), 30, 0)]
     )
-    assert rows_of(read_sheets(spark, str(note.parent)), "c_num_char") == Counter([("N2",)])
-    assert written_sheets(note.parent)["lungs", "all"] == [[list(STANDARD_LABELS[:30])]]
-    assert note.read_text() == "kept"
+    assert rows_of(read_sheets(spark, str(folder)), "c_num_char") == Counter([("N2",)])
+    assert written_sheets(folder)["lungs", "all"] == [[list(STANDARD_LABELS[:30])]]
+    assert note.read_text() == other_report.read_text() == "kept"
+    assert second_part.read_bytes() == b""
+    assert not list(folder.glob("_incoming*"))
     assert not (tmp_path / "trudstat").exists()
 
 

@@ -31,6 +31,17 @@ from vitalsheets.workspace import materialize, shared_folder, short_lived_tables
 SECRET = "not-a-real-secret"
 
 
+def test_a_folder_lists_its_entries_and_overwrites_none_unasked(spark, tmp_path):
+    folder = Folder(spark, f"{tmp_path}/отчёты [2024] {{a,b}}")
+    assert folder.names() == []
+    for name in ("b", "_a", "sub/c"):
+        folder.write_empty(name)
+    assert folder.names() == ["_a", "b", "sub"]
+    assert folder.names("*/c") == ["sub/c"]
+    with pytest.raises(FileExistsError):
+        folder.receive(f"{folder.path}/_a", "b")
+
+
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,42 +14,59 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._java = spark._jvm
-        self._hadoop_path = self._java.org.apache.hadoop.fs.Path
-        self._location = self._hadoop_path(path)
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._location = self._hadoop.Path(path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries in order, without checksum files."""
-        if not self._system.exists(self._location):
-            return []
-        entries = self._system.listStatus(self._location)
-        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    def names(self, pattern: str = "[^.]*") -> list[str]:
+        """The relative paths that match a glob, in order. By default, all visible entries."""
+        literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        entries = self._system.globStatus(self._hadoop.Path(f"{literal}/{pattern}"))
+        paths = self._hadoop.FileUtil.stat2Paths(entries)
         # Joined in the JVM, a listing of any length crosses to Python in one call.
-        listing = self._java.scala.Predef.genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith("."))
+        listing = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n") if path)
 
     def create(self) -> None:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._location)
 
-    def add_marker(self, name: str) -> None:
-        """Create an empty file. Having no content, it cannot be seen half written."""
-        self._system.create(self._hadoop_path(self._location, name), False).close()
+    def write_empty(self, name: str, overwrite: bool = False) -> None:
+        """Write an empty file. Having no content, it cannot be seen half written."""
+        self._system.create(self._entry(name), overwrite).close()
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not yet taken."""
-        old, new = (self._hadoop_path(self._location, entry) for entry in (name, new_name))
-        if self._system.exists(new) or not self._system.rename(old, new):
-            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+    def receive(self, source: str, name: str, overwrite: bool = False) -> None:
+        """Move something that has just been written to its final name in this folder."""
+        written, final = self._hadoop.Path(source), self._entry(name)
+        if not self._system.exists(final):
+            self._system.mkdirs(final.getParent())
+            if not self._system.rename(written, final):
+                raise OSError(f"cannot move {source} to {self.path}/{name}")
+        elif overwrite:
+            options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext
+            context(self._system.getUri(), self._system.getConf()).rename(written, final, options)
+        else:
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._hadoop.Path(self._location, name)
 
 
 class ScratchFolder(Folder):
     """A subfolder under a new random name. It is the only kind of folder that is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch") -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
 
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""

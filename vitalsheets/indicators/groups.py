@@ -1,4 +1,4 @@
-"""Deaths per diagnosis group of the ``report_rule`` catalogue."""
+"""Deaths per diagnosis group of a catalogue, by default that in the ``report_rule`` table."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from vitalsheets.codes import FEMALE, MALE
 from vitalsheets.periods import DEFAULT_RUN_DAY, Period
-from vitalsheets.plans.deaths import deaths, hospital_deaths, with_groups, with_in_hospital
+from vitalsheets.plans.catalogues import Catalogue
+from vitalsheets.plans.deaths import deaths, hospital_deaths, with_in_hospital
+from vitalsheets.plans.groups import DiagnosisGroups
 from vitalsheets.plans.populations import WORKING_AGE, of_working_age
 from vitalsheets.sources.extract import Extract
 
@@ -28,6 +30,7 @@ def monthly_group_deaths(
     spark: SparkSession,
     source: str,
     *,
+    catalogue: Catalogue | None = None,
     run_day: date = DEFAULT_RUN_DAY,
     period: Period | None = None,
 ) -> DataFrame:
@@ -37,17 +40,14 @@ def monthly_group_deaths(
     """
     extract = Extract(spark, source)
     period = period or Period.all_months(run_day)
+    groups = DiagnosisGroups(extract, catalogue)
     in_hospital = hospital_deaths(deaths(extract.cert, period), extract.death_content)
     counts = (
-        with_groups(in_hospital, extract.death_cause, extract.report_rule)
+        groups.of_certificates(in_hospital)
         .groupBy("report_id", F.trunc(F.to_date("date_death"), "month").alias("month_start"))
         .agg(F.count("*").alias("deaths"))
     )
-    calendar = (
-        extract.report_rule.select("report_id")
-        .distinct()
-        .withColumn("month_start", F.explode(period.month_starts()))
-    )
+    calendar = groups.names().withColumn("month_start", F.explode(period.month_starts()))
     year = Window.partitionBy("report_id", F.year("month_start")).orderBy("month_start")
     all_months = Window.partitionBy("report_id").orderBy("month_start")
     return (
@@ -63,6 +63,7 @@ def facility_place_summary(
     spark: SparkSession,
     source: str,
     *,
+    catalogue: Catalogue | None = None,
     run_day: date = DEFAULT_RUN_DAY,
     period: Period | None = None,
 ) -> DataFrame:
@@ -83,7 +84,8 @@ def facility_place_summary(
         "mean_age": F.avg("full_years"),
     }
     return (
-        with_groups(rows, extract.death_cause, extract.report_rule)
+        DiagnosisGroups(extract, catalogue)
+        .of_certificates(rows)
         .groupingSets(list(breakdowns.values()), *breakdowns["facility_place"])
         .agg(
             F.lit(list(breakdowns))[F.grouping_id().cast("int")].alias("breakdown"),
@@ -93,7 +95,9 @@ def facility_place_summary(
     )
 
 
-def working_years_lost(spark: SparkSession, source: str) -> DataFrame:
+def working_years_lost(
+    spark: SparkSession, source: str, *, catalogue: Catalogue | None = None
+) -> DataFrame:
     """Years of working life lost per group, year and sex, and their share of all such years."""
     extract = Extract(spark, source)
     pension_age = F.coalesce(
@@ -107,7 +111,8 @@ def working_years_lost(spark: SparkSession, source: str) -> DataFrame:
     stratum = ["death_year", "sex"]
     overall = losses.groupBy(*stratum).agg(F.sum("lost").alias("all_lost"))
     return (
-        with_groups(losses, extract.death_cause, extract.report_rule)
+        DiagnosisGroups(extract, catalogue)
+        .of_certificates(losses)
         .groupBy("report_id", *stratum)
         .agg(F.count("*").alias("deaths"), F.sum("lost").alias("years_lost"))
         .join(overall, stratum)
@@ -117,7 +122,11 @@ def working_years_lost(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_age_quantiles(
-    spark: SparkSession, source: str, *, percents: Sequence[int] = (10, 25, 50, 75, 90)
+    spark: SparkSession,
+    source: str,
+    *,
+    catalogue: Catalogue | None = None,
+    percents: Sequence[int] = (10, 25, 50, 75, 90),
 ) -> DataFrame:
     """Percentiles of the age at death in days, per group and sex, from mergeable summaries."""
     extract = Extract(spark, source)
@@ -128,7 +137,8 @@ def approx_age_quantiles(
     )
     fractions = [percent / 100 for percent in percents]
     return (
-        with_groups(aged, extract.death_cause, extract.report_rule)
+        DiagnosisGroups(extract, catalogue)
+        .of_certificates(aged)
         .groupBy("report_id", "sex")
         .agg(
             F.count("*").alias("deaths"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from vitalsheets.codes import STAY_DIED, STAY_DISCHARGED
 from vitalsheets.operators.as_of import latest_events
 from vitalsheets.operators.joins import hot_keys, skew_join, with_group_totals
-from vitalsheets.operators.rules import match_rules
-from vitalsheets.plans.deaths import deaths, group_rules
+from vitalsheets.plans.catalogues import Catalogue
+from vitalsheets.plans.deaths import deaths
+from vitalsheets.plans.groups import DiagnosisGroups
 from vitalsheets.plans.hospitals import facility_names, outcome_facilities, with_agent
 from vitalsheets.sources.extract import Extract
 
@@ -39,12 +40,15 @@ def fatal_outcome_facilities(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def hospital_case_fatality(spark: SparkSession, source: str) -> DataFrame:
+def hospital_case_fatality(
+    spark: SparkSession, source: str, *, catalogue: Catalogue | None = None
+) -> DataFrame:
     """The share of stays that end in death per group, year and hospital, beside all others'."""
     extract = Extract(spark, source)
     closed = extract.hosp_history.dropna(subset=["lpu", "hosp_result", "date_out"])
     hospitals = (
-        match_rules(closed, group_rules(extract.report_rule))
+        DiagnosisGroups(extract, catalogue)
+        .of_codes(closed)
         .groupBy("report_id", F.year("date_out").alias("stay_year"), "lpu")
         .agg(
             F.count("*").alias("stays"),
@@ -86,14 +90,16 @@ def deaths_after_discharge(spark: SparkSession, source: str, *, within_days: int
     )
 
 
-def approx_distinct_patients(spark: SparkSession, source: str) -> DataFrame:
+def approx_distinct_patients(
+    spark: SparkSession, source: str, *, catalogue: Catalogue | None = None
+) -> DataFrame:
     """Count stays and estimate the persons behind them per group, by month, year and overall.
 
     Stays are read into one sketch per group and month. Years and totals are unions of those.
     """
     extract = Extract(spark, source)
     admitted = extract.hosp_history.where("date_in IS NOT NULL")
-    grouped = match_rules(admitted, group_rules(extract.report_rule))
+    grouped = DiagnosisGroups(extract, catalogue).of_codes(admitted)
     months = (
         with_agent(grouped, extract.medcard)
         .groupBy("report_id", F.trunc(F.to_date("date_in"), "month").alias("month"))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import constant_table
 from vitalsheets.periods import Period
-from vitalsheets.plans.deaths import deaths, with_groups
+from vitalsheets.plans.catalogues import Catalogue
+from vitalsheets.plans.deaths import deaths
+from vitalsheets.plans.groups import DiagnosisGroups
 from vitalsheets.sources.extract import Extract
 
 WEEKS_PER_YEAR = 52.18
@@ -24,6 +26,7 @@ def weekly_excess_deaths(
     spark: SparkSession,
     source: str,
     *,
+    catalogue: Catalogue | None = None,
     first_day: date = date(2022, 1, 3),
     training_weeks: int = 104,
     watched_weeks: int = 48,
@@ -40,7 +43,8 @@ def weekly_excess_deaths(
     period = Period(first_day, first_day + timedelta(weeks=weeks, days=-1))
     week = (F.datediff("date_death", F.lit(first_day)) / 7).cast("int").alias("week")
     series = (
-        with_groups(deaths(extract.cert, period), extract.death_cause, extract.report_rule)
+        DiagnosisGroups(extract, catalogue)
+        .of_certificates(deaths(extract.cert, period))
         .groupBy("report_id", week)
         .count()
         .groupBy("report_id")

@@ -17,17 +17,16 @@ from vitalsheets.codes import CHAIN_LINES
 from vitalsheets.functions.diagnoses import clean_code
 from vitalsheets.functions.logic import any_of, holds
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.rules import match_rules
 from vitalsheets.plans.catalogues import (
     HOSPITAL_CATALOGUE,
     WORKING_AGE_CATALOGUE,
     Rule,
     as_labelled,
     categories,
-    rule_table,
 )
 from vitalsheets.plans.causes import chain_causes, shown_causes
-from vitalsheets.plans.deaths import deaths, group_rules
+from vitalsheets.plans.deaths import deaths
+from vitalsheets.plans.groups import DiagnosisGroups
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import materialize
 
@@ -95,11 +94,9 @@ def underlying_cause_selection(
     died = deaths(extract.cert).select("cert_id")
     selected = materialize(select_causes(extract.death_cause).join(died, "cert_id", "left_semi"))
 
-    written, labelled = (
-        group_rules(rule_table(spark, reading)) for reading in (catalogue, as_labelled(catalogue))
-    )
-    filed = match_rules(chain_causes(extract.death_cause), written)
-    due = match_rules(selected.selectExpr("cert_id", "underlying_mkb AS mkb"), labelled)
+    filed = DiagnosisGroups(extract, catalogue).of_codes(chain_causes(extract.death_cause))
+    underlying = selected.selectExpr("cert_id", "underlying_mkb AS mkb")
+    due = DiagnosisGroups(extract, as_labelled(catalogue)).of_codes(underlying)
     groups = stack(
         rows.select("cert_id", F.col("report_id").alias(name))
         for name, rows in (("filed", filed), ("due", due))

@@ -1,4 +1,4 @@
-"""Certificates as most jobs need them: selected, aged, placed and sorted into diagnosis groups."""
+"""Certificates as most jobs need them: selected, aged and placed."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from vitalsheets.codes import DEATH_JOURNAL, FEMALE
 from vitalsheets.functions.dates import completed_years
 from vitalsheets.functions.logic import holds
-from vitalsheets.operators.rules import match_rules
 from vitalsheets.periods import Period
-from vitalsheets.plans.causes import chain_causes
 from vitalsheets.plans.populations import DIED_IN_HOSPITAL, WORKING_AGE_MEN, WORKING_AGE_WOMEN
 
 
@@ -70,28 +68,5 @@ def with_populations(rows: DataFrame, death_content: DataFrame) -> DataFrame:
     return tagged.where(F.col("population").isNotNull())
 
 
-def group_rules(report_rule: DataFrame) -> DataFrame:
-    """The columns of a rule table that decide which group a code belongs to."""
-    return report_rule.select("report_id", "op", "lo", "hi")
-
-
-def diagnosis_groups(death_cause: DataFrame, report_rule: DataFrame) -> DataFrame:
-    """For each ``cert_id``, the ``report_ids`` that its chain of causes matches, if any.
-
-    The set is no larger than the catalogue, however many cause rows a certificate has.
-    """
-    matches = match_rules(chain_causes(death_cause), group_rules(report_rule))
-    return matches.groupBy("cert_id").agg(F.collect_set("report_id").alias("report_ids"))
-
-
-def with_groups(rows: DataFrame, death_cause: DataFrame, report_rule: DataFrame) -> DataFrame:
-    """One row per certificate and diagnosis group (``report_id``) that it belongs to."""
-    return (
-        rows.join(diagnosis_groups(death_cause, report_rule), "cert_id")
-        .withColumn("report_id", F.explode("report_ids"))
-        .drop("report_ids")
-    )
-
-
 def _hospital_ids(death_content: DataFrame) -> DataFrame:
     return places(death_content).where(DIED_IN_HOSPITAL.includes()).select("cert_id").distinct()

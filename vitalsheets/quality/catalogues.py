@@ -16,12 +16,14 @@ from vitalsheets.plans.catalogues import (
     ISCHAEMIC_STROKE,
     LINE,
     RANGES,
+    Catalogue,
     as_labelled,
     matches_any,
     rule_table,
 )
 from vitalsheets.plans.causes import causes, chain_causes, in_chain
-from vitalsheets.plans.deaths import deaths, diagnosis_groups, group_rules
+from vitalsheets.plans.deaths import deaths
+from vitalsheets.plans.groups import DiagnosisGroups
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import checkpoint
 
@@ -63,11 +65,10 @@ def stroke_report_scope_diff(spark: SparkSession, source: str) -> DataFrame:
 def range_boundary_losses(spark: SparkSession, source: str) -> DataFrame:
     """Count the deaths that each standard code range misses although its label includes them."""
     extract = Extract(spark, source)
-    written = group_rules(rule_table(spark, RANGES)).withColumn("written", F.lit(True))
-    labelled = group_rules(rule_table(spark, as_labelled(RANGES)))
-    rules = written.union(labelled.withColumn("written", F.lit(False)))
+    written = rule_table(spark, RANGES).withColumn("written", F.lit(True))
+    labelled = rule_table(spark, as_labelled(RANGES)).withColumn("written", F.lit(False))
     counts = (
-        match_rules(chain_causes(extract.death_cause), rules)
+        match_rules(chain_causes(extract.death_cause), written.union(labelled))
         .groupBy("cert_id", F.col("report_id").alias("code_range"))
         .agg(F.bool_or("written").alias("written"), F.bool_or(~F.col("written")).alias("labelled"))
         .join(deaths(extract.cert), "cert_id", "left_semi")
@@ -82,7 +83,9 @@ def range_boundary_losses(spark: SparkSession, source: str) -> DataFrame:
     return ranges.join(counts, "code_range", "left").fillna(0)
 
 
-def catalogue_overlap(spark: SparkSession, source: str) -> DataFrame:
+def catalogue_overlap(
+    spark: SparkSession, source: str, *, catalogue: Catalogue | None = None
+) -> DataFrame:
     """Measure how many deaths each two diagnosis groups share, so totals are not added wrongly.
 
     Deaths are first counted per combination of groups. Pairs are formed only among the groups of
@@ -90,7 +93,8 @@ def catalogue_overlap(spark: SparkSession, source: str) -> DataFrame:
     """
     extract = Extract(spark, source)
     combinations = (
-        diagnosis_groups(extract.death_cause, extract.report_rule)
+        DiagnosisGroups(extract, catalogue)
+        .by_certificate()
         .join(deaths(extract.cert), "cert_id", "left_semi")
         .groupBy(F.sort_array("report_ids").alias("report_ids"))
         .count()
@@ -113,11 +117,13 @@ def catalogue_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def unlisted_certificates(spark: SparkSession, source: str) -> DataFrame:
+def unlisted_certificates(
+    spark: SparkSession, source: str, *, catalogue: Catalogue | None = None
+) -> DataFrame:
     """List the deaths that fall into no diagnosis group, with the reason and their codes."""
     extract = Extract(spark, source)
     chain = chain_causes(extract.death_cause).select("cert_id", "mkb")
-    listed = match_rules(chain, group_rules(extract.report_rule)).select("cert_id").distinct()
+    listed = DiagnosisGroups(extract, catalogue).of_codes(chain).select("cert_id").distinct()
     unlisted = deaths(extract.cert).select("cert_id").join(listed, "cert_id", "left_anti")
     # Codes are gathered only for unlisted deaths, where their set is the result itself.
     codes = empty_as_null(F.array_join(F.sort_array(F.collect_set("mkb")), ";"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from vitalsheets.functions.text import dictionary_key
 from vitalsheets.operators.ordering import number_rows
-from vitalsheets.operators.rules import match_rules
+from vitalsheets.plans.catalogues import Catalogue
 from vitalsheets.plans.causes import chain_causes, pivot_causes, shown_causes
-from vitalsheets.plans.deaths import certificates, deaths, group_rules, with_populations
+from vitalsheets.plans.deaths import certificates, deaths, with_populations
+from vitalsheets.plans.groups import DiagnosisGroups
 from vitalsheets.sources.extract import Extract
 
 
@@ -27,7 +28,9 @@ def population_tags(spark: SparkSession, source: str) -> DataFrame:
     return tagged.select("cert_id", "population", "age")
 
 
-def diagnosis_group_members(spark: SparkSession, source: str) -> DataFrame:
+def diagnosis_group_members(
+    spark: SparkSession, source: str, *, catalogue: Catalogue | None = None
+) -> DataFrame:
     """Assign certificates to diagnosis groups, with their first line and number of codes there."""
     extract = Extract(spark, source)
     codes = (
@@ -37,7 +40,8 @@ def diagnosis_group_members(spark: SparkSession, source: str) -> DataFrame:
         .join(certificates(extract.cert), "cert_id", "left_semi")
     )
     return (
-        match_rules(codes, group_rules(extract.report_rule))
+        DiagnosisGroups(extract, catalogue)
+        .of_codes(codes)
         .groupBy("report_id", "cert_id")
         .agg(F.min("code").alias("first_code"), F.count("*").cast("int").alias("matching_codes"))
     )

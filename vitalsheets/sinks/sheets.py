@@ -1,17 +1,21 @@
 """Report sheets as UTF-8 CSV files.
 
-A sheet is the folder ``report_id=ID/sheet=NAME``. A large sheet has several files, each under the
-header, and the order of their names is the order of the rows. Spark escapes whatever a folder name
-cannot hold, so any id can be read back.
+A sheet is the file ``report_id=ID/sheet=NAME/part-00000.csv``. A large sheet goes on in further
+parts, each under the header. Spark escapes whatever a folder name cannot hold, so any id can be
+read back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalsheets.files import Folder, ScratchFolder
 from vitalsheets.plans.columns import ALL_COLUMNS
 
 SHEET_FOLDERS = ("report_id", "sheet")
@@ -26,6 +30,9 @@ CSV_FORMAT = {
 }
 
 _NUMBER_COLUMNS = ("sex", "full_years")
+_SHEETS = "report_id=*/sheet=*"
+_PART = "part-[0-9][0-9][0-9][0-9][0-9].csv"
+_PARALLEL_MOVES = 16
 
 
 def write_sheets(lines: DataFrame, sheets: DataFrame, labels: Sequence[str], folder: str) -> None:
@@ -35,23 +42,10 @@ def write_sheets(lines: DataFrame, sheets: DataFrame, labels: Sequence[str], fol
         lines: the sheets' rows as shown, partitioned and numbered by ``in_fixed_order``.
         sheets: every sheet to write, with its ``column_count`` and ``row_count``.
     """
-    empty = (F.col("row_count") == 0).alias("empty")
-    # There are two widths, so at most four kinds of sheet.
-    kinds = sheets.select("column_count", empty).distinct().collect()
-    widths = sorted(kind.column_count for kind in kinds if not kind.empty)
-    for width in widths:
-        rows = lines.where(F.col("column_count") == width)
-        labelled = (
-            rows.sortWithinPartitions(*SHEET_FOLDERS, "position")
-            .select(*SHEET_FOLDERS, *ALL_COLUMNS[:width])
-            .toDF(*SHEET_FOLDERS, *labels[:width])
-        )
-        _replacing_sheets(labelled).options(header=True, **CSV_FORMAT).csv(folder)
-    for width in sorted(kind.column_count for kind in kinds if kind.empty):
-        # Spark writes no file for a partition without rows, so here the header is the one row.
-        header = [F.lit(label).alias(name) for label, name in zip(labels, ALL_COLUMNS[:width])]
-        blank = sheets.where(empty & (F.col("column_count") == width))
-        _replacing_sheets(blank.select(*SHEET_FOLDERS, *header)).options(**CSV_FORMAT).csv(folder)
+    spark = lines.sparkSession
+    with ScratchFolder(spark, folder, prefix="_incoming") as incoming:
+        _write_files(lines, sheets, labels, incoming.path)
+        _put_in_place(incoming, Folder(spark, folder))
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,13 +70,49 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _replacing_sheets(rows: DataFrame) -> DataFrameWriter:
-    writer = rows.write.partitionBy(*SHEET_FOLDERS)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _write_files(lines: DataFrame, sheets: DataFrame, labels: Sequence[str], path: str) -> None:
+    def write(rows: DataFrame, header: bool) -> None:
+        rows.write.partitionBy(*SHEET_FOLDERS).options(**CSV_FORMAT).csv(
+            path, "append", header=header
+        )
+
+    # There are two widths, so at most four kinds of sheet.
+    kinds = sheets.selectExpr("column_count", "row_count = 0").distinct().collect()
+    for width, empty in kinds:
+        columns, this_wide = ALL_COLUMNS[:width], F.col("column_count") == width
+        if empty:
+            # Spark writes no file for a partition without rows, so here the header is the one row.
+            cells = [F.lit(label).alias(name) for label, name in zip(labels, columns)]
+            blank = sheets.where(this_wide & (F.col("row_count") == 0))
+            write(blank.select(*SHEET_FOLDERS, *cells), header=False)
+        else:
+            rows = lines.where(this_wide).sortWithinPartitions(*SHEET_FOLDERS, "position")
+            labelled = rows.select(*SHEET_FOLDERS, *columns).toDF(*SHEET_FOLDERS, *labels[:width])
+            write(labelled, header=True)
+
+
+def _put_in_place(incoming: Folder, folder: Folder) -> None:
+    """Number each sheet's files from zero, so that they take the place of an earlier run's.
+
+    Spark's own overwrite would delete whole folders, with whatever else someone keeps in them.
+    Here only numbered parts change, and those that a shorter sheet does not need are left empty.
+    """
+    earlier = folder.names(f"{_SHEETS}/{_PART}")
+    sources = {
+        f"{sheet}/part-{number:05d}.csv": f"{incoming.path}/{name}"
+        for sheet, names in groupby(incoming.names(f"{_SHEETS}/part-*"), key=dirname)
+        for number, name in enumerate(sorted(names, key=len))
+    }
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda part: folder.receive(sources[part], part, overwrite=True), sources))
+    written_sheets = set(map(dirname, sources))
+    for part in earlier:
+        if part not in sources and dirname(part) in written_sheets:
+            folder.write_empty(part, overwrite=True)
 
 
 def _read(spark: SparkSession, folder: str, types: dict[str, str], header: bool) -> DataFrame:
     declared = {**types, **dict.fromkeys(SHEET_FOLDERS, "string")}
     schema = ", ".join(f"{name} {kind}" for name, kind in declared.items())
     reader = spark.read.schema(schema).options(header=header, multiLine=True, **CSV_FORMAT)
-    return reader.option("pathGlobFilter", "part-*.csv").csv(folder)
+    return reader.option("pathGlobFilter", _PART).csv(folder)

@@ -68,11 +68,11 @@ class VersionedFolder:
         """Yield an empty version, and commit it if the block ends without an error."""
         name = self._next_name(label)
         yield self._version(name)
-        self._markers.add_marker(name)
+        self._markers.write_empty(name)
 
     def note(self, label: str) -> None:
         """Commit a version without tables, to record that something happened."""
-        self._markers.add_marker(self._next_name(label))
+        self._markers.write_empty(self._next_name(label))
 
     def _next_name(self, label: str) -> str:
         if not re.fullmatch(r"[\w-]+", label):

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalsheets.plans.deaths import deaths, with_groups
+from vitalsheets.plans.deaths import deaths
+from vitalsheets.plans.groups import DiagnosisGroups
 from vitalsheets.plans.increments import BatchIds
 from vitalsheets.sinks.keyed_table import KeyedTable
 from vitalsheets.sources.extract import Extract
@@ -42,7 +43,8 @@ class DailyDeathsStream(FeedJob):
     def _count(self, cert: DataFrame, batch_id: int) -> None:
         rows = deaths(cert).where("date_death IS NOT NULL")
         their_causes = BatchIds(rows, "id").narrow(self._static.death_cause, "pid", "id")
-        counted = with_groups(rows, their_causes, self._static.report_rule).selectExpr(
+        groups = DiagnosisGroups(self._static.replacing(death_cause=their_causes))
+        counted = groups.of_certificates(rows).selectExpr(
             "report_id",
             "date(date_death) AS death_day",
             "1L AS deaths",

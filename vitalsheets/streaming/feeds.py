@@ -9,13 +9,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import pairwise
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vitalsheets.files import Folder
+from vitalsheets.files import Folder, ScratchFolder
 from vitalsheets.operators.frames import stack
 from vitalsheets.sources.extract import Extract, conform
 from vitalsheets.sources.schemas import ddl
@@ -32,9 +31,9 @@ def deliver(rows: DataFrame, feed: str, name: str) -> None:
     """
     folder = Folder(rows.sparkSession, feed)
     if name not in folder.names():
-        hidden = f"_incoming-{uuid4().hex}"
-        rows.write.parquet(f"{feed}/{hidden}")
-        folder.rename(hidden, name)
+        with ScratchFolder(rows.sparkSession, feed, prefix="_incoming") as incoming:
+            rows.write.parquet(incoming.path)
+            folder.receive(incoming.path, name)
 
 
 def read_deliveries(spark: SparkSession, feed: str, schema: str) -> DataFrame:
