@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalsheets.functions.text import comparable_name
 from vitalsheets.operators.frames import stack
 from vitalsheets.operators.graphs import connected_components
-from vitalsheets.operators.joins import skew_join, with_group_totals
+from vitalsheets.operators.joins import hot_keys, skew_join, with_group_totals
 from vitalsheets.operators.spelling import similar_spellings
 from vitalsheets.plans.deaths import certificates, deaths
 from vitalsheets.sources.extract import Extract
@@ -63,9 +63,12 @@ def person_clusters(spark: SparkSession, source: str) -> DataFrame:
     traits = F.array(F.array("c_num_char"), F.array("surname", "firstname"))
     traited = rows.withColumn("trait", F.explode(traits)).where(~F.exists("trait", F.isnull))
     replaced = rows.selectExpr(*_LIFE, "cert_id AS prev_id", "agent AS b")
+    link = ["prev_id", *_LIFE]
+    replacing = rows.where("prev_id IS NOT NULL")
+    replacing = skew_join(replacing, replaced, link, hot=hot_keys(replacing, *link))
     edges = [
         _sharing(traited, [*_LIFE, "trait"]).selectExpr("agent AS a", "lowest_agent AS b"),
-        skew_join(rows, replaced, ["prev_id", *_LIFE]).selectExpr("agent AS a", "b"),
+        replacing.selectExpr("agent AS a", "b"),
     ]
     clusters = with_group_totals(
         connected_components(stack(edges)).withColumnRenamed("node", "agent"),

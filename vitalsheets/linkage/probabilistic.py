@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vitalsheets.functions.logic import all_of
 from vitalsheets.functions.text import comparable_name, wording
 from vitalsheets.operators.graphs import connected_components
-from vitalsheets.operators.joins import skew_join, with_group_totals
+from vitalsheets.operators.joins import hot_keys, skew_join, with_group_totals
 from vitalsheets.plans.deaths import certificates
 from vitalsheets.plans.persons import Deceased
 from vitalsheets.sources.extract import Extract
@@ -160,10 +160,10 @@ def _links(profiles: DataFrame, probabilities: np.ndarray, threshold: float) ->
         spread_by="a",
         having=F.col("members") > 1,
     )
-    links = members.where("a <> b").select("a", "b").distinct()
+    links = pairs = materialize(members.where("a <> b").select("a", "b").distinct())
     for end in ("a", "b"):
         fields = profiles.select(F.col("cert_id").alias(end), F.struct(*FIELDS).alias(f"of_{end}"))
-        links = skew_join(links, fields, [end])
+        links = skew_join(links, fields, [end], hot=hot_keys(pairs, end))
     bits = (f"if(of_a.{name} = of_b.{name}, {1 << bit}, 0)" for bit, name in enumerate(FIELDS))
     probability = F.lit(probabilities.tolist())[F.expr(" + ".join(bits))]
     return links.select("a", "b", probability.alias("p"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import skew_join
+from vitalsheets.operators.joins import hot_keys, skew_join
 from vitalsheets.workspace import materialize
 
 
@@ -26,7 +26,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     links = materialize(links)
     linked = links.select(F.col("node").alias("parent"), F.lit(True).alias("goes_on"))
     walks = materialize(
-        skew_join(links, linked, ["parent"], "left").select(
+        skew_join(links, linked, ["parent"], "left", hot=hot_keys(links, "parent")).select(
             "node",
             F.col("parent").alias("reached"),
             F.lit(1).cast("long").alias("hops"),
@@ -39,10 +39,9 @@ def find_roots(links: DataFrame) -> DataFrame:
         onward = stack([unfinished, *finished]).select(
             F.col("node").alias("reached"), F.struct("reached", "hops", "done").alias("next")
         )
+        extended = skew_join(unfinished, onward, ["reached"], hot=hot_keys(unfinished, "reached"))
         walks = materialize(
-            skew_join(unfinished, onward, ["reached"]).selectExpr(
-                "node", "next.reached", "hops + next.hops AS hops", "next.done"
-            )
+            extended.selectExpr("node", "next.reached", "hops + next.hops AS hops", "next.done")
         )
         finished.append(walks.where("done"))
     rooted = stack(finished).select("node", F.col("reached").alias("root"), "hops")
@@ -83,10 +82,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        for end in ("a", "b"):
-            led = skew_join(edges, leaders.withColumnRenamed("node", end), [end])
-            edges = led.drop(end).withColumnRenamed("component", end)
-        edges = materialize(_simple(edges))
+        edges = materialize(_contracted(edges, leaders))
     if not passes:
         return edges.selectExpr("a AS node", "b AS component")
 
@@ -94,7 +90,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop()
     for leaders in reversed(passes):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = skew_join(leaders, later, ["component"], "left").select(
+        hot = hot_keys(leaders, "component")
+        labels = skew_join(leaders, later, ["component"], "left", hot=hot).select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
@@ -109,6 +106,16 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between the leaders of the edges' ends."""
+    moved = edges
+    for end in ("a", "b"):
+        led = leaders.withColumnRenamed("node", end)
+        moved = skew_join(moved, led, [end], hot=hot_keys(edges, end))
+        moved = moved.drop(end).withColumnRenamed("component", end)
+    return _simple(moved)
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         # The first pass goes by the ids themselves, which folds any star around its lowest id.

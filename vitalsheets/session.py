@@ -1,9 +1,11 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and concurrent actions in it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -32,3 +34,14 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are the cluster's."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("vitalsheets").config(map=settings).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, action: Callable, calls: Iterable[tuple]) -> None:
+    """Run an action once per tuple of arguments, all at once, so that none leaves executors idle.
+
+    Waits for all of them, and then raises the first error if there was one.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), *call) for call in calls]
+    for run in runs:
+        run.result()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalsheets.files import Folder, ScratchFolder
 from vitalsheets.plans.columns import ALL_COLUMNS
+from vitalsheets.session import side_by_side
 
 SHEET_FOLDERS = ("report_id", "sheet")
 
@@ -71,24 +72,22 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_files(lines: DataFrame, sheets: DataFrame, labels: Sequence[str], path: str) -> None:
-    def write(rows: DataFrame, header: bool) -> None:
-        rows.write.partitionBy(*SHEET_FOLDERS).options(**CSV_FORMAT).csv(
-            path, "append", header=header
-        )
+    """Write each kind of sheet to a subfolder. There are four at most: two widths, empty or not."""
 
-    # There are two widths, so at most four kinds of sheet.
-    kinds = sheets.selectExpr("column_count", "row_count = 0").distinct().collect()
-    for width, empty in kinds:
+    def write_kind(width: int, empty: bool) -> None:
         columns, this_wide = ALL_COLUMNS[:width], F.col("column_count") == width
         if empty:
             # Spark writes no file for a partition without rows, so here the header is the one row.
-            cells = [F.lit(label).alias(name) for label, name in zip(labels, columns)]
-            blank = sheets.where(this_wide & (F.col("row_count") == 0))
-            write(blank.select(*SHEET_FOLDERS, *cells), header=False)
+            header = {name: F.lit(label) for name, label in zip(columns, labels)}
+            rows = sheets.where(this_wide & (F.col("row_count") == 0)).withColumns(header)
         else:
             rows = lines.where(this_wide).sortWithinPartitions(*SHEET_FOLDERS, "position")
-            labelled = rows.select(*SHEET_FOLDERS, *columns).toDF(*SHEET_FOLDERS, *labels[:width])
-            write(labelled, header=True)
+        labelled = rows.select(*SHEET_FOLDERS, *columns).toDF(*SHEET_FOLDERS, *labels[:width])
+        writer = labelled.write.partitionBy(*SHEET_FOLDERS).options(header=not empty, **CSV_FORMAT)
+        writer.csv(f"{path}/{width}-{empty}")
+
+    kinds = sheets.selectExpr("column_count", "row_count = 0").distinct().collect()
+    side_by_side(lines.sparkSession, write_kind, kinds)
 
 
 def _put_in_place(incoming: Folder, folder: Folder) -> None:
@@ -98,9 +97,11 @@ def _put_in_place(incoming: Folder, folder: Folder) -> None:
     Here only numbered parts change, and those that a shorter sheet does not need are left empty.
     """
     earlier = folder.names(f"{_SHEETS}/{_PART}")
+    written = incoming.names(f"*/{_SHEETS}/part-*")
     sources = {
         f"{sheet}/part-{number:05d}.csv": f"{incoming.path}/{name}"
-        for sheet, names in groupby(incoming.names(f"{_SHEETS}/part-*"), key=dirname)
+        for sheet, names in groupby(written, key=lambda name: dirname(name.partition("/")[2]))
+        # Spark's own part numbers outgrow their padding after 99,999.
         for number, name in enumerate(sorted(names, key=len))
     }
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
