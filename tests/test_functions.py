@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, settings
-from vitalsheets.functions.dates import age_band, as_instant, completed_years
+from vitalsheets.functions.dates import age_band, completed_years, event_time
 from vitalsheets.functions.diagnoses import clean_code
 from vitalsheets.functions.durations import minutes, typed_amount, typed_unit
 from vitalsheets.functions.text import dictionary_key, district, wording
@@ -42,10 +42,10 @@ def test_age_bands(apply):
     assert apply(age_band, expected, "int") == expected
 
 
-def test_instants_ignore_the_clock_changes_of_the_session_zone(spark, apply):
+def test_event_times_ignore_the_clock_changes_of_the_session_zone(spark, apply):
     times = [at("2024-03-31 01:30"), at("2024-03-31 02:30"), at("2024-03-31 03:30")]
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        seconds = apply(lambda _: F.unix_seconds(as_instant("value")), times, "timestamp_ntz")
+        seconds = apply(lambda _: F.unix_seconds(event_time("value")), times, "timestamp_ntz")
     assert [seconds[time] - seconds[times[0]] for time in times] == [0, 3600, 7200]
 
 

@@ -57,6 +57,21 @@ def test_sheets_hold_their_rows_unchanged_and_in_order_over_several_files(spark,
     assert rows_of(read_sheets(spark, str(tmp_path)), *lines.columns) == rows_of(lines)
 
 
+def test_control_characters_survive_in_any_reader(spark, extract_of, tmp_path):
+    # The corrupted texts are made up for the test.
+    texts = ["a\rb", "\r", "a\r", "\ufeffa", "a\x00b", "\x00", "a\u2028b", '""', "\\", "\n"]
+    source = extract_of(
+        cert=[certificate(number) for number in range(len(texts))],
+        death_cause=[cause(n, 1, "I21", disease=text) for n, text in enumerate(texts)],
+        death_content=[place(number) for number in range(len(texts))],
+    )
+    full_report_run(spark, source, forms=SMALL_FORMS[:1], output=str(tmp_path))
+    ((header, *rows),) = written_sheets(tmp_path / "hospstat")["heart", "all"]
+    assert [row[header.index("Причина А")] for row in rows] == texts
+    read_back = read_sheets(spark, str(tmp_path / "hospstat")).orderBy("c_num_char")
+    assert [row.disease_1 for row in read_back.collect()] == texts
+
+
 def test_readback_figures_are_those_of_the_lists(spark, source):
     _, lines = run_sql(source, definition(hospital_reports))
     expected = Counter()

@@ -5,16 +5,27 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import arrow_table, at, cause, certificate, place, rows_of, settings
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    cause,
+    certificate,
+    place,
+    rows_of,
+    run_sql,
+    settings,
+)
+from vitalsheets.definitions import definition
 from vitalsheets.periods import DEFAULT_RUN_DAY, Period
 from vitalsheets.plans.forms import HOSPITAL_FORM
 from vitalsheets.sources.extract import Extract
 from vitalsheets.sources.schemas import ddl
 from vitalsheets.streaming.cause_table import CausePivotStream, stream_cause_pivot
 from vitalsheets.streaming.coronary_notices import CoronaryNoticeStream
-from vitalsheets.streaming.daily_deaths import DailyDeathsStream
+from vitalsheets.streaming.daily_deaths import DailyDeathsStream, stream_daily_deaths
 from vitalsheets.streaming.feeds import deliver
-from vitalsheets.streaming.hospital_lists import LineListStream
+from vitalsheets.streaming.hospital_lists import LineListStream, stream_hospital_reports
 from vitalsheets.streaming.overdue import OverdueStream
 
 START = at("2024-03-01 12:00")
@@ -85,6 +96,32 @@ def test_twins_from_different_batches_end_as_one_line(spark, extract_of, folders
     ) == Counter([("twin", "I22", "I22.1")])
 
 
+def test_the_order_of_arrival_does_not_matter(spark, odd, folders):
+    feeds, folder = folders
+    extract, period = Extract(spark, odd), Period.default(DEFAULT_RUN_DAY)
+    jobs = {
+        stream_cause_pivot: CausePivotStream(spark, feeds, f"{folder}/causes"),
+        stream_daily_deaths: DailyDeathsStream(extract, feeds, f"{folder}/days"),
+        stream_hospital_reports: LineListStream(
+            extract, feeds, f"{folder}/lists", HOSPITAL_FORM, period, DEFAULT_RUN_DAY
+        ),
+    }
+    for name, side in {"first": "<", "second": ">="}.items():
+        for table in ("cert", "death_cause"):
+            rows = getattr(extract, table).where(f"xxhash64(*) {side} 0")
+            deliver(rows, f"{feeds}/{table}", name)
+        for job in jobs.values():
+            job.drain()
+    for backfill, job in jobs.items():
+        columns, expected = run_sql(odd, definition(backfill))
+        assert_same_rows(job.read().select(*columns).collect(), expected)
+
+
+def test_a_delivery_that_streams_would_not_see_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="delivery"):
+        deliver(spark.range(1), str(tmp_path), "_hidden")
+
+
 def test_a_running_stream_updates_the_cause_table(spark, folders, send):
     job = CausePivotStream(spark, *folders)
     (query,) = job.keep_running(every="200 milliseconds")
@@ -164,6 +201,14 @@ def test_notices_are_given_once_whichever_side_waits(spark, folders, send, clock
     )
 
 
+def test_a_placeholder_time_of_entry_is_not_taken_for_late(spark, folders, send):
+    job = CoronaryNoticeStream(spark, *folders, state_partitions=1)
+    send("cert", certificate(1, entered_at=at("1900-01-01")))
+    send("death_cause", cause(1, 1, "I21", entered_at=at("1900-01-01")))
+    job.drain()
+    assert job.read().count() == 1
+
+
 def test_alerts_wait_for_the_clock_and_are_never_withdrawn(spark, folders, send, lose_last_commit):
     job = OverdueStream(spark, *folders)
     send("cert", certificate(10, prev_id=1, entered_at=after(days=-400)))

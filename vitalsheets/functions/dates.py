@@ -12,6 +12,8 @@ SHEET_DATE_FORMAT = "dd.MM.yyyy"
 
 OLDEST_AGE_BAND = 90
 
+_SECONDS_IN_2000_YEARS = 730_485 * 86_400
+
 
 def midnight(day: date) -> Column:
     """The first moment of a day."""
@@ -43,10 +45,14 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def as_instant(timestamp: str) -> Column:
-    """A local time read as UTC. Watermarks need instants, and these have no clock changes."""
+def event_time(timestamp: str) -> Column:
+    """A local time as an instant for watermarks: read as UTC, and 2,000 years later.
+
+    UTC has no clock changes. The shift is there because a watermark starts at 1970, and would drop
+    a row with a placeholder such as 1900 as late.
+    """
     since_epoch = F.col(timestamp) - midnight(date(1970, 1, 1))
-    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)") + _SECONDS_IN_2000_YEARS)
 
 
 def _month_and_day(day: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalsheets.functions.dates import as_instant
+from vitalsheets.functions.dates import event_time
 from vitalsheets.plans.catalogues import ACUTE_CORONARY, matches_any
 from vitalsheets.plans.causes import in_chain
 from vitalsheets.plans.deaths import deaths
@@ -61,7 +61,7 @@ class CoronaryNoticeStream(FeedJob):
         The time in which a line counts is longer than a day, so if it holds any line of a day it
         holds one of these two.
         """
-        time = as_instant("entered_at")
+        time = event_time("entered_at")
         ends = (
             lines.groupBy("pid", "mkb", F.to_date("entered_at"))
             .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("times"))
@@ -72,7 +72,7 @@ class CoronaryNoticeStream(FeedJob):
     def _matches(self) -> DataFrame:
         certificates = (
             deaths(self.feed("cert"))
-            .select("cert_id", "lpu", "date_death", as_instant("entered_at").alias("cert_time"))
+            .select("cert_id", "lpu", "date_death", event_time("entered_at").alias("cert_time"))
             .withWatermark("cert_time", ALLOWED_DISORDER)
         )
         lines = read_deliveries(self.spark, self._coronary_lines, _CORONARY_LINES)

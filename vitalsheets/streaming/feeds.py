@@ -5,6 +5,7 @@ A feed is a folder named after its table. Each delivery is a subfolder of Parque
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from datetime import datetime
@@ -29,6 +30,10 @@ def deliver(rows: DataFrame, feed: str, name: str) -> None:
     It is written under a hidden name and then renamed. Where renaming a folder is atomic, as on
     HDFS or a mounted file system, a stream never sees half of it.
     """
+    if not re.fullmatch(r"[^\W_][\w.-]*", name):
+        raise ValueError(
+            f"a delivery needs a plain name that starts with a letter or digit: {name}"
+        )
     folder = Folder(rows.sparkSession, feed)
     if name not in folder.names():
         with ScratchFolder(rows.sparkSession, feed, prefix="_incoming") as incoming:
