@@ -33,6 +33,14 @@ class Folder:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._location)
 
+    def write(self, name: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._system.create(self._entry(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def write_empty(self, name: str, overwrite: bool = False) -> None:
         """Write an empty file. Having no content, it cannot be seen half written."""
         self._system.create(self._entry(name), overwrite).close()
