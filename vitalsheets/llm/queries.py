@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalsheets.llm.exact_dedup import find_exact_copies
+from vitalsheets.llm.extraction import extract_main_text
+from vitalsheets.llm.language import fit_text_model, identify_languages
 from vitalsheets.llm.mixing import plan_mix, repeating_weights
+from vitalsheets.llm.near_dedup import find_near_copies
+from vitalsheets.llm.packing import cut_pieces, pack_pieces
 from vitalsheets.llm.quality import LINE_FAULTS, apply_quality_rules
+from vitalsheets.llm.suffix_dedup import remove_repeated_passages
+from vitalsheets.llm.token_files import read_token_files, write_token_files
+from vitalsheets.llm.token_labels import label_tokens, labelled_sample
+from vitalsheets.llm.toxicity import SpanTagger, fit_span_tagger, score_toxicity
+from vitalsheets.workspace import output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
+SEQUENCE_TOKENS = 1024
+
+# The tokenizer files, and the ids that end a document, for token files and for packed sequences.
+FILE_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 1
+SEQUENCE_TOKENIZER, SEQUENCE_END_ID = "byte_bpe_50k.json", 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,6 +33,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page as plain text."""
+    return extract_main_text(read_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, …"""
     plan = plan_mix(read_table(spark, folder, "documents"), repeating_weights(SOURCE_WEIGHTS))
@@ -27,6 +51,17 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_copies(read_table(spark, folder, "documents"), keep="largest").drop("row_key")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all passages of 200 bytes that occur twice are removed."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, what the line rules removed, and whether it is kept."""
     return apply_quality_rules(read_table(spark, folder, "documents")).select(
@@ -41,3 +76,58 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "lost_share",
         *(f"n_{fault}_lines" for fault in LINE_FAULTS),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its class of near copies, and whether it is the one that stays."""
+    return find_near_copies(read_table(spark, folder, "documents")).drop("row_key")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each page, with a text model counted from the documents."""
+    model = fit_text_model(read_table(spark, folder, "documents"))
+    return identify_languages(extract_main_text(read_table(spark, folder, "pages")), model)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending spans, and whether its label was held out."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), corpus_tagger(spark, folder))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def corpus_tagger(spark: SparkSession, folder: str) -> SpanTagger:
+    """The span tagger learnt from a corpus's labels, a quarter of which is held out."""
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    sample = labelled_sample(read_table(spark, folder, "documents"), labels)
+    return fit_span_tagger(label_tokens(sample))
+
+
+def token_file_contents(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write the documents as compressed token files, and list what the files give back."""
+    output = output_folder(spark, output, "tokens")
+    docs = read_table(spark, folder, "documents")
+    write_token_files(docs, output, _tokenizer_path(tokenizers, FILE_TOKENIZER), FILE_END_ID)
+    return read_token_files(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = sequence_pieces(read_table(spark, folder, "documents"), tokenizers)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def sequence_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a training sequence, each with a checksum of its ids."""
+    path = _tokenizer_path(tokenizers, SEQUENCE_TOKENIZER)
+    pieces = cut_pieces(docs, path, SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
