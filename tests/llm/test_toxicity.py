@@ -10,7 +10,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, table, w
 from vitalsheets.llm import crf
 from vitalsheets.llm.queries import toxicity_scores
 from vitalsheets.llm.token_labels import label_tokens, labelled_sample
-from vitalsheets.llm.toxicity import drop_toxic, fit_span_tagger, score_toxicity
+from vitalsheets.llm.toxicity import calibrate, drop_toxic, fit_span_tagger, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -74,5 +74,6 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample, tmp_path):
 def test_without_usable_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["some text", None])
     labels = table(spark, [(0, None), (None, 1), (9, 1)], "doc_id long, toxic int")
-    untaught = fit_span_tagger(label_tokens(labelled_sample(docs, labels)))
-    assert [row.score for row in score_toxicity(docs, untaught).collect()] == [0, 0]
+    sample = labelled_sample(docs, labels)
+    untaught = calibrate(fit_span_tagger(label_tokens(sample)), sample)
+    assert [row.predicted for row in score_toxicity(docs, untaught).collect()] == [0, 0]

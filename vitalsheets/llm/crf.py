@@ -26,13 +26,16 @@ def fit(
 ) -> tuple[np.ndarray, float]:
     """The feature weights and the coupling that maximise the L2-penalised likelihood of ``tags``.
 
-    ``features`` holds feature numbers, with a row per template and a column per token.
+    ``features`` holds feature numbers, with a row per template and a column per token. The number
+    0 stands for no feature.
     """
     size = features.max() + 1
     both = np.sum(tags[1:] & tags[:-1] & follows[1:])
 
     def by_feature(values: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(template, values, size) for template in features)
+        sums = sum(np.bincount(template, values, size) for template in features)
+        sums[0] = 0
+        return sums
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, coupling = parameters[:-1], _bounded(parameters[-1])
@@ -111,7 +114,7 @@ def _minimise(loss: Callable, scale: np.ndarray, steps: int) -> np.ndarray:
         while new_value > value + 1e-4 * (slope @ direction) and np.abs(direction).max() > 1e-9:
             direction /= 2
             new_value, new_slope = loss(point + direction)
-        if value - new_value <= 1e-5 * value:
+        if value - new_value <= 1e-4 * value:
             break
         history.append((direction, new_slope - slope))
         point, value, slope = point + direction, new_value, new_slope

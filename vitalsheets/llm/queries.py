@@ -17,8 +17,8 @@ from vitalsheets.llm.quality import LINE_FAULTS, apply_quality_rules
 from vitalsheets.llm.suffix_dedup import remove_repeated_passages
 from vitalsheets.llm.token_files import read_token_files, write_token_files
 from vitalsheets.llm.token_labels import label_tokens, labelled_sample
-from vitalsheets.llm.toxicity import SpanTagger, fit_span_tagger, score_toxicity
-from vitalsheets.workspace import output_folder
+from vitalsheets.llm.toxicity import SpanTagger, calibrate, fit_span_tagger, score_toxicity
+from vitalsheets.workspace import materialize, output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_TOKENS = 1024
@@ -98,8 +98,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_tagger(spark: SparkSession, folder: str) -> SpanTagger:
     """The span tagger learnt from a corpus's labels, a quarter of which is held out."""
     labels = read_table(spark, folder, "labels").where(~_held_out())
-    sample = labelled_sample(read_table(spark, folder, "documents"), labels)
-    return fit_span_tagger(label_tokens(sample))
+    sample = materialize(labelled_sample(read_table(spark, folder, "documents"), labels))
+    return calibrate(fit_span_tagger(label_tokens(sample)), sample)
 
 
 def token_file_contents(

@@ -40,7 +40,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1_
     return sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
 
 
-def label_tokens(sample: DataFrame, least_lift: float = 10, least_evidence: float = 13) -> DataFrame:
+def label_tokens(sample: DataFrame, least_lift: float = 10, least_evidence: float = 9) -> DataFrame:
     """Cut labelled documents (``text``, ``toxic``) into passages of ``tokens`` and ``toxic`` flags.
 
     A stem, or a whole word, *leans* toxic if its rate in toxic documents is ``least_lift`` times

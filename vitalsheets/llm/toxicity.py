@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,16 +22,24 @@ ENDING_LETTERS = 3
 # For each template, the place of the token it reads, from the token it describes.
 _PLACES = (0, 0, *(0 for _ in STEM_LETTERS), 0, -1, 1)
 
+# A document's *burst* is the most toxic tokens expected among this many consecutive ones.
+BURST_TOKENS = 256
+
 _NEGLIGIBLE_WEIGHT = 0.005
 
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """A fitted CRF: for each template its known values and their weights, and the coupling."""
+    """A fitted CRF: for each template its known values and their weights, and the coupling.
+
+    ``document_weights`` turn a constant, a text's burst and its density of toxic tokens into the
+    log-odds that it is toxic. Until calibrated, one stray word in a long text does not condemn it.
+    """
 
     values: tuple[pa.Array, ...]
     weights: tuple[np.ndarray, ...]
     coupling: float
+    document_weights: tuple[float, float, float] = (-4.0, 4.0, 2.0)
 
     def marginals(self, tokens: Words) -> np.ndarray:
         """Each token's probability of being toxic; 0 if the tagger was fitted on nothing toxic."""
@@ -53,7 +61,7 @@ def split_tokens(texts: pa.Array) -> Words:
 
 
 def fit_span_tagger(
-    passages: DataFrame, max_passages: int = 6_000, penalty: float = 0.05, steps: int = 50
+    passages: DataFrame, max_passages: int = 6_000, penalty: float = 0.3, steps: int = 50
 ) -> SpanTagger:
     """Fit the CRF to short passages of labelled tokens.
 
@@ -74,7 +82,6 @@ def fit_span_tagger(
     tokens = pc.list_flatten(sample["tokens"]).fill_null("").combine_chunks().dictionary_encode()
     follows = _follows(offsets_of(pc.list_value_length(sample["tokens"]).to_numpy()))
     coded = [read.dictionary_encode() for read in _templates(tokens.dictionary)]
-    # Feature 0 stands for a neighbour that is not there.
     firsts = offsets_of([len(template.dictionary) for template in coded]) + 1
     features = np.stack(
         [
@@ -92,16 +99,39 @@ def fit_span_tagger(
     )
 
 
+def calibrate(tagger: SpanTagger, docs: DataFrame, max_rows: int = 100_000) -> SpanTagger:
+    """Fit the document weights to at most ``max_rows`` labelled ``docs`` (``text``, ``toxic``).
+
+    This is a logistic regression whose prior is the present weights, so few labels move them little.
+    """
+
+    def summarise(texts: pa.Array) -> Columns:
+        tokens = split_tokens(texts)
+        return {"summary": list(_summaries(tagger.marginals(tokens), tokens.offsets))}
+
+    labelled = with_text_columns(docs.dropna(subset="toxic"), "text", summarise, "summary array<double>")
+    rows = labelled.select("summary", "toxic").orderBy(F.xxhash64("summary")).take(max_rows)
+    prior = weights = np.array(tagger.document_weights)
+    summaries = np.reshape([row.summary for row in rows], (-1, len(prior)))
+    toxic = np.array([row.toxic for row in rows], float)
+    # Steps against the greatest possible curvature cannot overshoot.
+    step = np.linalg.inv(summaries.T @ summaries / 4 + np.eye(len(prior)))
+    for _ in range(300):
+        slope = summaries.T @ (_logistic(summaries @ weights) - toxic) + weights - prior
+        weights = weights - step @ slope
+    return replace(tagger, document_weights=tuple(weights.tolist()))
+
+
 def score_toxicity(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.3) -> DataFrame:
     """Tag the whole ``text`` of every row.
 
     Adds, in place of any columns of these names:
 
-    - ``score``: the highest marginal of any token. Unlike a sum or a mean, it neither grows nor
-      fades with the amount of clean text around an offence;
+    - ``score``: the probability that the text is toxic, from its tokens' marginals. Their burst
+      does not fade with the amount of clean text around a toxic passage;
     - ``predicted``: 1 if the score reaches ``threshold``, else 0;
-    - ``spans``: the runs of tokens that reach it, as ``begin`` and ``end`` in code points (the end
-      exclusive) with their highest ``probability``.
+    - ``spans``: the runs of tokens whose marginals reach it, as ``begin`` and ``end`` in code points
+      (the end exclusive) with their highest ``probability``.
 
     A null or empty text scores 0. Only the text is read, so repeated rows score alike, no other
     column matters, and no rows give no rows.
@@ -123,10 +153,11 @@ def drop_toxic(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.3) -> D
 
 def _score(texts: pa.Array, tagger: SpanTagger, threshold: float) -> Columns:
     tokens = split_tokens(texts)
-    chances = np.append(tagger.marginals(tokens), 0)
-    scores = np.maximum.reduceat(chances, tokens.offsets[:-1]) * (np.diff(tokens.offsets) > 0)
+    chances = tagger.marginals(tokens)
+    scores = _logistic(_summaries(chances, tokens.offsets) @ tagger.document_weights)
+    scores *= np.diff(tokens.offsets) > 0
 
-    toxic = chances[:-1] >= threshold
+    toxic = chances >= threshold
     continues = toxic & np.roll(toxic, 1) & _follows(tokens.offsets)
     firsts, lasts = np.flatnonzero(toxic & ~continues), np.flatnonzero(toxic & ~np.roll(continues, -1))
     data, offsets = utf8(texts)
@@ -151,6 +182,20 @@ def _score(texts: pa.Array, tagger: SpanTagger, threshold: float) -> Columns:
     }
 
 
+def _summaries(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text: 1, and the logarithms of its burst and of its toxic tokens in every fifty."""
+    sizes, before = np.diff(offsets), np.concatenate([[0], np.cumsum(chances)])
+    ends = np.minimum(np.arange(len(chances)) + BURST_TOKENS, np.repeat(offsets[1:], sizes))
+    bursts = np.maximum.reduceat(np.append(before[ends] - before[:-1], 0), offsets[:-1]) * (sizes > 0)
+    densities = np.diff(before[offsets]) / np.maximum(sizes, 1)
+    # Rounding hides what the other texts of a slice leave in the last digits of the running sum.
+    return np.column_stack([np.ones(len(sizes)), np.log1p(bursts), np.log1p(50 * densities)]).round(7)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _templates(words: pa.Array) -> list[pa.Array]:
     """What each template reads of each word. The first reads nothing, and so is the bias."""
     words = words.cast(pa.large_string())
