@@ -18,7 +18,7 @@ CODES = (
     "I60", "I60 ", "I60%", "I60.1", "I63.5", "I65", "I65.2", "I66.0", "I67", "I70", "I70.9", "J12",
     "J15.9", "J17", "J18.9", "J44.1", "J45", "K25.4", "K70.3", "K85", "K86.0", "C44.1", "C4A.9",
     "C98.1", "R99", "S72.0", "T51.0", "W19", "i21.0", " I21.0", "I21,0", "I210", "I2101*+", "К70.3",
-    "I21.0\n", "I", "?", "21.0", "😀", "", None,
+    "I21.0\n", "F10.2", "F1", "I", "?", "21.0", "😀", "", None,
 )
 TEXTS = (
     "инфаркт", "Инфаркт", " инфаркт  миокарда ", "отёк", 'отёк "лёгких", острый', "a\\b\\", "#1",
@@ -66,7 +66,7 @@ RULES = (
 
 
 def odd_tables(seed):
-    """All ten tables, as lists of rows."""
+    """The tables, as lists of rows."""
     draw = _Draw(seed)
     cert = []
     for number in range(1, CERTIFICATES + 1):
@@ -85,6 +85,7 @@ def odd_tables(seed):
             for number, rule in enumerate(RULES)
         ],
         "report_request": [draw.request(number) for number in range(120)],
+        "resident": [draw.residents(number) for number in range(1500)],
     }
 
 
@@ -203,3 +204,13 @@ class _Draw(random.Random):
             "want_hospital": self.one_of("y", "y", "Y", "у", None),
             "want_working_age": self.one_of("y", "y", "y ", "n", ""),
         }
+
+    def residents(self, number):
+        return {
+            "id": number,
+            "district": self.one_of("Северный", "Северный", "Южный", "ЮЖНЫЙ", "unknown", "", None),
+            "report_year": self.one_of(2022, 2023, 2023, 2024, 2024, 2024, None),
+            "sex": self.one_of(0, 0, 1, 1, 2, None),
+            "age_band": self.one_of(*range(0, 90, 5), 7, 999, None),
+            "residents": self.one_of(300, 1200, 5000, 5000, 0, -1, None),
+        }

@@ -1,9 +1,11 @@
 """Building small extracts and comparing results. All persons and places in tests are made up."""
 
 import csv
+import inspect
+import tempfile
 from collections import Counter
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -12,8 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from vitalsheets.periods import Period
+from vitalsheets.plans.catalogues import RANGES, exactly, starting
 from vitalsheets.session import build_session
 from vitalsheets.sources.schemas import SCHEMAS
+from vitalsheets.workspace import NEW_FOLDER
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -26,9 +31,42 @@ ARROW_TYPES = {
 # Test queries are short, so quick compilation pays more than good compilation.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+RUN_DAY = date(2024, 12, 16)
+ALL_DAYS = Period.all_days(RUN_DAY)
+
+# The parameters, beside the run day, for which the jobs' SQL statements are written.
+STATED_PARAMETERS = {
+    "full_report_run": {"start_text": "01.01.2022", "finish_text": "15-12-2024"},
+    "hospital_reports_refresh": {"first_made_on": date(2024, 10, 1)},
+    "diagnosis_line_list": {
+        "diagnoses": exactly("I50.9") + RANGES["J12-J16"] + starting("J18"),
+        "period": ALL_DAYS,
+    },
+    "diagnosis_line_list_outcome": {"diagnoses": RANGES["I20-I25"], "period": ALL_DAYS},
+    "condition_text_reports": {
+        "conditions": {
+            "pattern": "cc1.MKB like 'I2_.0'",
+            "excluding": "cc1.mkb LIKE 'I2%' AND NOT (cc1.mkb LIKE 'I25%'"
+            " OR cc1.mkb IN ('I26.0', 'I26.9'))",
+            "unspecified": "cc1.mkb LIKE '%.9' AND cc1.mkb != 'I50.9'"
+            " AND cc1.mkb NOT BETWEEN 'C00%' AND 'C44.9'",
+            "uncoded": "cc1.mkb IS NULL",
+            "mixed": "cc1.mkb LIKE 'K70%' OR CC.mkb LIKE 'F1_%'",
+        },
+        "period": ALL_DAYS,
+    },
+}
+
 at = datetime.fromisoformat
 
 
+def as_stated(job, spark, source, **changes):
+    """Run a job with the parameters of its SQL statement, but for some changes."""
+    common = {"run_day": RUN_DAY, "output": NEW_FOLDER}
+    taken = {name: common[name] for name in common.keys() & inspect.signature(job).parameters}
+    return job(spark, source, **taken | STATED_PARAMETERS.get(job.__name__, {}) | changes)
+
+
 def start_spark():
     spark = build_session(
         {
@@ -36,6 +74,7 @@ def start_spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-"),
             "spark.sql.ui.explainMode": "simple",
         }
     )

@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from tests.support import cause, certificate, place, written_sheets
@@ -44,3 +46,19 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == [job.__name__ for job in JOBS]
     assert all(line.endswith(".") for line in lines)
+
+
+def test_a_form_goes_to_its_own_folder_for_the_run_day_s_period(one_death, tmp_path, capsys):
+    choices = ["--run-day", "2026-03-10", "--forms", "working-age"]
+    cli.main(["reports", one_death, "--working-age-folder", str(tmp_path), *choices])
+    assert len(written_sheets(tmp_path)) == 34
+    assert len(re.findall(r"2026-01-01 *\|2026-02-28", capsys.readouterr().out)) == 34
+
+
+def test_an_ad_hoc_list_takes_its_diagnosis_and_period_from_the_command(one_death, capsys):
+    command = ["job", "diagnosis_line_list", one_death, "--start", "10.03.2024"]
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "needs --diagnosis" in capsys.readouterr().err
+    cli.main([*command, "--finish", "10.03.2024", "--diagnosis", "cc1.mkb LIKE 'K_5'"])
+    assert "K85" in capsys.readouterr().out

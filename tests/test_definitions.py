@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import as_stated, assert_same_rows, run_sql
 from vitalsheets.definitions import definition, has_definition
 from vitalsheets.jobs import JOBS
 
@@ -14,7 +14,7 @@ def results(request, spark, source):
     """The pending result of each selected job. On small data they run best side by side."""
 
     def run(job):
-        frame = job(spark, source)
+        frame = as_stated(job, spark, source)
         return frame.columns, frame.collect()
 
     selected = [item for item in request.session.items if item.module is request.module]

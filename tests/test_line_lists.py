@@ -6,9 +6,9 @@ from datetime import date
 
 import pytest
 
-from tests.support import at, cause, certificate, place, write_extract
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
-from vitalsheets.plans.catalogues import Rule, as_labelled, starting
+from tests.support import RUN_DAY, as_stated, at, cause, certificate, place, write_extract
+from vitalsheets.periods import Period
+from vitalsheets.plans.catalogues import Rule, as_labelled, condition, starting
 from vitalsheets.plans.columns import COMMON_COLUMNS, STANDARD_LABELS
 from vitalsheets.plans.forms import HOSPITAL_FORM, STANDARD_FORMS
 from vitalsheets.plans.line_lists import as_shown, line_lists
@@ -112,8 +112,8 @@ def cases(tmp_path_factory):
 @pytest.fixture(scope="module")
 def listed(spark, cases):
     """The given columns of the rows on one sheet."""
-    forms, period = [*STANDARD_FORMS, LABELLED_FORM], Period.default(DEFAULT_RUN_DAY)
-    rows = as_shown(line_lists(Extract(spark, cases), forms, period, DEFAULT_RUN_DAY)).collect()
+    forms, period = [*STANDARD_FORMS, LABELLED_FORM], Period.default(RUN_DAY)
+    rows = as_shown(line_lists(Extract(spark, cases), forms, period, RUN_DAY)).collect()
 
     def on_sheet(report_id, *columns, form="hospstat", sheet="all", number=None):
         return Counter(
@@ -187,15 +187,15 @@ def test_the_latest_address_valid_on_the_death_day_is_shown(listed):
 def test_an_ad_hoc_list_takes_limits_and_labels(spark, cases):
     at_home = Population(places=("4",), ages=range(50, 70), where="lpu = 1")
     labels = STANDARD_LABELS[:-1]
-    found = diagnosis_line_list(
-        spark, cases, diagnoses=starting("J"), population=at_home, labels=labels
+    found = as_stated(
+        diagnosis_line_list, spark, cases, diagnoses=starting("J"), population=at_home, labels=labels
     )
     assert found.columns == list(labels)
     assert [row["Номер"] for row in found.collect()] == ["N33"]
 
 
 def test_an_ad_hoc_list_is_ordered_by_facility_with_nulls_last(spark, odd):
-    found = diagnosis_line_list(spark, odd)
+    found = as_stated(diagnosis_line_list, spark, odd)
     assert found.columns == list(COMMON_COLUMNS)
     facilities = [row.facility for row in found.collect()]
     assert facilities[-1] is None
@@ -205,7 +205,32 @@ def test_an_ad_hoc_list_is_ordered_by_facility_with_nulls_last(spark, odd):
 @pytest.mark.parametrize("diagnoses", [None, []])
 def test_an_ad_hoc_list_needs_a_diagnosis(spark, cases, diagnoses):
     with pytest.raises(ValueError, match="diagnosis rule"):
-        diagnosis_line_list(spark, cases, diagnoses=diagnoses)
+        as_stated(diagnosis_line_list, spark, cases, diagnoses=diagnoses)
+
+
+def test_no_diagnosis_is_assumed(spark, cases):
+    with pytest.raises(TypeError, match="diagnoses"):
+        diagnosis_line_list(spark, cases, run_day=RUN_DAY)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        None,
+        " ",
+        "@",
+        "cc1.mkb",
+        "cc1.disease = 'a'",
+        "cc1.mkb LIKE 'I2",
+        "cc1.mkb = 'a' AND",
+        "cc1.mkb = 'a' cc.mkb = 'b'",
+        "cc1.mkb = 'a') OR (cc1.mkb = 'b'",
+        "cc1.mkb = current_user()",
+    ],
+)
+def test_malformed_conditions_are_refused(text):
+    with pytest.raises(ValueError, match="not a usable rule"):
+        condition(text)
 
 
 @pytest.mark.parametrize(

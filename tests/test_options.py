@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import at, cause, certificate, place, rows_of
+from tests.support import as_stated, at, cause, certificate, place, rows_of
 from vitalsheets.indicators.causes import cause_combinations, leading_causes
 from vitalsheets.indicators.groups import monthly_group_deaths
 from vitalsheets.indicators.hospitals import deaths_after_discharge
@@ -41,8 +41,8 @@ def three_deaths(extract_of):
 
 def test_monthly_deaths_for_an_own_catalogue_and_period(spark, three_deaths):
     period = Period(date(2023, 1, 1), date(2024, 2, 29))
-    months = monthly_group_deaths(
-        spark, three_deaths, catalogue={"lungs": starting("J")}, period=period
+    months = as_stated(
+        monthly_group_deaths, spark, three_deaths, catalogue={"lungs": starting("J")}, period=period
     )
     found = sorted(months.drop("report_id").collect())
     assert len(found) == 14
@@ -51,8 +51,8 @@ def test_monthly_deaths_for_an_own_catalogue_and_period(spark, three_deaths):
 
 def test_an_empty_period_has_no_months(spark, three_deaths):
     january = Period.default(date(2024, 1, 15))
-    assert monthly_group_deaths(
-        spark, three_deaths, catalogue=HOSPITAL_CATALOGUE, period=january
+    assert as_stated(
+        monthly_group_deaths, spark, three_deaths, catalogue=HOSPITAL_CATALOGUE, period=january
     ).isEmpty()
 
 
@@ -82,7 +82,7 @@ def test_combinations_at_a_lower_threshold(spark, three_deaths):
 
 def test_a_registration_counts_once_its_end_is_no_longer_in_the_future(spark, three_deaths):
     for run_day, clinic in ((date(2025, 5, 31), None), (date(2025, 6, 1), "Участок")):
-        found = clinic_at_death(spark, three_deaths, run_day=run_day).where("cert_id = 1")
+        found = as_stated(clinic_at_death, spark, three_deaths, run_day=run_day).where("cert_id = 1")
         assert rows_of(found, "clinic") == Counter([(clinic,)])
 
 

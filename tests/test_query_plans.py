@@ -1,19 +1,32 @@
 """Properties of the physical plans that results alone do not show."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import RUN_DAY, as_stated, assert_same_rows, run_sql, settings
+from vitalsheets.definitions import definition
 from vitalsheets.operators import joins
-from vitalsheets.operators.joins import broadcast_if_small, hot_keys, skew_join, with_group_totals
+from vitalsheets.operators.joins import (
+    broadcast_if_small,
+    hot_keys,
+    skew_join,
+    tiled_join,
+    with_group_totals,
+)
 from vitalsheets.operators.spans import aggregate_covering_spans
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.periods import Period
+from vitalsheets.plans import line_lists as line_lists_module
+from vitalsheets.plans import persons
 from vitalsheets.plans.deaths import deaths
 from vitalsheets.plans.forms import STANDARD_FORMS, WORKING_AGE_FORM
 from vitalsheets.plans.groups import DiagnosisGroups
+from vitalsheets.plans.increments import for_certificates
 from vitalsheets.plans.line_lists import line_lists
+from vitalsheets.registry.clinics import clinic_at_death
+from vitalsheets.reports.forms import hospital_reports
 from vitalsheets.sources.extract import Extract
 
 # Makes small test tables plan like large ones.
@@ -95,7 +108,7 @@ def test_only_tables_that_measure_small_are_broadcast(
 
 
 def test_journal_and_period_reach_the_scan(spark, sample, plan_of):
-    plan = plan_of(deaths(Extract(spark, sample).cert, Period.default(DEFAULT_RUN_DAY)))
+    plan = plan_of(deaths(Extract(spark, sample).cert, Period.default(RUN_DAY)))
     for pushed in ("EqualTo(c_kind,2)", "GreaterThanOrEqual(date_death", "LessThan(date_death"):
         assert pushed in plan
 
@@ -108,8 +121,53 @@ def test_grouping_by_diagnosis_reads_no_free_text(spark, sample, plan_of):
 
 @pytest.mark.parametrize("forms", [STANDARD_FORMS, [WORKING_AGE_FORM]], ids=["both", "working_age"])
 def test_line_lists_use_equi_joins_and_read_stays_only_if_shown(spark, sample, plan_of, forms):
-    period = Period.default(DEFAULT_RUN_DAY)
-    plan = plan_of(line_lists(Extract(spark, sample), forms, period, DEFAULT_RUN_DAY))
+    period = Period.default(RUN_DAY)
+    plan = plan_of(line_lists(Extract(spark, sample), forms, period, RUN_DAY))
     for slow in ("CartesianProduct", "NestedLoop", "EvalPython"):
         assert slow not in plan
     assert ("hosp_result" in plan) == (forms is STANDARD_FORMS)
+
+
+def test_line_lists_scan_the_causes_twice_and_shuffle_little(spark, sample, monkeypatch):
+    plans, store, probe = [], line_lists_module.materialize, joins._hottest
+
+    def noting(action):
+        def act(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return act
+
+    monkeypatch.setattr(joins, "UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(joins, "_hottest", noting(probe))
+    monkeypatch.setattr(line_lists_module, "materialize", noting(store))
+    with settings(spark, AS_IF_LARGE):
+        lines = line_lists(Extract(spark, sample), STANDARD_FORMS, Period.default(RUN_DAY), RUN_DAY)
+        plan = "".join([*plans, lines._jdf.queryExecution().executedPlan().toString()])
+    assert plan.count("ReadSchema: struct<pid:bigint,code:int") == 2
+    assert plan.count("Exchange hashpartitioning") <= 16
+
+
+@pytest.mark.parametrize("most_salted", [1, 200], ids=["everyone", "the crowded"])
+def test_lookups_agree_when_hot_keys_are_salted(spark, odd, monkeypatch, most_salted):
+    forced = {"UNSPLIT_BYTES": 0, "HOT_ROWS": 30, "MEASURED_SHARE": 1.0, "SALTS": 4}
+    for name, value in {**forced, "MOST_SALTED_KEYS": most_salted}.items():
+        monkeypatch.setattr(joins, name, value)
+    monkeypatch.setattr(persons, "MOST_SALTED_KEYS", most_salted)
+    for job in (hospital_reports, clinic_at_death):
+        assert_same_rows(as_stated(job, spark, odd).collect(), run_sql(odd, definition(job))[1])
+
+
+def test_the_pairs_of_one_key_come_from_many_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    left, right = (spark.range(300).selectExpr("greatest(id, 199) AS key", f"id AS {n}") for n in "ab")
+    pairs = tiled_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(pairs) == len({row[:3] for row in pairs}) == 200**2 + 100
+    assert max(Counter(row.task for row in pairs).values()) < len(pairs) / 8
+
+
+def test_a_batch_reads_only_the_stays_on_its_own_cards(spark, odd):
+    extract = Extract(spark, odd)
+    narrowed = for_certificates(extract, extract.cert.where("agent = 1")).hosp_history
+    own = "SELECT h.id FROM hosp_history h JOIN medcard m ON m.id = patient WHERE agent = 1"
+    assert_same_rows(narrowed.select("id").collect(), run_sql(odd, own)[1])

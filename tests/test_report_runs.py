@@ -3,22 +3,38 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, cause, certificate, place, rows_of, run_sql, settings, written_sheets
+from tests.support import (
+    RUN_DAY,
+    as_stated,
+    at,
+    cause,
+    certificate,
+    place,
+    rows_of,
+    run_sql,
+    settings,
+    written_sheets,
+)
 from vitalsheets.definitions import definition
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import starting
 from vitalsheets.plans.columns import STANDARD_LABELS
 from vitalsheets.plans.forms import STANDARD_FORMS
-from vitalsheets.reports import run as run_module
 from vitalsheets.reports.delivery import finish_run, report_files_readback
 from vitalsheets.reports.forms import custom_catalogue_reports, hospital_reports
 from vitalsheets.reports.run import ReportRun, full_report_run
 from vitalsheets.reports.updates import hospital_reports_refresh
-from vitalsheets.sinks.sheets import read_sheets, write_sheets
+from vitalsheets.sinks.manifests import ManifestLog
+from vitalsheets.sinks.sheets import read_sheets
 from vitalsheets.sources.extract import Extract
+from vitalsheets.sources.mapping import SourceNames
+from vitalsheets.sources.schemas import SchemaError, listed_columns
 
 SMALL_FORMS = [
     replace(form, catalogue={"heart": starting("I21"), "lungs": starting("J")})
@@ -38,7 +54,7 @@ def two_years(extract_of):
 def test_sheets_hold_their_rows_unchanged_and_in_order_over_several_files(spark, odd, tmp_path):
     labels = [f'Графа "{number}", мес.' for number in range(31)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lines = custom_catalogue_reports(spark, odd, labels=labels, output=str(tmp_path))
+        lines = as_stated(custom_catalogue_reports, spark, odd, labels=labels, output=str(tmp_path))
     sheets = written_sheets(tmp_path)
     assert len(sheets) == 7 * 3
     assert max(map(len, sheets.values())) > 1
@@ -65,7 +81,7 @@ def test_control_characters_survive_in_any_reader(spark, extract_of, tmp_path):
         death_cause=[cause(n, 1, "I21", disease=text) for n, text in enumerate(texts)],
         death_content=[place(number) for number in range(len(texts))],
     )
-    full_report_run(spark, source, forms=SMALL_FORMS[:1], output=str(tmp_path))
+    as_stated(full_report_run, spark, source, forms=SMALL_FORMS[:1], output=str(tmp_path))
     ((header, *rows),) = written_sheets(tmp_path / "hospstat")["heart", "all"]
     assert [row[header.index("Причина А")] for row in rows] == texts
     read_back = read_sheets(spark, str(tmp_path / "hospstat")).orderBy("c_num_char")
@@ -80,12 +96,12 @@ def test_readback_figures_are_those_of_the_lists(spark, source):
         for index, label in enumerate(STANDARD_LABELS[: 30 + report_id.startswith("I2")]):
             cells = [str(row[index]) for row in rows if row[index] is not None]
             expected[report_id, index + 1, label, len(rows), len(cells), sum(map(len, cells))] += 1
-    assert rows_of(report_files_readback(spark, source)) == expected
+    assert rows_of(as_stated(report_files_readback, spark, source)) == expected
 
 
 def test_a_rerun_replaces_sheets_and_touches_nothing_else(spark, two_years, tmp_path):
     run = {"forms": SMALL_FORMS[:1], "output": str(tmp_path)}
-    full_report_run(spark, two_years, start_text="01.01.2023", finish_text="31.12.2023", **run)
+    as_stated(full_report_run, spark, two_years, start_text="01.01.2023", finish_text="31.12.2023", **run)
     folder = tmp_path / "hospstat"
     sheet = folder / "report_id=heart" / "sheet=all"
     note, second_part = sheet / "note.csv", sheet / "part-00001.csv"
@@ -95,7 +111,7 @@ def test_a_rerun_replaces_sheets_and_touches_nothing_else(spark, two_years, tmp_
         foreign.write_text("kept")
     second_part.write_bytes((sheet / "part-00000.csv").read_bytes())
 
-    manifest = full_report_run(spark, two_years, start_text="2023", finish_text=None, **run)
+    manifest = as_stated(full_report_run, spark, two_years, start_text="2023", finish_text=None, **run)
     assert rows_of(manifest, "report_id", "period_start", "column_count", "row_count") == Counter(
         [("heart", date(2024, 1, 1), 31, 1), ("lungs", date(2024, 1, 1), 30, 0)]
     )
@@ -109,18 +125,19 @@ def test_a_rerun_replaces_sheets_and_touches_nothing_else(spark, two_years, tmp_
 
 def test_a_stopped_run_is_finished_without_redoing_sheets(spark, two_years, tmp_path, monkeypatch):
     folders = {form.name: str(tmp_path / form.name) for form in SMALL_FORMS}
-    period = Period.default(DEFAULT_RUN_DAY)
-    run = ReportRun(Extract(spark, two_years), SMALL_FORMS, period, DEFAULT_RUN_DAY, folders)
+    period = Period.default(RUN_DAY)
+    run = ReportRun(Extract(spark, two_years), SMALL_FORMS, period, RUN_DAY, folders)
     replace(run, period=Period(date(2023, 1, 1), date(2023, 12, 31))).write()
 
-    def stop_halfway(lines, sheets, labels, folder):
-        if folder == folders["trudstat"]:
-            write_sheets(lines, sheets.where("row_count > 0"), labels, folder)
+    finish = ManifestLog.finish
+
+    def stop_halfway(log, parameters, manifest):
+        if manifest.first().form == "trudstat":
             raise InterruptedError
-        write_sheets(lines, sheets, labels, folder)
+        finish(log, parameters, manifest)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(run_module, "write_sheets", stop_halfway)
+        patch.setattr(ManifestLog, "finish", stop_halfway)
         run.resume()
     with pytest.raises(FileNotFoundError, match="has not finished"):
         run.manifest()
@@ -142,20 +159,20 @@ def test_a_stopped_run_is_finished_without_redoing_sheets(spark, two_years, tmp_
 
 def test_an_impossible_date_fails_before_anything_is_written(spark, two_years, tmp_path):
     with pytest.raises(ValueError, match="calendar day"):
-        full_report_run(spark, two_years, start_text="31.02.2024", output=str(tmp_path))
+        as_stated(full_report_run, spark, two_years, start_text="31.02.2024", output=str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
 def test_forms_cannot_share_a_folder(spark, two_years, tmp_path):
     with pytest.raises(ValueError, match="folder of its own"):
-        full_report_run(
-            spark, two_years, folders=dict.fromkeys(["hospstat", "trudstat"], str(tmp_path))
+        as_stated(
+            full_report_run, spark, two_years, folders=dict.fromkeys(["hospstat", "trudstat"], str(tmp_path))
         )
 
 
 def test_an_empty_rule_table_is_refused(spark, two_years):
     with pytest.raises(ValueError, match="needs reports"):
-        custom_catalogue_reports(spark, two_years)
+        as_stated(custom_catalogue_reports, spark, two_years)
 
 
 def test_refresh_merges_late_entries_once(spark, extract_of, tmp_path):
@@ -170,10 +187,52 @@ def test_refresh_merges_late_entries_once(spark, extract_of, tmp_path):
         [("I22_stac_pd", "I22", "I22.1", "I24"), ("I24_stac_pd", "I22", None, "I24")]
     )
     assert rows_of(
-        hospital_reports_refresh(spark, source, output=str(tmp_path)), *columns
+        as_stated(hospital_reports_refresh, spark, source, output=str(tmp_path)), *columns
     ) == expected
     stored = set(tmp_path.rglob("*"))
     assert rows_of(
-        hospital_reports_refresh(spark, source, output=str(tmp_path)), *columns
+        as_stated(hospital_reports_refresh, spark, source, output=str(tmp_path)), *columns
     ) == expected
     assert set(tmp_path.rglob("*")) == stored
+
+
+def test_refresh_finds_arrivals_whatever_their_time_of_entry(spark, extract_of, tmp_path):
+    usual = certificate(0)["entered_at"]
+    stamps = [at("2042-01-01"), usual, at("1900-01-01"), usual]
+    # In the last extract, a day has other rows than before but as many.
+    for numbers in ([0], [0, 1, 2], [0, 2, 3]):
+        source = extract_of(
+            cert=[certificate(n, entered_at=stamps[n]) for n in numbers],
+            death_cause=[cause(n, 1, "I21", entered_at=stamps[n]) for n in numbers],
+            death_content=map(place, numbers),
+        )
+        stored = hospital_reports_refresh(spark, source, run_day=RUN_DAY, output=str(tmp_path))
+        assert rows_of(stored, "c_num_char") == Counter((f"N{n}",) for n in range(max(numbers) + 1))
+
+
+def test_a_smaller_catalogue_leaves_no_old_row_in_the_default_folder(spark, two_years, caplog):
+    folder = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")) / "custom"
+    run = partial(custom_catalogue_reports, spark, two_years, sheets=SMALL_FORMS[0].sheets)
+    run(catalogue=SMALL_FORMS[0].catalogue, run_day=date(2023, 12, 1))
+    with caplog.at_level("INFO", "vitalsheets"):
+        run(catalogue={"heart": starting("I21")}, run_day=RUN_DAY)
+    assert str(folder) in caplog.text
+    assert written_sheets(folder)["lungs", "all"] == [[]]
+    assert rows_of(read_sheets(spark, str(folder)), "c_num_char") == Counter([("N2",)])
+
+
+def test_a_source_with_its_own_names_needs_only_what_the_form_reads(spark, two_years, tmp_path):
+    names = SourceNames({"cert": "V_CERT"}, {"death_cause": {"period_text": "PERIOD"}})
+    for table, columns in listed_columns(outcomes=False).items():
+        rows = pq.read_table(f"{two_years}/{table}.parquet", columns=columns[::-1])
+        renamed = rows.rename_columns([names.of_column(table, name) for name in rows.column_names])
+        pq.write_table(renamed, tmp_path / f"{names.of_table(table)}.parquet")
+    run = partial(full_report_run, spark, str(tmp_path), output=str(tmp_path / "sheets"))
+
+    with pytest.raises(SchemaError, match="death_cause.period_text .* missing.* medcard is missing"):
+        run(run_day=RUN_DAY, names=replace(names, columns={}))
+    assert not (tmp_path / "sheets").exists()
+    manifest = run(run_day=date(2024, 4, 10), names=names, forms=SMALL_FORMS[1:])
+    assert rows_of(manifest.where("row_count > 0"), "sheet", "period_start", "period_finish") == {
+        ("мужчины", date(2024, 1, 1), date(2024, 3, 31)): 1
+    }

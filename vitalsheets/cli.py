@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentError, ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -14,13 +14,14 @@ from pyspark.sql import SparkSession
 
 from vitalsheets.jobs import JOBS
 from vitalsheets.periods import Period, PeriodError
-from vitalsheets.plans.catalogues import as_labelled
+from vitalsheets.plans.catalogues import as_labelled, condition
 from vitalsheets.plans.forms import HOSPITAL_FORM, SHEET_KEY, WORKING_AGE_FORM
 from vitalsheets.reports.run import full_report_run
 from vitalsheets.session import build_session
 from vitalsheets.sinks.versions import VersionedFolder
 from vitalsheets.sources.database import Server, extract_period
-from vitalsheets.sources.extract import Extract
+from vitalsheets.sources.extract import ScopeError, check_tables
+from vitalsheets.sources.mapping import SourceNames
 from vitalsheets.sources.schemas import SchemaError
 
 FORMS = {"hospital": HOSPITAL_FORM, "working-age": WORKING_AGE_FORM}
@@ -40,16 +41,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (PeriodError, SchemaError) as error:
+    except (ArgumentError, PeriodError, SchemaError, ScopeError) as error:
         parser.error(str(error))
 
 
 def _parser() -> ArgumentParser:
-    dated = ArgumentParser(add_help=False)
-    dated.add_argument(
+    period = ArgumentParser(add_help=False)
+    period.add_argument(
         "--run-day", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; default today"
     )
-    period = ArgumentParser(add_help=False, parents=[dated])
     period.add_argument("--start", help="DD.MM.YYYY; default 1 January of the run day's year")
     period.add_argument("--finish", help="DD.MM.YYYY; default the end of the previous month")
 
@@ -65,6 +65,9 @@ def _parser() -> ArgumentParser:
     reports = commands.add_parser("reports", parents=[period], help="write the report forms")
     reports.add_argument("source", help=_SOURCE_HELP)
     reports.add_argument("--output", default=".", help="where hospstat and trudstat are created")
+    for name, form in FORMS.items():
+        reports.add_argument(f"--{name}-folder", dest=form.name, help="another folder for that form")
+    reports.add_argument("--names", help="TOML file with the source's own table and column names")
     reports.add_argument("--forms", nargs="+", choices=FORMS, default=list(FORMS))
     reports.add_argument("--resume", action="store_true", help="keep the finished sheets")
     reports.add_argument(
@@ -72,9 +75,13 @@ def _parser() -> ArgumentParser:
     )
     reports.set_defaults(command=_reports)
 
-    job = commands.add_parser("job", parents=[dated], help="run one job")
+    job = commands.add_parser("job", parents=[period], help="run one job")
     job.add_argument("name", choices=JOBS_BY_NAME, metavar="name", help="as listed by 'jobs'")
     job.add_argument("source", help=_SOURCE_HELP)
+    job.add_argument("--diagnosis", type=condition, help="such as \"cc1.mkb LIKE 'I2_.0'\"")
+    job.add_argument(
+        "--condition", nargs=2, action="append", metavar=("REPORT", "TEXT"), help="may be repeated"
+    )
     job.add_argument("--output", help="folder for what the job stores, if it stores anything")
     job.add_argument("--result", help="new folder for the result; without it, some rows are shown")
     job.set_defaults(command=_job)
@@ -101,7 +108,9 @@ def _reports(options: Namespace) -> None:
         start_text=options.start,
         finish_text=options.finish,
         forms=forms,
+        names=SourceNames.from_file(options.names) if options.names else SourceNames(),
         output=options.output,
+        folders={form.name: getattr(options, form.name) for form in forms},
         resume=options.resume,
     )
     sheets = sum(len(form.catalogue) * len(form.sheets) for form in forms)
@@ -110,14 +119,31 @@ def _reports(options: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     job = JOBS_BY_NAME[options.name]
+    parameters = inspect.signature(job).parameters
+    typed_period = options.start or options.finish
+    if typed_period and not parameters.keys() & {"period", "start_text"}:
+        raise ArgumentError(None, f"{options.name} takes no period")
     offered = {
         "run_day": options.run_day,
+        "start_text": options.start,
+        "finish_text": options.finish,
+        "period": typed_period and Period.from_texts(options.start, options.finish, options.run_day),
+        "diagnoses": options.diagnosis,
+        "conditions": dict(options.condition or ()),
+        "names": SourceNames(),
         "output": options.output,
         "secret": os.environ.get(SECRET_VARIABLE),
     }
-    taken = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
+    taken = {name: value for name, value in offered.items() if value and name in parameters}
+    for name, option in (("diagnoses", "--diagnosis"), ("conditions", "--condition")):
+        if (name in parameters) != bool(offered[name]):
+            verb = "needs" if name in parameters else "takes no"
+            raise ArgumentError(None, f"{options.name} {verb} {option}")
     spark = build_session()
-    result = job(spark, _tables_in(spark, options.source), **taken)
+    source = _tables_in(spark, options.source)
+    if "names" not in parameters:
+        check_tables(spark, source)
+    result = job(spark, source, **taken)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -130,9 +156,6 @@ def _list_jobs(options: Namespace) -> None:
 
 
 def _tables_in(spark: SparkSession, folder: str) -> str:
-    """The folder itself or its current snapshot, once the schemas of its tables are checked."""
+    """The folder itself or its current snapshot."""
     snapshots = VersionedFolder(spark, folder).history()
-    extract = Extract(spark, snapshots[-1].path if snapshots else folder)
-    for table in extract.stored_tables():
-        extract.check(table)
-    return extract.folder
+    return snapshots[-1].path if snapshots else folder

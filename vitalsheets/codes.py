@@ -29,4 +29,5 @@ SERVING_PURPOSES = (100961855, 100961856, 113772191)
 
 # hosp_history.hosp_result
 STAY_DISCHARGED = 92094101
+STAY_TRANSFERRED = 92094133
 STAY_DIED = 92094160

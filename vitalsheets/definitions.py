@@ -1,4 +1,4 @@
-"""Plain SQL statements of what the jobs return with their default parameters.
+"""Plain SQL statements of what the jobs return, each for one set of example parameters.
 
 Each lies beside its job as ``NAME.sql``. They are written for DuckDB and for clarity, with no
 thought of scale, and share no logic with the Spark code. The tests compare the two.
@@ -26,8 +26,12 @@ def definition(job: Callable) -> str:
 
 def expand(statement: str) -> str:
     """Put the common views before a statement and fill in its ``-- include PATH`` lines."""
-    whole = f"WITH\n-- include sources/common_views.sql\nSELECT * FROM (\n{statement}\n)"
-    return _INCLUDE.sub(lambda line: (files("vitalsheets") / line[1]).read_text("utf-8"), whole)
+    return _filled_in(f"WITH\n-- include sources/common_views.sql\nSELECT * FROM (\n{statement}\n)")
+
+
+def _filled_in(text: str) -> str:
+    library = files("vitalsheets")
+    return _INCLUDE.sub(lambda line: _filled_in((library / line[1]).read_text("utf-8")), text)
 
 
 def _file_of(job: Callable) -> Traversable:

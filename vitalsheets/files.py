@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 
+def file_name(text: str) -> str:
+    """A text with what a file name cannot hold escaped, the way Spark reads partition folders."""
+    return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{[\]^]""", lambda bad: f"%{ord(bad[0]):02X}", text)
+
+
 class Folder:
     """A folder on whichever file system its path names. It need not exist yet."""
 
@@ -41,24 +52,23 @@ class Folder:
         finally:
             stream.close()
 
-    def write_empty(self, name: str, overwrite: bool = False) -> None:
-        """Write an empty file. Having no content, it cannot be seen half written."""
-        self._system.create(self._entry(name), overwrite).close()
+    def write_empty(self, name: str) -> None:
+        """Write a new empty file. Having no content, it cannot be seen half written."""
+        self._system.create(self._entry(name), False).close()
 
-    def receive(self, source: str, name: str, overwrite: bool = False) -> None:
-        """Move something that has just been written to its final name in this folder."""
+    def receive(self, source: str, name: str) -> None:
+        """Move something that has just been written to its final, new name in this folder."""
         written, final = self._hadoop.Path(source), self._entry(name)
-        if not self._system.exists(final):
-            self._system.mkdirs(final.getParent())
-            if not self._system.rename(written, final):
-                raise OSError(f"cannot move {source} to {self.path}/{name}")
-        elif overwrite:
-            options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
-            options[0] = self._hadoop.Options.Rename.OVERWRITE
-            context = self._hadoop.FileContext.getFileContext
-            context(self._system.getUri(), self._system.getConf()).rename(written, final, options)
-        else:
+        if self._system.exists(final):
             raise FileExistsError(f"{self.path}/{name}")
+        self._system.mkdirs(final.getParent())
+        if not self._system.rename(written, final):
+            raise OSError(f"cannot move {source} to {self.path}/{name}")
+
+    def for_tasks(self) -> TaskFolder:
+        """The same folder as tasks reach it, whatever their working directory."""
+        uri = self._system.makeQualified(self._location).toUri().toASCIIString()
+        return TaskFolder(re.sub("^s3a:", "s3:", uri))
 
     def _entry(self, name: str) -> JavaObject:
         return self._hadoop.Path(self._location, name)
@@ -84,3 +94,41 @@ class ScratchFolder(Folder):
     def remove_at_exit(self) -> None:
         """Have the folder, which must exist by now, removed when the application ends."""
         self._system.deleteOnExit(self._location)
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder in which tasks write files under names of their choice, through PyArrow."""
+
+    uri: str
+
+    @cached_property
+    def _place(self) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(self.uri)
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[pa.NativeFile]:
+        """A file that takes its name only once it is complete, so a task can be lost or repeated."""
+        system, root = self._place
+        parent = f"{root}/{name}".rpartition("/")[0]
+        unfinished = f"{parent}/_incoming-{uuid4().hex}"
+        system.create_dir(parent)
+        with system.open_output_stream(unfinished, buffer_size=1 << 20) as file:
+            yield file
+        system.move(unfinished, f"{root}/{name}")
+
+    def write_empty(self, name: str) -> None:
+        """Write a file without content."""
+        with self.writing(name):
+            pass
+
+    def reading(self, name: str) -> pa.NativeFile:
+        """A file, open for reading at any place."""
+        system, root = self._place
+        return system.open_input_file(f"{root}/{name}")
+
+    def filled_files(self, subfolder: str = "") -> list[str]:
+        """The names of the files, in the folder or a subfolder, that are not empty."""
+        system, root = self._place
+        entries = system.get_file_info(FileSelector(f"{root}/{subfolder}"))
+        return [entry.base_name for entry in entries if entry.is_file and entry.size]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from vitalsheets.codes import REGISTERED_ADDRESS
 from vitalsheets.functions.text import district
 from vitalsheets.operators.graphs import ancestors
-from vitalsheets.periods import DEFAULT_RUN_DAY, RECORDS_BEGIN, Period
+from vitalsheets.periods import RECORDS_BEGIN, Period
 from vitalsheets.plans.deaths import deaths, with_in_hospital
-from vitalsheets.plans.persons import Deceased, is_serving
+from vitalsheets.plans.persons import addresses_at_death, is_serving, with_person_facts
 from vitalsheets.sources.extract import Extract
 
 
@@ -21,7 +21,7 @@ def clinic_mortality(
     source: str,
     *,
     first_year: int = RECORDS_BEGIN.year,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
 ) -> DataFrame:
     """Yearly deaths per thousand persons who were attached to each clinic on 1 January."""
     extract = Extract(spark, source)
@@ -48,27 +48,28 @@ def deaths_by_district(spark: SparkSession, source: str) -> DataFrame:
     """Yearly deaths by the district in which the person was registered on the day of death."""
     extract = Extract(spark, source)
     rows = deaths(extract.cert).where("date_death IS NOT NULL")
-    # Only registered addresses are wanted, so the long texts of actual ones need not be read.
-    registered = extract.address.where(F.col("kind") == REGISTERED_ADDRESS).withColumn(
-        "full_text", F.lit(None).cast("string")
-    )
-    persons = Deceased(rows)
-    districts = persons.addresses(registered).select(
-        "agent", "day", district(F.col("address_registered")).alias("district")
-    )
     return (
-        persons.attach(with_in_hospital(rows, extract.death_content), districts)
-        .fillna({"district": "unknown"})
+        with_in_hospital(with_district(rows, extract.address), extract.death_content)
         .groupBy("district", F.year("date_death").alias("death_year"))
         .agg(F.count("*").alias("deaths"), F.count_if("in_hospital").alias("hospital_deaths"))
     )
 
 
+def with_district(rows: DataFrame, address: DataFrame) -> DataFrame:
+    """Add the ``district`` of the registered address on the day of death, or else 'unknown'."""
+    # Only registered addresses are wanted, so the long texts of actual ones need not be read.
+    registered = address.where(F.col("kind") == REGISTERED_ADDRESS).withColumn(
+        "full_text", F.lit(None).cast("string")
+    )
+    named = F.coalesce(district(F.col("address_registered")), F.lit("unknown"))
+    return with_person_facts(rows, addresses_at_death(registered)).withColumn("district", named)
+
+
 def facility_tree_deaths(
     spark: SparkSession,
     source: str,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
 ) -> DataFrame:
     """A period's deaths for each facility, alone and with all that report to it at any depth.

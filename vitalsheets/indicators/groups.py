@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalsheets.codes import FEMALE, MALE
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import Catalogue
 from vitalsheets.plans.deaths import deaths, hospital_deaths, with_in_hospital
 from vitalsheets.plans.groups import DiagnosisGroups
@@ -31,7 +31,7 @@ def monthly_group_deaths(
     source: str,
     *,
     catalogue: Catalogue | None = None,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
 ) -> DataFrame:
     """Hospital deaths per group and month, with the year to date against the year before.
@@ -64,7 +64,7 @@ def facility_place_summary(
     source: str,
     *,
     catalogue: Catalogue | None = None,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
 ) -> DataFrame:
     """A period's deaths per group, by issuing facility and place of death, with subtotals."""

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalsheets.functions.dates import months_apart
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.periods import Period
 from vitalsheets.plans.deaths import deaths
 from vitalsheets.sources.extract import Extract
 
 
-def reporting_delay_triangle(
-    spark: SparkSession, source: str, *, run_day: date = DEFAULT_RUN_DAY
-) -> DataFrame:
+def reporting_delay_triangle(spark: SparkSession, source: str, *, run_day: date) -> DataFrame:
     """How complete each month's deaths were at the end of each later month, up to the run day's."""
     lag = F.greatest(months_apart("date_death", "entered_at"), F.lit(0))
     months = (

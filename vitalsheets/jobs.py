@@ -1,6 +1,7 @@
 """The jobs that the command line offers. Each takes a session and the folder of an extract."""
 
 from vitalsheets.indicators.areas import clinic_mortality, deaths_by_district, facility_tree_deaths
+from vitalsheets.indicators.care import hospital_episodes, survival_after_admission
 from vitalsheets.indicators.causes import (
     approx_frequent_diagnoses,
     cause_combinations,
@@ -18,6 +19,7 @@ from vitalsheets.indicators.hospitals import (
     fatal_outcome_facilities,
     hospital_case_fatality,
 )
+from vitalsheets.indicators.rates import life_tables, standardised_district_rates
 from vitalsheets.indicators.timeliness import reporting_delay_triangle
 from vitalsheets.linkage.duplicates import duplicate_person_pairs, person_clusters
 from vitalsheets.linkage.probabilistic import probabilistic_person_linkage
@@ -52,7 +54,11 @@ from vitalsheets.registry.certificates import (
 from vitalsheets.registry.clinics import clinic_at_death
 from vitalsheets.registry.pseudonymised import pseudonymised_extract
 from vitalsheets.registry.register import certificate_register_merge
-from vitalsheets.reports.ad_hoc import diagnosis_line_list, diagnosis_line_list_outcome
+from vitalsheets.reports.ad_hoc import (
+    condition_text_reports,
+    diagnosis_line_list,
+    diagnosis_line_list_outcome,
+)
 from vitalsheets.reports.delivery import report_files_readback
 from vitalsheets.reports.forms import (
     corrected_hospital_reports,
@@ -62,8 +68,9 @@ from vitalsheets.reports.forms import (
     working_age_reports,
 )
 from vitalsheets.reports.requests import request_periods, request_population_counts
-from vitalsheets.reports.run import full_report_run
+from vitalsheets.reports.run import full_report_run, mapped_source_reports
 from vitalsheets.reports.updates import hospital_reports_refresh, report_revisions
+from vitalsheets.reports.workbooks import report_workbooks
 from vitalsheets.sources.snapshot import source_snapshot_load
 from vitalsheets.streaming.cause_table import stream_cause_pivot
 from vitalsheets.streaming.coronary_notices import stream_coronary_notices
@@ -76,6 +83,9 @@ JOBS = (
     working_age_reports,
     full_report_run,
     custom_catalogue_reports,
+    mapped_source_reports,
+    condition_text_reports,
+    report_workbooks,
     report_files_readback,
     hospital_reports_refresh,
     report_revisions,
@@ -125,6 +135,10 @@ JOBS = (
     approx_distinct_patients,
     approx_age_quantiles,
     approx_frequent_diagnoses,
+    standardised_district_rates,
+    life_tables,
+    hospital_episodes,
+    survival_after_admission,
     replacement_chains,
     duplicate_person_pairs,
     person_clusters,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalsheets.functions.text import comparable_name
 from vitalsheets.operators.frames import stack
 from vitalsheets.operators.graphs import connected_components
-from vitalsheets.operators.joins import hot_keys, skew_join, with_group_totals
+from vitalsheets.operators.joins import hot_keys, skew_join, tiled_join, with_group_totals
 from vitalsheets.operators.spelling import similar_spellings
 from vitalsheets.plans.deaths import certificates, deaths
 from vitalsheets.sources.extract import Extract
@@ -24,7 +24,7 @@ def duplicate_person_pairs(spark: SparkSession, source: str) -> DataFrame:
 
     They agree in birth day, death day and first name, and their surnames are at most two edits
     apart. Spellings are paired first, then person ids, and certificates last, so no step forms a
-    pair of certificates that is not in the result.
+    pair of certificates that is not in the result. The pairs of a common name come from many tasks.
     """
     block = [*_LIFE, "firstname"]
     named = _identities(deaths(Extract(spark, source).cert)).dropna(subset=["surname", "firstname"])
@@ -41,10 +41,11 @@ def duplicate_person_pairs(spark: SparkSession, source: str) -> DataFrame:
         for side in "ab"
     }
     for side, rows in sides.items():
-        pairs = pairs.join(rows.drop(f"cert_{side}").distinct(), [*block, f"text_{side}"])
+        agents = rows.drop(f"cert_{side}").distinct()
+        pairs = tiled_join(materialize(pairs), agents, [*block, f"text_{side}"])
     pairs = pairs.where("agent_a < agent_b OR (agent_a > agent_b AND edits > 0)")
     for side, rows in sides.items():
-        pairs = pairs.join(rows, [*block, f"text_{side}", f"agent_{side}"])
+        pairs = tiled_join(materialize(pairs), rows, [*block, f"text_{side}", f"agent_{side}"])
     return pairs.selectExpr(
         "least(cert_a, cert_b) AS cert_a",
         "greatest(cert_a, cert_b) AS cert_b",

@@ -1,65 +1,94 @@
-"""Probabilistic record linkage after Fellegi and Sunter, without ever forming pairs.
-
-Two certificates agree in some of a few identifying fields. The model learns, without labels, how
-often each field agrees between certificates of one person and between those of two. All it needs
-is the number of pairs with each pattern of agreement, and that follows from group sizes: a group
-of n certificates with equal values in a set of fields holds n(n-1)/2 pairs. Linking needs no pairs
-either. If agreement in a set of fields is evidence enough, everyone in such a group is linked to
-its first member. So every pair is weighed, and no blocking rule can hide a match.
+"""Probabilistic record linkage after Fellegi and Sunter.
+
+In each of a few identifying fields, two certificates are equal, near (a slip apart), different, or
+cannot be compared because a value is missing. The model learns, without labels, how often each of
+these occurs between certificates of one person and between those of two. A missing value is
+evidence for neither.
+
+Pairs come from the sorted neighbourhood method of Hernández and Stolfo: profiles that agree in one
+of several sets of fields are lined up by their other fields, and each meets its next few. So the
+work is linear however common a name is, and any two fields may be wrong or missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import combinations, product
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalsheets.functions.logic import all_of
 from vitalsheets.functions.text import comparable_name, wording
+from vitalsheets.operators.frames import constant_table, stack
 from vitalsheets.operators.graphs import connected_components
-from vitalsheets.operators.joins import hot_keys, skew_join, with_group_totals
+from vitalsheets.operators.joins import with_group_totals
+from vitalsheets.operators.ordering import number_rows
 from vitalsheets.plans.deaths import certificates
-from vitalsheets.plans.persons import Deceased
+from vitalsheets.plans.persons import addresses_at_death, with_person_facts
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import materialize
 
-FIELDS = ("surname", "firstname", "lastname", "birth_day", "death_day", "address")
+NAMES = ("surname", "firstname", "lastname")
+DAYS = ("birth_day", "death_day")
+FIELDS = (*NAMES, *DAYS, "address")
+BLOCKS = (*combinations(NAMES + DAYS, 3), *(("address", other) for other in ("surname", *DAYS)))
 
-# A pattern is a number whose bit i is set if field i agrees. A missing value agrees with nothing.
-PATTERNS = range(2 ** len(FIELDS))
-_AGREES = np.array([[pattern >> bit & 1 for bit in range(len(FIELDS))] for pattern in PATTERNS])
+DIFFERENT, NEAR, EQUAL, MISSING = range(4)
+# A pattern is a number whose base-4 digits are the levels of the fields, the first field highest.
+PATTERNS = np.array(list(product(range(4), repeat=len(FIELDS))))
+
+# Before any pair is seen, one person's fields are taken to be different, near and equal this often.
+_PRIOR_PAIRS = np.array([1.0, 2.0, 12.0])
 
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """The share of pairs that are one person, and each field's rate of agreement in either case."""
+    """The share of pairs that are one person, and each field's rates of the levels in either case."""
 
     match_share: float
-    agree_if_same: np.ndarray
-    agree_by_chance: np.ndarray
+    if_same: np.ndarray
+    by_chance: np.ndarray
 
     def match_probabilities(self) -> np.ndarray:
         """For each pattern, the probability that a pair showing it is one person."""
-        same = self.match_share * _likelihoods(self.agree_if_same)
-        different = (1 - self.match_share) * _likelihoods(self.agree_by_chance)
-        return same / (same + different)
+        ratios = np.column_stack([self.if_same / self.by_chance, np.ones(len(FIELDS))])
+        same = self.match_share * ratios[np.arange(len(FIELDS)), PATTERNS].prod(axis=1)
+        return same / (same + 1 - self.match_share)
 
 
 def probabilistic_person_linkage(
-    spark: SparkSession, source: str, *, threshold: float = 0.9
+    spark: SparkSession, source: str, *, threshold: float = 0.9, neighbours: int = 4
 ) -> DataFrame:
     """Group certificates into persons, although names, dates and addresses may each differ.
 
     Returns every certificate with its ``agent``, the ``person_id`` it was linked to (the lowest
     certificate id of that person), the person's number of ``certificates``, and the
     ``match_probability`` of its best link, null if it has none. The agent is not used as evidence.
+
+    Certificates equal in every field are a class of their own. They are weighed like any pair, but
+    say nothing about how a person's certificates differ, so the fit sees each profile once.
     """
-    profiles = materialize(_profiles(Extract(spark, source)))
-    probabilities = fit(count_patterns(profiles)).match_probabilities()
-    links = materialize(_links(profiles, probabilities, threshold))
+    profiles = materialize(
+        with_group_totals(
+            _profiles(Extract(spark, source)),
+            ["profile"],
+            {"first": F.min("cert_id")},
+            spread_by="cert_id",
+        )
+    )
+    distinct = profiles.where("cert_id = first").select("cert_id", "profile")
+    count = distinct.count()
+    candidates = materialize(_candidates(distinct, neighbours))
+    model = fit(_counts(candidates), _counts(_strangers(distinct, count, neighbours)), count)
+
+    itself = _pattern(F.col("profile"), F.col("profile"))
+    copies = profiles.where("cert_id <> first").withColumn("pattern", itself)
+    pairs = stack([candidates, copies.selectExpr("first AS a", "cert_id AS b", "pattern")])
+    convincing = [row for row in enumerate(model.match_probabilities()) if row[1] >= threshold]
+    weights = F.broadcast(constant_table(spark, convincing, "pattern int, p double"))
+    links = materialize(pairs.join(weights, "pattern"))
     persons = with_group_totals(
         connected_components(links),
         ["component"],
@@ -80,98 +109,95 @@ def probabilistic_person_linkage(
     )
 
 
-def count_patterns(profiles: DataFrame) -> np.ndarray:
-    """The number of pairs of certificates that show exactly each pattern.
+def fit(candidates: np.ndarray, strangers: np.ndarray, profiles: int, steps: int = 200) -> LinkageModel:
+    """Fit the model by expectation maximisation, from how many pairs show each pattern.
 
-    Certificates equal in all fields count as two at most, so that a flood of copies cannot teach
-    the model that a person's certificates never differ.
+    The random pairs in ``strangers`` fix the rates by chance. Of all pairs of the ``profiles``,
+    only the ``candidates`` are taken to be possible matches.
     """
-    distinct = profiles.groupBy(*FIELDS).agg(F.least(F.count("*"), F.lit(2)).alias("copies"))
-    totals = (
-        _keyed(distinct, PATTERNS)
-        .groupBy("key", "pattern")
-        .agg(F.sum("copies").cast("decimal(18, 0)").alias("n"))
-        .groupBy("pattern")
-        .agg(F.sum(F.col("n") * (F.col("n") - 1)))
-    )
-    at_least = dict(totals.collect())
-    pairs = [int(at_least.get(pattern, 0)) // 2 for pattern in PATTERNS]
-    # By inclusion and exclusion, from agreeing in at least these fields to in exactly these.
-    for bit in range(len(FIELDS)):
-        for pattern in PATTERNS:
-            if not pattern >> bit & 1:
-                pairs[pattern] -= pairs[pattern | 1 << bit]
-    return np.array(pairs, dtype=float)
-
-
-def fit(pairs: np.ndarray, steps: int = 500) -> LinkageModel:
-    """Fit the model to the counts of the patterns by expectation maximisation."""
-    certificate_count = np.sqrt(2 * pairs.sum()) + 1
-    model = LinkageModel(0.1 / certificate_count, np.full(len(FIELDS), 0.9), _rates(pairs))
+    all_pairs = profiles * (profiles - 1) / 2
+    by_chance = _rates(strangers, 0.5)
+    model = LinkageModel(0.1 / (profiles + 1), _rates(0 * candidates, _PRIOR_PAIRS), by_chance)
     for _ in range(steps):
-        same = pairs * model.match_probabilities()
-        share = (same.sum() + 0.5) / (pairs.sum() + 1)
-        model = LinkageModel(share, _rates(same), _rates(pairs - same))
+        same = candidates * model.match_probabilities()
+        share = (same.sum() + 0.5) / (all_pairs + 1)
+        model = LinkageModel(share, _rates(same, _PRIOR_PAIRS), by_chance)
     return model
 
 
-def _rates(pairs: np.ndarray) -> np.ndarray:
-    """How often each field agrees among these pairs, smoothed away from 0 and 1."""
-    return (pairs @ _AGREES + 0.5) / (pairs.sum() + 1)
+def _rates(pairs: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
+    """For each field, the share of each level among the pairs in which it is not missing."""
+    seen = np.array([np.bincount(levels, pairs)[:MISSING] for levels in PATTERNS.T]) + prior
+    return seen / seen.sum(axis=1, keepdims=True)
 
 
-def _likelihoods(rates: np.ndarray) -> np.ndarray:
-    return np.where(_AGREES, rates, 1 - rates).prod(axis=1)
+def _counts(pairs: DataFrame) -> np.ndarray:
+    found = dict(pairs.groupBy("pattern").count().collect())
+    return np.array([found.get(pattern, 0) for pattern in range(len(PATTERNS))], float)
 
 
 def _profiles(extract: Extract) -> DataFrame:
-    """Each certificate's fields in normal form, hashed to keep the many groupings narrow."""
-    rows = certificates(extract.cert)
-    values = {
-        **{name: comparable_name(name) for name in ("surname", "firstname", "lastname")},
-        "birth_day": F.to_date("birthdate"),
-        "death_day": F.to_date("date_death"),
-        "address": wording(F.coalesce("address_registered", "address_actual")),
-    }
-    persons = Deceased(rows)
-    return (
-        persons.attach(rows, persons.addresses(extract.address))
-        .select("cert_id", "agent", *(values[name].alias(name) for name in FIELDS))
-        .withColumns({name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in FIELDS})
+    """Each certificate's fields in normal form."""
+    profile = F.struct(
+        *(comparable_name(name).alias(name) for name in NAMES),
+        F.to_date("birthdate").alias("birth_day"),
+        F.to_date("date_death").alias("death_day"),
+        wording(F.coalesce("address_registered", "address_actual")).alias("address"),
     )
+    rows = with_person_facts(certificates(extract.cert), addresses_at_death(extract.address))
+    return rows.select("cert_id", "agent", profile.alias("profile"))
 
 
-def _links(profiles: DataFrame, probabilities: np.ndarray, threshold: float) -> DataFrame:
-    """Links (``a``, ``b``, probability ``p``) that connect all pairs which reach the threshold.
+def _candidates(profiles: DataFrame, neighbours: int) -> DataFrame:
+    """Each pair (``a``, ``b``) that stands close in some block, with its ``pattern``."""
 
-    Agreeing in more fields only adds evidence, so grouping by the smallest convincing sets of
-    fields finds every such pair.
-    """
-    convincing = [pattern for pattern in PATTERNS[1:] if probabilities[pattern] >= threshold]
-    smallest = [
-        pattern
-        for pattern in convincing
-        if not any(other != pattern and other & pattern == other for other in convincing)
-    ]
+    def key(number: int, fields: tuple[str, ...]) -> Column:
+        values = [F.col("profile")[name] for name in fields]
+        return F.when(all_of(map(F.isnotnull, values)), F.xxhash64(F.lit(number), *values))
+
+    keys = F.array_compact(F.array(*(key(*block) for block in enumerate(BLOCKS))))
+    # Most profiles are alone in all their blocks, and drop out while rows are still narrow.
     members = with_group_totals(
-        _keyed(profiles, smallest).selectExpr("cert_id AS a", "pattern", "key"),
-        ["key", "pattern"],
-        {"b": F.min("a"), "members": F.count("*")},
-        spread_by="a",
+        profiles.select("cert_id", F.explode(keys).alias("block")),
+        ["block"],
+        {"members": F.count("*")},
+        spread_by="cert_id",
         having=F.col("members") > 1,
     )
-    links = pairs = materialize(members.where("a <> b").select("a", "b").distinct())
-    for end in ("a", "b"):
-        fields = profiles.select(F.col("cert_id").alias(end), F.struct(*FIELDS).alias(f"of_{end}"))
-        links = skew_join(links, fields, [end], hot=hot_keys(pairs, end))
-    bits = (f"if(of_a.{name} = of_b.{name}, {1 << bit}, 0)" for bit, name in enumerate(FIELDS))
-    probability = F.lit(probabilities.tolist())[F.expr(" + ".join(bits))]
-    return links.select("a", "b", probability.alias("p"))
-
-
-def _keyed(profiles: DataFrame, patterns: Iterable[int]) -> DataFrame:
-    """Each profile once per pattern whose fields it has, with a ``key`` of their values."""
-    rows = profiles.withColumn("pattern", F.explode(F.lit(list(patterns)).cast("array<int>")))
-    parts = [F.expr(f"if(pattern & {1 << bit} > 0, {name}, 0)") for bit, name in enumerate(FIELDS)]
-    complete = all_of(part.isNotNull() for part in parts)
-    return rows.where(complete).withColumn("key", F.xxhash64(*parts))
+    order = [F.col("profile")[name] for name in (*DAYS, "address", *NAMES)]
+    lined_up = number_rows(members.join(profiles, "cert_id"), order, ["block"])
+    ahead = F.sequence(F.col("row_no") + 1, F.least(F.col("row_no") + neighbours, "group_size"))
+    asking = lined_up.where("row_no < group_size").select(
+        "block", F.explode(ahead).alias("row_no"), F.struct("cert_id", "profile").alias("other")
+    )
+    return (
+        lined_up.join(asking, ["block", "row_no"])
+        .select(
+            F.least("cert_id", "other.cert_id").alias("a"),
+            F.greatest("cert_id", "other.cert_id").alias("b"),
+            _pattern(F.col("profile"), F.col("other.profile")).alias("pattern"),
+        )
+        .distinct()
+    )
+
+
+def _strangers(profiles: DataFrame, count: int, each: int) -> DataFrame:
+    """The patterns of random pairs: neighbours in lots of about a thousand, drawn by hash."""
+    draw = F.xxhash64("cert_id")
+    lot = Window.partitionBy(F.pmod(draw, F.lit(count // 1000 + 1))).orderBy(draw)
+    others = F.array(*(F.lag("profile", step + 1).over(lot) for step in range(each)))
+    met = profiles.withColumn("others", others).withColumn("other", F.explode(F.array_compact("others")))
+    return met.select(_pattern(F.col("profile"), F.col("other")).alias("pattern"))
+
+
+def _pattern(one: Column, other: Column) -> Column:
+    pattern = F.lit(0)
+    for name in FIELDS:
+        a, b = one[name], other[name]
+        if name in DAYS:
+            near = (F.levenshtein(a, b, 1) >= 0) | (F.abs(F.datediff(a, b)) <= 3)
+        else:
+            near = F.levenshtein(a, b, 2) >= 0
+        level = F.when(a == b, EQUAL).when(near, NEAR).when(a != b, DIFFERENT).otherwise(MISSING)
+        pattern = pattern * 4 + level
+    return pattern

@@ -6,7 +6,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,3 +27,10 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """A hash of a whole row. Its sum changes with any row, and not with their order."""
+    # The hash skips nulls, so it is also told where they stand.
+    nulls = (rows[name].isNull() for name in rows.columns)
+    return F.xxhash64(*rows.columns, *nulls).cast("decimal(20, 0)").alias("digest")

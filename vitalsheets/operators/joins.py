@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalsheets.operators.frames import stack
+from vitalsheets.workspace import materialize
+
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 # The number of pieces into which a hot group is cut.
@@ -18,6 +21,9 @@ HOT_ROWS = 10_000
 MEASURED_SHARE = 0.01
 MOST_SALTED_KEYS = 200
 
+# Where a join multiplies the rows of a key, a task pairs this many of either side.
+TILE_ROWS = 1_000
+
 # Spark reads this much in one task anyway, so there is nothing to spread.
 UNSPLIT_BYTES = 4 * 1024 * 1024
 
@@ -38,16 +44,18 @@ def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
     """The hashes of the hot values of ``keys``, for a join on just these. Scans them once."""
     if _source_bytes(rows) < UNSPLIT_BYTES:
         return []
-    hottest = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(MEASURED_SHARE, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= HOT_ROWS * MEASURED_SHARE)
-        .orderBy(F.desc("count"))
-        .take(MOST_SALTED_KEYS)
-    )
-    return [row.key for row in hottest]
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(MEASURED_SHARE, seed=0)
+    return _hottest(sample.groupBy("key").agg((F.count("*") / MEASURED_SHARE).alias("rows")))
+
+
+def counted_hot_keys(counts: DataFrame, key: str, rows: str) -> list[int]:
+    """Like ``hot_keys``, from a table that already holds each key's number of ``rows``."""
+    return _hottest(counts.select(F.xxhash64(key).alias("key"), F.col(rows).alias("rows")))
+
+
+def _hottest(counts: DataFrame) -> list[int]:
+    hot = counts.where(F.col("rows") >= HOT_ROWS).orderBy(F.desc("rows"))
+    return [row.key for row in hot.take(MOST_SALTED_KEYS)]
 
 
 def skew_join(
@@ -92,6 +100,28 @@ def skew_join(
     return rows.join(other.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join two tables of distinct rows where both may have very many for one key.
+
+    Each side of such a key is cut into parts of about ``TILE_ROWS``, and every two parts meet under
+    a join key of their own. So the pairs of one key come from many tasks. Reads both tables twice.
+    """
+    sides = {"_left": left, "_right": right}
+    tagged = stack(rows.select(*keys, F.lit(1).alias(side)) for side, rows in sides.items())
+    parts = (F.ceil(F.count(side) / TILE_ROWS).alias(side) for side in sides)
+    crowded = materialize(tagged.groupBy(*keys).agg(*parts).where("_left * _right > 1"))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    crowded = broadcast_if_small(crowded)
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        rows = sides[own].join(crowded, list(keys), "left").fillna(1, list(sides))
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return in_tiles("_left", "_right").join(in_tiles("_right", "_left"), [*keys, *sides]).drop(*sides)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -15,11 +15,11 @@ _NON_ASCII = 128
 _SECOND_CHARACTER_CLASSES = 12
 
 
-def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def match_rules(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Label rows by the rules (``op``, ``lo``, ``hi``) that their ``mkb`` satisfies.
 
     The rules' other columns are the label. A row comes out once per label, however many of the
-    label's rules it satisfies.
+    label's rules it satisfies. With ``how="left"``, one that satisfies none comes out unlabelled.
 
     Each rule is filed under the buckets of the code space that it reaches, and a code is compared
     only with the rules in its own bucket. A rule index that measures small is broadcast and the
@@ -36,16 +36,16 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     if is_small(index):
         # An index this small is tidied in one task, which spares it a shuffle.
         index = F.broadcast(_without_overlaps(index.coalesce(1), label))
-        return rows.join(index, matches).select(*rows.columns, *label)
+        return rows.join(index, matches, how).select(*rows.columns, *label)
     codes = rows.select("mkb").distinct().join(_without_overlaps(index, label), matches)
-    return skew_join(rows, codes.select("mkb", *label), ["mkb"], hot=hot_keys(rows, "mkb"))
+    return skew_join(rows, codes.select("mkb", *label), ["mkb"], how, hot=hot_keys(rows, "mkb"))
 
 
 def satisfies(code: Column, rule: Column) -> Column:
     """Whether a code satisfies a single rule, given as a struct of ``op``, ``lo`` and ``hi``."""
     op, lo, hi = rule["op"], rule["lo"], rule["hi"]
     return (
-        F.when(op == EXACT, code == lo)
+        F.when(op == EXACT, code.eqNullSafe(lo))
         .when(op == PREFIX, code.startswith(lo))
         .when(op == RANGE, (code >= lo) & (code < hi))
     )

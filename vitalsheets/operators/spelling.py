@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalsheets.operators.joins import tiled_join
+from vitalsheets.workspace import materialize
+
 MAX_EDITS = 2
 
 # The number of ways to delete two characters grows with the square of the length. Texts longer
@@ -26,9 +29,10 @@ def similar_spellings(spellings: DataFrame, keys: Sequence[str]) -> DataFrame:
     short = _deletion_signatures(spellings.where(length <= LONGEST_FOR_DELETIONS))
     long = _piece_signatures(spellings.where(length > LONGEST_FOR_DELETIONS - MAX_EDITS))
     filed = short.select(*keys, "text", "signature").union(long.select(*keys, "text", "signature"))
+    filed = materialize(filed.distinct())
+    sides = (filed.withColumnRenamed("text", side) for side in ("text_a", "text_b"))
     return (
-        filed.withColumnRenamed("text", "text_a")
-        .join(filed.withColumnRenamed("text", "text_b"), ["signature", *keys])
+        tiled_join(*sides, ["signature", *keys])
         .where("text_a < text_b")
         .select(*keys, "text_a", "text_b")
         .distinct()

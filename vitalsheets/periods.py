@@ -1,4 +1,7 @@
-"""Reporting periods: the default for a run day, and dates that an operator typed instead."""
+"""Reporting periods: the default for a run day, and dates that an operator typed instead.
+
+Jobs are given their run day and never read the clock, so that a run can be repeated.
+"""
 
 from __future__ import annotations
 
@@ -14,10 +17,6 @@ from vitalsheets.functions.dates import midnight
 
 log = logging.getLogger(__name__)
 
-# Jobs never read the clock, so that a run can be repeated. They assume this run day unless they
-# are given another; the command line passes today's date.
-DEFAULT_RUN_DAY = date(2024, 12, 16)
-
 # The first day of death in the register, where multi-year statistics start by default.
 RECORDS_BEGIN = date(2022, 1, 1)
 
@@ -57,6 +56,10 @@ class Period:
         default = cls.default(run_day)
         return cls(typed_day(start_text, default.start), typed_day(finish_text, default.finish))
 
+    def covers(self, other: Period) -> bool:
+        """Whether every day of another period lies in this one."""
+        return other.finish < other.start or self.start <= other.start <= other.finish <= self.finish
+
     def contains(self, timestamp: str) -> Column:
         """Test a timestamp column. It is compared bare, so the test reaches the scan."""
         day_after = self.finish + timedelta(days=1)

@@ -1,10 +1,11 @@
 """Diagnosis groups: the rules that define them, and the two standard catalogues.
 
-Codes are matched as typed and compared by code point. No character is a wildcard.
+Codes are matched as typed and compared by code point. Only a typed ``condition`` has wildcards.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 
@@ -20,6 +21,20 @@ from vitalsheets.operators.rules import EXACT, PREFIX, RANGE
 # brings only itself.
 CERTIFICATE, LINE = "certificate", "line"
 
+# The operator of a rule whose ``lo`` is a typed condition. Only line lists take such rules.
+CONDITION = "condition"
+
+_TEXT = r"'[^'\\]*'"
+_COMPARISON = re.compile(
+    rf"""\bcc1?\.mkb \s* (?: (?:<>|[!<>]?=|[<>]) \s* {_TEXT}
+        | \b IS \s+ (?:NOT \s+)? NULL \b
+        | \b (?:NOT \s+)? (?: LIKE \s* {_TEXT}
+                          | BETWEEN \s* {_TEXT} \s* AND \s* {_TEXT}
+                          | IN \s* \( \s* {_TEXT} (?: \s*,\s* {_TEXT} )* \s* \) ) )""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_COMBINATION = re.compile(r"\(\s*@\s*\)|\bNOT\s*@|@\s*(?:AND|OR)\s*@", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -32,12 +47,14 @@ class Rule:
 
     def __post_init__(self) -> None:
         complete = self.lo and (self.hi or self.op != RANGE)
-        known = self.op in (EXACT, PREFIX, RANGE) and self.scope in (CERTIFICATE, LINE)
-        if not (complete and known):
+        known = self.op in (EXACT, PREFIX, RANGE, CONDITION) and self.scope in (CERTIFICATE, LINE)
+        if not (complete and known) or (self.op == CONDITION and not _is_well_formed(self.lo)):
             raise ValueError(f"not a usable rule: {self}")
 
     def matches(self, code: Column) -> Column:
         """The rule as a condition on a column."""
+        if self.op == CONDITION:
+            raise ValueError("a typed condition tests a whole certificate, not one code")
         if self.op == RANGE:
             return (code >= self.lo) & (code < self.hi)
         return code.startswith(self.lo) if self.op == PREFIX else code == self.lo
@@ -68,6 +85,36 @@ def categories(*blocks: str) -> list[Rule]:
     return [Rule(RANGE, end[0], end[-1][:-1] + chr(ord(end[-1][-1]) + 1)) for end in ends]
 
 
+def condition(text: str) -> list[Rule]:
+    """The causes ``cc`` for which some cause ``cc1`` in the certificate's chain meets a condition.
+
+    For example ``cc1.mkb LIKE 'I2_.0' AND NOT cc1.mkb LIKE 'I25%'``. A condition compares
+    ``cc1.mkb`` or ``cc.mkb`` with quoted texts by =, !=, <, <=, >, >=, LIKE, BETWEEN, IN or IS NULL,
+    and combines that with AND, OR, NOT and brackets as SQL does. Anything else is refused. One that
+    does not mention ``cc`` takes all causes of a certificate or none.
+    """
+    return [Rule(CONDITION, text)]
+
+
+def speaks_of_shown_cause(text: str) -> bool:
+    """Whether a typed condition can keep some causes of a certificate and not others."""
+    return any(found[0].lower().startswith("cc.") for found in _COMPARISON.finditer(text))
+
+
+def typed_conditions(catalogue: Catalogue) -> list[tuple[str, str]]:
+    """Each typed condition of a catalogue, after the id of its report."""
+    reports = {} if isinstance(catalogue, DataFrame) else catalogue
+    return [(name, rule.lo) for name in reports for rule in reports[name] if rule.op == CONDITION]
+
+
+def _is_well_formed(text: str) -> bool:
+    """Whether the text shrinks to one mark when comparisons, and then combinations, become marks."""
+    shape, shrunk = _COMPARISON.subn("@", text)
+    while shrunk:
+        shape, shrunk = _COMBINATION.subn("@", shape)
+    return shape.strip() == "@" and "@" not in _COMPARISON.sub("", text)
+
+
 def matches_any(rules: Sequence[Rule], code: Column) -> Column:
     """Whether a code passes any of a few rules that are written in code."""
     return any_of(rule.matches(code) for rule in rules)

@@ -17,6 +17,7 @@ CERTIFICATE_COLUMNS = (
     "lastname",
 )
 DATE_COLUMNS = ("date_out", "birthdate", "date_death")
+NUMBER_COLUMNS = ("sex", "full_years")
 
 # The name that each field of a cause has in a list, and in the source table.
 CAUSE_FIELDS = {"disease": "disease", "period": "period_text", "mkb": "mkb"}

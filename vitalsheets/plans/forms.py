@@ -16,6 +16,7 @@ from vitalsheets.plans.catalogues import (
     WORKING_AGE_CATALOGUE,
     Catalogue,
     rule_table,
+    typed_conditions,
 )
 from vitalsheets.plans.columns import ALL_COLUMNS, COMMON_COLUMNS, STANDARD_LABELS
 from vitalsheets.plans.populations import (
@@ -90,6 +91,15 @@ class Form:
         rules = rule_table(spark, self.catalogue)
         return rules.withColumns({"form": F.lit(self.name), "coronary": coronary})
 
+    def conditions(self) -> list[tuple[str, bool, str]]:
+        """Each typed condition, after the id of its report and whether that is coronary."""
+
+        def is_coronary(report_id: str) -> bool:
+            bounds = " ".join(f"{rule.lo} {rule.hi}" for rule in self.catalogue[report_id])
+            return any(category in bounds for category in CORONARY_CATEGORIES)
+
+        return [(name, is_coronary(name), text) for name, text in typed_conditions(self.catalogue)]
+
     def sheet_table(self, spark: SparkSession) -> DataFrame:
         """Every sheet of the form, as rows of ``SHEET_COLUMNS``."""
         layouts = F.array(*(F.struct(*sheet.layout(F.col("coronary"))) for sheet in self.sheets))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.rules import match_rules
-from vitalsheets.plans.catalogues import Catalogue, rule_table
+from vitalsheets.plans.catalogues import Catalogue, rule_table, typed_conditions
 from vitalsheets.plans.causes import chain_causes
 from vitalsheets.sources.extract import Extract
 
@@ -19,6 +19,8 @@ class DiagnosisGroups:
     """
 
     def __init__(self, extract: Extract, catalogue: Catalogue | None = None) -> None:
+        if catalogue is not None and typed_conditions(catalogue):
+            raise ValueError("only line lists take typed conditions")
         self._extract = extract
         rules = rule_table(extract.spark, extract.report_rule if catalogue is None else catalogue)
         self._rules = rules.drop("scope")
@@ -27,6 +29,12 @@ class DiagnosisGroups:
         """Each group's ``report_id``."""
         return self._rules.select("report_id").distinct()
 
+    def for_each_and_all(self, rows: DataFrame) -> DataFrame:
+        """Each row of a summary once per group (``report_id``), and once with null for all."""
+        names = F.array_append(F.collect_set("report_id"), F.lit(None).cast("string"))
+        listed = rows.withColumn("report_id", self._rules.agg(names).scalar())
+        return listed.withColumn("report_id", F.explode("report_id"))
+
     def of_codes(self, rows: DataFrame) -> DataFrame:
         """Each row once per group (``report_id``) that its ``mkb`` belongs to."""
         return match_rules(rows, self._rules)

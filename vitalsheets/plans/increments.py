@@ -37,11 +37,13 @@ class BatchIds:
 def for_certificates(extract: Extract, cert: DataFrame) -> Extract:
     """The extract with these certificates in place of its own, and little that is about others."""
     batch = BatchIds(cert, "id", "agent")
+    cards = batch.narrow(extract.medcard, "agent", "agent")
     return extract.replacing(
         cert=cert,
         death_cause=batch.narrow(extract.death_cause, "pid", "id"),
         death_content=batch.narrow(extract.death_content, "pid", "id"),
         registration=batch.narrow(extract.registration, "pid", "agent"),
         address=batch.narrow(extract.address, "agent", "agent"),
-        medcard=batch.narrow(extract.medcard, "agent", "agent"),
+        medcard=cards,
+        hosp_history=BatchIds(cards, "id").narrow(extract.hosp_history, "patient", "id"),
     )

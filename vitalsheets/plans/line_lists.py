@@ -18,14 +18,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalsheets.codes import CHAIN_LINES
 from vitalsheets.functions.dates import day_text
 from vitalsheets.functions.logic import any_of
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import hot_keys, skew_join
-from vitalsheets.operators.rules import match_rules, satisfies
+from vitalsheets.operators.joins import counted_hot_keys, skew_join
+from vitalsheets.operators.rules import EXACT, match_rules, satisfies
 from vitalsheets.periods import Period
-from vitalsheets.plans.catalogues import LINE
-from vitalsheets.plans.causes import causes, chain_causes, in_chain, pivot_causes, shown_causes
+from vitalsheets.plans.catalogues import LINE, speaks_of_shown_cause
+from vitalsheets.plans.causes import causes, in_chain, pivot_causes, shown_causes
 from vitalsheets.plans.columns import (
     ALL_COLUMNS,
     CAUSE_COLUMNS,
@@ -36,7 +37,13 @@ from vitalsheets.plans.columns import (
 from vitalsheets.plans.deaths import deaths, places, shown_sex
 from vitalsheets.plans.forms import SHEET_COLUMNS, Form
 from vitalsheets.plans.hospitals import facility_names, outcome_facilities
-from vitalsheets.plans.persons import Deceased, begun_before_death
+from vitalsheets.plans.persons import (
+    Deceased,
+    PersonFact,
+    addresses_at_death,
+    clinics_at_death,
+    with_person_facts,
+)
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import materialize
 
@@ -91,41 +98,57 @@ def _select(extract: Extract, forms: Sequence[Form], period: Period) -> DataFram
         .join(places(extract.death_content).distinct(), "cert_id", "left")
         .where(any_of(in_population for _, _, in_population in sheets))
         .join(_reports_by_certificate(extract, forms), "cert_id")
-        # Even a rule with line scope lists only certificates that have a chain of causes.
-        .join(chain_causes(extract.death_cause).select("cert_id").distinct(), "cert_id")
         .withColumn("listings", F.array_compact(F.flatten(F.transform("reports", listings_in))))
         .withColumn("sex", shown_sex())
-        .selectExpr("cert_id", "agent", "lpu", *CERTIFICATE_COLUMNS, "dir_place", "listings")
+        .select("cert_id", "agent", "lpu", *CERTIFICATE_COLUMNS, "dir_place", "listings", "cause_rows")
     )
 
 
 def _reports_by_certificate(extract: Extract, forms: Sequence[Form]) -> DataFrame:
-    """The ``reports`` that each certificate's codes match: at most one entry per rule."""
+    """The ``reports`` that each certificate's codes match, and roughly its ``cause_rows``."""
     pick = F.when(F.col("scope") == LINE, F.struct("op", "lo", "hi"))
     rules = stack(form.rules(extract.spark) for form in forms).withColumn("pick", pick)
+    counts = F.col("form").isNotNull() & (in_chain() | F.col("pick").isNotNull())
+    by_rules = F.collect_set(F.when(counts, F.struct("form", "report_id", "coronary", "pick")))
+    by_conditions = (_meeting(form.name, *typed) for form in forms for typed in form.conditions())
     return (
-        match_rules(causes(extract.death_cause), rules)
-        .where(in_chain() | F.col("pick").isNotNull())
+        match_rules(causes(extract.death_cause), rules, "left")
         .groupBy("cert_id")
-        .agg(F.collect_set(F.struct("form", "report_id", "coronary", "pick")).alias("reports"))
+        .agg(
+            F.concat(by_rules, *by_conditions).alias("reports"),
+            F.bool_or(in_chain()).alias("has_chain"),
+            F.count("*").alias("cause_rows"),
+        )
+        # Even a rule with line scope lists only certificates that have a chain of causes.
+        .where("has_chain AND size(reports) > 0")
     )
 
 
+def _meeting(form: str, report_id: str, coronary: bool, condition: str) -> Column:
+    """An aggregate of a certificate's causes: its entries for a report with a typed condition."""
+    chain = f"collect_set(if(code IN {CHAIN_LINES}, struct(mkb), NULL))"
+    holds = f"exists({chain}, cc1 -> {condition})"
+    if speaks_of_shown_cause(condition):
+        pick = f"named_struct('op', '{EXACT}', 'lo', kept.mkb, 'hi', string(NULL))"
+        picks = f"transform(filter(collect_set(struct(mkb)), cc -> {holds}), kept -> {pick})"
+    else:
+        picks = f"array_repeat(cast(NULL AS struct<op: string, lo: string, hi: string>), if({holds}, 1, 0))"
+    report = {"form": form, "report_id": report_id, "coronary": coronary}
+    fields = [F.lit(value).alias(name) for name, value in report.items()]
+    return F.transform(F.expr(picks), lambda pick: F.struct(*fields, pick.alias("pick")))
+
+
 def _describe(
     extract: Extract, selected: DataFrame, forms: Sequence[Form], run_day: date
 ) -> DataFrame:
     """Add every column that comes from another table. Stays are read only if a sheet needs them."""
     names = facility_names(extract.facility)
-    persons = Deceased(selected)
-    clinics = persons.clinics(extract.registration, run_day)
-    rows = persons.attach(selected, clinics, where=begun_before_death())
-    rows = persons.attach(rows, persons.addresses(extract.address))
+    facts = [addresses_at_death(extract.address), clinics_at_death(extract.registration, run_day)]
     if any(form.shows_outcomes for form in forms):
         outcomes = outcome_facilities(extract.hosp_history, extract.medcard, names)
-        shown_somewhere = F.array_contains("listings.column_count", len(ALL_COLUMNS))
-        rows = persons.attach(rows, outcomes, where=shown_somewhere)
+        rows = with_person_facts(selected, *facts, _outcomes_where_shown(outcomes))
     else:
-        rows = rows.withColumn("outcome_facility", F.lit(None).cast("string"))
+        rows = with_person_facts(selected, *facts).selectExpr("*", "string(NULL) AS outcome_facility")
     picks = F.array_distinct(F.transform("listings.pick", _name_of))
     return (
         rows.withColumn("picked", F.explode(picks))
@@ -134,13 +157,26 @@ def _describe(
     )
 
 
+def _outcomes_where_shown(outcomes: DataFrame) -> PersonFact:
+    shown = F.array_contains("listings.column_count", len(ALL_COLUMNS))
+
+    def from_list(rows: DataFrame, listed: str) -> DataFrame:
+        facilities = F.when(shown, F.col(listed).outcome_facility)
+        return rows.withColumn("outcome_facility", F.explode_outer(facilities))
+
+    def by_joins(rows: DataFrame, records: DataFrame, persons: Deceased) -> DataFrame:
+        return persons.attach(rows, records, where=shown)
+
+    return PersonFact(outcomes, from_list, by_joins, few=True)
+
+
 def _picked_causes(death_cause: DataFrame, selected: DataFrame) -> DataFrame:
     """The cause columns for each selected certificate and each pick of its listings."""
     pick = F.col("pick")
     wanted = selected.selectExpr("cert_id", "explode(listings.pick) AS pick").distinct()
-    rows = shown_causes(death_cause)
     shown = pick.isNull() | satisfies(F.col("mkb"), pick)
-    picked = skew_join(rows, wanted, ["cert_id"], where=shown, hot=hot_keys(rows, "cert_id"))
+    hot = counted_hot_keys(selected, "cert_id", "cause_rows")
+    picked = skew_join(shown_causes(death_cause), wanted, ["cert_id"], where=shown, hot=hot)
     return pivot_causes(picked.withColumn("picked", _name_of(pick)), "cert_id", "picked")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import cache, partial
 
@@ -10,15 +11,112 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalsheets.codes import ACTUAL_ADDRESS, REGISTERED_ADDRESS, SERVING_PURPOSES
-from vitalsheets.operators.joins import hot_keys, skew_join
+from vitalsheets.operators.frames import stack
+from vitalsheets.operators.joins import MOST_SALTED_KEYS, hot_keys, skew_join
 from vitalsheets.operators.spans import aggregate_covering_spans
 
 # A registration still counts for a death this many days after it was closed.
 GRACE_DAYS = 5
 
+_ADDRESS_KINDS = {"address_registered": REGISTERED_ADDRESS, "address_actual": ACTUAL_ADDRESS}
+_COVERS_DEATH = (
+    "date(date_death) BETWEEN coalesce(span.first_day, date(date_death))"
+    " AND coalesce(span.last_day, date(date_death))"
+)
+
+
+@dataclass(frozen=True)
+class PersonFact:
+    """Something that a person's ``records`` say about their death, and two ways to look it up.
+
+    ``from_list`` adds it to certificates that hold their person's records in the named array.
+    ``by_joins`` adds the same from a table of records, however many a person has. ``few`` promises
+    that nobody has many, so that they need not be measured.
+    """
+
+    records: DataFrame
+    from_list: Callable[[DataFrame, str], DataFrame]
+    by_joins: Callable[[DataFrame, DataFrame, Deceased], DataFrame]
+    few: bool = False
+
+
+def with_person_facts(rows: DataFrame, *facts: PersonFact) -> DataFrame:
+    """Add facts to certificates (``agent``, ``date_death``).
+
+    All records of an ordinary person meet the certificates in one shuffle by person. Only persons
+    measured to have very many certificates or records go the longer way, which spreads them out.
+    """
+    measured = [rows, *(fact.records for fact in facts if not fact.few)]
+    crowded = hot_keys(stack(table.select("agent") for table in measured), "agent")
+    if not crowded:
+        return _from_lists(rows, facts, F.lit(True))
+    if len(crowded) == MOST_SALTED_KEYS:
+        # There may be more such persons than were counted.
+        return _by_joins(rows, facts, F.lit(True))
+    is_crowded = F.xxhash64("agent").isin(*crowded)
+    return stack([_from_lists(rows, facts, ~is_crowded), _by_joins(rows, facts, is_crowded)])
+
+
+def addresses_at_death(address: DataFrame) -> PersonFact:
+    """The ``address_registered`` and ``address_actual`` on the day of death."""
+
+    def from_list(rows: DataFrame, spans: str) -> DataFrame:
+        winners = (
+            f"array_max(filter({spans}, span -> span.kind = {kind} AND {_COVERS_DEATH}).candidate)"
+            f".text AS {name}"
+            for name, kind in _ADDRESS_KINDS.items()
+        )
+        return rows.selectExpr("*", *winners)
+
+    def by_joins(rows: DataFrame, spans: DataFrame, persons: Deceased) -> DataFrame:
+        apart = (f"if(kind = {kind}, candidate, NULL) AS {n}" for n, kind in _ADDRESS_KINDS.items())
+        winners = persons.covering(spans.selectExpr("*", *apart), dict.fromkeys(_ADDRESS_KINDS, F.max))
+        texts = (f"{name}.text AS {name}" for name in _ADDRESS_KINDS)
+        return persons.attach(rows, winners.selectExpr("agent", "day", *texts))
+
+    return PersonFact(address_spans(address), from_list, by_joins)
+
+
+def clinics_at_death(registration: DataFrame, run_day: date) -> PersonFact:
+    """A row for each ``clinic`` that served at the moment of death, or one without."""
+
+    def from_list(rows: DataFrame, spans: str) -> DataFrame:
+        return rows.withColumn("clinic", F.explode_outer(F.array_distinct(serving_clinics(spans))))
+
+    def by_joins(rows: DataFrame, spans: DataFrame, persons: Deceased) -> DataFrame:
+        return persons.attach(rows, persons.clinics(spans), begun_before_death()).drop("since")
+
+    return PersonFact(clinic_spans(registration, run_day), from_list, by_joins)
+
+
+def serving_clinics(spans: str) -> Column:
+    """The clinic of each of a person's listed ``clinic_spans`` that was in force at the death."""
+    return F.expr(f"filter({spans}, span -> span.since < date_death AND {_COVERS_DEATH}).clinic")
+
+
+def _from_lists(rows: DataFrame, facts: Sequence[PersonFact], persons: Column) -> DataFrame:
+    named = {f"_records_{number}": fact for number, fact in enumerate(facts)}
+    records = stack(
+        fact.records.select("agent", F.struct(*fact.records.drop("agent").columns).alias(name))
+        for name, fact in named.items()
+    )
+    lists = records.where(persons).groupBy("agent").agg(*(F.collect_list(n).alias(n) for n in named))
+    rows = rows.where(persons).join(lists, "agent", "left")
+    for name, fact in named.items():
+        rows = fact.from_list(rows, name).drop(name)
+    return rows
+
+
+def _by_joins(rows: DataFrame, facts: Sequence[PersonFact], persons: Column) -> DataFrame:
+    rows = rows.where(persons)
+    deceased = Deceased(rows)
+    for fact in facts:
+        rows = fact.by_joins(rows, fact.records.where(persons), deceased)
+    return rows
+
 
 class Deceased:
-    """Looks up facts about the persons of some certificates.
+    """Looks up facts about the persons of some certificates, without gathering anyone's rows.
 
     Each lookup has two steps. A question is answered once per person and day of death, and the
     answers are then attached to certificates. Certificates are thus never paired with the raw rows
@@ -38,17 +136,9 @@ class Deceased:
         """Aggregate, by ``agent`` and ``day``, the spans that cover a day of death."""
         return aggregate_covering_spans(self._deaths, spans, ["agent"], measures, by)
 
-    def addresses(self, address: DataFrame) -> DataFrame:
-        """The ``address_registered`` and ``address_actual`` on each day of death."""
-        kinds = {"address_registered": REGISTERED_ADDRESS, "address_actual": ACTUAL_ADDRESS}
-        apart = (f"if(kind = {kind}, candidate, NULL) AS {name}" for name, kind in kinds.items())
-        spans = address_spans(address).selectExpr("*", *apart)
-        winners = self.covering(spans, dict.fromkeys(kinds, F.max))
-        return winners.selectExpr("agent", "day", *(f"{name}.text AS {name}" for name in kinds))
-
-    def clinics(self, registration: DataFrame, run_day: date) -> DataFrame:
-        """Each ``clinic`` that served on a day of death, and ``since`` when."""
-        return self.covering(clinic_spans(registration, run_day), {"since": F.min}, by=["clinic"])
+    def clinics(self, spans: DataFrame) -> DataFrame:
+        """Each ``clinic`` of the ``clinic_spans`` that served on a day of death, and ``since`` when."""
+        return self.covering(spans, {"since": F.min}, by=["clinic"])
 
     def attach(self, rows: DataFrame, answers: DataFrame, where: Column | None = None) -> DataFrame:
         """Add answers to rows of the certificates, or nulls where there are none.
@@ -110,4 +200,5 @@ def registration_spans(registration: DataFrame, run_day: date) -> DataFrame:
 def clinic_spans(registration: DataFrame, run_day: date) -> DataFrame:
     """The spans of the registrations that can name a serving clinic."""
     spans = registration_spans(registration, run_day)
-    return spans.where("serving AND NOT ending_later AND since IS NOT NULL")
+    counting = spans.where("serving AND NOT ending_later AND since IS NOT NULL")
+    return counting.drop("serving", "ending_later")

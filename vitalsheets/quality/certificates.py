@@ -11,7 +11,6 @@ from vitalsheets.codes import FEMALE, KNOWN_PLACES, MALE
 from vitalsheets.functions.logic import holds
 from vitalsheets.operators.frames import stack
 from vitalsheets.operators.joins import broadcast_if_small, with_group_totals
-from vitalsheets.periods import DEFAULT_RUN_DAY
 from vitalsheets.plans.causes import chain_causes
 from vitalsheets.plans.columns import CERTIFICATE_COLUMNS
 from vitalsheets.plans.deaths import deaths, places, shown_sex
@@ -23,7 +22,7 @@ from vitalsheets.workspace import output_folder
 
 
 def certificate_validation(
-    spark: SparkSession, source: str, *, run_day: date = DEFAULT_RUN_DAY, output: str | None = None
+    spark: SparkSession, source: str, *, run_day: date, output: str | None = None
 ) -> DataFrame:
     """Split the certificates into an accepted table and a quarantine, and list every fault."""
     extract = Extract(spark, source)

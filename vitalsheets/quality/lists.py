@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalsheets.functions.logic import holds
-from vitalsheets.periods import DEFAULT_RUN_DAY
 from vitalsheets.plans.deaths import deaths, places
 from vitalsheets.plans.hospitals import facility_names, outcome_facilities
-from vitalsheets.plans.persons import Deceased, begun_before_death, registration_spans
+from vitalsheets.plans.persons import Deceased, begun_before_death, clinic_spans, registration_spans
 from vitalsheets.sources.extract import Extract
 
 
-def line_list_fanout(
-    spark: SparkSession, source: str, *, run_day: date = DEFAULT_RUN_DAY
-) -> DataFrame:
+def line_list_fanout(spark: SparkSession, source: str, *, run_day: date) -> DataFrame:
     """Find the deaths that take several rows in a list, and the lookups that multiply them.
 
     Each factor is counted on its own; the multiplied rows are never formed.
@@ -35,7 +32,7 @@ def line_list_fanout(
     # Clinics that began before the day of death count for every death of that day alike.
     eve = F.date_sub("day", 1).cast("timestamp_ntz")
     clinic_counts = (
-        persons.clinics(extract.registration, run_day)
+        persons.clinics(clinic_spans(extract.registration, run_day))
         .groupBy("agent", "day", F.greatest("since", eve).alias("since"))
         .count()
     )
@@ -53,9 +50,7 @@ def line_list_fanout(
     )
 
 
-def missing_clinic_reasons(
-    spark: SparkSession, source: str, *, run_day: date = DEFAULT_RUN_DAY
-) -> DataFrame:
+def missing_clinic_reasons(spark: SparkSession, source: str, *, run_day: date) -> DataFrame:
     """For each death without a serving clinic, name the first test that no registration passes.
 
     Some registration passes a test exactly if the earliest begin among those that meet its other

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalsheets.operators.spans import aggregate_covering_spans
 from vitalsheets.plans.deaths import certificates
-from vitalsheets.plans.persons import Deceased, address_spans
+from vitalsheets.plans.persons import address_spans, addresses_at_death, with_person_facts
 from vitalsheets.sinks.versions import VersionedFolder
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import output_folder
@@ -19,11 +19,8 @@ _DISTANT_PAST = -1_000_000
 def address_at_death(spark: SparkSession, source: str) -> DataFrame:
     """The registered and the actual address of each certificate's person on the day of death."""
     extract = Extract(spark, source)
-    rows = certificates(extract.cert)
-    persons = Deceased(rows)
-    return persons.attach(rows, persons.addresses(extract.address)).select(
-        "cert_id", "address_registered", "address_actual"
-    )
+    rows = with_person_facts(certificates(extract.cert), addresses_at_death(extract.address))
+    return rows.select("cert_id", "address_registered", "address_actual")
 
 
 def address_timeline(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

@@ -8,29 +8,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import stack
-from vitalsheets.periods import DEFAULT_RUN_DAY
 from vitalsheets.plans.deaths import certificates
-from vitalsheets.plans.persons import Deceased, clinic_spans
+from vitalsheets.plans.persons import (
+    Deceased,
+    PersonFact,
+    clinic_spans,
+    serving_clinics,
+    with_person_facts,
+)
 from vitalsheets.sources.extract import Extract
 
 
-def clinic_at_death(
-    spark: SparkSession, source: str, *, run_day: date = DEFAULT_RUN_DAY
-) -> DataFrame:
+def clinic_at_death(spark: SparkSession, source: str, *, run_day: date) -> DataFrame:
     """Each certificate's serving clinics, with the number of registrations behind each.
 
     A certificate without one gets a row with no clinic and no registrations.
     """
     extract = Extract(spark, source)
     rows = certificates(extract.cert).select("cert_id", "agent", "date_death")
-    persons = Deceased(rows)
-    counted = _registrations_in_force(rows, persons, clinic_spans(extract.registration, run_day))
-    return persons.attach(rows, counted).select(
+    counted = PersonFact(clinic_spans(extract.registration, run_day), _count_listed, _count_joined)
+    return with_person_facts(rows, counted).select(
         "cert_id", "clinic", F.coalesce("registrations", F.lit(0)).alias("registrations")
     )
 
 
-def _registrations_in_force(rows: DataFrame, persons: Deceased, spans: DataFrame) -> DataFrame:
+def _count_listed(rows: DataFrame, spans: str) -> DataFrame:
+    return (
+        rows.withColumn("serving", serving_clinics(spans))
+        .withColumn("clinic", F.explode_outer(F.array_distinct("serving")))
+        .withColumn("registrations", F.expr("bigint(array_size(filter(serving, c -> c <=> clinic)))"))
+        .drop("serving")
+    )
+
+
+def _count_joined(rows: DataFrame, spans: DataFrame, persons: Deceased) -> DataFrame:
     """Count the registrations per person, moment of death and clinic.
 
     They are those that cover the day of death, less those that began on that day but too late.
@@ -46,9 +57,10 @@ def _registrations_in_force(rows: DataFrame, persons: Deceased, spans: DataFrame
     # The window holds at most two rows per instant of one day.
     rest_of_day = Window.partitionBy("agent", "clinic", "day").orderBy(F.desc("at"))
     too_late = F.coalesce(F.sum("begun").over(rest_of_day), F.lit(0))
-    return (
+    counted = (
         stack([moments.join(covering, ["agent", "day"]), begins])
         .withColumn("registrations", F.col("covering") - too_late)
         .where("registrations > 0")
         .selectExpr("agent", "at AS date_death", "clinic", "registrations")
     )
+    return persons.attach(rows, counted)

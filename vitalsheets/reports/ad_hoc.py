@@ -2,57 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
-from vitalsheets.plans.catalogues import RANGES, Rule, exactly, starting
+from vitalsheets.periods import Period
+from vitalsheets.plans.catalogues import Rule, condition
 from vitalsheets.plans.columns import ALL_COLUMNS, COMMON_COLUMNS
 from vitalsheets.plans.forms import Form, Outcome, Sheet
 from vitalsheets.plans.line_lists import as_shown, line_lists, print_order
 from vitalsheets.plans.populations import EVERYONE, Population
+from vitalsheets.reports.forms import write_form
 from vitalsheets.sources.extract import Extract
 
-HEART_FAILURE_OR_PNEUMONIA = (*exactly("I50.9"), *RANGES["J12-J16"], *starting("J18"))
-ISCHAEMIC_HEART_DISEASE = tuple(RANGES["I20-I25"])
-
 
 def diagnosis_line_list(
     spark: SparkSession,
     source: str,
     *,
-    diagnoses: Sequence[Rule] = HEART_FAILURE_OR_PNEUMONIA,
+    diagnoses: Sequence[Rule],
     population: Population = EVERYONE,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
     labels: Sequence[str] | None = None,
 ) -> DataFrame:
     """List the deaths with a given diagnosis in their chain of causes, by facility."""
     form = Form("ad_hoc", {"list": diagnoses}, [Sheet("all", population)], labels)
-    return _single_list(Extract(spark, source), form, COMMON_COLUMNS, run_day, period)
+    return _single_list(spark, source, form, COMMON_COLUMNS, run_day, period)
 
 
 def diagnosis_line_list_outcome(
     spark: SparkSession,
     source: str,
     *,
-    diagnoses: Sequence[Rule] = ISCHAEMIC_HEART_DISEASE,
+    diagnoses: Sequence[Rule],
     population: Population = EVERYONE,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
     labels: Sequence[str] | None = None,
 ) -> DataFrame:
     """List the deaths with a given diagnosis, naming each hospital that recorded the death."""
     form = Form("ad_hoc", {"list": diagnoses}, [Sheet("all", population, Outcome.ALWAYS)], labels)
-    return _single_list(Extract(spark, source), form, ALL_COLUMNS, run_day, period)
+    return _single_list(spark, source, form, ALL_COLUMNS, run_day, period)
+
+
+def condition_text_reports(
+    spark: SparkSession,
+    source: str,
+    *,
+    conditions: Mapping[str, str],
+    run_day: date,
+    period: Period | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Write a line list for each report id with a typed diagnosis condition.
+
+    For what a condition may say, see ``plans.catalogues.condition``.
+    """
+    catalogue = {report_id: condition(text) for report_id, text in conditions.items()}
+    form = Form("conditions", catalogue, [Sheet("all", EVERYONE)])
+    period = period or Period.default(run_day)
+    lines = write_form(Extract(spark, source, period), form, run_day, period, output)
+    return lines.select("report_id", *COMMON_COLUMNS)
 
 
 def _single_list(
-    extract: Extract, form: Form, columns: Sequence[str], run_day: date, period: Period | None
+    spark: SparkSession,
+    source: str,
+    form: Form,
+    columns: Sequence[str],
+    run_day: date,
+    period: Period | None,
 ) -> DataFrame:
-    """The one sheet of a form under its headers, by default for every day on record."""
-    lines = line_lists(extract, [form], period or Period.all_days(run_day), run_day)
+    """The one sheet of a form under its headers, by default for the run day's period."""
+    period = period or Period.default(run_day)
+    lines = line_lists(Extract(spark, source, period), [form], period, run_day)
     shown = as_shown(lines.orderBy(*print_order())).select(*columns)
     return shown.toDF(*form.headers[: len(columns)])

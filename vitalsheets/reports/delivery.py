@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalsheets.functions.dates import SHEET_DATE_FORMAT
 from vitalsheets.operators.frames import stack
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.periods import Period
 from vitalsheets.plans.columns import ALL_COLUMNS
 from vitalsheets.plans.forms import SHEET_KEY
 from vitalsheets.reports.forms import hospital_reports
@@ -23,7 +23,7 @@ def report_files_readback(
     spark: SparkSession,
     source: str,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
     output: str | None = None,
 ) -> DataFrame:

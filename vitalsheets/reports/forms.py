@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitalsheets.codes import AMBULANCE_PLACE, FEMALE, HOSPITAL_PLACE, MALE
 from vitalsheets.functions.diagnoses import clean_code
 from vitalsheets.operators.ordering import number_rows
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import Catalogue, as_labelled
 from vitalsheets.plans.columns import ALL_COLUMNS, COMMON_COLUMNS, STANDARD_LABELS
 from vitalsheets.plans.deaths import replacements
@@ -21,7 +21,7 @@ from vitalsheets.plans.line_lists import line_lists, print_order
 from vitalsheets.plans.populations import Population
 from vitalsheets.reports.run import ReportRun
 from vitalsheets.sources.extract import Extract
-from vitalsheets.workspace import output_folder
+from vitalsheets.workspace import standing_folder
 
 # Wider than the standard sheets: deaths in an ambulance count as in hospital, and working age
 # ends five years later.
@@ -36,12 +36,13 @@ def hospital_reports(
     spark: SparkSession,
     source: str,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """List the deaths in hospital for 15 diagnosis groups, and write a sheet for each."""
-    lines = write_form(Extract(spark, source), HOSPITAL_FORM, run_day, period, output)
+    period = period or Period.default(run_day)
+    lines = write_form(Extract(spark, source, period), HOSPITAL_FORM, run_day, period, output)
     return lines.select("report_id", *ALL_COLUMNS)
 
 
@@ -49,12 +50,13 @@ def working_age_reports(
     spark: SparkSession,
     source: str,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """List the deaths at working age for 17 diagnosis groups, and write a sheet for each sex."""
-    lines = write_form(Extract(spark, source), WORKING_AGE_FORM, run_day, period, output)
+    period = period or Period.default(run_day)
+    lines = write_form(Extract(spark, source, period), WORKING_AGE_FORM, run_day, period, output)
     return lines.select("report_id", "sheet", *COMMON_COLUMNS)
 
 
@@ -65,7 +67,7 @@ def custom_catalogue_reports(
     catalogue: Catalogue | None = None,
     sheets: Sequence[Sheet] = EXTENDED_SHEETS,
     labels: Sequence[str] | None = STANDARD_LABELS,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -73,7 +75,8 @@ def custom_catalogue_reports(
 
     The catalogue defaults to the extract's ``report_rule`` table.
     """
-    extract = Extract(spark, source)
+    period = period or Period.default(run_day)
+    extract = Extract(spark, source, period)
     form = Form("custom", extract.report_rule if catalogue is None else catalogue, sheets, labels)
     lines = write_form(extract, form, run_day, period, output)
     return lines.select("report_id", "sheet", *ALL_COLUMNS)
@@ -83,7 +86,7 @@ def corrected_hospital_reports(
     spark: SparkSession,
     source: str,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -92,6 +95,7 @@ def corrected_hospital_reports(
     Mistyped codes are repaired where they can be, certificates that another has replaced are left
     out, and each report takes exactly the codes that its id names, with all their causes.
     """
+    period = period or Period.default(run_day)
     extract = Extract(spark, source)
     replaced = replacements(extract.cert).selectExpr("prev_id AS id").distinct()
     repaired = F.coalesce(clean_code(F.col("mkb")), "mkb")
@@ -107,12 +111,12 @@ def sorted_line_lists(
     spark: SparkSession,
     source: str,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
 ) -> DataFrame:
     """Number the rows of each working-age sheet in the order in which they are printed."""
     period = period or Period.default(run_day)
-    lines = line_lists(Extract(spark, source), [WORKING_AGE_FORM], period, run_day)
+    lines = line_lists(Extract(spark, source, period), [WORKING_AGE_FORM], period, run_day)
     *shown_order, tie_break = print_order()
     sheet, shown = ["report_id", "sheet"], ["facility", "c_num_char", "clinic"]
     rows = lines.select(*sheet, *shown, tie_break.alias("tie_break"))
@@ -120,12 +124,8 @@ def sorted_line_lists(
 
 
 def write_form(
-    extract: Extract, form: Form, run_day: date, period: Period | None, folder: str | None
+    extract: Extract, form: Form, run_day: date, period: Period, folder: str | None
 ) -> DataFrame:
-    """Write one form and return its rows.
-
-    The period defaults to that of the run day, and the folder to a new one with the form's name.
-    """
-    folder = folder or f"{output_folder(extract.spark, None, 'reports')}/{form.name}"
-    period = period or Period.default(run_day)
+    """Write one form, by default under its name in Spark's warehouse, and return its rows."""
+    folder = standing_folder(extract.spark, folder, form.name)
     return ReportRun(extract, [form], period, run_day, {form.name: folder}).write()

@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import stack
 from vitalsheets.operators.ordering import in_fixed_order
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.periods import Period
+from vitalsheets.plans.columns import ALL_COLUMNS
 from vitalsheets.plans.forms import SHEET_COLUMNS, SHEET_KEY, STANDARD_FORMS, Form
 from vitalsheets.plans.line_lists import as_shown, line_lists, print_order
 from vitalsheets.sinks.manifests import ManifestLog
 from vitalsheets.sinks.sheets import write_sheets
 from vitalsheets.sources.extract import Extract
-from vitalsheets.workspace import checkpoint, output_folder, short_lived_tables
+from vitalsheets.sources.mapping import SourceNames, mapped
+from vitalsheets.sources.schemas import listed_columns
+from vitalsheets.workspace import short_lived_tables, standing_folder
 
 log = logging.getLogger(__name__)
 
 
-def _announce(form: Form) -> None:
-    log.info("the sheets of %s are finished", form.name)
-
-
 @dataclass(frozen=True)
 class ReportRun:
     """The parameters of a run. ``folders`` names a folder of its own for each form's name."""
@@ -37,7 +36,7 @@ class ReportRun:
     period: Period
     run_day: date
     folders: Mapping[str, str]
-    on_finished: Callable[[Form], None] = _announce
+    on_finished: Callable[[Form], None] | None = None
 
     def __post_init__(self) -> None:
         folders = {self.folders[form.name].rstrip("/") for form in self.forms}
@@ -62,21 +61,27 @@ class ReportRun:
 
     def _write(self, forms: Sequence[Form]) -> DataFrame:
         log.info("reporting on deaths from %s through %s", self.period.start, self.period.finish)
+        openings = [form.sheet_table(self.extract.spark) for form in forms]
         with short_lived_tables():
             lines = line_lists(self.extract, forms, self.period, self.run_day)
-            lines = as_shown(in_fixed_order(lines, [*SHEET_KEY, *print_order()]))
+            rows = stack([lines.withColumn("is_line", F.lit(True)), *openings])
+            rows = as_shown(in_fixed_order(rows, [*SHEET_KEY, "is_line", *print_order()]))
 
         # Earlier sheets stay in force until the new rows are safely computed.
         parameters = {form: self._parameters(form) for form in forms}
         attempts = {form: self._log(form).start(parameters[form]) for form in forms}
+        folders = {form.name: self.folders[form.name] for form in forms}
+        parts = write_sheets(rows, {form.name: form.headers for form in forms}, folders)
         for form in forms:
-            own_lines = lines.where(F.col("form") == form.name)
-            sheets = checkpoint(_count_rows(form, own_lines))
-            write_sheets(own_lines, sheets, form.headers, self.folders[form.name])
-            manifest = sheets.withColumns(self._provenance(attempts[form]))
+            # There is a row per file, so one task can sum them.
+            own = parts.where(F.col("form") == form.name).coalesce(1).groupBy(*SHEET_COLUMNS)
+            sheets = own.agg(F.sum("row_count").alias("row_count"))
+            manifest = sheets.withColumns(self._provenance(attempts[form], folders[form.name]))
             self._log(form).finish(parameters[form], manifest)
-            self.on_finished(form)
-        return lines
+            log.info("the sheets of %s are in %s", form.name, folders[form.name])
+            if self.on_finished:
+                self.on_finished(form)
+        return rows.where("is_line")
 
     def _log(self, form: Form) -> ManifestLog:
         return ManifestLog(self.extract.spark, self.folders[form.name])
@@ -85,12 +90,13 @@ class ReportRun:
         described = repr((self.extract.folder, self.period, self.run_day, form.fingerprint()))
         return sha256(described.encode()).hexdigest()[:16]
 
-    def _provenance(self, attempt: int) -> dict[str, Column]:
+    def _provenance(self, attempt: int, folder: str) -> dict[str, Column]:
         values = {
             "period_start": self.period.start,
             "period_finish": self.period.finish,
             "run_day": self.run_day,
             "source": self.extract.folder,
+            "folder": folder,
             "attempt": attempt,
         }
         return {name: F.lit(value) for name, value in values.items()}
@@ -100,24 +106,24 @@ def full_report_run(
     spark: SparkSession,
     source: str,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
-    start_text: str | None = "01.01.2022",
-    finish_text: str | None = "15-12-2024",
+    run_day: date,
+    start_text: str | None = None,
+    finish_text: str | None = None,
     forms: Sequence[Form] = STANDARD_FORMS,
+    names: SourceNames | None = None,
     output: str | None = None,
     folders: Mapping[str, str] | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Write all sheets of the chosen forms for a typed period, and return their manifest.
 
-    A period text of None keeps that end of the run day's default period. Each form goes to the
-    subfolder of ``output`` with its name, unless ``folders`` names another place for it. With
+    A period text of None keeps that end of the run day's default period. ``names`` reads a source
+    with its own table and column names. For ``output`` and ``folders``, see ``form_folders``. With
     ``resume``, sheets that an earlier start finished for the same parameters are left as they are.
     """
     period = Period.from_texts(start_text, finish_text, run_day)
-    root = output_folder(spark, output, "reports")
-    folders = {**{form.name: f"{root}/{form.name}" for form in forms}, **(folders or {})}
-    run = ReportRun(Extract(spark, source), forms, period, run_day, folders)
+    extract = open_for_lists(spark, source, forms, period, names)
+    run = ReportRun(extract, forms, period, run_day, form_folders(spark, forms, output, folders))
     if resume:
         run.resume()
     else:
@@ -127,7 +133,50 @@ def full_report_run(
     )
 
 
-def _count_rows(form: Form, lines: DataFrame) -> DataFrame:
-    """Every sheet of a form with its ``row_count``."""
-    rows = stack([form.sheet_table(lines.sparkSession), lines.select(*SHEET_COLUMNS, "position")])
-    return rows.groupBy(*SHEET_COLUMNS).agg(F.count("position").alias("row_count"))
+def mapped_source_reports(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_day: date,
+    names: SourceNames = SourceNames(),
+    period: Period | None = None,
+    forms: Sequence[Form] = STANDARD_FORMS,
+    output: str | None = None,
+    folders: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write the forms from a source with its own table and column names, and return their rows.
+
+    The source needs only what these forms read. Anything missing is named before a sheet is written.
+    """
+    period = period or Period.default(run_day)
+    extract = open_for_lists(spark, source, forms, period, names)
+    run = ReportRun(extract, forms, period, run_day, form_folders(spark, forms, output, folders))
+    return run.write().select(*SHEET_KEY, *ALL_COLUMNS)
+
+
+def open_for_lists(
+    spark: SparkSession,
+    source: str,
+    forms: Sequence[Form],
+    period: Period,
+    names: SourceNames | None,
+) -> Extract:
+    """The extract for some forms. With ``names``, what they read is checked and read under those."""
+    extract = Extract(spark, source, period)
+    if names is None:
+        return extract
+    return mapped(extract, names, listed_columns(any(form.shows_outcomes for form in forms)))
+
+
+def form_folders(
+    spark: SparkSession,
+    forms: Sequence[Form],
+    output: str | None,
+    folders: Mapping[str, str] | None,
+) -> dict[str, str]:
+    """Each form's folder: the one in ``folders``, or else the subfolder of ``output`` with its name.
+
+    ``output`` defaults to Spark's warehouse, so that a rerun finds and replaces the earlier sheets.
+    """
+    root = standing_folder(spark, output)
+    return {form.name: (folders or {}).get(form.name) or f"{root}/{form.name}" for form in forms}

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalsheets.functions.dates import midnight
-from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import hot_keys, skew_join
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.operators.frames import row_digest, stack
+from vitalsheets.operators.joins import broadcast_if_small, hot_keys, skew_join
+from vitalsheets.periods import Period
 from vitalsheets.plans.columns import ALL_COLUMNS, CAUSE_COLUMNS
 from vitalsheets.plans.forms import HOSPITAL_FORM, Form
 from vitalsheets.plans.increments import for_certificates
 from vitalsheets.plans.line_lists import LINE_KEY, as_shown, line_lists
 from vitalsheets.sinks.keyed_table import KeyedTable
+from vitalsheets.sinks.versions import VersionedFolder
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import materialize, output_folder, short_lived_tables
 
@@ -39,6 +39,7 @@ class StoredLists:
         name = f"{form.name}_{period.start}_{period.finish}_on_{run_day}_{form.fingerprint()[:8]}"
         self.path = f"{folder}/{name}"
         self._table = KeyedTable(spark, self.path, LINE_KEY, dict.fromkeys(CAUSE_COLUMNS, F.max))
+        self._ledger = VersionedFolder(spark, f"{self.path}/_entry_days")
 
     def merge(self, batch: str, extract: Extract) -> None:
         """Merge in the lines of an extract's certificates, unless the batch was merged before."""
@@ -48,23 +49,30 @@ class StoredLists:
                 self._table.upsert(batch, lines)
 
     def refresh(self, extract: Extract) -> None:
-        """Merge in each certificate that was entered, or had a cause entered, since the last time.
+        """Merge in each certificate that was entered, or had a cause entered, on a changed day.
 
-        A batch is named for its last day of entry and that day's rows so far. The next refresh
-        starts from that day, and if it comes to the same name, nothing has arrived.
+        A ledger holds the count and digest of each day's entries as last merged. So an arrival is
+        found whatever time it is stamped with. The ledger is stored after the batch, and a refresh
+        that stopped between the two finds its batch merged already.
         """
-        since = self.complete_before()
-        daily = _arrivals_since(since or date.min, extract).groupBy("day").count()
-        day, rows = daily.agg(F.max(F.struct("day", "count"))).first()[0] or (date.min, 0)
-        batch = f"up-to-{day}-rows-{rows}"
-        if since is not None and not self._table.has(batch):
-            extract = for_certificates(extract, materialize(_touched_since(since, extract)))
-        self.merge(batch, extract)
-
-    def complete_before(self) -> date | None:
-        """The day before which every entry has been merged in; None before the first refresh."""
-        names = (re.fullmatch(r"up-to-(.+)-rows-\d+", batch) for batch in self._table.batches())
-        return max((date.fromisoformat(name[1]) for name in names if name), default=None)
+        with short_lived_tables():
+            figures = F.struct(F.count("*").alias("rows"), F.sum("digest").alias("digest"))
+            days = materialize(_entries(extract).groupBy("day").agg(figures.alias("figures")))
+            rows, digest = days.agg(F.sum("figures.rows"), F.sum("figures.digest")).first()
+            batch = f"rows-{rows}-digest-{digest}"
+            if self._ledger.has(batch):
+                return
+            if self.has_been_refreshed():
+                changed = days.subtract(self._ledger.current().read("days")).select("day")
+                arrivals = _entries(extract).join(broadcast_if_small(changed), "day")
+                extract = for_certificates(extract, materialize(_touched(arrivals, extract)))
+            self.merge(batch, extract)
+            with self._ledger.new_version(batch) as version:
+                version.write("days", days)
+
+    def has_been_refreshed(self) -> bool:
+        """Whether any refresh has finished."""
+        return bool(self._ledger.history())
 
     def read(self) -> DataFrame:
         """The stored lines as shown."""
@@ -83,20 +91,20 @@ def hospital_reports_refresh(
     spark: SparkSession,
     source: str,
     *,
-    first_made_on: date = date(2024, 10, 1),
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
+    first_made_on: date | None = None,
     period: Period | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Merge new and late entries into stored hospital lists, and return the lists.
 
-    A folder without lists first gets them as they stood before ``first_made_on``. From then on a
-    run works only on the certificates touched since the last, and on none if nothing has arrived.
+    A run works only on the certificates touched since the last, and on none if nothing has arrived.
+    With ``first_made_on``, a folder without lists first gets them as they stood before that day.
     """
     extract = Extract(spark, source)
     folder = output_folder(spark, output, "stored-lists")
     lists = StoredLists(spark, folder, HOSPITAL_FORM, period or Period.default(run_day), run_day)
-    if lists.complete_before() is None:
+    if first_made_on is not None and not lists.has_been_refreshed():
         lists.refresh(known_before(first_made_on, extract))
     lists.refresh(extract)
     return lists.read().select("report_id", *ALL_COLUMNS)
@@ -107,7 +115,7 @@ def report_revisions(
     source: str,
     *,
     submitted_on: date | None = None,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
 ) -> DataFrame:
     """Count the rows that each hospital report has gained and lost since it was submitted.
@@ -122,7 +130,8 @@ def report_revisions(
 
     # Certificates that merge into one row have the same stamp, and so has that row.
     stamp = F.xxhash64("c_num_char", "date_death")
-    touched = _touched_since(submitted_on, extract)
+    later = _entries(extract).where(F.col("entered_at") >= midnight(submitted_on))
+    touched = _touched(later, extract)
     stamps = materialize(touched.select(stamp.alias("stamp")).distinct())
     stamped = extract.cert.withColumn("stamp", stamp)
     affected = skew_join(stamped, stamps, ["stamp"], hot=hot_keys(stamped, "stamp"))
@@ -158,13 +167,12 @@ def report_revisions(
     )
 
 
-def _arrivals_since(day: date, extract: Extract) -> DataFrame:
-    """The certificate ``id`` and ``day`` of every certificate and cause entered from a day on."""
-    lines = extract.death_cause.select("pid", "entered_at")
-    entries = extract.cert.select("id", "entered_at").union(lines)
-    recent = entries.where(F.col("entered_at") >= midnight(day))
-    return recent.select("id", F.to_date("entered_at").alias("day"))
+def _entries(extract: Extract) -> DataFrame:
+    """The certificate ``id``, ``entered_at``, ``day`` and ``digest`` of each certificate and cause."""
+    tables = extract.cert, extract.death_cause.withColumnRenamed("pid", "id")
+    entries = stack(rows.select("id", "entered_at", row_digest(rows)) for rows in tables)
+    return entries.withColumn("day", F.to_date("entered_at"))
 
 
-def _touched_since(day: date, extract: Extract) -> DataFrame:
-    return extract.cert.join(_arrivals_since(day, extract).select("id").distinct(), "id")
+def _touched(entries: DataFrame, extract: Extract) -> DataFrame:
+    return extract.cert.join(entries.select("id").distinct(), "id")

@@ -1,23 +1,33 @@
 """Report sheets as UTF-8 CSV files.
 
-A sheet is the file ``report_id=ID/sheet=NAME/part-00000.csv``. A large sheet goes on in further
-parts, each under the header. Spark escapes whatever a folder name cannot hold, so any id can be
-read back.
+A sheet is the file ``report_id=ID/sheet=NAME/part-00000.csv``. A large sheet goes on in parts with
+higher numbers, each under the header. Tasks write their parts straight to these names, so that a
+rerun replaces them. Spark's own overwrite would delete whole folders, with whatever else someone
+keeps in them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from fnmatch import fnmatch
+from functools import partial
 from itertools import groupby
 from posixpath import dirname
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalsheets.files import Folder, ScratchFolder
-from vitalsheets.plans.columns import ALL_COLUMNS
-from vitalsheets.session import side_by_side
+from vitalsheets.files import Folder, TaskFolder, file_name
+from vitalsheets.operators.frames import constant_table, stack
+from vitalsheets.operators.joins import broadcast_if_small
+from vitalsheets.plans.columns import ALL_COLUMNS, COMMON_COLUMNS, NUMBER_COLUMNS
+from vitalsheets.plans.forms import SHEET_COLUMNS
+from vitalsheets.sinks.manifests import ManifestLog
+from vitalsheets.workspace import materialize, ship_library
 
 SHEET_FOLDERS = ("report_id", "sheet")
 
@@ -30,90 +40,122 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_NUMBER_COLUMNS = ("sex", "full_years")
-_SHEETS = "report_id=*/sheet=*"
-_PART = "part-[0-9][0-9][0-9][0-9][0-9].csv"
-_PARALLEL_MOVES = 16
+_PART = "part-[0-9][0-9][0-9][0-9]*[0-9].csv"
+# An empty file by which a later run knows a sheet's folder as ours, even after an interruption.
+_OWN = "_sheet"
+_PARTS = "form string, report_id string, sheet string, column_count int, file string, row_count long"
 
 
-def write_sheets(lines: DataFrame, sheets: DataFrame, labels: Sequence[str], folder: str) -> None:
-    """Write sheets in place of earlier ones of the same name, and leave all else in the folder.
+def write_sheets(
+    lines: DataFrame, labels: Mapping[str, Sequence[str]], folders: Mapping[str, str]
+) -> DataFrame:
+    """Write the sheets of all forms in one pass, and return each ``file`` with its ``row_count``.
+
+    Parts of earlier runs that are not written over are left empty. Nothing else changes.
 
     Args:
-        lines: the sheets' rows as shown, partitioned and numbered by ``in_fixed_order``.
-        sheets: every sheet to write, with its ``column_count`` and ``row_count``.
+        lines: the rows as shown, ordered by sheet with ``in_fixed_order``. Each sheet opens with a
+            row whose ``is_line`` is null, so that a sheet without lines is written too.
+        labels: the headers, by the name of the form.
+        folders: where the sheets go, by the name of the form.
     """
     spark = lines.sparkSession
-    with ScratchFolder(spark, folder, prefix="_incoming") as incoming:
-        _write_files(lines, sheets, labels, incoming.path)
-        _put_in_place(incoming, Folder(spark, folder))
+    ship_library(spark)
+    places = {form: Folder(spark, folder) for form, folder in folders.items()}
+    earlier = [
+        (form, dirname(mark))
+        for form, folder in places.items()
+        for mark in folder.names(f"report_id=*/sheet=*/{_OWN}")
+    ]
+    targets = {form: folder.for_tasks() for form, folder in places.items()}
+    wide, narrow = (F.to_csv(F.struct(*names), CSV_FORMAT) for names in (ALL_COLUMNS, COMMON_COLUMNS))
+    record = F.when(F.col("column_count") == len(ALL_COLUMNS), wide).otherwise(narrow)
+    records = lines.select(*SHEET_COLUMNS, F.when(F.col("is_line"), record).alias("record"))
+    parts = materialize(
+        records.mapInArrow(partial(_write_parts, labels=labels, folders=targets), _PARTS)
+    )
+    if earlier:
+        _empty_unused_parts(constant_table(spark, earlier, "form string, path string"), parts, targets)
+    return parts
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The data rows of all sheets in a folder. On narrow sheets the last column is null."""
-    types = {name: "int" if name in _NUMBER_COLUMNS else "string" for name in ALL_COLUMNS}
-    return _read(spark, folder, types, header=True)
+    """The data rows of the sheets in a folder's manifest. On narrow sheets the last column is null."""
+    types = {name: "int" if name in NUMBER_COLUMNS else "string" for name in ALL_COLUMNS}
+    return _read(spark, folder, types, header=True).drop("position")
 
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The header of each sheet in a folder: report_id, sheet, column_no from 1, and label."""
-    records = _read(spark, folder, dict.fromkeys(ALL_COLUMNS, "string"), header=False).select(
-        *SHEET_FOLDERS,
-        F.array(*ALL_COLUMNS).alias("cells"),
-        F.monotonically_increasing_id().alias("position"),
-    )
+    records = _read(spark, folder, dict.fromkeys(ALL_COLUMNS, "string"), header=False)
     # Files with quoted line breaks are read whole, so the first record of a sheet is a header.
-    headers = records.groupBy(*SHEET_FOLDERS).agg(F.min_by("cells", "position").alias("labels"))
+    first = F.min_by(F.array(*ALL_COLUMNS), "position")
     return (
-        headers.select(*SHEET_FOLDERS, F.posexplode("labels").alias("index", "label"))
+        records.groupBy(*SHEET_FOLDERS)
+        .agg(first.alias("labels"))
+        .select(*SHEET_FOLDERS, F.posexplode("labels").alias("index", "label"))
         .where("label IS NOT NULL")
         .selectExpr(*SHEET_FOLDERS, "index + 1 AS column_no", "label")
     )
 
 
-def _write_files(lines: DataFrame, sheets: DataFrame, labels: Sequence[str], path: str) -> None:
-    """Write each kind of sheet to a subfolder. There are four at most: two widths, empty or not."""
-
-    def write_kind(width: int, empty: bool) -> None:
-        columns, this_wide = ALL_COLUMNS[:width], F.col("column_count") == width
-        if empty:
-            # Spark writes no file for a partition without rows, so here the header is the one row.
-            header = {name: F.lit(label) for name, label in zip(columns, labels)}
-            rows = sheets.where(this_wide & (F.col("row_count") == 0)).withColumns(header)
-        else:
-            rows = lines.where(this_wide).sortWithinPartitions(*SHEET_FOLDERS, "position")
-        labelled = rows.select(*SHEET_FOLDERS, *columns).toDF(*SHEET_FOLDERS, *labels[:width])
-        writer = labelled.write.partitionBy(*SHEET_FOLDERS).options(header=not empty, **CSV_FORMAT)
-        writer.csv(f"{path}/{width}-{empty}")
-
-    kinds = sheets.selectExpr("column_count", "row_count = 0").distinct().collect()
-    side_by_side(lines.sparkSession, write_kind, kinds)
-
-
-def _put_in_place(incoming: Folder, folder: Folder) -> None:
-    """Number each sheet's files from zero, so that they take the place of an earlier run's.
-
-    Spark's own overwrite would delete whole folders, with whatever else someone keeps in them.
-    Here only numbered parts change, and those that a shorter sheet does not need are left empty.
-    """
-    earlier = folder.names(f"{_SHEETS}/{_PART}")
-    written = incoming.names(f"*/{_SHEETS}/part-*")
-    sources = {
-        f"{sheet}/part-{number:05d}.csv": f"{incoming.path}/{name}"
-        for sheet, names in groupby(written, key=lambda name: dirname(name.partition("/")[2]))
-        # Spark's own part numbers outgrow their padding after 99,999.
-        for number, name in enumerate(sorted(names, key=len))
-    }
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(lambda part: folder.receive(sources[part], part, overwrite=True), sources))
-    written_sheets = set(map(dirname, sources))
-    for part in earlier:
-        if part not in sources and dirname(part) in written_sheets:
-            folder.write_empty(part, overwrite=True)
+def _write_parts(
+    batches: Iterator[pa.RecordBatch],
+    labels: Mapping[str, Sequence[str]],
+    folders: Mapping[str, TaskFolder],
+) -> Iterator[pa.RecordBatch]:
+    """A sheet that opens in this task is part 0. One that goes on here takes the task's number."""
+    for (sheet, number), stretches in groupby(_stretches(batches), key=lambda found: found[:2]):
+        folder, rows = folders[sheet["form"]], 0
+        path = "/".join(f"{name}={file_name(sheet[name])}" for name in SHEET_FOLDERS)
+        part = f"{path}/part-{number:05d}.csv"
+        folder.write_empty(f"{path}/{_OWN}")
+        with folder.writing(part) as file:
+            header = map(_quoted, labels[sheet["form"]][: sheet["column_count"]])
+            file.write(f"{','.join(header)}\n".encode())
+            for *_, records in stretches:
+                file.write(b"\n".join([*records, b""]))
+                rows += len(records)
+        width = pa.scalar(sheet["column_count"], pa.int32())
+        yield pa.RecordBatch.from_pylist(
+            [sheet | {"column_count": width, "file": part, "row_count": rows}]
+        )
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, Sequence[bytes]]]:
+    """Cut batches where a sheet opens: the sheet, the number of its part, and some records."""
+    number = TaskContext.get().partitionId()
+    for batch in batches:
+        records = batch["record"].cast(pa.large_binary())
+        cuts = sorted({0, *pc.indices_nonzero(records.is_null()).to_pylist(), len(records)})
+        for start, stop in zip(cuts, cuts[1:]):
+            number = number if records[start].is_valid else 0
+            sheet = {name: batch[name][start].as_py() for name in SHEET_COLUMNS}
+            yield sheet, number, records[start:stop].drop_null().to_numpy(zero_copy_only=False)
+
+
+def _quoted(label: str) -> str:
+    return '"' + label.replace('"', '""') + '"' if re.search('[",\r\n]', label) else label
+
+
+def _empty_unused_parts(
+    earlier: DataFrame, parts: DataFrame, folders: Mapping[str, TaskFolder]
+) -> None:
+    def tidy(sheet: tuple[str, str, list[str]]) -> None:
+        form, path, written = sheet
+        for name in folders[form].filled_files(path):
+            if fnmatch(name, _PART) and f"{path}/{name}" not in written:
+                folders[form].write_empty(f"{path}/{name}")
+
+    current = parts.select("form", F.substring_index("file", "/", 2).alias("path"), "file")
+    stack([earlier, current]).groupBy("form", "path").agg(F.collect_list("file")).foreach(tidy)
 
 
 def _read(spark: SparkSession, folder: str, types: dict[str, str], header: bool) -> DataFrame:
     declared = {**types, **dict.fromkeys(SHEET_FOLDERS, "string")}
     schema = ", ".join(f"{name} {kind}" for name, kind in declared.items())
     reader = spark.read.schema(schema).options(header=header, multiLine=True, **CSV_FORMAT)
-    return reader.option("pathGlobFilter", _PART).csv(folder)
+    records = reader.option("pathGlobFilter", _PART).csv(folder)
+    listed = broadcast_if_small(ManifestLog(spark, folder).read().select(*SHEET_FOLDERS))
+    numbered = records.withColumn("position", F.monotonically_increasing_id())
+    return numbered.join(listed, list(SHEET_FOLDERS), "left_semi")

@@ -2,11 +2,33 @@
 
 from __future__ import annotations
 
+from copy import copy
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalsheets.files import Folder
+from vitalsheets.periods import Period
 from vitalsheets.sources.schemas import SCHEMAS, check_schema, ddl
 
+_SCOPE = "_only_deaths_"
+
+
+class ScopeError(ValueError):
+    """A job needs rows that an extract was not pulled with."""
+
+
+def limit_scope(spark: SparkSession, folder: str, period: Period) -> None:
+    """Record that a folder holds only the deaths of a period and the rows about them."""
+    Folder(spark, folder).write_empty(f"{_SCOPE}{period.start}_{period.finish}")
+
+
+def check_tables(spark: SparkSession, folder: str) -> None:
+    """Compare each source table that a folder holds with its declared schema."""
+    for name in Folder(spark, folder).names("*.parquet"):
+        if (table := name.removesuffix(".parquet")) in SCHEMAS:
+            check_schema(table, spark.read.parquet(f"{folder}/{name}"))
+
 
 def conform(table: str, rows: DataFrame) -> DataFrame:
     """Keep a table's declared columns and turn empty texts into nulls. Nothing else changes."""
@@ -19,7 +41,11 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
 
 
 class Extract:
-    """The source tables as attributes, each opened with its declared schema when first used."""
+    """The source tables as attributes, each opened with its declared schema when first used.
+
+    A job that reads only the deaths of a period, and rows about them, says so with ``deaths_of``.
+    An extract that was pulled for a period refuses any job that needs more than that.
+    """
 
     cert: DataFrame
     death_cause: DataFrame
@@ -31,32 +57,39 @@ class Extract:
     hosp_history: DataFrame
     report_rule: DataFrame
     report_request: DataFrame
+    cause_rule: DataFrame
+    resident: DataFrame
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, deaths_of: Period | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._tables = tables
+        self._tables: dict[str, DataFrame] = {}
+        for mark in Folder(spark, self.folder).names(f"{_SCOPE}*"):
+            held = Period(*map(date.fromisoformat, mark.removeprefix(_SCOPE).split("_")))
+            if deaths_of is None or not held.covers(deaths_of):
+                raise ScopeError(
+                    f"{self.folder} holds only the deaths from {held.start} through {held.finish},"
+                    " and this job needs more"
+                )
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise AttributeError(table)
         if table not in self._tables:
-            stored = self.spark.read.schema(ddl(table)).parquet(self._path(table))
+            stored = self.spark.read.schema(ddl(table)).parquet(self.path_of(table))
             self._tables[table] = conform(table, stored)
         return self._tables[table]
 
     def replacing(self, **tables: DataFrame) -> Extract:
         """The same extract with other rows in place of some tables."""
-        return Extract(self.spark, self.folder, **{**self._tables, **tables})
-
-    def stored_tables(self) -> list[str]:
-        """The source tables that the folder holds."""
-        names = Folder(self.spark, self.folder).names()
-        return [table for table in SCHEMAS if f"{table}.parquet" in names]
+        changed = copy(self)
+        changed._tables = {**self._tables, **tables}
+        return changed
 
     def check(self, table: str) -> None:
         """Compare a table's files with its declared schema. A plain read would fill in nulls."""
-        check_schema(table, self.spark.read.parquet(self._path(table)))
+        check_schema(table, self.spark.read.parquet(self.path_of(table)))
 
-    def _path(self, table: str) -> str:
+    def path_of(self, table: str) -> str:
+        """Where a table of this name lies."""
         return f"{self.folder}/{table}.parquet"

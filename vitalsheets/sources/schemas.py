@@ -73,10 +73,43 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "want_hospital": "string",
         "want_working_age": "string",
     },
+    "cause_rule": {
+        "rule_id": "bigint",
+        "relation": "string",
+        "effect": "string",
+        "cause": "string",
+        "result": "string",
+    },
+    "resident": {
+        "id": "bigint",
+        "district": "string",
+        "report_year": "int",
+        "sex": "int",
+        "age_band": "int",
+        "residents": "int",
+    },
 }
 
-# The tables of the medical information system. The others hold what users of the reports enter.
-MEDICAL_TABLES = tuple(name for name in SCHEMAS if not name.startswith("report_"))
+# The tables of the medical information system. The others come from the users of the reports.
+MEDICAL_TABLES = (
+    "cert",
+    "death_cause",
+    "death_content",
+    "facility",
+    "registration",
+    "address",
+    "medcard",
+    "hosp_history",
+)
+
+# What the line lists never read, and the tables that only their outcome column reads.
+_NOT_LISTED = {
+    "cert": ("prev_id", "entered_at"),
+    "death_cause": ("entered_at",),
+    "facility": ("parent_id",),
+    "hosp_history": ("id", "date_in", "date_out", "mkb"),
+}
+_OUTCOME_TABLES = ("medcard", "hosp_history")
 
 
 class SchemaError(ValueError):
@@ -88,6 +121,15 @@ def ddl(table: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
 
 
+def listed_columns(outcomes: bool = True) -> dict[str, list[str]]:
+    """The columns that line lists read, by table, with or without the hospital of the outcome."""
+    return {
+        table: [name for name in SCHEMAS[table] if name not in _NOT_LISTED.get(table, ())]
+        for table in MEDICAL_TABLES
+        if outcomes or table not in _OUTCOME_TABLES
+    }
+
+
 def check_schema(table: str, rows: DataFrame) -> None:
     """Raise ``SchemaError``, naming every mismatch. Undeclared columns are allowed."""
     found = dict(rows.dtypes)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitalsheets.files import Folder, ScratchFolder
-from vitalsheets.operators.frames import stack
+from vitalsheets.operators.frames import row_digest, stack
 from vitalsheets.sources.extract import Extract, conform
 from vitalsheets.sources.schemas import ddl
 
@@ -84,10 +84,11 @@ class FeedJob(ABC):
         The job is drained after each delivery. An interrupted backfill goes on where it stopped.
         """
         stored = {table: getattr(extract, table) for table in self.tables}
-        entries = stack(rows.select("entered_at") for rows in stored.values())
-        extent = entries.agg(F.count("*"), F.min("entered_at"), F.max("entered_at"))
-        size, first, last = extent.first()
-        prefix = f"backfill-{size}-rows-in-{deliveries}-"
+        entries = stack(rows.select("entered_at", row_digest(rows)) for rows in stored.values())
+        digest, first, last = entries.agg(
+            F.sum("digest"), F.min("entered_at"), F.max("entered_at")
+        ).first()
+        prefix = f"backfill-{digest}-in-{deliveries}-"
         self._refuse_other_backfill(prefix)
         for number, entered_then in enumerate(_equal_spans(first, last, deliveries)):
             for table, rows in stored.items():

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.periods import Period
 from vitalsheets.plans.columns import ALL_COLUMNS
 from vitalsheets.plans.forms import HOSPITAL_FORM, Form
 from vitalsheets.plans.increments import for_certificates
@@ -45,14 +45,14 @@ def stream_hospital_reports(
     spark: SparkSession,
     source: str,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date,
     period: Period | None = None,
     deliveries: int = DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
     """Stream an extract's certificates into stored hospital lists, and return the lists."""
+    period = period or Period.default(run_day)
     extract = Extract(spark, source)
     folder = output_folder(spark, output, "hospital-lists")
-    period = period or Period.default(run_day)
     job = LineListStream(extract, f"{folder}/feeds", folder, HOSPITAL_FORM, period, run_day)
     return job.backfill(extract, deliveries).select("report_id", *ALL_COLUMNS)

@@ -5,17 +5,27 @@ Nothing here depends on an executor's memory or disk, so a job survives the loss
 
 from __future__ import annotations
 
+import io
+import logging
 import re
 import tempfile
-from collections.abc import Iterator
+import zipfile
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalsheets.files import ScratchFolder
 
+log = logging.getLogger(__name__)
+
+# Given as a job's ``output``, this asks for a new folder on shared storage.
+NEW_FOLDER = "<new folder>"
+
 _short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
 
 
@@ -37,7 +47,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder the caller chose for a job's output, or else a new one on shared storage."""
-    return chosen or f"{shared_folder(spark)}/vitalsheets/{job}-{uuid4().hex}"
+    if chosen and chosen != NEW_FOLDER:
+        return chosen
+    folder = f"{shared_folder(spark)}/vitalsheets/{job}-{uuid4().hex}"
+    log.info("the output goes to %s", folder)
+    return folder
+
+
+def standing_folder(spark: SparkSession, chosen: str | None, name: str = "") -> str:
+    """The folder the caller chose, or else one in Spark's warehouse that every run shares."""
+    if chosen:
+        return output_folder(spark, chosen, name or "reports")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}".rstrip("/")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -46,7 +67,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts as long as the application.
 
     Unlike a checkpoint, a table lets each reader take only the columns it needs and tells the
@@ -55,7 +76,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/vitalsheets")
     _short_lived.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -71,3 +92,21 @@ def short_lived_tables() -> Iterator[None]:
         _short_lived.reset(outer)
         for folder in folders:
             folder.remove()
+
+
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library even where it is installed only beside the session."""
+    package = Path(__file__).parent
+    if not package.is_dir():
+        # It came as an archive, which spark-submit has already distributed.
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/vitalsheets")
+    name = f"vitalsheets-{uuid4().hex}.zip"
+    folder.write(name, content.getvalue())
+    folder.remove_at_exit()
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
