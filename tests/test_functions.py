@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tests.support import at, settings
 from vitalsheets.functions.dates import age_band, completed_years, event_time
 from vitalsheets.functions.diagnoses import clean_code
-from vitalsheets.functions.durations import minutes, typed_amount, typed_unit
+from vitalsheets.functions.durations import (
+    exact_minutes,
+    minute_digits,
+    minutes,
+    typed_amount,
+    typed_unit,
+)
 from vitalsheets.functions.text import dictionary_key, district, wording
 from vitalsheets.operators.frames import constant_table
 
@@ -78,7 +84,12 @@ def test_durations_are_read_in_minutes(apply):
         "2-3 дня": None,
         None: None,
     }
-    assert apply(lambda text: minutes(typed_amount(text), typed_unit(text)), expected) == expected
+
+    def read(text):
+        amount = typed_amount(text)
+        return minutes(exact_minutes(amount, minute_digits(amount, typed_unit(text))))
+
+    assert apply(read, expected) == expected
 
 
 def test_dictionary_order_puts_yo_between_ye_and_zhe(apply):

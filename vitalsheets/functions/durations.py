@@ -19,6 +19,10 @@ UNIT_MINUTES = {
     "л": 525600,
 }
 
+# An amount of this many digits can be multiplied by any unit within a long.
+_SAFE_DIGITS = 12
+_EXPONENT_OF_ZERO = -(2**31)
+
 _DURATION = rf"^([0-9]+(?:[.,][0-9]+)?) *({'|'.join(UNIT_MINUTES)})"
 
 
@@ -33,11 +37,36 @@ def typed_unit(text: Column | str) -> Column:
     return F.try_element_at(units, F.regexp_extract(plain(text), _DURATION, 2))
 
 
-def exact_minutes(amount: Column, unit: Column) -> Column:
-    """A duration as a decimal, so that 0.1 hours equals 6 minutes. Null beyond 16 digits."""
-    return amount.try_cast("decimal(31, 15)") * unit.cast("decimal(6, 0)")
+def minute_digits(amount: Column, unit: Column) -> Column:
+    """The digits of a duration in minutes, with as many decimals as the amount has and no point."""
+    digits = F.replace(amount, F.lit("."))
+
+    def carried(state: Column, digit: Column) -> Column:
+        total = digit.try_cast("long") * unit + state.carry
+        return F.struct(
+            F.floor(total / 10).alias("carry"), F.concat(total % 10, state.low).alias("low")
+        )
+
+    by_hand = F.aggregate(
+        F.reverse(F.split(digits, "")),
+        F.struct(F.lit(0).cast("long").alias("carry"), F.lit("").alias("low")),
+        carried,
+        lambda state: F.concat(state.carry, state.low),
+    )
+    at_once = (digits.try_cast("long") * unit).cast("string")
+    return F.when(F.length(digits) <= _SAFE_DIGITS, at_once).otherwise(by_hand)
+
+
+def exact_minutes(amount: Column, digits: Column) -> Column:
+    """A duration as 0.``digits`` times ten to the ``exponent``, a struct that compares exactly."""
+    point = F.instr(amount, ".")
+    decimals = F.when(point > 0, F.length(amount) - point).otherwise(0)
+    significant = F.ltrim(digits, F.lit("0"))
+    exponent = F.when(significant == "", _EXPONENT_OF_ZERO).otherwise(F.length(significant) - decimals)
+    exact = F.struct(exponent.alias("exponent"), F.rtrim(significant, F.lit("0")).alias("digits"))
+    return F.when(digits.isNotNull(), exact)
 
 
-def minutes(amount: Column, unit: Column) -> Column:
-    """A duration of any size as a double."""
-    return F.coalesce(exact_minutes(amount, unit).cast("double"), amount.try_cast("double") * unit)
+def minutes(exact: Column) -> Column:
+    """The double nearest to an exact duration."""
+    return F.concat(F.lit("0."), exact.digits, F.lit("0E"), exact.exponent).cast("double")

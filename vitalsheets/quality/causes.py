@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from vitalsheets.codes import CHAIN_LINES, SHOWN_LINES
 from vitalsheets.functions.diagnoses import clean_code
-from vitalsheets.functions.durations import exact_minutes, minutes, typed_amount, typed_unit
+from vitalsheets.functions.durations import (
+    exact_minutes,
+    minute_digits,
+    minutes,
+    typed_amount,
+    typed_unit,
+)
 from vitalsheets.functions.logic import any_of, holds
 from vitalsheets.plans.causes import in_chain
 from vitalsheets.plans.columns import CAUSE_FIELDS
@@ -45,23 +51,15 @@ def cause_interval_check(spark: SparkSession, source: str) -> DataFrame:
         Extract(spark, source)
         .death_cause.where(in_chain())
         .withColumns({"amount": typed_amount("period_text"), "unit": typed_unit("period_text")})
+        .withColumn("digits", minute_digits(F.col("amount"), F.col("unit")))
+        .withColumn("exact", exact_minutes(F.col("amount"), F.col("digits")))
     )
-    duration = F.col("amount"), F.col("unit")
-    forms = {"minutes": minutes(*duration), "exact": exact_minutes(*duration)}
     longest = typed.groupBy("pid").agg(
-        *(
-            F.max(F.when(F.col("code") == line, value)).alias(f"{form}_{line}")
-            for line in CHAIN_LINES
-            for form, value in forms.items()
-        )
-    )
-    # Decimals decide between durations that are too close for doubles to tell apart.
-    out_of_order = any_of(
-        F.expr(f"(minutes_{effect}, exact_{effect}) > (minutes_{cause}, exact_{cause})")
-        & F.col(f"minutes_{cause}").isNotNull()
-        for effect, cause in combinations(CHAIN_LINES, 2)
+        *(F.expr(f"max(if(code = {line}, exact, NULL)) AS exact_{line}") for line in CHAIN_LINES)
     )
-    shown = [f"minutes_{line}" for line in CHAIN_LINES]
+    exact = {line: F.col(f"exact_{line}") for line in CHAIN_LINES}
+    out_of_order = any_of(effect > cause for effect, cause in combinations(exact.values(), 2))
+    shown = [minutes(duration).alias(f"minutes_{line}") for line, duration in exact.items()]
     return longest.select("pid", *shown, holds(out_of_order).alias("out_of_order"))
 
 
