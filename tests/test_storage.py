@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import at, certificate, rows_of, run_sql
+from tests.support import as_stated, at, certificate, rows_of, run_sql
 from vitalsheets.definitions import expand
 from vitalsheets.files import Folder
 from vitalsheets.operators.frames import constant_table
@@ -20,7 +20,7 @@ from vitalsheets.registry.pseudonymised import (
     person_token,
     pseudonymised_extract,
 )
-from vitalsheets.registry.register import certificate_register_merge
+from vitalsheets.registry.register import Register, certificate_register_merge
 from vitalsheets.sinks import keyed_table
 from vitalsheets.sinks.keyed_table import KeyedTable
 from vitalsheets.sinks.versions import VersionedFolder
@@ -96,7 +96,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_every_certificate_is_either_accepted_or_quarantined(spark, odd, tmp_path):
-    faults = certificate_validation(spark, odd, output=str(tmp_path))
+    faults = as_stated(certificate_validation, spark, odd, output=str(tmp_path))
     stored = VersionedFolder(spark, str(tmp_path)).current()
     accepted, quarantined = stored.read("accepted"), stored.read("quarantine")
     assert not accepted.isEmpty()
@@ -132,6 +132,12 @@ def test_the_register_resumes_and_shuts_out_a_late_original(spark, extract_of, t
     second = certificate_register_merge(spark, extract_of(cert=early + later), output=str(tmp_path))
     assert rows_of(second, "cert_id", "batch_year") == Counter([(2, 2022), (4, 2023)])
     assert len(VersionedFolder(spark, str(tmp_path)).history()) == 2
+    live = [f"{folder}/rows.parquet" for folder in Register(spark, str(tmp_path)).table.live_folders()]
+    assert rows_of(spark.read.parquet(*live).where("own IS NOT NULL"), "cert_id") == {(2,): 1, (4,): 1}
+
+    as_many = early + [later[0], certificate(5, entered_at=at("2023-02-01"))]
+    third = certificate_register_merge(spark, extract_of(cert=as_many), output=str(tmp_path))
+    assert rows_of(third, "cert_id") == Counter([(2,), (4,), (5,)])
 
 
 def test_the_pseudonymised_extract_has_keyed_tokens_and_masks_rare_rows(spark, source, tmp_path):

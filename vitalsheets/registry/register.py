@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalsheets.operators.frames import stack
+from vitalsheets.operators.frames import row_digest, stack
 from vitalsheets.plans.deaths import replacements
 from vitalsheets.sinks.keyed_table import KeyedTable
 from vitalsheets.sources.extract import Extract
-from vitalsheets.workspace import output_folder
+from vitalsheets.workspace import materialize, output_folder, short_lived_tables
+
+_FIELDS = ("agent", "c_num_char", "status", "date_death")
 
 
 class Register:
     """A stored table with a row for every certificate id that has arrived or been named.
 
-    A superseded id keeps its mark, which shuts out an original that arrives after its replacement.
+    A superseded id keeps nothing but its mark, which shuts out an original that arrives after its
+    replacement.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, ["cert_id"], {"own": F.max, "superseded": F.max})
+        merge = {"own": _unless_superseded, "superseded": F.max}
+        self.table = KeyedTable(spark, folder, ["cert_id"], merge)
+
+    def merge(self, batch: str, cert: DataFrame, purge: bool = True) -> None:
+        """Enter a batch of certificates and strike out those they replace.
 
-    def merge(self, batch: str, cert: DataFrame) -> None:
-        """Enter a batch of certificates and strike out those they replace."""
-        batch_year = F.year("entered_at").alias("batch_year")
-        own = F.struct("agent", "c_num_char", "status", "date_death", batch_year)
+        To ``purge`` is to rewrite the register without the fields of any that were stored earlier.
+        In a series of batches, it is enough to do so with the last.
+        """
+        # The latest batch leads the struct, so a certificate that comes again replaces itself.
+        arrival = F.lit(len(self.table.batches())).alias("arrival")
+        own = F.struct(arrival, *_FIELDS, F.year("entered_at").alias("batch_year"))
         entered = cert.select(F.col("id").alias("cert_id"), own.alias("own"))
         named = replacements(cert).selectExpr("prev_id AS cert_id", "true AS superseded")
-        self._table.upsert(batch, stack([entered, named]))
+        self.table.upsert(batch, stack([entered, named]), rewrite=purge)
 
     def read(self) -> DataFrame:
         """The certificates in force."""
-        return self._table.read().where("superseded IS NULL").select("cert_id", "own.*")
+        in_force = self.table.read().where("superseded IS NULL")
+        return in_force.select("cert_id", "own.*").drop("arrival")
 
 
 def certificate_register_merge(
@@ -39,14 +49,21 @@ def certificate_register_merge(
 ) -> DataFrame:
     """Merge certificates into the stored register a year of entries at a time, and return it.
 
-    A run into the same folder skips the years that are merged already and have not grown since.
+    A run into the same folder skips the years that are merged already and have not changed since.
     """
-    cert = Extract(spark, source).cert
+    cert = Extract(spark, source).cert.select("id", "prev_id", "entered_at", *_FIELDS)
+    cert = cert.withColumn("year", F.year("entered_at"))
     register = Register(spark, output_folder(spark, output, "register"))
     # One row per calendar year.
-    years = sorted(cert.groupBy(F.year("entered_at")).count().collect())
-    for year, entries in years:
-        register.merge(f"year-{year}-rows-{entries}", cert.where(F.year("entered_at") == year))
-    if not years:
-        register.merge("empty", cert)
+    years = sorted(cert.groupBy("year").agg(F.sum(row_digest(cert))).collect()) or [(0, 0)]
+    batches = {year: f"year-{year}-digest-{digest}" for year, digest in years}
+    pending = [year for year, batch in batches.items() if not register.table.has(batch)]
+    with short_lived_tables():
+        staged = materialize(cert.where(F.col("year").isin(pending)), partition_by=["year"])
+        for year in pending:
+            register.merge(batches[year], staged.where(F.col("year") == year), year == pending[-1])
     return register.read()
+
+
+def _unless_superseded(name: str) -> Column:
+    return F.when(F.max("superseded").isNull(), F.max(name))

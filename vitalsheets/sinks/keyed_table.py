@@ -13,6 +13,9 @@ from vitalsheets.sinks.versions import Version, VersionedFolder
 # number of folders a reader opens grow with the logarithm of the number of batches.
 FAN_IN = 8
 
+# Begins the label of a version that holds the whole table, and so makes all earlier ones idle.
+_WHOLE = "whole--"
+
 
 class KeyedTable:
     """A stored table with one row per key; null keys are equal.
@@ -36,22 +39,26 @@ class KeyedTable:
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, in order."""
-        return [version.label for version in self._folder.history()]
+        return [version.label.removeprefix(_WHOLE) for version in self._folder.history()]
 
     def has(self, batch: str) -> bool:
         """Whether the batch of this name has been applied."""
-        return self._folder.has(batch)
+        return batch in self.batches()
+
+    def upsert(self, batch: str, rows: DataFrame, rewrite: bool = False) -> None:
+        """Apply a batch completely or not at all. A name seen before is skipped.
 
-    def upsert(self, batch: str, rows: DataFrame) -> None:
-        """Apply a batch completely or not at all. A name seen before is skipped."""
+        With ``rewrite``, all stored rows are merged with it now and written anew.
+        """
         if self.has(batch):
             return
         history = self._folder.history()
         number = len(history) + 1
-        absorbed = _live(history, after=number - _batches_held(number))
+        absorbed = _live(history, after=0 if rewrite else number - _batches_held(number))
+        whole = rewrite or any(version.label.startswith(_WHOLE) for version in absorbed)
         if absorbed:
             rows = rows.unionByName(self._scan(absorbed))
-        with self._folder.new_version(batch) as version:
+        with self._folder.new_version(_WHOLE + batch if whole else batch) as version:
             version.write("rows", self._merged(rows))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -87,5 +94,5 @@ def _live(history: Sequence[Version], after: int = 0) -> list[Version]:
     live, number = [], len(history)
     while number > after:
         live.append(history[number - 1])
-        number -= _batches_held(number)
+        number -= number if live[-1].label.startswith(_WHOLE) else _batches_held(number)
     return live
