@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support import (
+    RUN_DAY,
     arrow_table,
     assert_same_rows,
     at,
@@ -17,7 +18,7 @@ from tests.support import (
     settings,
 )
 from vitalsheets.definitions import definition
-from vitalsheets.periods import DEFAULT_RUN_DAY, Period
+from vitalsheets.periods import Period
 from vitalsheets.plans.forms import HOSPITAL_FORM
 from vitalsheets.sources.extract import Extract
 from vitalsheets.sources.schemas import ddl
@@ -86,8 +87,8 @@ def test_twins_from_different_batches_end_as_one_line(spark, extract_of, folders
     source = extract_of(
         death_cause=[cause(1, 1, "I22"), cause(2, 2, "I22.1")], death_content=[place(1), place(2)]
     )
-    period = Period.default(DEFAULT_RUN_DAY)
-    job = LineListStream(Extract(spark, source), *folders, HOSPITAL_FORM, period, DEFAULT_RUN_DAY)
+    period = Period.default(RUN_DAY)
+    job = LineListStream(Extract(spark, source), *folders, HOSPITAL_FORM, period, RUN_DAY)
     for number in (2, 1):
         send("cert", certificate(number, c_num_char="twin"))
         job.drain()
@@ -98,12 +99,12 @@ def test_twins_from_different_batches_end_as_one_line(spark, extract_of, folders
 
 def test_the_order_of_arrival_does_not_matter(spark, odd, folders):
     feeds, folder = folders
-    extract, period = Extract(spark, odd), Period.default(DEFAULT_RUN_DAY)
+    extract, period = Extract(spark, odd), Period.default(RUN_DAY)
     jobs = {
         stream_cause_pivot: CausePivotStream(spark, feeds, f"{folder}/causes"),
         stream_daily_deaths: DailyDeathsStream(extract, feeds, f"{folder}/days"),
         stream_hospital_reports: LineListStream(
-            extract, feeds, f"{folder}/lists", HOSPITAL_FORM, period, DEFAULT_RUN_DAY
+            extract, feeds, f"{folder}/lists", HOSPITAL_FORM, period, RUN_DAY
         ),
     }
     for name, side in {"first": "<", "second": ">="}.items():
@@ -145,7 +146,7 @@ def test_a_backfill_can_be_repeated_but_not_from_another_extract(spark, extract_
     for _ in range(2):
         assert rows_of(stream_cause_pivot(spark, source, **run), "cause_rows") == Counter([(1,)])
     with pytest.raises(ValueError, match="twice"):
-        stream_cause_pivot(spark, extract_of(death_cause=[cause(1, 1, "I50")] * 2), **run)
+        stream_cause_pivot(spark, extract_of(death_cause=[cause(1, 1, "I51")]), **run)
 
 
 @pytest.fixture
@@ -201,6 +202,19 @@ def test_notices_are_given_once_whichever_side_waits(spark, folders, send, clock
     )
 
 
+def test_rows_far_out_of_order_are_caught_up(spark, folders, send):
+    job = CoronaryNoticeStream(spark, *folders, state_partitions=1, disorder=timedelta(hours=1))
+    send("cert", certificate(1, entered_at=after(days=-90)), certificate(2, entered_at=after(days=9)))
+    send("death_cause", cause(2, 1, "I21", entered_at=after(days=9)))
+    job.drain()
+    send("cert", certificate(3, entered_at=START))
+    send("death_cause", cause(1, 1, "I22", entered_at=after(days=-89)))
+    job.drain()
+    send("death_cause", cause(3, 1, "I24", entered_at=after(days=10)))
+    job.drain()
+    assert rows_of(job.read(), "cert_id", "mkb") == Counter([(1, "I22"), (2, "I21"), (3, "I24")])
+
+
 def test_a_placeholder_time_of_entry_is_not_taken_for_late(spark, folders, send):
     job = CoronaryNoticeStream(spark, *folders, state_partitions=1)
     send("cert", certificate(1, entered_at=at("1900-01-01")))

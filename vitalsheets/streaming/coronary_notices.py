@@ -4,107 +4,150 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from vitalsheets.files import Folder
 from vitalsheets.functions.dates import event_time
+from vitalsheets.operators.frames import stack
+from vitalsheets.operators.joins import broadcast_if_small
 from vitalsheets.plans.catalogues import ACUTE_CORONARY, matches_any
-from vitalsheets.plans.causes import in_chain
+from vitalsheets.plans.causes import causes, in_chain
 from vitalsheets.plans.deaths import deaths
 from vitalsheets.sources.extract import Extract
 from vitalsheets.streaming.feeds import DELIVERIES, FeedJob, deliver, read_deliveries
-from vitalsheets.workspace import output_folder
+from vitalsheets.workspace import materialize, output_folder, short_lived_tables
 
 # A cause line counts if it was entered within this time of its certificate.
 HOURS_BEFORE = 24
 HOURS_AFTER = 720
 
-# How far out of the order of their entry rows may arrive.
-ALLOWED_DISORDER = "1 day"
-
-_CORONARY_LINES = "pid bigint, mkb string, line_time timestamp"
+_EVENTS = "cert_id bigint, mkb string, lpu bigint, date_death timestamp_ntz, time timestamp"
 _NOTICES = "cert_id bigint, mkb string, lpu bigint, date_death timestamp_ntz"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MICROSECOND = timedelta(microseconds=1)
 
 
 class CoronaryNoticeStream(FeedJob):
-    """Joins the two feeds and appends one notice per certificate and coronary code.
+    """Joins the two feeds and gives one notice per certificate and coronary code.
 
-    The first stage thins the cause lines out, so that no certificate can flood the join's state.
-    The second is a stream-stream join whose watermarks drop rows once they can no longer match.
+    The first stage turns both feeds into *events*, thinned out so that no certificate can flood the
+    join's state. The second is a stream-stream join that waits for rows up to ``disorder`` behind
+    the latest entry. The first stage notes the certificates with a row that is later still, and
+    ``catch_up`` matches those from the stored events, so no order of arrival loses a notice.
     """
 
     tables = ("cert", "death_cause")
 
     def __init__(
-        self, spark: SparkSession, feeds: str, folder: str, state_partitions: int | None = None
+        self,
+        spark: SparkSession,
+        feeds: str,
+        folder: str,
+        state_partitions: int | None = None,
+        disorder: timedelta = timedelta(days=1),
     ) -> None:
         super().__init__(spark, feeds, folder)
-        self._coronary_lines = f"{folder}/coronary_lines"
-        self._notices = f"{folder}/notices"
-        # Every partition commits its state in every batch, so by default there is one per core.
-        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self._events, self._late = f"{folder}/events", f"{folder}/late"
+        self._notices, self._caught_up = f"{folder}/notices", f"{folder}/caught_up"
+        self._state_partitions = state_partitions or spark.conf.get(_PARTITIONS)
+        self._disorder = disorder // _MICROSECOND
 
     def stages(self) -> Iterator[DataStreamWriter]:
         coronary = in_chain() & matches_any(ACUTE_CORONARY, F.col("mkb"))
-        yield self.feed("death_cause").where(coronary).writeStream.foreachBatch(self._thin_out)
+        lines = causes(self.feed("death_cause")).where(coronary).select("cert_id", "mkb", "entered_at")
+        certificates = deaths(self.feed("cert")).select("cert_id", "lpu", "date_death", "entered_at")
+        yield stack([lines, certificates]).writeStream.foreachBatch(self._store_events)
         with _shuffle_partitions(self.spark, self._state_partitions):
-            yield self._matches().writeStream.format("parquet").option("path", self._notices)
+            matches = self._matches(read_deliveries(self.spark, self._events, _EVENTS))
+            yield matches.writeStream.format("parquet").option("path", self._notices)
+
+    def drain(self) -> None:
+        super().drain()
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Give the notices that late rows are owed. Beside ``keep_running``, call it at intervals."""
+        if not Folder(self.spark, self._late).names():
+            return
+        name = f"after-{len(Folder(self.spark, self._events).names())}-batches"
+        late = broadcast_if_small(self._stored(self._late, "cert_id bigint").distinct())
+        events = self._stored(self._events, _EVENTS).join(late, "cert_id", "left_semi")
+        owed = self._matches(events).join(self.read(), ["cert_id", "mkb"], "left_anti")
+        deliver(owed, self._caught_up, name)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_NOTICES).parquet(self._notices)
+        # A line that comes in time can repeat the code of a late one that was caught up before.
+        streamed = self.spark.read.schema(_NOTICES).parquet(self._notices)
+        return streamed.union(self._stored(self._caught_up, _NOTICES)).distinct()
+
+    def _stored(self, feed: str, schema: str) -> DataFrame:
+        Folder(self.spark, feed).create()
+        return self.spark.read.schema(schema).parquet(feed, recursiveFileLookup=True)
 
-    def _thin_out(self, lines: DataFrame, batch_id: int) -> None:
-        """Keep the first and the last line of each certificate, code and day.
+    def _store_events(self, rows: DataFrame, batch_id: int) -> None:
+        """Keep each certificate, and the first and the last line of each certificate, code and day.
 
         The time in which a line counts is longer than a day, so if it holds any line of a day it
-        holds one of these two.
+        holds one of these two. A delivery's name ends in its latest time, for later batches to read.
         """
         time = event_time("entered_at")
-        ends = (
-            lines.groupBy("pid", "mkb", F.to_date("entered_at"))
-            .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("times"))
-            .select("pid", "mkb", F.explode("times").alias("line_time"))
-        )
-        deliver(ends, self._coronary_lines, f"batch-{batch_id}")
-
-    def _matches(self) -> DataFrame:
-        certificates = (
-            deaths(self.feed("cert"))
-            .select("cert_id", "lpu", "date_death", event_time("entered_at").alias("cert_time"))
-            .withWatermark("cert_time", ALLOWED_DISORDER)
-        )
-        lines = read_deliveries(self.spark, self._coronary_lines, _CORONARY_LINES)
+        with short_lived_tables():
+            events = materialize(
+                rows.groupBy("cert_id", "mkb", "lpu", "date_death", F.to_date("entered_at"))
+                .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("times"))
+                .select("cert_id", "mkb", "lpu", "date_death", F.explode("times").alias("time"))
+            )
+            micros = F.unix_micros("time")
+            earliest, latest = events.agg(F.min(micros), F.max(micros)).first()
+            if latest is None:
+                return
+            names = (name.split("-") for name in Folder(self.spark, self._events).names())
+            seen = max((int(until) for _, n, _, until in names if int(n) < batch_id), default=0)
+            if earliest <= (horizon := seen - self._disorder):
+                deliver(events.where(micros <= horizon).select("cert_id"), self._late, f"batch-{batch_id}")
+            deliver(events, self._events, f"batch-{batch_id}-until-{latest}")
+
+    def _matches(self, events: DataFrame) -> DataFrame:
+        """The notices among events, which may be a stream or a table."""
+        delay = f"{self._disorder} microseconds"
+        certificates = events.where("mkb IS NULL").drop("mkb").withWatermark("time", delay)
+        lines = events.where("mkb IS NOT NULL").selectExpr("cert_id AS pid", "mkb", "time AS line_time")
         # An interval literal would add whole days by the session's clock, which may change.
         before, after = (F.make_interval(hours=F.lit(n)) for n in (HOURS_BEFORE, HOURS_AFTER))
-        entered = F.col("cert_time")
-        in_time = F.col("line_time").between(entered - before, entered + after)
+        in_time = F.col("line_time").between(F.col("time") - before, F.col("time") + after)
         belongs = (F.col("pid") == F.col("cert_id")) & in_time
         return (
-            certificates.join(lines.withWatermark("line_time", ALLOWED_DISORDER), belongs)
-            .select("cert_id", "mkb", "lpu", "date_death", "cert_time")
-            .dropDuplicates(["cert_id", "mkb", "cert_time"])
-            .drop("cert_time")
+            certificates.join(lines.withWatermark("line_time", delay), belongs)
+            .select("cert_id", "mkb", "lpu", "date_death", "time")
+            .dropDuplicates(["cert_id", "mkb", "time"])
+            .drop("time")
         )
 
 
 def stream_coronary_notices(
-    spark: SparkSession, source: str, *, deliveries: int = DELIVERIES, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    deliveries: int = DELIVERIES,
+    state_partitions: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Stream an extract's certificates and cause lines, and return the coronary notices given."""
     folder = output_folder(spark, output, "coronary-notices")
-    job = CoronaryNoticeStream(spark, f"{folder}/feeds", folder)
+    job = CoronaryNoticeStream(spark, f"{folder}/feeds", folder, state_partitions)
     return job.backfill(Extract(spark, source), deliveries)
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+def _shuffle_partitions(spark: SparkSession, partitions: int | str) -> Iterator[None]:
     """A stream takes this setting from the session when it first starts, and keeps it for good."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions)
+    before = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, partitions)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(_PARTITIONS, before)
