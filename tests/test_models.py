@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations
 from string import ascii_uppercase
 
 import numpy as np
@@ -13,7 +12,7 @@ import pytest
 
 from tests.support import at, cause, certificate, place, rows_of, run_sql
 from vitalsheets.definitions import definition
-from vitalsheets.linkage.probabilistic import FIELDS, count_patterns, probabilistic_person_linkage
+from vitalsheets.linkage.probabilistic import probabilistic_person_linkage
 from vitalsheets.models.cause_coder import CauseCoder, cause_code_model
 from vitalsheets.models.cause_profiles import cause_profile_clusters
 from vitalsheets.models.excess_deaths import weekly_excess_deaths
@@ -166,15 +165,12 @@ def test_the_coder_suggests_nothing_without_training_rows(spark, extract_of):
     assert rows_of(cause_code_model(spark, source)) == Counter([("инфаркт", 1, None)])
 
 
-def test_agreement_patterns_are_counted_as_if_over_all_pairs(spark):
-    draw = random.Random(3)
-    profiles = list({tuple(draw.choice([0, 1, 2, None]) for _ in FIELDS) for _ in range(150)})
-    expected = Counter(
-        sum(1 << bit for bit, (x, y) in enumerate(zip(a, b)) if x is not None and x == y)
-        for a, b in combinations(profiles, 2)
-    )
-    table = constant_table(spark, profiles, ", ".join(f"{name} bigint" for name in FIELDS))
-    assert Counter(dict(enumerate(count_patterns(table)))) == expected
+def test_a_known_text_is_not_outvoted_by_its_common_words(spark, extract_of):
+    repeated = "повторный острый инфаркт миокарда"
+    examples = [("острый инфаркт миокарда", "I21")] * 200 + [(repeated, "I22")] * 5
+    rows = [cause(1, 1, mkb, disease=text, entered_at=at("2023-01-01")) for text, mkb in examples]
+    source = extract_of(death_cause=[*rows, cause(2, 1, None, disease=repeated)])
+    assert rows_of(cause_code_model(spark, source)) == Counter([(repeated, 1, "I22")])
 
 
 def test_linkage_recovers_persons_whose_second_certificate_differs(spark, extract_of):
@@ -197,6 +193,12 @@ def test_linkage_recovers_persons_whose_second_certificate_differs(spark, extrac
         records.append(
             (person, fields | {name: draw.choice([stranger()[name], None]) for name in wrong})
         )
+    # Others come again without an address and with two slips, and one as a flood of exact copies.
+    for person, fields in records[5:1500:20]:
+        slips = {"firstname": fields["firstname"] + "а", "birthdate": fields["birthdate"] + timedelta(1)}
+        slipped = dict([draw.choice(sorted(slips.items()))], surname=fields["surname"][1:])
+        records.append((person, fields | slipped | {"short_text": None}))
+    records += [records[3]] * 800
     source = extract_of(
         cert=[certificate(number, **fields) for number, (_, fields) in enumerate(records)],
         address=[
@@ -207,5 +209,5 @@ def test_linkage_recovers_persons_whose_second_certificate_differs(spark, extrac
     assert len(found) == len(records)
     linked = {(row.cert_id, row.person_id) for row in found if row.cert_id != row.person_id}
     true = {(number, person) for number, (person, _) in enumerate(records) if number != person}
-    assert len(linked & true) >= 0.98 * max(len(true), len(linked))
+    assert len(linked ^ true) <= 0.02 * (len(true) - 800)
     assert all((row.certificates > 1) == (row.match_probability is not None) for row in found)

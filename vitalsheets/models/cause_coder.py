@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from vitalsheets.functions.dates import midnight
 from vitalsheets.functions.diagnoses import category
-from vitalsheets.operators.joins import skew_join
+from vitalsheets.operators.frames import stack
+from vitalsheets.operators.joins import hot_keys, skew_join
 from vitalsheets.sinks.versions import VersionedFolder
 from vitalsheets.sources.extract import Extract
-from vitalsheets.workspace import output_folder
+from vitalsheets.workspace import materialize, output_folder
 
 # A clue's vote is its precision to this power, so one sure clue outweighs several vague ones.
 SHARPNESS = 4
 
-# Every text has this clue. It votes for the commonest category, and decides when no other can.
-_ANY_TEXT = "*"
+# A whole text whose precision exceeds this decides by itself, whatever its words say.
+DECISIVE_PRECISION = 0.5
+
+# Begins the clue that is a whole text.
+_WHOLE = "="
+# The vote for the commonest category is stored under this clue, which no text has.
+_FALLBACK = "*"
 
 
 @dataclass(frozen=True)
@@ -38,17 +44,20 @@ class CauseCoder:
     def fit(cls, death_cause: DataFrame) -> CauseCoder:
         """Learn from the cause rows that have both a text and a readable code."""
         labelled = death_cause.select("disease", category(F.col("mkb")).alias("category")).dropna()
+        texts = materialize(labelled.groupBy("disease", "category").count())
         counts = (
-            _with_clues(labelled.groupBy("disease", "category").count())
+            stack([_clues(texts, "category", "count"), texts.withColumn("clue", F.lit(_FALLBACK))])
             .groupBy("clue", "category")
             .agg(F.sum("count").alias("rows"))
         )
         # Adding one to the total discounts clues that were seen only a few times.
         precision = F.max("rows") / (F.sum("rows") + 1)
+        decisive = F.col("clue").startswith(_WHOLE) & (precision > DECISIVE_PRECISION)
         return cls(
             counts.groupBy("clue").agg(
                 F.min_by("category", F.struct(-F.col("rows"), "category")).alias("category"),
                 F.pow(precision, SHARPNESS).cast("decimal(18, 17)").alias("weight"),
+                decisive.alias("decisive"),
             )
         )
 
@@ -64,13 +73,18 @@ class CauseCoder:
 
     def suggest(self, texts: DataFrame) -> DataFrame:
         """Add a ``suggested_category`` to distinct rows that have a ``disease``."""
-        best = F.expr("min_by(category, (-score, category)) FILTER (WHERE score IS NOT NULL)")
-        return (
-            skew_join(_with_clues(texts), self.votes, ["clue"], "left")
-            .groupBy(*texts.columns, "category")
-            .agg(F.sum("weight").alias("score"))
-            .groupBy(*texts.columns)
-            .agg(best.alias("suggested_category"))
+        identified = texts.withColumn("text_id", F.unhex(F.md5("disease")))
+        clues = materialize(_clues(identified, "text_id"))
+        chosen = (
+            skew_join(clues, self.votes, ["clue"], hot=hot_keys(clues, "clue"))
+            .groupBy("text_id", "category")
+            .agg(F.bool_or("decisive").alias("decisive"), F.sum("weight").alias("score"))
+            .groupBy("text_id")
+            .agg(F.expr("min_by(category, (NOT decisive, -score, category)) AS chosen"))
+        )
+        fallback = self.votes.where(F.col("clue") == _FALLBACK).agg(F.max("category")).scalar()
+        return identified.join(chosen, "text_id", "left").select(
+            *texts.columns, F.coalesce("chosen", fallback).alias("suggested_category")
         )
 
 
@@ -90,15 +104,15 @@ def cause_code_model(
     return coder.suggest(wordings.agg(F.count("*").alias("cause_rows")))
 
 
-def _with_clues(texts: DataFrame) -> DataFrame:
+def _clues(texts: DataFrame, *carried: str) -> DataFrame:
     """One row per text and distinct ``clue`` in it. Case, spacing and punctuation do not count."""
     words = F.regexp_extract_all(F.lower("disease"), F.lit(r"[\p{L}\p{N}]+"), 0)
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
-    whole = F.concat(F.lit("="), F.array_join("words", " "))
-    clues = F.array_distinct(F.concat("words", pairs, F.array(whole, F.lit(_ANY_TEXT))))
+    whole = F.concat(F.lit(_WHOLE), F.array_join("words", " "))
+    clues = F.array_distinct(F.concat("words", pairs, F.array(whole)))
     return (
         texts.withColumn("words", words)
-        .select(*texts.columns, F.explode(clues).alias("clue"))
+        .select(*carried, F.explode(clues).alias("clue"))
         .where("clue IS NOT NULL")
     )
