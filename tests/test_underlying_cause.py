@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.support import cause, certificate, run_sql, write_extract
-from vitalsheets.models.underlying_cause import underlying_cause_selection
+from tests.support import cause, certificate, rows_of, run_sql, write_extract
+from vitalsheets.models.underlying_cause import select_causes, underlying_cause_selection
+from vitalsheets.sources.extract import Extract
+from vitalsheets.sources.schemas import SCHEMAS
 
 # The codes on lines 1 to 5, then the underlying cause and the rules that lead to it.
 CASES = {
@@ -21,7 +23,31 @@ CASES = {
         "general_principle",
         "rule_3",
     ),
-    "two linkages": (["I21.0", "I20.0", "I10"], "I21.0", "general_principle", "linkage,linkage"),
+    "the first partner links": (["I21.0", "I20.0", "I10"], "I21.0", "general_principle", "linkage"),
+    "a combination links again": (
+        ["I50.9", "N18.5", "I10"],
+        "I13.2",
+        "general_principle",
+        "linkage,linkage",
+    ),
+    "three modifications": (
+        ["I65.2", "I10", None, "I64", "I63.3"],
+        "I63.3",
+        "general_principle",
+        "linkage,linkage,specificity",
+    ),
+    "the lowest line explains all": (["C46.0", "J18.9", "B20.7"], "B20.7", "general_principle", None),
+    "acne is trivial": (["I21.0", "L70.0"], "I21.0", "general_principle", None),
+    "myopia is trivial": (["K70.3", "H52.1"], "K70.3", "general_principle", None),
+    "only a trivial chain": (["H52.1", None, None, None, "J44.1"], "J44.1", "rule_b", None),
+    "a more exact term": (
+        ["I64", None, None, None, "I63.3"],
+        "I63.3",
+        "general_principle",
+        "specificity",
+    ),
+    "several codes on a line": (["E13.9", "I25.1 K86.1 M54.5"], "K86.1", "rule_1", None),
+    "one code above is unexplained": (["J44.1 Q21.0", "J45.0"], "J45.0", "rule_1", None),
     "combination code": (
         ["K74.6", None, None, None, "F10.2"],
         "K70.3",
@@ -47,7 +73,8 @@ def selected(spark, tmp_path_factory):
         death_cause=[
             cause(number, line, mkb)
             for number, (codes, *_) in enumerate(CASES.values())
-            for line, mkb in enumerate(codes, start=1)
+            for line, typed in enumerate(codes, start=1)
+            for mkb in (typed or "").split(" ")
         ],
     )
     return dict(
@@ -84,3 +111,24 @@ def test_every_death_gets_one_row_however_odd_its_causes(spark, odd):
     assert sorted(
         row[:1] for row in underlying_cause_selection(spark, odd).collect()
     ) == sorted(deaths)
+
+
+def test_own_tables_decide_and_may_compete_or_lead_in_a_circle(spark, extract_of):
+    rules = [
+        ("due_to", "A", "B0", None),
+        ("link", "B01", "C", "D01"),
+        ("link", "B", "C01", "D02"),
+        ("specific", "D01", "B", None),
+        ("link", "A", None, "Z99"),
+        ("withdrawn", "A", "B1", None),
+    ]
+    lines = [(1, 1, "A01"), (1, 2, "B01"), (1, 5, "C01"), (2, 1, "A01"), (2, 2, "B11")]
+    source = extract_of(
+        death_cause=[cause(*line) for line in lines],
+        cause_rule=[dict(zip(SCHEMAS["cause_rule"], (n, *rule))) for n, rule in enumerate(rules)],
+    )
+    extract = Extract(spark, source)
+    assert set(rows_of(select_causes(extract.death_cause, extract.cause_rule))) == {
+        (1, "B01", "general_principle", "D01", "linkage"),
+        (2, "A01", "rule_2", "A01", None),
+    }

@@ -1,9 +1,9 @@
 """Select the underlying cause of death by the rules of ICD-10, volume 2 (2010), section 4.
 
 Built in are the general principle, selection rules 1 to 3, modification rules A (ill-defined
-conditions) and C (linkage), and the preference for the external cause of an injury. The tables
-hold the manual's entries for the diseases that the reports cover. They are far smaller than the
-decision tables of a national coding system, so a flag is a prompt for a coder, not a verdict.
+conditions), B (trivial conditions), C (linkage) and D (specificity), and the preference for the
+external cause of an injury. The rules consult decision tables of any size, which ``coding_tables``
+describes. With the small built-in ones, a flag is a prompt for a coder, not a verdict.
 """
 
 from __future__ import annotations
@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from vitalsheets.codes import CHAIN_LINES
 from vitalsheets.functions.diagnoses import clean_code
-from vitalsheets.functions.logic import any_of, holds
+from vitalsheets.models.coding_tables import built_in_tables
 from vitalsheets.operators.frames import stack
+from vitalsheets.operators.joins import broadcast_if_small
 from vitalsheets.plans.catalogues import (
     HOSPITAL_CATALOGUE,
     WORKING_AGE_CATALOGUE,
     Rule,
     as_labelled,
     categories,
+    matches_any,
 )
 from vitalsheets.plans.causes import chain_causes, shown_causes
 from vitalsheets.plans.deaths import deaths
@@ -30,69 +32,39 @@ from vitalsheets.plans.groups import DiagnosisGroups
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import materialize
 
-# Sets of codes are written as categories, subcodes and blocks, separated by spaces.
-ANY_CODE = "A00-Z99"
-INJURIES = "S00-T98"
-EXTERNAL_CAUSES = "V01-Y89"
+INJURIES = categories("S00-T98")
+EXTERNAL_CAUSES = categories("V01-Y89")
 UNSPECIFIED_EXTERNAL_CAUSE = "X59.9"
 
-# Symptoms and modes of dying, which are selected only if the certificate has nothing else.
-ILL_DEFINED = "I46.1 I46.9 I95.9 I99 J96.0 J96.9 P28.5 R00-R94 R96-R99"
-
-# Highly improbable sequences: an effect, the causes it is not due to, and their exceptions.
-IMPROBABLE = (
-    ("A00-A09 A20-A39 A50-B34", ANY_CODE, "A00-B99"),
-    ("C00-C97", ANY_CODE, "B20-B24 C00-C97"),
-    ("E10-E14", ANY_CODE, "B25.2 B26.3 C25 E10-E14 E40-E46 K85-K86"),
-    ("I00-I09", ANY_CODE, "A38 A40 I00-I09 J02.0 J03"),
-    ("I10-I15", "C00-D48", "C64-C65 C73-C75 D35"),
-    ("I20 I25", "C00-D48", ""),
-    ("I60-I69", "K00-K92", "K70-K76"),
-    ("J09-J11", ANY_CODE, "J09-J11"),
-    ("Q00-Q99", ANY_CODE, "Q00-Q99"),
-    ("V01-X84", ANY_CODE, "G40-G41 V01-Y89"),
-)
-
-# Rule 3: conditions, and the others of which they are an obvious direct consequence.
-CONSEQUENCES = (
-    ("A40-A41 J12-J18", "B20-B24 C00-C97"),
-    ("J18.0 J18.2-J18.9 J69", "F01-F03 G20 G30 I60-I69 S72"),
-    ("I26", "I80 S72"),
-    ("I50 I51.9", "I05-I09 I11 I13 I20-I25 I30-I43"),
-    ("J81", "I05-I52 N17-N19"),
-    ("G93.6", "C70-C71 I60-I64 S06"),
-    ("I85 K72 K76.6", "B18 K70 K74"),
-)
+# The relations that change a selected code, in the order they are tried, and the rules they serve.
+MODIFYING_RULES = {"direct": "rule_3", "link": "linkage", "specific": "specificity"}
 
-# Rule C: a selected condition, what must be mentioned with it, and the code of the combination.
-# Where that is None, the mentioned condition is coded.
-LINKAGES = (
-    ("I10 I70.9", "I20-I25 I60-I69", None),
-    ("I10", "I50", "I11.0"),
-    ("I10", "N18-N19", "I12.0"),
-    ("I20 I24-I25", "I21-I22", None),
-    ("I65-I66 I67.2", "I60-I64", None),
-    ("F10", "K70", None),
-    ("F10", "K74", "K70.3"),
-    ("K74", "F10", "K70.3"),
-    ("J40-J43", "J44", None),
-)
+# A condition is selected only if the certificate has none of a lower rank.
+_SERIOUS, _TRIVIAL, _ILL_DEFINED = range(3)
 
 STANDARD_GROUPS = {**HOSPITAL_CATALOGUE, **WORKING_AGE_CATALOGUE}
 
 
 def underlying_cause_selection(
-    spark: SparkSession, source: str, *, catalogue: Mapping[str, Sequence[Rule]] = STANDARD_GROUPS
+    spark: SparkSession,
+    source: str,
+    *,
+    catalogue: Mapping[str, Sequence[Rule]] = STANDARD_GROUPS,
+    tables: DataFrame | None = None,
 ) -> DataFrame:
     """Select each death's underlying cause, and compare it with the groups it is filed under.
 
     A report takes a death for any code in its chain. ``wrong_groups`` are the reports that do so
     although the underlying cause lies outside them, and ``missed_groups`` those that hold the
     underlying cause but not the death. ``misfiled`` is true if there is either.
+
+    ``tables`` takes the place of the built-in decision tables, such as an extract's ``cause_rule``.
     """
     extract = Extract(spark, source)
     died = deaths(extract.cert).select("cert_id")
-    selected = materialize(select_causes(extract.death_cause).join(died, "cert_id", "left_semi"))
+    tables = built_in_tables(spark) if tables is None else tables
+    selected = select_causes(extract.death_cause, tables)
+    selected = materialize(selected.join(died, "cert_id", "left_semi"))
 
     filed = DiagnosisGroups(extract, catalogue).of_codes(chain_causes(extract.death_cause))
     underlying = selected.selectExpr("cert_id", "underlying_mkb AS mkb")
@@ -122,112 +94,168 @@ def underlying_cause_selection(
     )
 
 
-def select_causes(death_cause: DataFrame) -> DataFrame:
+def select_causes(death_cause: DataFrame, tables: DataFrame) -> DataFrame:
     """The ``underlying_mkb`` of each certificate that has a usable code.
 
     ``originating_mkb`` is the code that the rule ``selected_by`` chose, and ``modified_by`` lists
     the rules that then changed it.
     """
-    rows = _originating_cause(_conditions(death_cause)).withColumns(
-        {"mkb": F.col("originating_mkb"), "modified_by": F.lit(None).cast("string")}
-    )
-    # A linkage can lead to another: hypertension to ischaemia, and that to an infarction.
-    modifications = (
-        ("rule_3", _primary_condition()),
-        ("linkage", _linked_condition()),
-        ("linkage", _linked_condition()),
-        ("external_cause", _external_cause()),
-    )
-    for name, better in modifications:
-        noted = F.expr(f"if(better <> mkb, concat_ws(',', modified_by, '{name}'), modified_by)")
-        rows = rows.withColumn("better", better).withColumns(
-            {"modified_by": noted, "mkb": F.coalesce("better", "mkb")}
-        )
-    return rows.selectExpr(
-        "cert_id", "originating_mkb", "selected_by", "mkb AS underlying_mkb", "modified_by"
+    rows = _modified(_originating_causes(_conditions(death_cause, tables), tables), tables)
+    injured = matches_any(INJURIES, F.col("mkb"))
+    stated = F.get(F.filter("mentions", lambda code: matches_any(EXTERNAL_CAUSES, code)), 0)
+    external = F.coalesce(stated, F.lit(UNSPECIFIED_EXTERNAL_CAUSE))
+    rules = F.concat_ws(",", "rules", F.when(injured, "external_cause"))
+    return rows.select(
+        "cert_id",
+        F.col("tried")[0].alias("originating_mkb"),
+        "selected_by",
+        F.when(injured, external).otherwise(F.col("mkb")).alias("underlying_mkb"),
+        F.nullif(rules, F.lit("")).alias("modified_by"),
     )
 
 
-def _conditions(death_cause: DataFrame) -> DataFrame:
-    """Per certificate, its ``chain`` of clean codes from the top, and all its ``mentions``.
+def _conditions(death_cause: DataFrame, tables: DataFrame) -> DataFrame:
+    """Per certificate, all its clean codes (``mentions``) and those that rules A and B leave.
 
-    Of several versions of a line the last entered counts. Mentions are distinct well-formed codes,
-    so the code book bounds their number.
+    These are ``eligible``, and ``lines`` holds them for each chain line that has any. Codes stand by
+    line and then as entered. They are distinct and well formed, so the code book bounds them.
     """
     coded = shown_causes(death_cause).withColumn("mkb", clean_code(F.col("mkb")))
-    lines = (
-        F.expr(f"max(if(code = {line} AND mkb IS NOT NULL, (entered_at, mkb), NULL)).mkb")
-        for line in CHAIN_LINES
+    coded = materialize(
+        coded.dropna(subset="mkb")
+        .groupBy("cert_id", "code", "mkb")
+        .agg(F.min("entered_at").alias("entered_at"))
     )
-    return (
-        coded.groupBy("cert_id")
+    relation = F.col("relation")
+    rank = F.when(relation == "ill_defined", _ILL_DEFINED).when(relation == "trivial", _TRIVIAL)
+    ranks = (
+        _with_prefixes(coded.select("mkb").distinct(), "mkb", "effect")
+        .join(tables.where(rank.isNotNull()), "effect")
+        .groupBy("mkb")
+        .agg(F.max(rank).alias("rank"))
+    )
+    on_line = f"transform(array{CHAIN_LINES}, line -> filter(best, c -> c.code = line).mkb)"
+    return materialize(
+        coded.join(broadcast_if_small(materialize(ranks)), "mkb", "left")
+        .fillna({"rank": _SERIOUS})
+        .groupBy("cert_id")
         .agg(
-            F.array_compact(F.array(*lines)).alias("chain"),
-            F.sort_array(F.collect_set("mkb")).alias("mentions"),
+            F.sort_array(F.collect_list(F.struct("code", "entered_at", "mkb", "rank"))).alias("codes"),
+            F.min("rank").alias("best_rank"),
+        )
+        .selectExpr("*", "filter(codes, c -> c.rank = best_rank) AS best")
+        .selectExpr(
+            "cert_id",
+            "best_rank",
+            "array_distinct(codes.mkb) AS mentions",
+            "best.mkb AS eligible",
+            f"filter({on_line}, line -> size(line) > 0) AS lines",
+            f"exists(codes, c -> c.rank = {_TRIVIAL} AND c.code IN {CHAIN_LINES}) AS trivial_chain",
         )
-        .where("size(mentions) > 0")
     )
 
 
-def _originating_cause(conditions: DataFrame) -> DataFrame:
-    """Follow the chain down from the top for as long as each line can be due to the next.
+def _originating_causes(conditions: DataFrame, tables: DataFrame) -> DataFrame:
+    """Select a code (``mkb``) from the chain.
 
-    Reaching the last line is the general principle, stopping earlier is rule 1, and not leaving
-    the first line is rule 2. Under rule A, ill-defined conditions are passed over.
+    Under the general principle it is the single code on the lowest line, if every code above can be
+    due to it. Otherwise rule 1 follows the first code down for as long as it can be due to one on
+    the next line, and where it is due to none, rule 2 takes the first code itself.
     """
-    first, second, third = (F.get("defined", index) for index in range(len(CHAIN_LINES)))
-    depth = F.when(~_can_be_due(first, second), 1).when(~_can_be_due(second, third), 2).otherwise(3)
-    elsewhere = F.get(F.filter("mentions", lambda code: ~_among(code, ILL_DEFINED)), 0)
-    rule = (
-        F.when(F.size("defined") == F.col("depth"), "general_principle")
-        .when(F.col("depth") > 1, "rule_1")
-        .when(F.size("defined") > 0, "rule_2")
-        .when(elsewhere.isNotNull(), "rule_a")
-        .otherwise("only_ill_defined")
-    )
-    origin = F.coalesce(
-        F.try_element_at("defined", "depth"), elsewhere, F.get("chain", 0), F.get("mentions", 0)
+    rows = conditions.selectExpr(
+        "*",
+        "get(lines, 0)[0] AS first",
+        "try_element_at(lines, -1) AS lowest",
+        "flatten(slice(lines, 1, greatest(size(lines) - 1, 0))) AS above",
     )
-    return (
-        conditions.withColumn("defined", F.filter("chain", lambda code: ~_among(code, ILL_DEFINED)))
-        .withColumn("depth", depth)
-        .withColumns({"originating_mkb": origin, "selected_by": rule})
-    )
-
-
-def _can_be_due(effect: Column, cause: Column) -> Column:
-    improbable = any_of(
-        _among(effect, effects) & _among(cause, causes) & ~_among(cause, exceptions)
-        for effects, causes, exceptions in IMPROBABLE
+    rows = _with_accepted(
+        rows,
+        tables,
+        explained="transform(array_except(above, lowest), code -> (code, lowest[0]))",
+        seconds="transform(get(lines, 1), code -> (first, code))",
+    ).withColumn("second", F.get("seconds", 0))
+    rows = _with_accepted(rows, tables, thirds="transform(get(lines, 2), code -> (second, code))")
+
+    general = F.expr("size(lowest) = 1 AND size(explained) = size(array_except(above, lowest))")
+    rule = (
+        F.when(F.col("best_rank") == _ILL_DEFINED, "only_ill_defined")
+        .when(general, "general_principle")
+        .when(F.col("second").isNotNull(), "rule_1")
+        .when(F.col("first").isNotNull(), "rule_2")
+        .when(F.col("trivial_chain"), "rule_b")
+        .otherwise("rule_a")
     )
-    return cause.isNotNull() & ~holds(improbable)
+    in_sequence = F.coalesce(F.when(general, F.col("lowest")[0]), F.get("thirds", 0), "second")
+    origin = F.coalesce(F.when(F.col("best_rank") < _ILL_DEFINED, in_sequence), F.col("eligible")[0])
+    return rows.select("cert_id", "mentions", origin.alias("mkb"), rule.alias("selected_by"))
+
+
+def _with_accepted(rows: DataFrame, tables: DataFrame, **questions: str) -> DataFrame:
+    """For each named array of (effect, cause), add the causes that the effects can be due to."""
+    asked = stack(
+        rows.selectExpr(
+            "cert_id",
+            f"'{name}' AS question",
+            f"posexplode(cast({pairs} AS array<struct<mkb: string, other: string>>))",
+        )
+        for name, pairs in questions.items()
+    ).select("cert_id", "question", "pos", "col.*")
 
+    def said(relation: str) -> Column:
+        return F.bool_or(F.col("relation") == relation)
 
-def _primary_condition() -> Column:
-    selected = F.col("mkb")
-    return F.coalesce(
-        *(F.when(_among(selected, sequels), _mentioned(causes)) for sequels, causes in CONSEQUENCES)
+    holds = said("due_to") | (said("plausible") & ~said("improbable"))
+    sequences = _entries_for(asked, tables).groupBy("mkb", "other").agg(holds.alias("holds"))
+    answers = (
+        F.expr(f"sort_array(collect_list(if(question = '{name}', (pos, other), NULL))).other AS {name}")
+        for name in questions
     )
+    accepted = asked.join(broadcast_if_small(materialize(sequences.where("holds"))), ["mkb", "other"])
+    answered = rows.join(accepted.groupBy("cert_id").agg(*answers), "cert_id", "left")
+    return materialize(answered.withColumns({name: F.coalesce(name, F.array()) for name in questions}))
 
 
-def _linked_condition() -> Column:
-    options = []
-    for conditions, partners, combination in LINKAGES:
-        partner = _mentioned(partners)
-        linked = partner if combination is None else F.when(partner.isNotNull(), combination)
-        options.append(F.when(_among(F.col("mkb"), conditions), linked))
-    return F.coalesce(*options)
-
+def _modified(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """Apply the first modification that fits, until none leads to a code that was not ``tried``.
 
-def _external_cause() -> Column:
-    external = F.coalesce(_mentioned(EXTERNAL_CAUSES), F.lit(UNSPECIFIED_EXTERNAL_CAUSE))
-    return F.when(_among(F.col("mkb"), INJURIES), external)
-
-
-def _mentioned(codes: str) -> Column:
-    """The lowest of these codes that stands anywhere on the certificate, or null."""
-    return F.get(F.filter("mentions", lambda code: _among(code, codes)), 0)
-
-
-def _among(code: Column, codes: str) -> Column:
-    return any_of(rule.matches(code) for rule in categories(*codes.split()))
+    Each pass works only on the certificates that the last one changed.
+    """
+    precedence = F.array_position(F.lit(list(MODIFYING_RULES)), F.col("relation")).cast("int")
+    modifications = tables.withColumn("precedence", precedence).where("precedence > 0")
+    rows = rows.withColumns({"tried": F.array("mkb"), "rules": F.array().cast("array<string>")})
+    settled = []
+    while True:
+        asked = rows.select("cert_id", "mkb", "tried", F.posexplode("mentions").alias("pos", "other"))
+        entries = _entries_for(asked.where("other <> mkb"), modifications).selectExpr(
+            "mkb", "other", "precedence", "rule_id", "coalesce(result, other) AS outcome"
+        )
+        changes = (
+            asked.join(broadcast_if_small(materialize(entries)), ["mkb", "other"])
+            .where("NOT array_contains(tried, outcome)")
+            .groupBy("cert_id")
+            .agg(F.min(F.struct("precedence", "rule_id", "pos", "outcome")).alias("change"))
+        )
+        passed = materialize(rows.join(changes, "cert_id", "left"))
+        settled.append(passed.where("change IS NULL").drop("change"))
+        if (changed := passed.where("change IS NOT NULL")).isEmpty():
+            return stack(settled)
+        rule = F.element_at(F.lit(list(MODIFYING_RULES.values())), F.col("change.precedence"))
+        outcome = F.col("change.outcome")
+        rows = changed.withColumns(
+            {
+                "mkb": outcome,
+                "tried": F.array_append("tried", outcome),
+                "rules": F.array_append("rules", rule),
+            }
+        ).drop("change")
+
+
+def _entries_for(pairs: DataFrame, tables: DataFrame) -> DataFrame:
+    """The table rows that cover each distinct pair of an effect ``mkb`` and a cause ``other``."""
+    effects = _with_prefixes(pairs.select("mkb", "other").distinct(), "mkb", "effect")
+    return _with_prefixes(effects, "other", "cause").join(tables, ["effect", "cause"])
+
+
+def _with_prefixes(rows: DataFrame, code: str, name: str) -> DataFrame:
+    prefixes = f"transform(sequence(1, length({code})), size -> left({code}, size))"
+    return rows.selectExpr("*", f"explode({prefixes}) AS {name}")
