@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vitalsheets.files import ScratchFolder
-from vitalsheets.workspace import shared_folder
+from vitalsheets.workspace import ship_library
 
 # The working arrays for a slice are some tens of times its size. A longer text is a slice by itself.
 SLICE_BYTES = 1 << 20
@@ -76,7 +71,7 @@ def with_text_columns(
 
 
 def _layout(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_library(spark)
+    ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
@@ -99,21 +94,3 @@ def _slices(batch: pa.RecordBatch) -> Slices:
         rows = int(np.clip(fitting - start, 1, SLICE_ROWS))
         yield batch.slice(start, rows)
         start += rows
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even where it is installed only beside the session."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # It came as an archive, which spark-submit has already distributed.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = ScratchFolder(spark, f"{shared_folder(spark)}/vitalsheets", "library")
-    name = f"{folder.path.rpartition('/')[2]}.zip"
-    folder.write(name, content.getvalue())
-    folder.remove_at_exit()
-    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
