@@ -188,7 +188,12 @@ def test_an_ad_hoc_list_takes_limits_and_labels(spark, cases):
     at_home = Population(places=("4",), ages=range(50, 70), where="lpu = 1")
     labels = STANDARD_LABELS[:-1]
     found = as_stated(
-        diagnosis_line_list, spark, cases, diagnoses=starting("J"), population=at_home, labels=labels
+        diagnosis_line_list,
+        spark,
+        cases,
+        diagnoses=starting("J"),
+        population=at_home,
+        labels=labels,
     )
     assert found.columns == list(labels)
     assert [row["Номер"] for row in found.collect()] == ["N33"]

@@ -195,7 +195,9 @@ def test_linkage_recovers_persons_whose_second_certificate_differs(spark, extrac
         )
     # Others come again without an address and with two slips, and one as a flood of exact copies.
     for person, fields in records[5:1500:20]:
-        slips = {"firstname": fields["firstname"] + "а", "birthdate": fields["birthdate"] + timedelta(1)}
+        slips = {
+            "firstname": fields["firstname"] + "а", "birthdate": fields["birthdate"] + timedelta(1)
+        }
         slipped = dict([draw.choice(sorted(slips.items()))], surname=fields["surname"][1:])
         records.append((person, fields | slipped | {"short_text": None}))
     records += [records[3]] * 800

@@ -82,7 +82,9 @@ def test_combinations_at_a_lower_threshold(spark, three_deaths):
 
 def test_a_registration_counts_once_its_end_is_no_longer_in_the_future(spark, three_deaths):
     for run_day, clinic in ((date(2025, 5, 31), None), (date(2025, 6, 1), "Участок")):
-        found = as_stated(clinic_at_death, spark, three_deaths, run_day=run_day).where("cert_id = 1")
+        found = as_stated(
+            clinic_at_death, spark, three_deaths, run_day=run_day
+        ).where("cert_id = 1")
         assert rows_of(found, "clinic") == Counter([(clinic,)])
 
 

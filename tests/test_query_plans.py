@@ -160,7 +160,9 @@ def test_lookups_agree_when_hot_keys_are_salted(spark, odd, monkeypatch, most_sa
 
 def test_the_pairs_of_one_key_come_from_many_tasks(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 20)
-    left, right = (spark.range(300).selectExpr("greatest(id, 199) AS key", f"id AS {n}") for n in "ab")
+    left, right = (
+        spark.range(300).selectExpr("greatest(id, 199) AS key", f"id AS {n}") for n in "ab"
+    )
     pairs = tiled_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
     assert len(pairs) == len({row[:3] for row in pairs}) == 200**2 + 100
     assert max(Counter(row.task for row in pairs).values()) < len(pairs) / 8

@@ -101,7 +101,9 @@ def test_readback_figures_are_those_of_the_lists(spark, source):
 
 def test_a_rerun_replaces_sheets_and_touches_nothing_else(spark, two_years, tmp_path):
     run = {"forms": SMALL_FORMS[:1], "output": str(tmp_path)}
-    as_stated(full_report_run, spark, two_years, start_text="01.01.2023", finish_text="31.12.2023", **run)
+    as_stated(
+        full_report_run, spark, two_years, start_text="01.01.2023", finish_text="31.12.2023", **run
+    )
     folder = tmp_path / "hospstat"
     sheet = folder / "report_id=heart" / "sheet=all"
     note, second_part = sheet / "note.csv", sheet / "part-00001.csv"
@@ -111,7 +113,9 @@ def test_a_rerun_replaces_sheets_and_touches_nothing_else(spark, two_years, tmp_
         foreign.write_text("kept")
     second_part.write_bytes((sheet / "part-00000.csv").read_bytes())
 
-    manifest = as_stated(full_report_run, spark, two_years, start_text="2023", finish_text=None, **run)
+    manifest = as_stated(
+        full_report_run, spark, two_years, start_text="2023", finish_text=None, **run
+    )
     assert rows_of(manifest, "report_id", "period_start", "column_count", "row_count") == Counter(
         [("heart", date(2024, 1, 1), 31, 1), ("lungs", date(2024, 1, 1), 30, 0)]
     )
@@ -166,7 +170,10 @@ def test_an_impossible_date_fails_before_anything_is_written(spark, two_years, t
 def test_forms_cannot_share_a_folder(spark, two_years, tmp_path):
     with pytest.raises(ValueError, match="folder of its own"):
         as_stated(
-            full_report_run, spark, two_years, folders=dict.fromkeys(["hospstat", "trudstat"], str(tmp_path))
+            full_report_run,
+            spark,
+            two_years,
+            folders=dict.fromkeys(["hospstat", "trudstat"], str(tmp_path)),
         )
 
 
@@ -229,7 +236,9 @@ def test_a_source_with_its_own_names_needs_only_what_the_form_reads(spark, two_y
         pq.write_table(renamed, tmp_path / f"{names.of_table(table)}.parquet")
     run = partial(full_report_run, spark, str(tmp_path), output=str(tmp_path / "sheets"))
 
-    with pytest.raises(SchemaError, match="death_cause.period_text .* missing.* medcard is missing"):
+    with pytest.raises(
+        SchemaError, match="death_cause.period_text .* missing.* medcard is missing"
+    ):
         run(run_day=RUN_DAY, names=replace(names, columns={}))
     assert not (tmp_path / "sheets").exists()
     manifest = run(run_day=date(2024, 4, 10), names=names, forms=SMALL_FORMS[1:])

@@ -1,4 +1,4 @@
-"""Each job on a few rows about its ties, nulls and boundaries, with the result worked out by hand."""
+"""Each job on a few rows about its ties, nulls and boundaries, worked out by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -57,7 +57,9 @@ def attached(agent, clinic, begin="2020-01-01", end=None, purpose=100961855):
 
 def stay(card, lpu=1, result=STAY_DIED, begin="2024-03-01", end="2024-03-10 23:00", mkb="I21"):
     times = {"date_in": moment(begin), "date_out": moment(end)}
-    return {"id": next(_ids), "patient": card, "lpu": lpu, "hosp_result": result, "mkb": mkb, **times}
+    return {
+        "id": next(_ids), "patient": card, "lpu": lpu, "hosp_result": result, "mkb": mkb, **times
+    }
 
 
 def asking(number, asked, start=None, finish=None, hospital="y", working_age=None):
@@ -94,7 +96,9 @@ case(
 case(
     "address_at_death",
     [(1, "b", "ENDS THAT DAY"), (2, None, None), (3, None, None), (4, None, None)],
-    cert=[*certificates(1, 2), certificate(3, agent=None), certificate(4, agent=1, date_death=None)],
+    cert=[
+        *certificates(1, 2), certificate(3, agent=None), certificate(4, agent=1, date_death=None)
+    ],
     address=[
         home(1, "z"),
         home(1, "a", "2024-03-10"),
@@ -137,7 +141,9 @@ case(
         (5, "ends_in_future"),
         (6, "unnamed"),
     ],
-    cert=[certificate(1, agent=None), *certificates(2, 3, 4, 5, 6, 7), certificate(8, date_death=None)],
+    cert=[
+        certificate(1, agent=None), *certificates(2, 3, 4, 5, 6, 7), certificate(8, date_death=None)
+    ],
     registration=[
         attached(2, "A", purpose=None),
         attached(3, "A", begin="2024-03-10 12:00"),
@@ -203,14 +209,20 @@ case(
     [("N1", "A"), ("N1", None), ("N2", None)],
     "c_num_char outcome_facility",
     cert=certificates(1, 2, 3),
-    death_cause=[cause(1, 1, "I25.9"), cause(2, 1, "I20.0"), cause(3, 1, "I20"), cause(3, 4, "I21")],
+    death_cause=[
+        cause(1, 1, "I25.9"), cause(2, 1, "I20.0"), cause(3, 1, "I20"), cause(3, 4, "I21")
+    ],
     facility=facilities("A", "A"),
     medcard=cards(1, 2),
     hosp_history=[stay(1), stay(1, lpu=2), stay(1, lpu=9), stay(2, result=None)],
 )
 case(
     "corrected_hospital_reports",
-    [("I21_stac_pd", "N2", "I21.0"), ("K00-K92_stac_pd", "N3", "K25"), ("K25-K26_stac_pd", "N3", "K25")],
+    [
+        ("I21_stac_pd", "N2", "I21.0"),
+        ("K00-K92_stac_pd", "N3", "K25"),
+        ("K25-K26_stac_pd", "N3", "K25"),
+    ],
     "report_id c_num_char mkb_1",
     cert=[certificate(1), certificate(2, prev_id=1), certificate(3, prev_id=3)],
     death_cause=[cause(1, 1, "I22"), cause(2, 1, "i21,0"), cause(3, 1, "K25")],
@@ -228,7 +240,10 @@ case(
     "report_id c_num_char mkb_1 mkb_5",
     cert=certificates(1, 2, 3, 4, 5),
     death_cause=[
-        *(cause(number, 1, mkb) for number, mkb in ((1, "I26.0"), (2, ""), (4, "I21.9"), (5, "C44.9"))),
+        *(
+            cause(number, 1, mkb)
+            for number, mkb in ((1, "I26.0"), (2, ""), (4, "I21.9"), (5, "C44.9"))
+        ),
         *(cause(number, 5, mkb) for number, mkb in ((1, "F10"), (2, "F1"), (3, "F10"))),
     ],
 )
@@ -280,7 +295,10 @@ case(
     cert=[certificate(1, c_kind=3), certificate(2)],
     death_cause=[
         *(cause(1, line, mkb) for line, mkb in ((1, "I50"), (2, "I21"), (3, "I21"), (3, "I49.9"))),
-        *(cause(pid, line, mkb) for pid, line, mkb in ((2, 4, "I21"), (2, 1, " I21"), (9, 1, "I21"))),
+        *(
+            cause(pid, line, mkb)
+            for pid, line, mkb in ((2, 4, "I21"), (2, 1, " I21"), (9, 1, "I21"))
+        ),
     ],
     report_rule=HEART,
 )
@@ -316,7 +334,9 @@ case(
     [("I60-I66", 1, 2, 1), ("I60-I70", 1, 3, 2)],
     where="as_written + as_labelled > 0",
     cert=certificates(1, 2, 3),
-    death_cause=[cause(n, 1, mkb) for n, mkb in ((1, "I60"), (2, "I60"), (2, "I60.1"), (3, "I70.9"))],
+    death_cause=[
+        cause(n, 1, mkb) for n, mkb in ((1, "I60"), (2, "I60"), (2, "I60.1"), (3, "I70.9"))
+    ],
 )
 case(
     "merged_certificates",
@@ -385,7 +405,10 @@ case(
     ],
     cert=[
         certificate(1),
-        *(certificate(n, agent=agent, lpu=None, full_years=None) for n, agent in ((2, 1), (3, None))),
+        *(
+            certificate(n, agent=agent, lpu=None, full_years=None)
+            for n, agent in ((2, 1), (3, None))
+        ),
     ],
     death_cause=[cause(number, 1, "I21") for number in (1, 1, 2, 3)],
     death_content=[place(1), place(1, "4")],
@@ -485,7 +508,18 @@ case(
 case(
     "standardised_district_rates",
     [
-        ("Юг", 2024, 1, None, 200, 2, 100_000 * 7 / 8 * 0.02, 100_000 * 7 / 8 * sqrt(2) / 100, 0.5, 4.0),
+        (
+            "Юг",
+            2024,
+            1,
+            None,
+            200,
+            2,
+            100_000 * 7 / 8 * 0.02,
+            100_000 * 7 / 8 * sqrt(2) / 100,
+            0.5,
+            4.0,
+        ),
         ("Юг", 2024, 1, "heart", 200, 1, 875.0, 875.0, 0.25, 4.0),
         ("Север", 2024, 1, None, 300, 0, 0.0, 0.0, 1.5, 0.0),
         ("Север", 2024, 1, "heart", 300, 0, 0.0, 0.0, 0.75, 0.0),
@@ -512,7 +546,9 @@ case(
     cert=[certificate(number, full_years=age) for number, age in enumerate([84, 85, 104], 1)],
     death_cause=[*(cause(number, 1, "I21") for number in (1, 2, 3)), cause(1, 2, "E11")],
     report_rule=HEART,
-    resident=[*(residents(None, band, 10) for band in range(0, 90, 5)), residents("Юг", 85, 9, sex=0)],
+    resident=[
+        *(residents(None, band, 10) for band in range(0, 90, 5)), residents("Юг", 85, 9, sex=0)
+    ],
 )
 case(
     "hospital_episodes",

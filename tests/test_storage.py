@@ -132,8 +132,12 @@ def test_the_register_resumes_and_shuts_out_a_late_original(spark, extract_of, t
     second = certificate_register_merge(spark, extract_of(cert=early + later), output=str(tmp_path))
     assert rows_of(second, "cert_id", "batch_year") == Counter([(2, 2022), (4, 2023)])
     assert len(VersionedFolder(spark, str(tmp_path)).history()) == 2
-    live = [f"{folder}/rows.parquet" for folder in Register(spark, str(tmp_path)).table.live_folders()]
-    assert rows_of(spark.read.parquet(*live).where("own IS NOT NULL"), "cert_id") == {(2,): 1, (4,): 1}
+    live = [
+        f"{folder}/rows.parquet" for folder in Register(spark, str(tmp_path)).table.live_folders()
+    ]
+    assert rows_of(
+        spark.read.parquet(*live).where("own IS NOT NULL"), "cert_id"
+    ) == {(2,): 1, (4,): 1}
 
     as_many = early + [later[0], certificate(5, entered_at=at("2023-02-01"))]
     third = certificate_register_merge(spark, extract_of(cert=as_many), output=str(tmp_path))

@@ -204,7 +204,9 @@ def test_notices_are_given_once_whichever_side_waits(spark, folders, send, clock
 
 def test_rows_far_out_of_order_are_caught_up(spark, folders, send):
     job = CoronaryNoticeStream(spark, *folders, state_partitions=1, disorder=timedelta(hours=1))
-    send("cert", certificate(1, entered_at=after(days=-90)), certificate(2, entered_at=after(days=9)))
+    send(
+        "cert", certificate(1, entered_at=after(days=-90)), certificate(2, entered_at=after(days=9))
+    )
     send("death_cause", cause(2, 1, "I21", entered_at=after(days=9)))
     job.drain()
     send("cert", certificate(3, entered_at=START))

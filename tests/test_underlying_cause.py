@@ -36,7 +36,9 @@ CASES = {
         "general_principle",
         "linkage,linkage,specificity",
     ),
-    "the lowest line explains all": (["C46.0", "J18.9", "B20.7"], "B20.7", "general_principle", None),
+    "the lowest line explains all": (
+        ["C46.0", "J18.9", "B20.7"], "B20.7", "general_principle", None
+    ),
     "acne is trivial": (["I21.0", "L70.0"], "I21.0", "general_principle", None),
     "myopia is trivial": (["K70.3", "H52.1"], "K70.3", "general_principle", None),
     "only a trivial chain": (["H52.1", None, None, None, "J44.1"], "J44.1", "rule_b", None),

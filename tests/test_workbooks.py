@@ -25,7 +25,9 @@ def test_any_text_stays_the_same_text_in_a_well_formed_package():
     with ZipFile(file) as book:
         parts = {name: ElementTree.fromstring(book.read(name)) for name in book.namelist()}
     declared = {part.get("PartName") for part in parts["[Content_Types].xml"]}
-    assert declared - {None} == {f"/{name}" for name in parts if name.endswith(".xml") and "/" in name}
+    assert declared - {None} == {
+        f"/{name}" for name in parts if name.endswith(".xml") and "/" in name
+    }
     assert all(f"xl/{link.get('Target')}" in parts for link in parts["xl/_rels/workbook.xml.rels"])
     addresses = [cell.get("r") for cell in parts["xl/worksheets/sheet1.xml"].iterfind(".//{*}c")]
     assert addresses[25:27] + addresses[-1:] == ["Z1", "AA1", "B2"]

@@ -66,7 +66,9 @@ def _parser() -> ArgumentParser:
     reports.add_argument("source", help=_SOURCE_HELP)
     reports.add_argument("--output", default=".", help="where hospstat and trudstat are created")
     for name, form in FORMS.items():
-        reports.add_argument(f"--{name}-folder", dest=form.name, help="another folder for that form")
+        reports.add_argument(
+            f"--{name}-folder", dest=form.name, help="another folder for that form"
+        )
     reports.add_argument("--names", help="TOML file with the source's own table and column names")
     reports.add_argument("--forms", nargs="+", choices=FORMS, default=list(FORMS))
     reports.add_argument("--resume", action="store_true", help="keep the finished sheets")
@@ -127,7 +129,9 @@ def _job(options: Namespace) -> None:
         "run_day": options.run_day,
         "start_text": options.start,
         "finish_text": options.finish,
-        "period": typed_period and Period.from_texts(options.start, options.finish, options.run_day),
+        "period": typed_period and Period.from_texts(
+            options.start, options.finish, options.run_day
+        ),
         "diagnoses": options.diagnosis,
         "conditions": dict(options.condition or ()),
         "names": SourceNames(),

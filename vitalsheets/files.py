@@ -108,7 +108,7 @@ class TaskFolder:
 
     @contextmanager
     def writing(self, name: str) -> Iterator[pa.NativeFile]:
-        """A file that takes its name only once it is complete, so a task can be lost or repeated."""
+        """A file that takes its name only when complete, so a task can be lost or repeated."""
         system, root = self._place
         parent = f"{root}/{name}".rpartition("/")[0]
         unfinished = f"{parent}/_incoming-{uuid4().hex}"

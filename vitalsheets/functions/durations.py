@@ -62,7 +62,8 @@ def exact_minutes(amount: Column, digits: Column) -> Column:
     point = F.instr(amount, ".")
     decimals = F.when(point > 0, F.length(amount) - point).otherwise(0)
     significant = F.ltrim(digits, F.lit("0"))
-    exponent = F.when(significant == "", _EXPONENT_OF_ZERO).otherwise(F.length(significant) - decimals)
+    whole_digits = F.length(significant) - decimals
+    exponent = F.when(significant == "", _EXPONENT_OF_ZERO).otherwise(whole_digits)
     exact = F.struct(exponent.alias("exponent"), F.rtrim(significant, F.lit("0")).alias("digits"))
     return F.when(digits.isNotNull(), exact)
 

@@ -77,7 +77,9 @@ def survival_after_admission(
         .groupBy("agent", "report_id")
         .agg(F.min(F.to_date("date_in")).alias("entry_day"))
     )
-    died = deaths(extract.cert).groupBy("agent").agg(F.min(F.to_date("date_death")).alias("death_day"))
+    died = deaths(extract.cert).groupBy("agent").agg(
+        F.min(F.to_date("date_death")).alias("death_day")
+    )
     end = F.lit(period.finish)
     seen_dying = holds(F.col("death_day") <= end)
     days = (

@@ -43,7 +43,9 @@ def standardised_district_rates(
     extract = Extract(spark, source)
     groups, cell = DiagnosisGroups(extract, catalogue), ["district", *_STRATUM]
     died = with_district(_stratified(extract.cert), extract.address)
-    with_all_causes = F.array_append(F.coalesce("report_ids", F.array()), F.lit(None).cast("string"))
+    with_all_causes = F.array_append(
+        F.coalesce("report_ids", F.array()), F.lit(None).cast("string")
+    )
     died = died.join(groups.by_certificate(), "cert_id", "left").select(
         *cell, "cert_id", F.explode(with_all_causes).alias("report_id")
     )
@@ -57,9 +59,10 @@ def standardised_district_rates(
 
     n, d, weight = F.col("n"), F.col("d"), F.col("weight")
     all_districts = Window.partitionBy("report_id", *_STRATUM)
+    band_no = (F.col("age_band") / BAND_YEARS).cast("int")
     weighed = cells.withColumns(
         {
-            "weight": F.lit(list(map(float, band_weights)))[F.expr(f"int(age_band / {BAND_YEARS})")],
+            "weight": F.lit(list(map(float, band_weights)))[band_no],
             "expected": n * (F.sum(d).over(all_districts) / F.sum(n).over(all_districts)),
         }
     )
@@ -74,7 +77,9 @@ def standardised_district_rates(
     )
 
 
-def life_tables(spark: SparkSession, source: str, *, catalogue: Catalogue | None = None) -> DataFrame:
+def life_tables(
+    spark: SparkSession, source: str, *, catalogue: Catalogue | None = None
+) -> DataFrame:
     """Life tables by year and sex, as they are and as if nobody died of one diagnosis group.
 
     A death belongs to a group by its underlying code. The hazard is constant within an age band.

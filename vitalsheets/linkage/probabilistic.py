@@ -45,7 +45,7 @@ _PRIOR_PAIRS = np.array([1.0, 2.0, 12.0])
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """The share of pairs that are one person, and each field's rates of the levels in either case."""
+    """The share of pairs that are one person, and the rates of the levels in either case."""
 
     match_share: float
     if_same: np.ndarray
@@ -109,7 +109,9 @@ def probabilistic_person_linkage(
     )
 
 
-def fit(candidates: np.ndarray, strangers: np.ndarray, profiles: int, steps: int = 200) -> LinkageModel:
+def fit(
+    candidates: np.ndarray, strangers: np.ndarray, profiles: int, steps: int = 200
+) -> LinkageModel:
     """Fit the model by expectation maximisation, from how many pairs show each pattern.
 
     The random pairs in ``strangers`` fix the rates by chance. Of all pairs of the ``profiles``,
@@ -186,7 +188,9 @@ def _strangers(profiles: DataFrame, count: int, each: int) -> DataFrame:
     draw = F.xxhash64("cert_id")
     lot = Window.partitionBy(F.pmod(draw, F.lit(count // 1000 + 1))).orderBy(draw)
     others = F.array(*(F.lag("profile", step + 1).over(lot) for step in range(each)))
-    met = profiles.withColumn("others", others).withColumn("other", F.explode(F.array_compact("others")))
+    met = profiles.withColumn("others", others).withColumn(
+        "other", F.explode(F.array_compact("others"))
+    )
     return met.select(_pattern(F.col("profile"), F.col("other")).alias("pattern"))
 
 

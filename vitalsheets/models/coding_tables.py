@@ -91,7 +91,9 @@ def built_in_tables(spark: SparkSession) -> DataFrame:
     rows = [
         (number, relation, effect, cause, result)
         for number, (relation, effects, causes, result) in enumerate(entries)
-        for effect, cause in product(_prefixes(effects), [None] if causes is None else _prefixes(causes))
+        for effect, cause in product(
+            _prefixes(effects), [None] if causes is None else _prefixes(causes)
+        )
     ]
     return constant_table(spark, rows, ddl("cause_rule"))
 

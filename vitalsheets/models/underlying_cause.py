@@ -117,8 +117,8 @@ def select_causes(death_cause: DataFrame, tables: DataFrame) -> DataFrame:
 def _conditions(death_cause: DataFrame, tables: DataFrame) -> DataFrame:
     """Per certificate, all its clean codes (``mentions``) and those that rules A and B leave.
 
-    These are ``eligible``, and ``lines`` holds them for each chain line that has any. Codes stand by
-    line and then as entered. They are distinct and well formed, so the code book bounds them.
+    These are ``eligible``, and ``lines`` holds them for each chain line that has any. Codes stand
+    by line and then as entered. They are distinct and well formed, so the code book bounds them.
     """
     coded = shown_causes(death_cause).withColumn("mkb", clean_code(F.col("mkb")))
     coded = materialize(
@@ -140,7 +140,9 @@ def _conditions(death_cause: DataFrame, tables: DataFrame) -> DataFrame:
         .fillna({"rank": _SERIOUS})
         .groupBy("cert_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("code", "entered_at", "mkb", "rank"))).alias("codes"),
+            F.sort_array(
+                F.collect_list(F.struct("code", "entered_at", "mkb", "rank"))
+            ).alias("codes"),
             F.min("rank").alias("best_rank"),
         )
         .selectExpr("*", "filter(codes, c -> c.rank = best_rank) AS best")
@@ -186,7 +188,9 @@ def _originating_causes(conditions: DataFrame, tables: DataFrame) -> DataFrame:
         .otherwise("rule_a")
     )
     in_sequence = F.coalesce(F.when(general, F.col("lowest")[0]), F.get("thirds", 0), "second")
-    origin = F.coalesce(F.when(F.col("best_rank") < _ILL_DEFINED, in_sequence), F.col("eligible")[0])
+    origin = F.coalesce(
+        F.when(F.col("best_rank") < _ILL_DEFINED, in_sequence), F.col("eligible")[0]
+    )
     return rows.select("cert_id", "mentions", origin.alias("mkb"), rule.alias("selected_by"))
 
 
@@ -207,12 +211,18 @@ def _with_accepted(rows: DataFrame, tables: DataFrame, **questions: str) -> Data
     holds = said("due_to") | (said("plausible") & ~said("improbable"))
     sequences = _entries_for(asked, tables).groupBy("mkb", "other").agg(holds.alias("holds"))
     answers = (
-        F.expr(f"sort_array(collect_list(if(question = '{name}', (pos, other), NULL))).other AS {name}")
+        F.expr(
+            f"sort_array(collect_list(if(question = '{name}', (pos, other), NULL))).other AS {name}"
+        )
         for name in questions
     )
-    accepted = asked.join(broadcast_if_small(materialize(sequences.where("holds"))), ["mkb", "other"])
+    accepted = asked.join(
+        broadcast_if_small(materialize(sequences.where("holds"))), ["mkb", "other"]
+    )
     answered = rows.join(accepted.groupBy("cert_id").agg(*answers), "cert_id", "left")
-    return materialize(answered.withColumns({name: F.coalesce(name, F.array()) for name in questions}))
+    return materialize(
+        answered.withColumns({name: F.coalesce(name, F.array()) for name in questions})
+    )
 
 
 def _modified(rows: DataFrame, tables: DataFrame) -> DataFrame:
@@ -225,7 +235,9 @@ def _modified(rows: DataFrame, tables: DataFrame) -> DataFrame:
     rows = rows.withColumns({"tried": F.array("mkb"), "rules": F.array().cast("array<string>")})
     settled = []
     while True:
-        asked = rows.select("cert_id", "mkb", "tried", F.posexplode("mentions").alias("pos", "other"))
+        asked = rows.select(
+            "cert_id", "mkb", "tried", F.posexplode("mentions").alias("pos", "other")
+        )
         entries = _entries_for(asked.where("other <> mkb"), modifications).selectExpr(
             "mkb", "other", "precedence", "rule_id", "coalesce(result, other) AS outcome"
         )

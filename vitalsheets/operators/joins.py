@@ -119,7 +119,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         rows = rows.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    return in_tiles("_left", "_right").join(in_tiles("_right", "_left"), [*keys, *sides]).drop(*sides)
+    return in_tiles("_left", "_right").join(
+        in_tiles("_right", "_left"), [*keys, *sides]
+    ).drop(*sides)
 
 
 def with_group_totals(

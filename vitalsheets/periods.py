@@ -58,7 +58,8 @@ class Period:
 
     def covers(self, other: Period) -> bool:
         """Whether every day of another period lies in this one."""
-        return other.finish < other.start or self.start <= other.start <= other.finish <= self.finish
+        empty = other.finish < other.start
+        return empty or self.start <= other.start <= other.finish <= self.finish
 
     def contains(self, timestamp: str) -> Column:
         """Test a timestamp column. It is compared bare, so the test reaches the scan."""

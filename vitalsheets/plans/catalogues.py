@@ -89,9 +89,9 @@ def condition(text: str) -> list[Rule]:
     """The causes ``cc`` for which some cause ``cc1`` in the certificate's chain meets a condition.
 
     For example ``cc1.mkb LIKE 'I2_.0' AND NOT cc1.mkb LIKE 'I25%'``. A condition compares
-    ``cc1.mkb`` or ``cc.mkb`` with quoted texts by =, !=, <, <=, >, >=, LIKE, BETWEEN, IN or IS NULL,
-    and combines that with AND, OR, NOT and brackets as SQL does. Anything else is refused. One that
-    does not mention ``cc`` takes all causes of a certificate or none.
+    ``cc1.mkb`` or ``cc.mkb`` with quoted texts by =, !=, <, <=, >, >=, LIKE, BETWEEN, IN or IS
+    NULL, and combines that with AND, OR, NOT and brackets as SQL does. Anything else is refused.
+    One that does not mention ``cc`` takes all causes of a certificate or none.
     """
     return [Rule(CONDITION, text)]
 
@@ -108,7 +108,7 @@ def typed_conditions(catalogue: Catalogue) -> list[tuple[str, str]]:
 
 
 def _is_well_formed(text: str) -> bool:
-    """Whether the text shrinks to one mark when comparisons, and then combinations, become marks."""
+    """Whether the text shrinks to one mark as comparisons and combinations become marks."""
     shape, shrunk = _COMPARISON.subn("@", text)
     while shrunk:
         shape, shrunk = _COMBINATION.subn("@", shape)

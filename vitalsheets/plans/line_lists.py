@@ -100,7 +100,9 @@ def _select(extract: Extract, forms: Sequence[Form], period: Period) -> DataFram
         .join(_reports_by_certificate(extract, forms), "cert_id")
         .withColumn("listings", F.array_compact(F.flatten(F.transform("reports", listings_in))))
         .withColumn("sex", shown_sex())
-        .select("cert_id", "agent", "lpu", *CERTIFICATE_COLUMNS, "dir_place", "listings", "cause_rows")
+        .select(
+            "cert_id", "agent", "lpu", *CERTIFICATE_COLUMNS, "dir_place", "listings", "cause_rows"
+        )
     )
 
 
@@ -132,7 +134,8 @@ def _meeting(form: str, report_id: str, coronary: bool, condition: str) -> Colum
         pick = f"named_struct('op', '{EXACT}', 'lo', kept.mkb, 'hi', string(NULL))"
         picks = f"transform(filter(collect_set(struct(mkb)), cc -> {holds}), kept -> {pick})"
     else:
-        picks = f"array_repeat(cast(NULL AS struct<op: string, lo: string, hi: string>), if({holds}, 1, 0))"
+        all_causes = "cast(NULL AS struct<op: string, lo: string, hi: string>)"
+        picks = f"array_repeat({all_causes}, if({holds}, 1, 0))"
     report = {"form": form, "report_id": report_id, "coronary": coronary}
     fields = [F.lit(value).alias(name) for name, value in report.items()]
     return F.transform(F.expr(picks), lambda pick: F.struct(*fields, pick.alias("pick")))
@@ -148,7 +151,9 @@ def _describe(
         outcomes = outcome_facilities(extract.hosp_history, extract.medcard, names)
         rows = with_person_facts(selected, *facts, _outcomes_where_shown(outcomes))
     else:
-        rows = with_person_facts(selected, *facts).selectExpr("*", "string(NULL) AS outcome_facility")
+        rows = with_person_facts(selected, *facts).selectExpr(
+            "*", "string(NULL) AS outcome_facility"
+        )
     picks = F.array_distinct(F.transform("listings.pick", _name_of))
     return (
         rows.withColumn("picked", F.explode(picks))

@@ -70,7 +70,9 @@ def addresses_at_death(address: DataFrame) -> PersonFact:
 
     def by_joins(rows: DataFrame, spans: DataFrame, persons: Deceased) -> DataFrame:
         apart = (f"if(kind = {kind}, candidate, NULL) AS {n}" for n, kind in _ADDRESS_KINDS.items())
-        winners = persons.covering(spans.selectExpr("*", *apart), dict.fromkeys(_ADDRESS_KINDS, F.max))
+        winners = persons.covering(
+            spans.selectExpr("*", *apart), dict.fromkeys(_ADDRESS_KINDS, F.max)
+        )
         texts = (f"{name}.text AS {name}" for name in _ADDRESS_KINDS)
         return persons.attach(rows, winners.selectExpr("agent", "day", *texts))
 
@@ -100,7 +102,9 @@ def _from_lists(rows: DataFrame, facts: Sequence[PersonFact], persons: Column) -
         fact.records.select("agent", F.struct(*fact.records.drop("agent").columns).alias(name))
         for name, fact in named.items()
     )
-    lists = records.where(persons).groupBy("agent").agg(*(F.collect_list(n).alias(n) for n in named))
+    lists = records.where(persons).groupBy("agent").agg(
+        *(F.collect_list(n).alias(n) for n in named)
+    )
     rows = rows.where(persons).join(lists, "agent", "left")
     for name, fact in named.items():
         rows = fact.from_list(rows, name).drop(name)
@@ -137,7 +141,7 @@ class Deceased:
         return aggregate_covering_spans(self._deaths, spans, ["agent"], measures, by)
 
     def clinics(self, spans: DataFrame) -> DataFrame:
-        """Each ``clinic`` of the ``clinic_spans`` that served on a day of death, and ``since`` when."""
+        """Each ``clinic`` whose spans say that it served on a day of death, and ``since`` when."""
         return self.covering(spans, {"since": F.min}, by=["clinic"])
 
     def attach(self, rows: DataFrame, answers: DataFrame, where: Column | None = None) -> DataFrame:

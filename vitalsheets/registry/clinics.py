@@ -36,7 +36,9 @@ def _count_listed(rows: DataFrame, spans: str) -> DataFrame:
     return (
         rows.withColumn("serving", serving_clinics(spans))
         .withColumn("clinic", F.explode_outer(F.array_distinct("serving")))
-        .withColumn("registrations", F.expr("bigint(array_size(filter(serving, c -> c <=> clinic)))"))
+        .withColumn(
+            "registrations", F.expr("bigint(array_size(filter(serving, c -> c <=> clinic)))")
+        )
         .drop("serving")
     )
 

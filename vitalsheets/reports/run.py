@@ -146,7 +146,8 @@ def mapped_source_reports(
 ) -> DataFrame:
     """Write the forms from a source with its own table and column names, and return their rows.
 
-    The source needs only what these forms read. Anything missing is named before a sheet is written.
+    The source needs only what these forms read. Anything missing is named before a sheet is
+    written.
     """
     period = period or Period.default(run_day)
     extract = open_for_lists(spark, source, forms, period, names)
@@ -161,7 +162,7 @@ def open_for_lists(
     period: Period,
     names: SourceNames | None,
 ) -> Extract:
-    """The extract for some forms. With ``names``, what they read is checked and read under those."""
+    """The extract for some forms. With ``names``, what they need is checked and mapped."""
     extract = Extract(spark, source, period)
     if names is None:
         return extract
@@ -174,7 +175,7 @@ def form_folders(
     output: str | None,
     folders: Mapping[str, str] | None,
 ) -> dict[str, str]:
-    """Each form's folder: the one in ``folders``, or else the subfolder of ``output`` with its name.
+    """Each form's folder: the one in ``folders``, or else its namesake in ``output``.
 
     ``output`` defaults to Spark's warehouse, so that a rerun finds and replaces the earlier sheets.
     """

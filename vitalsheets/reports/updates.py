@@ -168,7 +168,7 @@ def report_revisions(
 
 
 def _entries(extract: Extract) -> DataFrame:
-    """The certificate ``id``, ``entered_at``, ``day`` and ``digest`` of each certificate and cause."""
+    """Of each certificate and cause: the certificate's ``id``, when it came and a ``digest``."""
     tables = extract.cert, extract.death_cause.withColumnRenamed("pid", "id")
     entries = stack(rows.select("id", "entered_at", row_digest(rows)) for rows in tables)
     return entries.withColumn("day", F.to_date("entered_at"))

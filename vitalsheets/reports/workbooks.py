@@ -82,7 +82,9 @@ def report_workbooks(
         ", ".join([worksheet, *(f"{name} long" for name in _FIGURES)]),
     )
     numbers = (F.col(name).cast("int").alias(name) for name in ("sheet_no", "column_count"))
-    return figures.groupBy(*SHEET_KEY, *numbers).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+    return figures.groupBy(*SHEET_KEY, *numbers).agg(
+        *(F.sum(name).alias(name) for name in _FIGURES)
+    )
 
 
 def _worksheet_titles(form: Form) -> list[str]:
@@ -94,7 +96,7 @@ def _worksheet_titles(form: Form) -> list[str]:
 
 
 def _in_volumes(lines: DataFrame, forms: Sequence[Form], worksheet_rows: int) -> DataFrame:
-    """Each volume's rows together and in order. A sheet of a volume opens with a row without number."""
+    """Each volume's rows together and in order. Each sheet opens with an unnumbered row."""
     numbered = as_shown(number_rows(lines, print_order(), SHEET_KEY))
     numbered = numbered.withColumn("volume", F.expr(f"(row_no - 1) DIV {worksheet_rows} + 1"))
     needed = numbered.groupBy("form", "report_id").agg(F.max("volume").alias("volumes"))
@@ -154,7 +156,9 @@ def _measure_books(
     batches: Iterator[pa.RecordBatch], folders: Mapping[str, TaskFolder]
 ) -> Iterator[pa.RecordBatch]:
     for book in (row for batch in batches for row in batch.to_pylist()):
-        with folders[book["form"]].reading(_book_name(book["report_id"], book.pop("volume"))) as file:
+        with folders[book["form"]].reading(
+            _book_name(book["report_id"], book.pop("volume"))
+        ) as file:
             for number, (title, rows) in enumerate(xlsx.read_workbook(file), 1):
                 sheet = {"sheet": title, "sheet_no": number, "column_count": len(next(rows))}
                 yield pa.RecordBatch.from_pylist([book | sheet | _figures(rows)])
@@ -165,5 +169,7 @@ def _figures(rows: Iterator[list[str | int]]) -> dict[str, int]:
     for row in rows:
         numbers = [cell for cell in row if isinstance(cell, int)]
         lengths = [len(cell) for cell in row if isinstance(cell, str)]
-        totals.update(dict(zip(_FIGURES, (1, len(numbers), len(lengths), sum(numbers), sum(lengths)))))
+        totals.update(
+            dict(zip(_FIGURES, (1, len(numbers), len(lengths), sum(numbers), sum(lengths))))
+        )
     return {name: totals[name] for name in _FIGURES}

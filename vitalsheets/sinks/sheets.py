@@ -43,7 +43,9 @@ CSV_FORMAT = {
 _PART = "part-[0-9][0-9][0-9][0-9]*[0-9].csv"
 # An empty file by which a later run knows a sheet's folder as ours, even after an interruption.
 _OWN = "_sheet"
-_PARTS = "form string, report_id string, sheet string, column_count int, file string, row_count long"
+_PARTS = (
+    "form string, report_id string, sheet string, column_count int, file string, row_count long"
+)
 
 
 def write_sheets(
@@ -68,19 +70,23 @@ def write_sheets(
         for mark in folder.names(f"report_id=*/sheet=*/{_OWN}")
     ]
     targets = {form: folder.for_tasks() for form, folder in places.items()}
-    wide, narrow = (F.to_csv(F.struct(*names), CSV_FORMAT) for names in (ALL_COLUMNS, COMMON_COLUMNS))
+    wide, narrow = (
+        F.to_csv(F.struct(*names), CSV_FORMAT) for names in (ALL_COLUMNS, COMMON_COLUMNS)
+    )
     record = F.when(F.col("column_count") == len(ALL_COLUMNS), wide).otherwise(narrow)
     records = lines.select(*SHEET_COLUMNS, F.when(F.col("is_line"), record).alias("record"))
     parts = materialize(
         records.mapInArrow(partial(_write_parts, labels=labels, folders=targets), _PARTS)
     )
     if earlier:
-        _empty_unused_parts(constant_table(spark, earlier, "form string, path string"), parts, targets)
+        _empty_unused_parts(
+            constant_table(spark, earlier, "form string, path string"), parts, targets
+        )
     return parts
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The data rows of the sheets in a folder's manifest. On narrow sheets the last column is null."""
+    """The data rows of the sheets in a folder's manifest. Narrow ones end in a null."""
     types = {name: "int" if name in NUMBER_COLUMNS else "string" for name in ALL_COLUMNS}
     return _read(spark, folder, types, header=True).drop("position")
 

@@ -30,7 +30,7 @@ _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def write_workbook(file: BinaryIO, worksheets: Iterable[Worksheet]) -> None:
-    """Write named worksheets. An integer becomes a number cell, a text stays text, None is blank."""
+    """Write named worksheets. Integers become numbers, texts stay texts, and None is blank."""
     names = []
     with ZipFile(file, "w", ZIP_DEFLATED, compresslevel=1) as book:
         for name, rows in worksheets:

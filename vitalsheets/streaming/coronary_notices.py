@@ -58,8 +58,12 @@ class CoronaryNoticeStream(FeedJob):
 
     def stages(self) -> Iterator[DataStreamWriter]:
         coronary = in_chain() & matches_any(ACUTE_CORONARY, F.col("mkb"))
-        lines = causes(self.feed("death_cause")).where(coronary).select("cert_id", "mkb", "entered_at")
-        certificates = deaths(self.feed("cert")).select("cert_id", "lpu", "date_death", "entered_at")
+        lines = causes(self.feed("death_cause")).where(coronary).select(
+            "cert_id", "mkb", "entered_at"
+        )
+        certificates = deaths(self.feed("cert")).select(
+            "cert_id", "lpu", "date_death", "entered_at"
+        )
         yield stack([lines, certificates]).writeStream.foreachBatch(self._store_events)
         with _shuffle_partitions(self.spark, self._state_partitions):
             matches = self._matches(read_deliveries(self.spark, self._events, _EVENTS))
@@ -70,7 +74,7 @@ class CoronaryNoticeStream(FeedJob):
         self.catch_up()
 
     def catch_up(self) -> None:
-        """Give the notices that late rows are owed. Beside ``keep_running``, call it at intervals."""
+        """Give the notices owed for late rows. Beside ``keep_running``, call it at intervals."""
         if not Folder(self.spark, self._late).names():
             return
         name = f"after-{len(Folder(self.spark, self._events).names())}-batches"
@@ -92,7 +96,8 @@ class CoronaryNoticeStream(FeedJob):
         """Keep each certificate, and the first and the last line of each certificate, code and day.
 
         The time in which a line counts is longer than a day, so if it holds any line of a day it
-        holds one of these two. A delivery's name ends in its latest time, for later batches to read.
+        holds one of these two. A delivery's name ends in its latest time, for later batches to
+        read.
         """
         time = event_time("entered_at")
         with short_lived_tables():
@@ -108,14 +113,20 @@ class CoronaryNoticeStream(FeedJob):
             names = (name.split("-") for name in Folder(self.spark, self._events).names())
             seen = max((int(until) for _, n, _, until in names if int(n) < batch_id), default=0)
             if earliest <= (horizon := seen - self._disorder):
-                deliver(events.where(micros <= horizon).select("cert_id"), self._late, f"batch-{batch_id}")
+                deliver(
+                    events.where(micros <= horizon).select("cert_id"),
+                    self._late,
+                    f"batch-{batch_id}",
+                )
             deliver(events, self._events, f"batch-{batch_id}-until-{latest}")
 
     def _matches(self, events: DataFrame) -> DataFrame:
         """The notices among events, which may be a stream or a table."""
         delay = f"{self._disorder} microseconds"
         certificates = events.where("mkb IS NULL").drop("mkb").withWatermark("time", delay)
-        lines = events.where("mkb IS NOT NULL").selectExpr("cert_id AS pid", "mkb", "time AS line_time")
+        lines = events.where("mkb IS NOT NULL").selectExpr(
+            "cert_id AS pid", "mkb", "time AS line_time"
+        )
         # An interval literal would add whole days by the session's clock, which may change.
         before, after = (F.make_interval(hours=F.lit(n)) for n in (HOURS_BEFORE, HOURS_AFTER))
         in_time = F.col("line_time").between(F.col("time") - before, F.col("time") + after)
