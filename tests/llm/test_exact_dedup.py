@@ -17,7 +17,8 @@ def test_the_corpus_query_equals_its_statement(spark, sample):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample}/documents.parquet").create_view("documents")
         expected = database.sql((files("vitalsheets.llm") / "exact_copies.sql").read_text())
-        assert rows_of(exact_copies(spark, sample), *expected.columns) == Counter(expected.fetchall())
+        found = rows_of(exact_copies(spark, sample), *expected.columns)
+        assert found == Counter(expected.fetchall())
 
 
 @pytest.mark.parametrize("keep, choose", [("smallest", min), ("largest", max)])

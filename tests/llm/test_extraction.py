@@ -45,7 +45,7 @@ def test_the_cut_is_the_best_of_all_labellings(gains, bonds):
         "<div class='cookie-bar'>{noise}</div><div id=content>{story}</div><div id=sideBar>{noise}",
         "<article>{story}<section id=comments><article><p>{noise}<p>{noise}<p>{noise}</section>",
         "<body class=sidebar><div class='page has-sidebar'><div>{links}</div><div>{story}</div>",
-        "<form id=page><div>{links}</div><div>{story}</div><div>© All rights reserved.</div></form>",
+        "<form id=page><div>{links}</div><div>{story}</div><div>© All rights reserved.</form>",
         "<table><tr><td>{links}<td>{story}<tr><td>We use cookies.</table>",
         "<div><div>{story}</div></div><div><div><p>{noise}</div></div><form><p>{noise}</form>",
         "<div class=post>{story}</div><div><article><a href=/c>A teaser</a></article></div>",
@@ -76,9 +76,14 @@ def test_references_are_decoded_once_and_white_space_is_folded():
 def test_odd_rows(spark):
     deep = "<div>" * 5000 + f"<p>{ONE}" * 2000
     pages = [None, "", "<", "<![x <p", f"</p></div>{ONE}", f"<nav>{LINKS}</nav>", deep, deep]
-    rows = table(spark, [(at, None, page) for at, page in enumerate(pages)], "at int, url string, html string")
+    rows = table(
+        spark,
+        [(at, None, page) for at, page in enumerate(pages)],
+        "at int, url string, html string",
+    )
     found = extract_main_text(with_columns_named(rows, "TEXT", "row")).orderBy("at").collect()
-    assert [row.text for row in found[:2] + found[4:]] == ["", "", ONE, ""] + [" ".join([ONE] * 2000)] * 2
+    whole = " ".join([ONE] * 2000)
+    assert [row.text for row in found[:2] + found[4:]] == ["", "", ONE, "", whole, whole]
     assert extract_main_text(rows.limit(0)).collect() == []
 
 

@@ -46,7 +46,9 @@ def test_a_tie_goes_to_the_first_language(spark, model):
 def test_empty_tables(spark, model):
     assert identify_languages(table(spark, [], PAGES), model).collect() == []
     untaught = fit_text_model(table(spark, [], "text string, lang string"))
-    (row,) = identify_languages(table(spark, [(1, "example.de", GERMAN, "de")], PAGES), untaught).collect()
+    (row,) = identify_languages(
+        table(spark, [(1, "example.de", GERMAN, "de")], PAGES), untaught
+    ).collect()
     assert (row.lang, row.confidence) == (None, None)
 
 

@@ -13,7 +13,9 @@ SCHEMA = "doc_id long, source string, text string"
 
 
 def test_targets_are_capped_and_reshared_and_met_on_any_partitioning(spark):
-    sizes = {"B": [1 + at % 19 for at in range(380)], "a": [10] * 10, "é": [5] * 100, None: [6] * 100}
+    sizes = {
+        "B": [1 + at % 19 for at in range(380)], "a": [10] * 10, "é": [5] * 100, None: [6] * 100
+    }
     texts = [(source, "w\t" * size) for source, of_source in sizes.items() for size in of_source]
     rows = [(at, *text) for at, text in enumerate([*texts, ("B", None), ("B", " ")])]
     plan = plan_mix(table(spark, rows, SCHEMA), repeating_weights([1, 2, 3])).collect()

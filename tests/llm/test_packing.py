@@ -58,7 +58,9 @@ def test_sequences_hold_every_id_of_odd_rows(spark):
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     docs = with_columns_named(documents(spark, rows), "length", "ids")
     packed = pack_pieces(cut_pieces(docs, path, 2, 32), 32)
-    sequences = {r.sequence_id: np.frombuffer(r.ids, ID) for r in assemble_sequences(packed).collect()}
+    sequences = {
+        r.sequence_id: np.frombuffer(r.ids, ID) for r in assemble_sequences(packed).collect()
+    }
     pieces = packed.collect()
     assert max(sequence_fills(pieces)) <= 32
 

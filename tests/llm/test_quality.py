@@ -38,7 +38,9 @@ def test_measures_equal_a_plain_count(spark):
 
 def test_failing_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     good = [prose(60, 1), f"{prose(40, 2)} Our privacy policy is beside the point.", '"Is it?"']
-    bad = ["Home | News | Sport", "Read more.", "All rights reserved.", "no end", "OH!! NO!! BUY!!!"]
+    bad = [
+        "Home | News | Sport", "Read more.", "All rights reserved.", "no end", "OH!! NO!! BUY!!!"
+    ]
     texts = ["\n".join(bad[:2] + good + ["", " "] + bad[2:]), "\n".join([prose(12, 3), *bad]), None]
     docs = documents(spark, [*enumerate(texts), (None, texts[0]), (None, texts[0])])
     judged = apply_quality_rules(with_columns_named(docs, "kept", "words", "row", "a.b"))

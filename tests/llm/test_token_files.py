@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests import support
-from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, tokenizer_file, with_columns_named
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    stored_rows,
+    tokenizer_file,
+    with_columns_named,
+)
 from vitalsheets.llm.grammar import Grammar, compress
 from vitalsheets.llm.queries import token_file_contents
 from vitalsheets.llm.token_files import read_token_files, read_token_range, write_token_files
@@ -36,7 +43,9 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, prefix_space):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [e.ids + [7] for e in whole]
 
 
-@given(st.lists(st.sampled_from([[0], [1], [70_000], [0] * 9, [1, 2, 3] * 4]), min_size=1), st.data())
+@given(
+    st.lists(st.sampled_from([[0], [1], [70_000], [0] * 9, [1, 2, 3] * 4]), min_size=1), st.data()
+)
 @settings(deadline=None, database=None)
 def test_any_range_of_a_stored_grammar_expands_to_its_ids(parts, data):
     ids = np.concatenate(parts)
@@ -61,7 +70,9 @@ def test_files_give_back_odd_rows_in_order_and_any_range(spark, tmp_path):
     with support.settings(spark, layout):
         write_token_files(docs, folder, path, 1, shard_tokens=1000)
 
-    whole = Tokenizer.from_file(path).encode_batch([t or "" for _, t in rows], add_special_tokens=False)
+    whole = Tokenizer.from_file(path).encode_batch(
+        [t or "" for _, t in rows], add_special_tokens=False
+    )
     stream = []
     found = read_token_files(spark, folder).orderBy("start").collect()
     for row, (doc_id, _), encoding in zip(found, rows, whole, strict=True):
@@ -78,7 +89,9 @@ def test_the_corpus_query_reads_back_every_document_from_smaller_files(spark, sa
     docs = sorted((row["doc_id"], row["text"]) for row in stored_rows(sample, "documents"))
     whole = tokenizer.encode_batch_fast([text for _, text in docs], add_special_tokens=False)
     found = token_file_contents(spark, sample, str(tmp_path / "tokens")).orderBy("start").collect()
-    assert [row.ids_crc32 for row in found] == [zlib.crc32(np.array(e.ids + [1], ID)) for e in whole]
+    assert [row.ids_crc32 for row in found] == [
+        zlib.crc32(np.array(e.ids + [1], ID)) for e in whole
+    ]
     stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
     assert stored < 1.6 * sum(row.n_tokens for row in found)
 

@@ -6,7 +6,15 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, table, with_columns_named, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    stored_rows,
+    table,
+    with_columns_named,
+    words,
+)
 from vitalsheets.llm import crf
 from vitalsheets.llm.queries import toxicity_scores
 from vitalsheets.llm.token_labels import label_tokens, labelled_sample

@@ -144,4 +144,6 @@ def _first_of_each_digest(entries: Column) -> Column:
         copies = F.aggregate(equal, F.lit(0).cast("long"), lambda total, e: total + e.copies)
         return entries[start].withField("copies", copies)
 
-    return let(starts, lambda at: F.zip_with(at, F.array_append(F.slice(at, 2, size), size), retained))
+    return let(
+        starts, lambda at: F.zip_with(at, F.array_append(F.slice(at, 2, size), size), retained)
+    )

@@ -71,8 +71,8 @@ def extract_main_text(
 
     Adds ``text``, ``declared_language``, ``n_blocks`` and ``n_content_blocks``, in place of any
     columns of these names. Character references are decoded, white space in a block becomes one
-    space, and blocks are joined in page order by one space. ``smoothness`` is the cost, in log-odds,
-    of labelling two neighbouring paragraphs differently.
+    space, and blocks are joined in page order by one space. ``smoothness`` is the cost, in
+    log-odds, of labelling two neighbouring paragraphs differently.
 
     A null or empty page, or one without an article, gives an empty text. Broken markup is read as
     far as it goes, at any length or depth. A block on which the costs tie is dropped. Rows are read
@@ -159,7 +159,7 @@ def _in_furniture(blocks: list[Block], prose: list[float]) -> list[bool]:
 
 
 def _article_marking(free: list[tuple[Block, float]]) -> int:
-    """The firmest marking that covers the title or a good part of the text, and not mere teasers."""
+    """The firmest marking that covers the title or a good part of the text, unlike a teaser."""
     sizes: Counter[int] = Counter()
     for block, size in free:
         sizes[block.box.marking] += size

@@ -32,7 +32,9 @@ class Grammar(NamedTuple):
         """Each part as little-endian integers: 32 bits, or for symbols as few as hold them all."""
         symbol = _symbol_type(len(self.alphabet) + len(self.rules))
         kinds = (ID, symbol, ID, symbol)
-        return {name: part.astype(kind).tobytes() for name, part, kind in zip(self._fields, self, kinds)}
+        return {
+            name: part.astype(kind).tobytes() for name, part, kind in zip(self._fields, self, kinds)
+        }
 
     @classmethod
     def from_bytes(cls, parts: Mapping[str, bytes]) -> Grammar:

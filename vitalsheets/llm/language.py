@@ -36,6 +36,10 @@ SUFFIX_LANGUAGES = {
     "ro": "ro", "ru": "ru", "se": "sv", "tr": "tr", "ua": "uk", "uk": "en", "us": "en", "vn": "vi",
 }
 
+# The host in an address, and the registered domain in a host.
+_HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+?)\.?(?::\d*)?(?:[?#]|/(?!/)|$)"
+_DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)|^[^.]+)$"
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -45,7 +49,7 @@ class TextModel:
     log_probabilities: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> Columns:
-        """Of each text under each language. A byte lies in three trigrams, so each counts a third."""
+        """Of each text under each language. Trigrams overlap, so each counts a third."""
         slots, offsets = _trigrams(texts)
         sums = np.zeros((len(texts), len(self.languages)))
         filled = np.flatnonzero(np.diff(offsets))
@@ -63,7 +67,9 @@ def fit_text_model(docs: DataFrame, unseen_share: float = 0.01) -> TextModel:
     labelled = docs.select("text", "lang").where(F.col("lang") != "")
     counted = map_partitions(labelled, _count_trigrams, "lang string, slot int, count long")
     totals = materialize(counted.groupBy("lang", "slot").agg(F.sum("count").alias("count")))
-    languages = sorted(row.lang for row in totals.select("lang").distinct().take(MOST_LANGUAGES + 1))
+    languages = sorted(
+        row.lang for row in totals.select("lang").distinct().take(MOST_LANGUAGES + 1)
+    )
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"the documents name more than {MOST_LANGUAGES} languages")
     table = totals.toArrow()
@@ -102,8 +108,12 @@ def identify_languages(
     def summed(name: str) -> Column:
         return F.array(*(F.sum(F.col(name)[at]) for at in range(size)))
 
-    hosts = materialize(evidence.groupBy("suffix", "domain", "host").agg(summed("own").alias("of_host")))
-    domains = materialize(hosts.groupBy("suffix", "domain").agg(summed("of_host").alias("of_domain")))
+    hosts = materialize(
+        evidence.groupBy("suffix", "domain", "host").agg(summed("own").alias("of_host"))
+    )
+    domains = materialize(
+        hosts.groupBy("suffix", "domain").agg(summed("of_host").alias("of_domain"))
+    )
     suffixes = domains.groupBy("suffix").agg(summed("of_domain").alias("of_suffix"))
     above = look_up(domains, suffixes, "suffix").drop("suffix")
     levels = look_up(hosts, above, "domain").where("host <> ''").drop("suffix", "domain")
@@ -125,10 +135,14 @@ def identify_languages(
         counts = _others(F.coalesce(level, "own"), F.coalesce(part, "own"))
         prior = _normalised(F.zip_with(counts, prior, lambda n, above: n + smoothing * above))
     mistaken = (1 - trust) / max(size - 1, 1)
-    declared = F.transform(names, lambda n: F.when(n == F.col("declared_lang"), trust).otherwise(mistaken))
+    declared = F.transform(
+        names, lambda n: F.when(n == F.col("declared_lang"), trust).otherwise(mistaken)
+    )
 
     fused = look_up(evidence, levels, "host", "left").withColumn("prior", prior)
-    fused = fused.withColumn("posterior", _normalised(_product(_product("prior", declared), "text")))
+    fused = fused.withColumn(
+        "posterior", _normalised(_product(_product("prior", declared), "text"))
+    )
 
     def likeliest(name: str) -> Column:
         return names[(F.array_position(name, F.array_max(name)) - 1).cast("int")]
@@ -154,8 +168,6 @@ def _evidence(pages: DataFrame, model: TextModel, size: int) -> DataFrame:
         "log_likelihoods array<double>, has_text boolean",
     )
     address = F.lower(F.trim(F.coalesce("url", F.lit(""))))
-    host = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+?)\.?(?::\d*)?(?:[?#]|/(?!/)|$)"
-    domain = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)|^[^.]+)$"
     code = F.regexp_extract(F.lower("declared_language"), r"^\s*([a-z]{2,3})(?![a-z])", 1)
     likelihoods = let(
         F.array_max("log_likelihoods"),
@@ -166,12 +178,15 @@ def _evidence(pages: DataFrame, model: TextModel, size: int) -> DataFrame:
         "page_id",
         "url",
         "has_text",
-        F.regexp_extract(address, host, 1).alias("host"),
+        F.regexp_extract(address, _HOST, 1).alias("host"),
         F.nullif(code, F.lit("")).alias("declared_lang"),
         text.otherwise(F.lit([1 / size] * size)).alias("text"),
         text.otherwise(F.lit([0.0] * size)).alias("own"),
     ).withColumns(
-        {"domain": F.regexp_extract("host", domain, 1), "suffix": F.substring_index("host", ".", -1)}
+        {
+            "domain": F.regexp_extract("host", _DOMAIN, 1),
+            "suffix": F.substring_index("host", ".", -1),
+        }
     )
 
 
@@ -195,7 +210,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The slots of the byte trigrams of lower-cased texts, and their offsets."""
     data, offsets = utf8(pc.utf8_lower(texts))
     wide = data.astype(np.uint32)
-    slots = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(0x9E3779B1) >> (32 - SLOT_BITS)
+    trigrams = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
+    slots = trigrams * np.uint32(0x9E3779B1) >> (32 - SLOT_BITS)
     counts = np.maximum(np.diff(offsets) - 2, 0)
     return slots[ranges(offsets[:-1], counts)], offsets_of(counts)
 

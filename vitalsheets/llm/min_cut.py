@@ -1,4 +1,4 @@
-"""Binary labelling by a minimum cut (Greig, Porteous and Seheult, 1989), through Dinic's max-flow."""
+"""Binary labelling by a minimum cut (Greig, Porteous and Seheult, 1989), with Dinic's flow."""
 
 from __future__ import annotations
 
@@ -34,7 +34,9 @@ def _distances(residual: _Residual, source: int) -> dict[int, int]:
     return levels
 
 
-def _push_blocking_flow(residual: _Residual, levels: dict[int, int], source: int, sink: int) -> None:
+def _push_blocking_flow(
+    residual: _Residual, levels: dict[int, int], source: int, sink: int
+) -> None:
     onward = {
         node: [other for other in residual[node] if levels.get(other) == level + 1]
         for node, level in levels.items()

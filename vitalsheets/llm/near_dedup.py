@@ -160,7 +160,9 @@ def _in_blocks(members: DataFrame, settings: NearDedup) -> DataFrame:
     spread, strays, others = F.xxhash64("node"), F.col("stray_blocks"), F.col("other_blocks")
     block = F.when(F.col("label") == F.col("largest"), strays + F.pmod(spread, others))
     return materialize(
-        look_up(members, mixed, "bucket").withColumn("block", block.otherwise(F.pmod(spread, strays)))
+        look_up(members, mixed, "bucket").withColumn(
+            "block", block.otherwise(F.pmod(spread, strays))
+        )
     )
 
 

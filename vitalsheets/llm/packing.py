@@ -31,7 +31,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     ends in ``end_id``, which is all that a null or empty text gives. Rows with null or equal ids
     each give their own pieces, further columns are ignored, and no rows give no rows.
     """
-    cut = partial(_pieces, tokenizer=read_tokenizer(tokenizer_path), end_id=end_id, capacity=capacity)
+    cut = partial(
+        _pieces, tokenizer=read_tokenizer(tokenizer_path), end_id=end_id, capacity=capacity
+    )
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema)
 
@@ -82,14 +84,16 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence of packed pieces: ``sequence_id``, ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Per sequence: ``sequence_id``, ``ids``, ``doc_ids`` and their ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

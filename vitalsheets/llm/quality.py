@@ -132,7 +132,9 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     cluttered = marks > rules.free_marks + rules.max_mark_share * chars
     return (
         F.when(says(rules.boilerplate_phrases, rules.max_boilerplate_chars, ""), "boilerplate")
-        .when(says(rules.navigation_phrases, rules.max_navigation_chars, r"^\W*") | menu, "navigation")
+        .when(
+            says(rules.navigation_phrases, rules.max_navigation_chars, r"^\W*") | menu, "navigation"
+        )
         .when(~(closed | flowing) | cluttered, "punctuation")
     )
 

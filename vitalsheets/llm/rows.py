@@ -65,7 +65,9 @@ def running_total(
     )
     totals = sliced.groupBy("_group", "_slice").agg(F.sum(amount).alias("total"))
     through = F.sum("total").over(Window.partitionBy("_group").orderBy("_slice"))
-    starts = materialize(totals.select("_group", "_slice", (through - F.col("total")).alias("_start")))
+    starts = materialize(
+        totals.select("_group", "_slice", (through - F.col("total")).alias("_start"))
+    )
     inside = F.sum(amount).over(Window.partitionBy("_slice", "_group").orderBy("position"))
     return sliced.join(broadcast_if_small(starts), ["_slice", "_group"]).select(
         *rows.columns, (F.col("_start") + inside).alias("running_total")

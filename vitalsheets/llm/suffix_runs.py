@@ -1,4 +1,4 @@
-"""Sorted runs of suffixes: front coding for the exchange, and a prefix-aware loser tree to merge."""
+"""Sorted runs of suffixes: front-coded for the exchange, and merged by a loser tree."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from vitalsheets.workspace import ship_library
 
-# The working arrays for a slice are some tens of times its size. A longer text is a slice by itself.
+# A slice's working arrays are some tens of times its size. A longer text is a slice by itself.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
@@ -56,7 +56,7 @@ def map_groups(
 def with_text_columns(
     rows: DataFrame, column: str, function: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
-    """Add what ``function`` makes of the texts in ``column``, in place of columns of those names."""
+    """Add what ``function`` makes of the texts in ``column``, in place of namesakes."""
     layout = _layout(rows.sparkSession, schema)
 
     def run(texts: pa.Array) -> pa.Array:

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +44,9 @@ def write_token_files(
     ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy(
         F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     )
-    make = partial(_shards, tokenizer=read_tokenizer(tokenizer_path), end_id=end_id, size=shard_tokens)
+    make = partial(
+        _shards, tokenizer=read_tokenizer(tokenizer_path), end_id=end_id, size=shard_tokens
+    )
     shards = map_partitions(ordered, make, _SHARD).withColumn("part", F.spark_partition_id())
     shards.write.options(**_ROW_GROUPS).parquet(f"{folder}/shards")
 
@@ -62,7 +63,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The ids from ``start`` to before ``stop``, as a row (``start``, ``ids``) per shard touched."""
+    """The ids from ``start`` to before ``stop``, as a row (``start``, ``ids``) per shard."""
     shards = _placed_shards(spark, folder).withColumns(
         {
             "first": F.greatest(start - F.col("start"), F.lit(0)),
@@ -92,7 +93,9 @@ def _shards(slices: Slices, tokenizer: str, end_id: int, size: int) -> Iterator[
         if not doc_ids:
             return
         stored = compress(np.concatenate(sequences)).to_bytes()
-        shard = dict(start_in_part=start, n_tokens=sum(lengths), doc_ids=doc_ids, doc_lengths=lengths)
+        shard = dict(
+            start_in_part=start, n_tokens=sum(lengths), doc_ids=doc_ids, doc_lengths=lengths
+        )
         yield {name: [value] for name, value in (shard | stored).items()}
         start += sum(lengths)
 

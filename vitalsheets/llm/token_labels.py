@@ -61,7 +61,8 @@ def label_tokens(sample: DataFrame, least_lift: float = 10, least_evidence: floa
     )
     places = offending.groupBy("doc", "start", "toxic").agg(F.collect_set("place").alias("places"))
     flags = F.transform("tokens", lambda _, at: F.array_contains("places", at).eqNullSafe(True))
-    return passages.join(places, ["doc", "start", "toxic"], "left").select("tokens", flags.alias("toxic"))
+    placed = passages.join(places, ["doc", "start", "toxic"], "left")
+    return placed.select("tokens", flags.alias("toxic"))
 
 
 def _toxic_words(tokens: DataFrame, least_lift: float, least_evidence: float) -> DataFrame:

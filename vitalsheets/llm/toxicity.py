@@ -102,14 +102,17 @@ def fit_span_tagger(
 def calibrate(tagger: SpanTagger, docs: DataFrame, max_rows: int = 100_000) -> SpanTagger:
     """Fit the document weights to at most ``max_rows`` labelled ``docs`` (``text``, ``toxic``).
 
-    This is a logistic regression whose prior is the present weights, so few labels move them little.
+    This is a logistic regression whose prior is the present weights, so few labels move them
+    little.
     """
 
     def summarise(texts: pa.Array) -> Columns:
         tokens = split_tokens(texts)
         return {"summary": list(_summaries(tagger.marginals(tokens), tokens.offsets))}
 
-    labelled = with_text_columns(docs.dropna(subset="toxic"), "text", summarise, "summary array<double>")
+    labelled = with_text_columns(
+        docs.dropna(subset="toxic"), "text", summarise, "summary array<double>"
+    )
     rows = labelled.select("summary", "toxic").orderBy(F.xxhash64("summary")).take(max_rows)
     prior = weights = np.array(tagger.document_weights)
     summaries = np.reshape([row.summary for row in rows], (-1, len(prior)))
@@ -130,8 +133,8 @@ def score_toxicity(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.3)
     - ``score``: the probability that the text is toxic, from its tokens' marginals. Their burst
       does not fade with the amount of clean text around a toxic passage;
     - ``predicted``: 1 if the score reaches ``threshold``, else 0;
-    - ``spans``: the runs of tokens whose marginals reach it, as ``begin`` and ``end`` in code points
-      (the end exclusive) with their highest ``probability``.
+    - ``spans``: the runs of tokens whose marginals reach it, as ``begin`` and ``end`` in code
+      points (the end exclusive) with their highest ``probability``.
 
     A null or empty text scores 0. Only the text is read, so repeated rows score alike, no other
     column matters, and no rows give no rows.
@@ -159,7 +162,9 @@ def _score(texts: pa.Array, tagger: SpanTagger, threshold: float) -> Columns:
 
     toxic = chances >= threshold
     continues = toxic & np.roll(toxic, 1) & _follows(tokens.offsets)
-    firsts, lasts = np.flatnonzero(toxic & ~continues), np.flatnonzero(toxic & ~np.roll(continues, -1))
+    firsts, lasts = np.flatnonzero(toxic & ~continues), np.flatnonzero(
+        toxic & ~np.roll(continues, -1)
+    )
     data, offsets = utf8(texts)
     trailing_bytes = np.flatnonzero(data >> 6 == 0b10)
 
@@ -186,10 +191,14 @@ def _summaries(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text: 1, and the logarithms of its burst and of its toxic tokens in every fifty."""
     sizes, before = np.diff(offsets), np.concatenate([[0], np.cumsum(chances)])
     ends = np.minimum(np.arange(len(chances)) + BURST_TOKENS, np.repeat(offsets[1:], sizes))
-    bursts = np.maximum.reduceat(np.append(before[ends] - before[:-1], 0), offsets[:-1]) * (sizes > 0)
+    bursts = np.maximum.reduceat(
+        np.append(before[ends] - before[:-1], 0), offsets[:-1]
+    ) * (sizes > 0)
     densities = np.diff(before[offsets]) / np.maximum(sizes, 1)
     # Rounding hides what the other texts of a slice leave in the last digits of the running sum.
-    return np.column_stack([np.ones(len(sizes)), np.log1p(bursts), np.log1p(50 * densities)]).round(7)
+    return np.column_stack(
+        [np.ones(len(sizes)), np.log1p(bursts), np.log1p(50 * densities)]
+    ).round(7)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
