@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import prose, stored_rows, table, with_columns_named
-from vitalsheets.llm.extraction import content_blocks, extract_main_text
+from vitalsheets.llm.extraction import content_blocks, extract_main_text, fit_block_weights
 from vitalsheets.llm.html_blocks import parse_page
 from vitalsheets.llm.min_cut import best_labels
 from vitalsheets.llm.queries import page_texts
@@ -68,6 +68,21 @@ def test_neighbours_keep_a_block_that_the_classifier_would_drop():
     assert main_text(page) == f"{ONE} See this {TWO}"
 
 
+def test_known_articles_teach_the_classifier_what_it_would_get_wrong(spark):
+    def page(seed):
+        story = [prose(50, seed), prose(40, seed + 100)]
+        links = "".join(f"<li><a href=/{at}>{prose(3, seed + at)}</a>" for at in range(6))
+        return f"<div><p>{story[0]}<p>{story[1]}<ul>{links}</ul></div><nav>{LINKS}</nav>"
+
+    # On this site, the list of sources belongs to the article.
+    def article(seed):
+        return " ".join(block.text for block in parse_page(page(seed))[0][:-2])
+
+    known = [(page(seed), article(seed)) for seed in range(40)] + [(None, "x"), (page(0), None)]
+    weights = fit_block_weights(table(spark, known, "html string, article string"))
+    assert main_text(page(77)) != main_text(page(77), weights=weights) == article(77)
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<article><p> a&amp;lt;b&#233;\n\t<b>c</b>d<br>e &lt;p&gt; </p><pre>f\n  g</pre>"
     assert main_text(page) == "a&lt;bé cd e <p> f g"

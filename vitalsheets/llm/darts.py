@@ -62,9 +62,8 @@ def shingle_sets(texts: pa.Array, width: int, weighting: Weighting = by_count) -
     counts = np.diff(words.offsets)
     padded = offsets_of(np.maximum(counts, width))
     hashes = np.zeros(padded[-1] + width, np.uint64)
-    hashes[ranges(padded[:-1], counts)] = hash_strings(
-        pc.utf8_lower(words.vocabulary)
-    )[words.entries]
+    by_word = hash_strings(pc.utf8_lower(words.vocabulary))
+    hashes[ranges(padded[:-1], counts)] = by_word[words.entries]
     rolled = np.zeros(padded[-1], np.uint64)
     for place in range(width):
         rolled = rolled * GOLDEN + hashes[place : place + padded[-1]]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -20,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vitalsheets.llm.html_blocks import HEADINGS, UNMARKED, Block, Element, parse_page
+from vitalsheets.llm.logistic import fit_weights
 from vitalsheets.llm.min_cut import best_labels
 from vitalsheets.llm.quality import BOILERPLATE_PHRASES, NAVIGATION_PHRASES
-from vitalsheets.llm.tasks import Columns, with_text_columns
+from vitalsheets.llm.tasks import Columns, map_slices, with_text_columns
 
 # Capacities are whole numbers of this many parts of a unit of log-odds, so the flow is exact.
 _PARTS = 100
@@ -47,7 +49,8 @@ class BlockFeatures(NamedTuple):
     in_densest_box: float
 
 
-# Log-odds set by hand, since the pages come without labelled blocks.
+# Log-odds set by hand. Where the articles of some pages are known, ``fit_block_weights`` adjusts
+# them.
 DEFAULT_WEIGHTS = BlockFeatures(
     bias=-3.6,
     length=2.5,
@@ -86,6 +89,17 @@ def extract_main_text(
     )
 
 
+def fit_block_weights(pages: DataFrame, max_blocks: int = 100_000) -> BlockFeatures:
+    """Train the classifier on at most ``max_blocks`` blocks of pages (``html``, ``article``).
+
+    A block is content if its words stand in the page's known article. Rows with a null are left
+    out. The default weights are the prior, and what an empty table gives.
+    """
+    known = pages.select("html", "article").dropna()
+    blocks = map_slices(known, _labelled_blocks, "features array<double>, label boolean, draw long")
+    return BlockFeatures(*fit_weights(blocks, DEFAULT_WEIGHTS, max_blocks))
+
+
 def content_blocks(
     blocks: list[Block], weights: BlockFeatures = DEFAULT_WEIGHTS, smoothness: float = 1.0
 ) -> list[str]:
@@ -107,6 +121,17 @@ def _extract(pages: pa.Array, weights: BlockFeatures, smoothness: float) -> Colu
     }
 
 
+def _labelled_blocks(pages: pa.RecordBatch) -> Columns:
+    examples = {"features": [], "label": [], "draw": []}
+    for page in pages.to_pylist():
+        blocks, _ = parse_page(page["html"])
+        article, first_draw = " ".join(page["article"].split()), zlib.crc32(page["html"].encode())
+        examples["features"] += [list(map(float, block)) for block in _features(blocks)]
+        examples["label"] += [f" {block.text} " in f" {article} " for block in blocks]
+        examples["draw"] += range(first_draw, first_draw + len(blocks))
+    return examples
+
+
 def _bonds(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     """Bonds to the block before, and to the last sibling if something else came between."""
     last_child: dict[Element | None, int] = {}

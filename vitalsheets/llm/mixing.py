@@ -63,6 +63,7 @@ def plan_mix(
             F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
             row_key("text", "source"),
             F.to_json(F.struct("source")).alias("source_key"),
+            F.monotonically_increasing_id().alias("row"),
         )
     )
     totals = materialize(
@@ -74,7 +75,8 @@ def plan_mix(
     lined_up = running_total(
         look_up(sized, targets, "source_key").withColumn("expected", expected),
         "expected",
-        order=["size", F.xxhash64(F.lit(seed), "row_key")],
+        # The row number orders only identical rows, and lets a flood of them be cut into slices.
+        order=["size", F.xxhash64(F.lit(seed), "row_key"), "row"],
         within=["source"],
     )
     reached = F.col("running_total") + F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(PARTS))

@@ -86,17 +86,12 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per sequence: ``sequence_id``, ``ids``, ``doc_ids`` and their ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)
-        .select(
-            "sequence_id",
-            F.aggregate(
-                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+        .withColumn("ids", ids)
+        .selectExpr("sequence_id", "ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
     )
 
 

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from vitalsheets.llm.arrays import owners, ranges
 from vitalsheets.llm.tasks import Columns, map_slices
-from vitalsheets.llm.toxicity import STEM_LETTERS, split_tokens
+from vitalsheets.llm.toxicity import PASSAGE_TOKENS, STEM_LETTERS, split_tokens
 from vitalsheets.operators.frames import stack
 from vitalsheets.operators.joins import broadcast_if_small
 from vitalsheets.workspace import materialize
 
-PASSAGE_TOKENS = 64
 # Of a longer token only this many letters are learnt from, which bounds a passage's size.
 TOKEN_LETTERS = 64
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitalsheets.llm import crf
 from vitalsheets.llm.arrays import Words, offsets_of, split_words, utf8
+from vitalsheets.llm.logistic import fit_weights, probability
 from vitalsheets.llm.tasks import Columns, with_text_columns
 
 # A token is known by itself, by its first letters (which inflected forms share), by its last
@@ -22,6 +23,9 @@ ENDING_LETTERS = 3
 # For each template, the place of the token it reads, from the token it describes.
 _PLACES = (0, 0, *(0 for _ in STEM_LETTERS), 0, -1, 1)
 
+# The tagger learns from passages of at most this many tokens.
+PASSAGE_TOKENS = 64
+
 # A document's *burst* is the most toxic tokens expected among this many consecutive ones.
 BURST_TOKENS = 256
 
@@ -61,17 +65,22 @@ def split_tokens(texts: pa.Array) -> Words:
 
 
 def fit_span_tagger(
-    passages: DataFrame, max_passages: int = 6_000, penalty: float = 0.3, steps: int = 50
+    labelled: DataFrame, max_passages: int = 6_000, penalty: float = 0.3, steps: int = 50
 ) -> SpanTagger:
-    """Fit the CRF to short passages of labelled tokens.
+    """Fit the CRF to sequences of labelled tokens.
 
-    ``passages`` has the arrays ``tokens`` (as ``split_tokens`` makes them) and ``toxic``. At most
-    ``max_passages`` of them, picked by hash, are collected for the fit. Passages that are null,
-    empty or not labelled token for token are left out, and a null label counts as clean.
+    ``labelled`` has the arrays ``tokens`` (as ``split_tokens`` makes them) and ``toxic``. They are
+    cut into passages of ``PASSAGE_TOKENS``, of which at most ``max_passages``, picked by hash, are
+    collected for the fit. Rows that are null, empty or not labelled token for token are left out,
+    and a null label counts as clean.
     """
+    start = F.explode(F.sequence(F.lit(1), F.size("tokens"), F.lit(PASSAGE_TOKENS)))
     sample = (
-        passages.where((F.size("tokens") > 0) & (F.size("tokens") == F.size("toxic")))
-        .select("tokens", "toxic")
+        labelled.where((F.size("tokens") > 0) & (F.size("tokens") == F.size("toxic")))
+        .select("tokens", "toxic", start.alias("start"))
+        .select(
+            *(F.slice(name, "start", PASSAGE_TOKENS).alias(name) for name in ("tokens", "toxic"))
+        )
         .orderBy(F.xxhash64("tokens", "toxic"))
         .limit(max_passages)
         .toArrow()
@@ -100,29 +109,18 @@ def fit_span_tagger(
 
 
 def calibrate(tagger: SpanTagger, docs: DataFrame, max_rows: int = 100_000) -> SpanTagger:
-    """Fit the document weights to at most ``max_rows`` labelled ``docs`` (``text``, ``toxic``).
-
-    This is a logistic regression whose prior is the present weights, so few labels move them
-    little.
-    """
+    """Adjust the document weights to at most ``max_rows`` of ``docs`` (``text``, ``toxic``)."""
 
     def summarise(texts: pa.Array) -> Columns:
         tokens = split_tokens(texts)
-        return {"summary": list(_summaries(tagger.marginals(tokens), tokens.offsets))}
+        return {"features": list(_summaries(tagger.marginals(tokens), tokens.offsets))}
 
-    labelled = with_text_columns(
-        docs.dropna(subset="toxic"), "text", summarise, "summary array<double>"
+    labelled = docs.dropna(subset="toxic").selectExpr(
+        "text", "toxic AS label", "hash(text) AS draw"
     )
-    rows = labelled.select("summary", "toxic").orderBy(F.xxhash64("summary")).take(max_rows)
-    prior = weights = np.array(tagger.document_weights)
-    summaries = np.reshape([row.summary for row in rows], (-1, len(prior)))
-    toxic = np.array([row.toxic for row in rows], float)
-    # Steps against the greatest possible curvature cannot overshoot.
-    step = np.linalg.inv(summaries.T @ summaries / 4 + np.eye(len(prior)))
-    for _ in range(300):
-        slope = summaries.T @ (_logistic(summaries @ weights) - toxic) + weights - prior
-        weights = weights - step @ slope
-    return replace(tagger, document_weights=tuple(weights.tolist()))
+    examples = with_text_columns(labelled, "text", summarise, "features array<double>").drop("text")
+    weights = fit_weights(examples, tagger.document_weights, max_rows)
+    return replace(tagger, document_weights=tuple(weights))
 
 
 def score_toxicity(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.3) -> DataFrame:
@@ -157,14 +155,13 @@ def drop_toxic(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.3) -> D
 def _score(texts: pa.Array, tagger: SpanTagger, threshold: float) -> Columns:
     tokens = split_tokens(texts)
     chances = tagger.marginals(tokens)
-    scores = _logistic(_summaries(chances, tokens.offsets) @ tagger.document_weights)
+    scores = probability(_summaries(chances, tokens.offsets) @ tagger.document_weights)
     scores *= np.diff(tokens.offsets) > 0
 
     toxic = chances >= threshold
     continues = toxic & np.roll(toxic, 1) & _follows(tokens.offsets)
-    firsts, lasts = np.flatnonzero(toxic & ~continues), np.flatnonzero(
-        toxic & ~np.roll(continues, -1)
-    )
+    firsts = np.flatnonzero(toxic & ~continues)
+    lasts = np.flatnonzero(toxic & ~np.roll(continues, -1))
     data, offsets = utf8(texts)
     trailing_bytes = np.flatnonzero(data >> 6 == 0b10)
 
@@ -191,18 +188,12 @@ def _summaries(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text: 1, and the logarithms of its burst and of its toxic tokens in every fifty."""
     sizes, before = np.diff(offsets), np.concatenate([[0], np.cumsum(chances)])
     ends = np.minimum(np.arange(len(chances)) + BURST_TOKENS, np.repeat(offsets[1:], sizes))
-    bursts = np.maximum.reduceat(
-        np.append(before[ends] - before[:-1], 0), offsets[:-1]
-    ) * (sizes > 0)
+    windows = np.append(before[ends] - before[:-1], 0)
+    bursts = np.maximum.reduceat(windows, offsets[:-1]) * (sizes > 0)
     densities = np.diff(before[offsets]) / np.maximum(sizes, 1)
+    summaries = np.column_stack([np.ones(len(sizes)), np.log1p(bursts), np.log1p(50 * densities)])
     # Rounding hides what the other texts of a slice leave in the last digits of the running sum.
-    return np.column_stack(
-        [np.ones(len(sizes)), np.log1p(bursts), np.log1p(50 * densities)]
-    ).round(7)
-
-
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    return summaries.round(7)
 
 
 def _templates(words: pa.Array) -> list[pa.Array]:
