@@ -32,7 +32,7 @@ ARROW_TYPES = {
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 RUN_DAY = date(2024, 12, 16)
-ALL_DAYS = Period.all_days(RUN_DAY)
+ALL_DAYS = Period.recent_days(RUN_DAY)
 
 # The parameters, beside the run day, for which the jobs' SQL statements are written.
 STATED_PARAMETERS = {

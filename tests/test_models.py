@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, cause, certificate, place, rows_of, run_sql
+from tests.support import as_stated, at, cause, certificate, place, rows_of, run_sql
 from vitalsheets.definitions import definition
 from vitalsheets.linkage.probabilistic import probabilistic_person_linkage
 from vitalsheets.models.cause_coder import CauseCoder, cause_code_model
@@ -51,7 +51,7 @@ def test_excess_deaths_equal_a_least_squares_fit(spark, source):
             for week in range(104, 152):
                 values = observed[week], fitted[week], limit[week], observed[week] > limit[week]
                 expected[report_id, first_day + timedelta(weeks=week)] = list(map(float, values))
-    found = weekly_excess_deaths(spark, source).collect()
+    found = as_stated(weekly_excess_deaths, spark, source).collect()
     assert sorted(row[:2] for row in found) == sorted(expected)
     for row in found:
         assert list(map(float, row[2:])) == pytest.approx(expected[row[:2]], abs=1e-9)
@@ -136,7 +136,7 @@ def test_the_coder_is_at_least_as_accurate_as_looking_texts_up(spark, sample):
                 seen[row["disease"]][row["mkb"][:3]] += 1
                 overall[row["mkb"][:3]] += 1
 
-    found = cause_code_model(spark, sample).collect()
+    found = as_stated(cause_code_model, spark, sample).collect()
     assert Counter(row[:2] for row in found) == Counter(
         Counter(row["disease"] for row in new).items()
     )
@@ -154,7 +154,7 @@ def test_a_stored_coder_reads_new_wordings(spark, extract_of, tmp_path):
         ("острый панкреатит", "K85")
     ] * 2 + [("шум", "?")] * 9
     rows = [cause(1, 1, mkb, disease=text, entered_at=at("2023-01-01")) for text, mkb in examples]
-    cause_code_model(spark, extract_of(death_cause=rows), output=str(tmp_path))
+    as_stated(cause_code_model, spark, extract_of(death_cause=rows), output=str(tmp_path))
     expected = {"ПАНКРЕАТИТ, острый (2 ст.)": "K85", "шум": "I21", "...": "I21"}
     texts = constant_table(spark, [(text,) for text in expected], "disease string")
     assert dict(CauseCoder.load(spark, str(tmp_path)).suggest(texts).collect()) == expected
@@ -162,7 +162,7 @@ def test_a_stored_coder_reads_new_wordings(spark, extract_of, tmp_path):
 
 def test_the_coder_suggests_nothing_without_training_rows(spark, extract_of):
     source = extract_of(death_cause=[cause(1, 1, "I21", disease="инфаркт")])
-    assert rows_of(cause_code_model(spark, source)) == Counter([("инфаркт", 1, None)])
+    assert rows_of(as_stated(cause_code_model, spark, source)) == Counter([("инфаркт", 1, None)])
 
 
 def test_a_known_text_is_not_outvoted_by_its_common_words(spark, extract_of):
@@ -170,7 +170,7 @@ def test_a_known_text_is_not_outvoted_by_its_common_words(spark, extract_of):
     examples = [("острый инфаркт миокарда", "I21")] * 200 + [(repeated, "I22")] * 5
     rows = [cause(1, 1, mkb, disease=text, entered_at=at("2023-01-01")) for text, mkb in examples]
     source = extract_of(death_cause=[*rows, cause(2, 1, None, disease=repeated)])
-    assert rows_of(cause_code_model(spark, source)) == Counter([(repeated, 1, "I22")])
+    assert rows_of(as_stated(cause_code_model, spark, source)) == Counter([(repeated, 1, "I22")])
 
 
 def test_linkage_recovers_persons_whose_second_certificate_differs(spark, extract_of):

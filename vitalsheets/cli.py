@@ -133,12 +133,12 @@ def _job(options: Namespace) -> None:
             options.start, options.finish, options.run_day
         ),
         "diagnoses": options.diagnosis,
-        "conditions": dict(options.condition or ()),
+        "conditions": options.condition and dict(options.condition),
         "names": SourceNames(),
         "output": options.output,
         "secret": os.environ.get(SECRET_VARIABLE),
     }
-    taken = {name: value for name, value in offered.items() if value and name in parameters}
+    taken = {name: offered[name] for name in parameters if offered.get(name) is not None}
     for name, option in (("diagnoses", "--diagnosis"), ("conditions", "--condition")):
         if (name in parameters) != bool(offered[name]):
             verb = "needs" if name in parameters else "takes no"

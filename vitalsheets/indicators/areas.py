@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalsheets.codes import REGISTERED_ADDRESS
 from vitalsheets.functions.text import district
 from vitalsheets.operators.graphs import ancestors
-from vitalsheets.periods import RECORDS_BEGIN, Period
+from vitalsheets.periods import Period
 from vitalsheets.plans.deaths import deaths, with_in_hospital
 from vitalsheets.plans.persons import addresses_at_death, is_serving, with_person_facts
 from vitalsheets.sources.extract import Extract
@@ -20,11 +20,12 @@ def clinic_mortality(
     spark: SparkSession,
     source: str,
     *,
-    first_year: int = RECORDS_BEGIN.year,
     run_day: date,
+    first_year: int | None = None,
 ) -> DataFrame:
     """Yearly deaths per thousand persons who were attached to each clinic on 1 January."""
     extract = Extract(spark, source)
+    first_year = first_year or Period.recent_days(run_day).start.year
     years = F.lit(list(range(first_year, run_day.year + 1))).cast("array<int>")
     new_year = F.make_date("report_year", F.lit(1), F.lit(1))
     attached = (

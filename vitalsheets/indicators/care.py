@@ -64,12 +64,12 @@ def survival_after_admission(
 ) -> DataFrame:
     """Kaplan-Meier survival per diagnosis group, in days from a person's first admission for it.
 
-    Admissions count within the period, by default every day on record. Deaths count wherever they
+    Admissions count within the period, by default the recent years. Deaths count wherever they
     took place. Whoever is alive at the period's end is censored then, and anyone recorded as dead
     before admission is left out.
     """
     extract = Extract(spark, source)
-    period = period or Period.all_days(run_day)
+    period = period or Period.recent_days(run_day)
     stays = with_agent(extract.hosp_history.where(period.contains("date_in")), extract.medcard)
     entries = (
         DiagnosisGroups(extract, catalogue)

@@ -58,7 +58,7 @@ def cause_combinations(
     A set is frequent if it stands on ``at_least`` certificates and on one in ``one_in`` of them.
     Certificates with the same categories are handled as one weighted basket. A basket holds at most
     2,600 categories, a letter and two digits each, however many rows its certificates have. As in
-    the Apriori algorithm, only frequent pairs are extended to triples.
+    the Apriori algorithm, only frequent categories are paired, and only frequent pairs extended.
     """
     baskets = checkpoint(_baskets(Extract(spark, source)))
     total = baskets.agg(F.sum("count")).first()[0] or 0
@@ -67,8 +67,11 @@ def cause_combinations(
     def count_frequent(sets: DataFrame, *members: str) -> DataFrame:
         return sets.groupBy(*members).agg(F.sum("count").alias("certificates")).where(frequent)
 
+    singles = count_frequent(baskets.withColumn("a", F.explode("basket")), "a")
+    common = F.array_intersect("basket", singles.agg(F.collect_list("a")).scalar())
     paired = (
-        baskets.withColumn("a", F.explode("basket"))
+        baskets.withColumn("basket", common)
+        .withColumn("a", F.explode("basket"))
         .withColumn("b", F.explode("basket"))
         .where("a < b")
     )
@@ -80,7 +83,6 @@ def cause_combinations(
     )
     sets = pairs.unionByName(count_frequent(extended, "a", "b", "c"), allowMissingColumns=True)
 
-    singles = count_frequent(baskets.withColumn("a", F.explode("basket")), "a")
     entries = F.collect_list(F.struct("a", F.col("certificates") / total))
     shares = singles.agg(F.map_from_entries(entries)).scalar()
     by_chance = shares[F.col("a")] * shares[F.col("b")] * F.coalesce(shares[F.col("c")], F.lit(1))

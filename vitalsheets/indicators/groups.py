@@ -36,10 +36,10 @@ def monthly_group_deaths(
 ) -> DataFrame:
     """Hospital deaths per group and month, with the year to date against the year before.
 
-    Months without deaths are shown too. The period defaults to all completed months on record.
+    Months without deaths are shown too. The period defaults to the recent completed months.
     """
     extract = Extract(spark, source)
-    period = period or Period.all_months(run_day)
+    period = period or Period.recent_months(run_day)
     groups = DiagnosisGroups(extract, catalogue)
     in_hospital = hospital_deaths(deaths(extract.cert, period), extract.death_content)
     counts = (

@@ -13,11 +13,13 @@ from vitalsheets.plans.deaths import deaths
 from vitalsheets.sources.extract import Extract
 
 
-def reporting_delay_triangle(spark: SparkSession, source: str, *, run_day: date) -> DataFrame:
+def reporting_delay_triangle(
+    spark: SparkSession, source: str, *, run_day: date, period: Period | None = None
+) -> DataFrame:
     """How complete each month's deaths were at the end of each later month, up to the run day's."""
     lag = F.greatest(months_apart("date_death", "entered_at"), F.lit(0))
     months = (
-        deaths(Extract(spark, source).cert, Period.all_months(run_day))
+        deaths(Extract(spark, source).cert, period or Period.recent_months(run_day))
         .groupBy(F.trunc(F.to_date("date_death"), "month").alias("month_start"), lag.alias("lag"))
         .count()
         # From here on there is one row per month and lag, whatever the number of deaths.

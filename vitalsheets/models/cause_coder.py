@@ -92,12 +92,16 @@ def cause_code_model(
     spark: SparkSession,
     source: str,
     *,
-    new_since: date = date(2024, 1, 1),
+    run_day: date,
+    new_since: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Learn from causes entered before a day, store the model, and code each wording since."""
+    """Learn from causes entered before a day, store the model, and code each wording since.
+
+    That day, ``new_since``, is by default the first of the run day's year.
+    """
     death_cause = Extract(spark, source).death_cause
-    new = F.col("entered_at") >= midnight(new_since)
+    new = F.col("entered_at") >= midnight(new_since or date(run_day.year, 1, 1))
     folder = output_folder(spark, output, "cause-coder")
     coder = CauseCoder.fit(death_cause.where(~new)).save(folder)
     wordings = death_cause.where(new & F.col("disease").isNotNull()).groupBy("disease")

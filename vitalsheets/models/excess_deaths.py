@@ -26,19 +26,22 @@ def weekly_excess_deaths(
     spark: SparkSession,
     source: str,
     *,
+    run_day: date,
     catalogue: Catalogue | None = None,
-    first_day: date = date(2022, 1, 3),
+    first_day: date | None = None,
     training_weeks: int = 104,
     watched_weeks: int = 48,
 ) -> DataFrame:
     """Fit a weekly baseline per diagnosis group, and flag the later weeks that exceed it.
 
     Every group is fitted by least squares on the same weeks. Each coefficient is therefore the
-    same weighted sum of the weekly counts, and all groups are fitted by one aggregation.
+    same weighted sum of the weekly counts, and all groups are fitted by one aggregation. Weeks
+    count from ``first_day``, by default the first Monday of the recent years.
     """
     if training_weeks <= _TERMS:
         raise ValueError(f"a baseline needs more than {_TERMS} weeks")
     extract = Extract(spark, source)
+    first_day = first_day or date.fromisocalendar(Period.recent_days(run_day).start.year, 1, 1)
     weeks = training_weeks + watched_weeks
     period = Period(first_day, first_day + timedelta(weeks=weeks, days=-1))
     week = (F.datediff("date_death", F.lit(first_day)) / 7).cast("int").alias("week")

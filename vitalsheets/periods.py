@@ -17,8 +17,8 @@ from vitalsheets.functions.dates import midnight
 
 log = logging.getLogger(__name__)
 
-# The first day of death in the register, where multi-year statistics start by default.
-RECORDS_BEGIN = date(2022, 1, 1)
+# Statistics over several years cover this many by default, the last being the run day's.
+RECENT_YEARS = 3
 
 # A typed date is day, month and year of this century, separated by dots or hyphens.
 TYPED_DATE = r"^(0[1-9]|[12][0-9]|3[01])[-.](0[1-9]|1[0-2])[-.](20[0-9]{2})"
@@ -41,14 +41,14 @@ class Period:
         return cls(date(run_day.year, 1, 1), run_day.replace(day=1) - timedelta(days=1))
 
     @classmethod
-    def all_days(cls, run_day: date) -> Period:
-        """Every completed day on record."""
-        return cls(RECORDS_BEGIN, run_day - timedelta(days=1))
+    def recent_days(cls, run_day: date) -> Period:
+        """Every completed day of the recent years."""
+        return cls(date(run_day.year - RECENT_YEARS + 1, 1, 1), run_day - timedelta(days=1))
 
     @classmethod
-    def all_months(cls, run_day: date) -> Period:
-        """Every completed month on record."""
-        return cls(RECORDS_BEGIN, cls.default(run_day).finish)
+    def recent_months(cls, run_day: date) -> Period:
+        """Every completed month of the recent years."""
+        return cls(cls.recent_days(run_day).start, cls.default(run_day).finish)
 
     @classmethod
     def from_texts(cls, start_text: str | None, finish_text: str | None, run_day: date) -> Period:
