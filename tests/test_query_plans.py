@@ -145,7 +145,8 @@ def test_line_lists_scan_the_causes_twice_and_shuffle_little(spark, sample, monk
         lines = line_lists(Extract(spark, sample), STANDARD_FORMS, Period.default(RUN_DAY), RUN_DAY)
         plan = "".join([*plans, lines._jdf.queryExecution().executedPlan().toString()])
     assert plan.count("ReadSchema: struct<pid:bigint,code:int") == 2
-    assert plan.count("Exchange hashpartitioning") <= 16
+    # Two of the shuffles are those of the sampled probes for hot keys.
+    assert plan.count("Exchange hashpartitioning") <= 15 + 2
 
 
 @pytest.mark.parametrize("most_salted", [1, 200], ids=["everyone", "the crowded"])

@@ -93,9 +93,8 @@ def _parser() -> ArgumentParser:
 
 
 def _pull(options: Namespace) -> None:
-    period = Period.from_texts(options.start, options.finish, options.run_day)
     server = Server.from_file(options.servers, options.server)
-    print(extract_period(build_session(), server, period, options.output))
+    print(extract_period(build_session(), server, _period(options), options.output))
 
 
 def _reports(options: Namespace) -> None:
@@ -129,9 +128,7 @@ def _job(options: Namespace) -> None:
         "run_day": options.run_day,
         "start_text": options.start,
         "finish_text": options.finish,
-        "period": typed_period and Period.from_texts(
-            options.start, options.finish, options.run_day
-        ),
+        "period": typed_period and _period(options),
         "diagnoses": options.diagnosis,
         "conditions": options.condition and dict(options.condition),
         "names": SourceNames(),
@@ -159,6 +156,10 @@ def _list_jobs(options: Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _period(options: Namespace) -> Period:
+    return Period.from_texts(options.start, options.finish, options.run_day)
+
+
 def _tables_in(spark: SparkSession, folder: str) -> str:
     """The folder itself or its current snapshot."""
     snapshots = VersionedFolder(spark, folder).history()
