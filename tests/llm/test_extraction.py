@@ -15,7 +15,7 @@ from vitalsheets.llm.min_cut import best_labels
 from vitalsheets.llm.queries import page_texts
 
 ONE, TWO, NOISE = prose(60, 1), prose(50, 2), prose(70, 3)
-STORY = f"<h1>Title</h1><p>{ONE}<p>Yes.<h2>Part</h2><ul><li>item<li>other</ul><p>{TWO}</p>"
+STORY = f"<h1>Title</h1><p>{ONE}<p>Yes.<h2 id=related>Part</h2><ul><li>item<li>other</ul><p>{TWO}"
 STORY_TEXT = f"Title {ONE} Yes. Part item other {TWO}"
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a></ul>"
 

@@ -123,6 +123,9 @@ class _BlockParser(HTMLParser):
                 self._end_block()
                 while self._top.box.tag == "p" or self._top.box.tag in IMPLIED_ENDS.get(tag, ()):
                     self.handle_endtag(self._top.box.tag)
+        if tag in HEADINGS:
+            # A heading's id repeats its text, as in "related-work".
+            values.pop("id", None)
         if tag not in VOID_TAGS:
             self._top = self._element(tag, {} if tag in ("html", "body") else values)
             self._open[tag] += 1
