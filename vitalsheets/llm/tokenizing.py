@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from vitalsheets.llm.arrays import distinct_strings, offsets_of, ranges, utf8
+from vitalsheets.llm.arrays import distinct_strings, offsets_of, ranges, run_offsets, utf8
 
 # Wherever ids are a binary column, they are little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
 CACHED_WORDS = 400_000
 LONGEST_CACHED_WORD = 40
+_WORDS_TOGETHER = 200
 
 # Made-up text with every kind of place at which ``_cut`` cuts.
 _PROBE = "It's 12,345.6 km.\nNext,  line;\n\n  é ж.com (a) b... c!\r\n\td \n e's.'ll .\n"
@@ -59,21 +61,34 @@ class _Encoder:
         words, entries = distinct_strings(data, cuts)
         encoded = self._look_up(words.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID.itemsize
-        ids = np.frombuffer(b"".join(encoded), ID)[ranges(offsets_of(sizes)[entries], sizes[entries])]
+        places = ranges(offsets_of(sizes)[entries], sizes[entries])
+        ids = np.frombuffer(b"".join(encoded), ID)[places]
         return ids, offsets_of(sizes[entries])[np.searchsorted(cuts, offsets)]
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self._known) > CACHED_WORDS:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        encoded = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        fresh = self._tokenizer.encode_batch_fast([words[at] for at in new], add_special_tokens=False)
-        for at, encoding in zip(new, fresh):
-            encoded[at] = np.array(encoding.ids, ID).tobytes()
-            if len(words[at]) <= LONGEST_CACHED_WORD:
-                self._known[words[at]] = encoded[at]
-        return encoded
+        known = list(map(self._known.get, words))
+        new = [word for word, ids in zip(words, known) if ids is None]
+        fresh = dict(self._encode_together(new)) if self._by_word else {}
+        others = [word for word in new if word not in fresh]
+        encodings = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        fresh.update(zip(others, (np.array(each.ids, ID).tobytes() for each in encodings)))
+        self._known.update(item for item in fresh.items() if len(item[0]) <= LONGEST_CACHED_WORD)
+        return [fresh[word] if ids is None else ids for word, ids in zip(words, known)]
+
+    def _encode_together(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Encode plain words many to a text, which costs less than half as much as one by one."""
+        plain = [word for word in words if word[0] == " " and word[1:].isalpha()]
+        for start in range(0, len(plain), _WORDS_TOGETHER):
+            lot = plain[start : start + _WORDS_TOGETHER]
+            encoding = self._tokenizer.encode("".join(lot), add_special_tokens=False)
+            cuts = (run_offsets(np.array(encoding.word_ids)) * ID.itemsize).tolist()
+            # Otherwise the tokenizer has split a word, and the ids cannot be told apart.
+            if len(cuts) == len(lot) + 1:
+                ids = np.array(encoding.ids, ID).tobytes()
+                yield from zip(lot, [ids[begin:end] for begin, end in pairwise(cuts)])
 
     def _splits_wherever_we_cut(self) -> bool:
         """Whether words can be encoded apart. Any other tokenizer is given whole texts."""
