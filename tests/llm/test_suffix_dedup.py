@@ -5,16 +5,24 @@ from collections import Counter
 from itertools import groupby, pairwise
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_columns_named
-from vitalsheets.llm import suffix_runs
+from vitalsheets.llm import suffix_dedup, suffix_runs
 from vitalsheets.llm.suffix_dedup import remove_repeated_passages
 from vitalsheets.llm.suffix_runs import Suffix, decode_run, encode_run, merge_runs
 
 
+@pytest.fixture(autouse=True, scope="module")
+def many_buckets():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(suffix_dedup, "BUCKET_SUFFIXES", range(300, 3000))
+        yield
+
+
 def encoded(runs):
     return [encode_run(Suffix(text.encode(), b"x", -1, 2, 3) for text in run) for run in runs]
 
@@ -79,5 +87,15 @@ def test_texts_of_two_letters(spark, length):
     assert_equals_brute_force(spark, [*enumerate([*texts, "abc"])], length, hot_anchor_count=150)
 
 
+def test_a_bucket_gives_the_same_spans_in_lots_of_any_size(monkeypatch):
+    chance = random.Random(3)
+    texts = [bytes(chance.choices(b"ab", k=10)) for _ in range(300)]
+    suffixes = [Suffix(text[4:], text[:4], doc, 0, 4) for doc, text in enumerate(texts)]
+    bucket = pa.table({"run": [encode_run(suffixes)], "settled": [b""]})
+    at_once = pa.table(suffix_dedup._merge_bucket(bucket, 8))
+    monkeypatch.setattr(suffix_dedup, "LOT_SUFFIXES", 1)
+    assert pa.table(suffix_dedup._merge_bucket(bucket, 8)) == at_once and at_once.num_rows
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

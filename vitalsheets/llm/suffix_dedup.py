@@ -29,13 +29,23 @@ from pyspark.sql import functions as F
 
 from vitalsheets.llm.arrays import GOLDEN, run_offsets, scramble, utf8
 from vitalsheets.llm.rows import look_up, whole_text
-from vitalsheets.llm.suffix_runs import Suffix, common_prefix, decode_run, encode_run, merge_runs
+from vitalsheets.llm.suffix_runs import (
+    Run,
+    Suffix,
+    common_prefix,
+    decode_run,
+    encode_run,
+    merge_runs,
+)
 from vitalsheets.llm.tasks import Columns, Slices, map_groups, map_partitions, map_slices
 from vitalsheets.workspace import materialize
 
-# Tasks sort, and buckets merge, about this many suffixes at a time.
-RUN_SUFFIXES = 50_000
-BUCKET_SUFFIXES = 50_000
+# A task works on a lot of about this many suffixes at a time.
+LOT_SUFFIXES = 50_000
+# The fewer the buckets, the longer the runs and the better they compress. So beyond the number that
+# keeps a cluster busy, buckets grow until they reach the most that a task should hold.
+AMPLE_BUCKETS = 256
+BUCKET_SUFFIXES = range(20_000, 200_000)
 
 _CHUNK_WINDOWS = 1 << 16
 _DOCUMENT = ["doc", "content"]
@@ -48,7 +58,7 @@ _Routed = tuple[int | None, Suffix]
 def remove_repeated_passages(
     docs: DataFrame, length: int = 200, hot_anchor_count: int = 2_000
 ) -> DataFrame:
-    """Remove from ``docs`` (``doc_id``, ``text``) every byte of a window that also starts elsewhere.
+    """Remove from ``docs`` (``doc_id``, ``text``) every byte of a window that occurs twice.
 
     Texts are UTF-8 bytes, and windows do not cross documents. All occurrences go, also the first
     and those within one document, and they may overlap. The windows of an anchor that occurs more
@@ -77,9 +87,9 @@ def remove_repeated_passages(
     )
     repeated = materialize(anchors.groupBy("fingerprint").count().where("count > 1"))
     hot = F.col("count") > hot_anchor_count
-    suffixes = repeated.agg(F.sum(F.col("count") * F.when(hot, length // 8).otherwise(1))).first()[0]
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max((suffixes or 0) // BUCKET_SUFFIXES, 4 * partitions)
+    # A hot anchor gives a suffix per window, less those that its task finds to be copies.
+    expected = F.col("count") * F.when(hot, 1 + length // 8).otherwise(1)
+    buckets = _bucket_count(repeated.agg(F.sum(expected)).first()[0] or 0)
 
     wanted = F.struct("windows", F.when(~hot, F.col("fingerprint")).alias("route"))
     candidates = (
@@ -107,13 +117,23 @@ def remove_repeated_passages(
     )
 
 
+def _bucket_count(suffixes: int) -> int:
+    most, least = suffixes // BUCKET_SUFFIXES.start, suffixes // BUCKET_SUFFIXES.stop
+    return max(least, min(most, AMPLE_BUCKETS)) + 1
+
+
+def _anchor_width(length: int) -> int:
+    """How many bytes of a window, at least, lie from its anchor on."""
+    return max(1, length // 4)
+
+
 def _find_anchors(slices: Slices, length: int) -> Iterator[Columns]:
     """A row for each stretch of windows with one anchor.
 
     ``windows`` packs the start of the first window (high 32 bits), the number of windows (16 bits)
     and the distance from that start to the anchor (16 bits).
     """
-    width = max(1, length // 4)
+    width = _anchor_width(length)
     choices = length - width + 1
     factors = scramble(np.arange(1, width + 1, dtype=np.uint64) * GOLDEN)
     for batch in slices:
@@ -182,7 +202,7 @@ def _single_windows(suffixes: Iterable[Suffix], length: int) -> Iterator[_Routed
 
 def _without_copies(suffixes: Iterator[_Routed]) -> Iterator[tuple[list[_Routed], list[tuple]]]:
     """In bounded lots: one of each set of identical suffixes, and the spans of such sets."""
-    while lot := list(islice(suffixes, RUN_SUFFIXES)):
+    while lot := list(islice(suffixes, LOT_SUFFIXES)):
         alike = defaultdict(list)
         for routed in lot:
             alike[routed[1][:2]].append(routed)
@@ -206,13 +226,25 @@ def _encoded(suffixes: list[_Routed], settled: list[tuple], buckets: int) -> Col
 
 
 def _merge_bucket(bucket: pa.Table, length: int) -> Columns:
-    merged = list(merge_runs([decode_run(run) for run in bucket["run"].drop_null().to_pylist()]))
-    spans = np.frombuffer(b"".join(bucket["settled"].drop_null().to_pylist()), "<i8")
-    spans = spans.reshape(-1, len(_SPAN))
-    if merged:
-        shared, suffixes = zip(*merged)
-        spans = np.concatenate([spans, _repeated_spans(suffixes, np.array(shared), length)])
-    return dict(zip(_SPAN, spans.T))
+    settled = np.frombuffer(b"".join(bucket["settled"].drop_null().to_pylist()), "<i8")
+    spans = [settled.reshape(-1, len(_SPAN))]
+    merged = merge_runs([decode_run(run.as_py()) for run in bucket["run"].drop_null()])
+    for lot in _unrelated_lots(merged, _anchor_width(length)):
+        shared, suffixes = zip(*lot)
+        spans.append(_repeated_spans(suffixes, np.array(shared), length))
+    return dict(zip(_SPAN, np.concatenate(spans).T))
+
+
+def _unrelated_lots(merged: Run, width: int) -> Iterator[list[tuple[int, Suffix]]]:
+    """Cut a run only between suffixes that share too little to have a window in common."""
+    lot = []
+    for entry in merged:
+        if len(lot) >= LOT_SUFFIXES and entry[0] < width:
+            yield lot
+            lot = []
+        lot.append(entry)
+    if lot:
+        yield lot
 
 
 def _repeated_spans(suffixes: tuple[Suffix, ...], shared: np.ndarray, length: int) -> np.ndarray:

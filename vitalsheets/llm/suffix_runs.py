@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-import numpy as np
 import zstandard
 
-_HEADER = np.dtype(
-    [
-        ("shared", "<u2"),
-        ("rest", "<u2"),
-        ("before", "<u2"),
-        ("doc", "<i8"),
-        ("content", "<i8"),
-        ("position", "<i4"),
-    ]
-)
+# Before a suffix's bytes stand the lengths of its shared prefix, its rest and what precedes it, and
+# then its place.
+_HEADER = struct.Struct("<HHHqqi")
 
 
 class Suffix(NamedTuple):
@@ -43,25 +36,23 @@ def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 
 def encode_run(suffixes: Iterable[Suffix]) -> bytes:
     """Sort the suffixes and store of each only what follows the prefix shared with the last."""
-    headers, body, previous = [], [], b""
+    parts, previous = [], b""
     for text, before, *place in sorted(suffixes):
         shared = common_prefix(previous, text)
-        headers.append((shared, len(text) - shared, len(before), *place))
-        body += (text[shared:], before)
+        header = _HEADER.pack(shared, len(text) - shared, len(before), *place)
+        parts += (header, text[shared:], before)
         previous = text
-    head = len(headers).to_bytes(4) + np.array(headers, _HEADER).tobytes()
-    return zstandard.compress(b"".join([head, *body]), 1)
+    return zstandard.compress(b"".join(parts))
 
 
 def decode_run(encoded: bytes) -> Run:
     """The run that ``encode_run`` stored."""
-    raw = zstandard.decompress(encoded)
-    headers = np.frombuffer(raw, _HEADER, count=int.from_bytes(raw[:4]), offset=4)
-    at, text = 4 + headers.nbytes, b""
-    for shared, rest, before, *place in headers.tolist():
-        text = text[:shared] + raw[at : at + rest]
-        yield shared, Suffix(text, raw[at + rest : at + rest + before], *place)
-        at += rest + before
+    raw, end, text = zstandard.decompress(encoded), 0, b""
+    while end < len(raw):
+        shared, rest, before, *place = _HEADER.unpack_from(raw, end)
+        start = end + _HEADER.size
+        text, end = text[:shared] + raw[start : start + rest], start + rest + before
+        yield shared, Suffix(text, raw[start + rest : end], *place)
 
 
 def merge_runs(runs: Sequence[Run]) -> Run:
