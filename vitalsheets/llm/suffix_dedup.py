@@ -95,10 +95,11 @@ def remove_repeated_passages(
     candidates = (
         look_up(anchors, repeated, "fingerprint")
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_set(wanted).alias("anchors"))
+        .agg(F.sort_array(F.collect_set(wanted)).alias("anchors"))
     )
     runs = map_partitions(
-        texts.join(candidates, _DOCUMENT),
+        # In a fixed order, a task that is run again sends every bucket what it sent before.
+        texts.join(candidates, _DOCUMENT).sortWithinPartitions(*_DOCUMENT),
         partial(_sorted_runs, length=length, buckets=buckets),
         "bucket long, run binary, settled binary",
     )
@@ -207,10 +208,11 @@ def _without_copies(suffixes: Iterator[_Routed]) -> Iterator[tuple[list[_Routed]
         for routed in lot:
             alike[routed[1][:2]].append(routed)
         copies = (suffix for group in alike.values() if len(group) > 1 for _, suffix in group)
-        yield (
-            [group[0] for group in alike.values()],
-            [(*doc, at - len(before), at + len(text)) for text, before, *doc, at in copies],
-        )
+        spans = defaultdict(list)
+        for text, before, doc, content, at in copies:
+            spans[doc, content].append((at - len(before), at + len(text)))
+        settled = [(*doc, *span) for doc, of_doc in spans.items() for span in _united(of_doc)]
+        yield [group[0] for group in alike.values()], settled
 
 
 def _encoded(suffixes: list[_Routed], settled: list[tuple], buckets: int) -> Columns:
