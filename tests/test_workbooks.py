@@ -9,7 +9,7 @@ from vitalsheets.plans.catalogues import starting
 from vitalsheets.plans.columns import STANDARD_LABELS
 from vitalsheets.plans.forms import WORKING_AGE_FORM, Form
 from vitalsheets.reports.workbooks import report_workbooks
-from vitalsheets.sinks.xlsx import read_workbook, write_workbook
+from vitalsheets.sinks.xlsx import Worksheet, read_workbook, write_workbook
 
 
 def contents(file):
@@ -20,7 +20,7 @@ def test_any_text_stays_the_same_text_in_a_well_formed_package():
     # The corrupted texts are made up for the test.
     row = [" a ", "=1+1", "007", 'a\r\n\t"<&>', "\x00\x0b", "_x0041_", "_x005F\r", -5, *"z" * 30]
     file = io.BytesIO()
-    write_workbook(file, [("один & два", [row, [None, 0]]), ("empty", [])])
+    write_workbook(file, [Worksheet("один & два", [row, [None, 0]]), Worksheet("empty", [], 10**6)])
     assert contents(file) == {"один & два": [row, [0]], "empty": []}
     with ZipFile(file) as book:
         parts = {name: ElementTree.fromstring(book.read(name)) for name in book.namelist()}
@@ -33,7 +33,9 @@ def test_any_text_stays_the_same_text_in_a_well_formed_package():
     assert addresses[25:27] + addresses[-1:] == ["Z1", "AA1", "B2"]
 
 
-def test_a_long_report_goes_on_in_volumes_that_a_rerun_replaces(spark, extract_of, tmp_path):
+def test_a_long_report_goes_on_in_worksheets_and_volumes_that_a_rerun_replaces(
+    spark, extract_of, tmp_path
+):
     source = extract_of(
         cert=[certificate(number, lpu=number) for number in range(3)],
         death_cause=[cause(number, 1, "I21") for number in range(3)],
@@ -41,12 +43,20 @@ def test_a_long_report_goes_on_in_volumes_that_a_rerun_replaces(spark, extract_o
     )
     form = Form("own", {"heart/acute": starting("I21")}, WORKING_AGE_FORM.sheets)
     run = {"forms": [form], "folders": {"own": str(tmp_path)}}
-    figures = as_stated(report_workbooks, spark, source, worksheet_rows=2, **run)
+    figures = as_stated(
+        report_workbooks, spark, source, worksheet_rows=1, worksheets_per_volume=2, **run
+    )
     assert set(rows_of(figures, "sheet", "row_count")) == {("мужчины", 3), ("женщины", 0)}
     first, second = tmp_path / "heart%2Facute.xlsx", tmp_path / "heart%2Facute (2).xlsx"
     assert contents(first)["женщины"] == [list(STANDARD_LABELS[:30])]
-    leading_cells = [[row[0] for row in contents(book)["мужчины"]] for book in (first, second)]
-    assert leading_cells == [["ЛПУ", "А", "Б"], ["ЛПУ", "N0"]]
+    leading_cells = [
+        {name: [row[0] for row in rows] for name, rows in contents(book).items()}
+        for book in (first, second)
+    ]
+    assert leading_cells == [
+        {"мужчины": ["ЛПУ", "А"], "мужчины (2)": ["ЛПУ", "Б"], "женщины": ["ЛПУ"]},
+        {"мужчины": ["ЛПУ", "N0"], "женщины": ["ЛПУ"]},
+    ]
 
     as_stated(report_workbooks, spark, source, **run)
     assert len(contents(first)["мужчины"]) == 4 and second.read_bytes() == b""

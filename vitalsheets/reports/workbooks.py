@@ -1,7 +1,8 @@
 """The forms as spreadsheet workbooks: one per report, with a worksheet for each of its sheets.
 
-A report too long for one workbook goes on in *volumes*, ``ID (2).xlsx`` and so on, whose worksheets
-continue those of the first. Each volume is written by a task of its own.
+A sheet too long for one worksheet goes on in further ones, ``NAME (2)`` and so on. Beyond a few of
+those, the report goes on in further workbooks or *volumes*, ``ID (2).xlsx`` and so on. That bounds
+what one task has to write.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -50,6 +51,7 @@ def report_workbooks(
     output: str | None = None,
     folders: Mapping[str, str] | None = None,
     worksheet_rows: int = xlsx.MOST_ROWS - 1,
+    worksheets_per_volume: int = 4,
 ) -> DataFrame:
     """Write the forms as workbooks, and count what each worksheet holds when it is read back.
 
@@ -66,8 +68,10 @@ def report_workbooks(
 
     ship_library(spark)
     books = materialize(
-        _in_volumes(lines, forms, worksheet_rows).mapInArrow(
-            partial(_write_books, titles=titles, labels=labels, folders=targets),
+        _in_volumes(lines, forms, worksheet_rows * worksheets_per_volume).mapInArrow(
+            partial(
+                _write_books, titles=titles, labels=labels, folders=targets, size=worksheet_rows
+            ),
             "form string, report_id string, volume long",
         )
     )
@@ -90,15 +94,15 @@ def report_workbooks(
 def _worksheet_titles(form: Form) -> list[str]:
     titles = [sheet.name for sheet in form.sheets] if len(form.sheets) > 1 else [ONLY_WORKSHEET]
     for title in titles:
-        if len(title) > xlsx.LONGEST_NAME or re.search(r"[][:*?/\\]", title):
+        if len(_numbered(title, 99)) > xlsx.LONGEST_NAME or re.search(r"[][:*?/\\]", title):
             raise ValueError(f"{title!r} cannot be the name of a worksheet")
     return titles
 
 
-def _in_volumes(lines: DataFrame, forms: Sequence[Form], worksheet_rows: int) -> DataFrame:
+def _in_volumes(lines: DataFrame, forms: Sequence[Form], volume_rows: int) -> DataFrame:
     """Each volume's rows together and in order. Each sheet opens with an unnumbered row."""
     numbered = as_shown(number_rows(lines, print_order(), SHEET_KEY))
-    numbered = numbered.withColumn("volume", F.expr(f"(row_no - 1) DIV {worksheet_rows} + 1"))
+    numbered = numbered.withColumn("volume", F.expr(f"(row_no - 1) DIV {volume_rows} + 1"))
     needed = numbered.groupBy("form", "report_id").agg(F.max("volume").alias("volumes"))
     openings = (
         stack(form.sheet_table(lines.sparkSession) for form in forms)
@@ -114,16 +118,21 @@ def _in_volumes(lines: DataFrame, forms: Sequence[Form], worksheet_rows: int) ->
     )
     return (
         stack([numbered, openings])
-        .select(*_BOOK, sheet_no.alias("sheet_no"), "column_count", "row_no", *ALL_COLUMNS)
+        .select(
+            *_BOOK, sheet_no.alias("sheet_no"), "column_count", "row_no", "group_size", *ALL_COLUMNS
+        )
         .repartition(*_BOOK)
         .sortWithinPartitions(*_BOOK, "sheet_no", "row_no")
     )
 
 
+def _numbered(name: str, number: int) -> str:
+    return name if number == 1 else f"{name} ({number})"
+
+
 def _book_name(report_id: str, volume: int) -> str:
     # With its brackets escaped, no report's name can be that of another's later volume.
-    stem = file_name(report_id).replace("(", "%28")
-    return f"{stem}.xlsx" if volume == 1 else f"{stem} ({volume}).xlsx"
+    return _numbered(file_name(report_id).replace("(", "%28"), volume) + ".xlsx"
 
 
 def _write_books(
@@ -131,12 +140,17 @@ def _write_books(
     titles: Mapping[str, Sequence[str]],
     labels: Mapping[str, Sequence[str]],
     folders: Mapping[str, TaskFolder],
+    size: int,
 ) -> Iterator[pa.RecordBatch]:
     def worksheets(form: str, rows: Iterator[dict]) -> Iterator[xlsx.Worksheet]:
         for number, sheet in groupby(rows, itemgetter("sheet_no")):
-            width = next(sheet)["column_count"]
-            cells = map(itemgetter(*ALL_COLUMNS[:width]), sheet)
-            yield titles[form][number], chain([labels[form][:width]], cells)
+            title, header = titles[form][number], labels[form][: next(sheet)["column_count"]]
+            cells, page = itemgetter(*ALL_COLUMNS[: len(header)]), 0
+            for page, first in enumerate(sheet, 1):
+                shown = chain([header, cells(first)], map(cells, islice(sheet, size - 1)))
+                yield xlsx.Worksheet(_numbered(title, page), shown, first["group_size"])
+            if not page:
+                yield xlsx.Worksheet(title, [header])
 
     all_rows = (row for batch in batches for row in batch.to_pylist())
     for book, rows in groupby(all_rows, itemgetter(*_BOOK)):
@@ -156,12 +170,15 @@ def _measure_books(
     batches: Iterator[pa.RecordBatch], folders: Mapping[str, TaskFolder]
 ) -> Iterator[pa.RecordBatch]:
     for book in (row for batch in batches for row in batch.to_pylist()):
-        with folders[book["form"]].reading(
-            _book_name(book["report_id"], book.pop("volume"))
-        ) as file:
-            for number, (title, rows) in enumerate(xlsx.read_workbook(file), 1):
-                sheet = {"sheet": title, "sheet_no": number, "column_count": len(next(rows))}
-                yield pa.RecordBatch.from_pylist([book | sheet | _figures(rows)])
+        name, sheets, page = _book_name(book["report_id"], book.pop("volume")), [], 0
+        with folders[book["form"]].reading(name) as file:
+            for title, rows in xlsx.read_workbook(file):
+                page = page + 1 if sheets and title == _numbered(sheets[-1], page + 1) else 1
+                if page == 1:
+                    sheets.append(title)
+                sheet = {"sheet": sheets[-1], "sheet_no": len(sheets)}
+                figures = {"column_count": len(next(rows))} | _figures(rows)
+                yield pa.RecordBatch.from_pylist([book | sheet | figures])
 
 
 def _figures(rows: Iterator[list[str | int]]) -> dict[str, int]:

@@ -5,18 +5,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile
 
 Cell = str | int | None
-Worksheet = tuple[str, Iterable[Sequence[Cell]]]
 
 # The format's limits.
 MOST_ROWS = 1_048_576
 LONGEST_NAME = 31
 
+# A worksheet of more rows may pass 2 GB. That takes the ZIP64 format, which old programs lack.
+_ROWS_FOR_ZIP64 = 100_000
+
 # The format's namespaces and content types.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _DOCUMENT = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -29,13 +31,22 @@ _UNWRITABLE = re.compile("[\x00-\x08\x0b-\x1f
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
+class Worksheet(NamedTuple):
+    """Named rows, and roughly how many there are."""
+
+    name: str
+    rows: Iterable[Sequence[Cell]]
+    expected_rows: int = 0
+
+
 def write_workbook(file: BinaryIO, worksheets: Iterable[Worksheet]) -> None:
     """Write named worksheets. Integers become numbers, texts stay texts, and None is blank."""
     names = []
     with ZipFile(file, "w", ZIP_DEFLATED, compresslevel=1) as book:
-        for name, rows in worksheets:
+        for name, rows, expected_rows in worksheets:
             names.append(name)
-            with book.open(f"xl/worksheets/sheet{len(names)}.xml", "w") as part:
+            path = f"xl/worksheets/sheet{len(names)}.xml"
+            with book.open(path, "w", force_zip64=expected_rows > _ROWS_FOR_ZIP64) as part:
                 part.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
                 for number, row in enumerate(rows, 1):
                     cells = "".join(_cell(f"{_letters(at)}{number}", v) for at, v in enumerate(row))
