@@ -39,7 +39,7 @@ def fit(
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, coupling = parameters[:-1], _bounded(parameters[-1])
-        scores = _bounded(weights[features].sum(axis=0))
+        scores = _bounded(sum(weights[template] for template in features))
         single, paired, log_partition = _forward_backward(scores, coupling, follows)
         value = log_partition - scores[tags].sum() - coupling * both
         slope = np.append(by_feature(single - tags), paired.sum() - both)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitalsheets.llm import crf
 from vitalsheets.llm.arrays import Words, offsets_of, split_words, utf8
 from vitalsheets.llm.logistic import fit_weights, probability
-from vitalsheets.llm.tasks import Columns, with_text_columns
+from vitalsheets.llm.tasks import Columns, map_groups, with_text_columns
 
 # A token is known by itself, by its first letters (which inflected forms share), by its last
 # letters and by its neighbours.
@@ -70,9 +70,9 @@ def fit_span_tagger(
     """Fit the CRF to sequences of labelled tokens.
 
     ``labelled`` has the arrays ``tokens`` (as ``split_tokens`` makes them) and ``toxic``. They are
-    cut into passages of ``PASSAGE_TOKENS``, of which at most ``max_passages``, picked by hash, are
-    collected for the fit. Rows that are null, empty or not labelled token for token are left out,
-    and a null label counts as clean.
+    cut into passages of ``PASSAGE_TOKENS``, of which at most ``max_passages``, picked by hash, go
+    to the one task that fits. Rows that are null, empty or not labelled token for token are left
+    out, and a null label counts as clean.
     """
     start = F.explode(F.sequence(F.lit(1), F.size("tokens"), F.lit(PASSAGE_TOKENS)))
     sample = (
@@ -83,28 +83,14 @@ def fit_span_tagger(
         )
         .orderBy(F.xxhash64("tokens", "toxic"))
         .limit(max_passages)
-        .toArrow()
     )
-    tags = pc.list_flatten(sample["toxic"]).fill_null(False).to_numpy()
-    if not tags.any():
-        return SpanTagger((), (), 0.0)
-    tokens = pc.list_flatten(sample["tokens"]).fill_null("").combine_chunks().dictionary_encode()
-    follows = _follows(offsets_of(pc.list_value_length(sample["tokens"]).to_numpy()))
-    coded = [read.dictionary_encode() for read in _templates(tokens.dictionary)]
-    firsts = offsets_of([len(template.dictionary) for template in coded]) + 1
-    features = np.stack(
-        [
-            _at_place(template.indices.take(tokens.indices).to_numpy() + first, place, follows)
-            for template, first, place in zip(coded, firsts, _PLACES)
-        ]
-    )
-    fitted, coupling = crf.fit(features, tags, follows, penalty, steps)
-    weights = np.split(np.pad(fitted, (0, firsts[-1] - len(fitted))), firsts[:-1])[1:]
-    telling = [np.abs(part) > _NEGLIGIBLE_WEIGHT for part in weights]
+    fit = partial(_fit, penalty=penalty, steps=steps)
+    schema = "values array<string>, weights array<double>, coupling double"
+    fitted = map_groups(sample.withColumn("whole", F.lit(0)), ["whole"], fit, schema).collect()
     return SpanTagger(
-        tuple(template.dictionary.filter(kept) for template, kept in zip(coded, telling)),
-        tuple(part[kept] for part, kept in zip(weights, telling)),
-        coupling,
+        tuple(pa.array(template.values, pa.large_string()) for template in fitted),
+        tuple(np.array(template.weights) for template in fitted),
+        fitted[0].coupling if fitted else 0.0,
     )
 
 
@@ -152,6 +138,31 @@ def drop_toxic(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.3) -> D
     return scored.where("predicted = 0").select("doc.*")
 
 
+def _fit(sample: pa.Table, penalty: float, steps: int) -> Columns:
+    """A row per template, or none if no token is toxic."""
+    tags = pc.list_flatten(sample["toxic"]).fill_null(False).to_numpy()
+    if not tags.any():
+        return {"values": [], "weights": [], "coupling": []}
+    tokens = pc.list_flatten(sample["tokens"]).fill_null("").combine_chunks().dictionary_encode()
+    follows = _follows(offsets_of(pc.list_value_length(sample["tokens"]).to_numpy()))
+    coded = [read.dictionary_encode() for read in _templates(tokens.dictionary)]
+    firsts = (offsets_of([len(template.dictionary) for template in coded]) + 1).tolist()
+    features = [
+        _at_place(template.indices.take(tokens.indices).to_numpy() + first, place, follows)
+        for template, first, place in zip(coded, firsts, _PLACES)
+    ]
+    fitted, coupling = crf.fit(np.array(features, np.intp), tags, follows, penalty, steps)
+    weights = np.split(np.pad(fitted, (0, firsts[-1] - len(fitted))), firsts[:-1])[1:]
+    telling = [np.abs(part) > _NEGLIGIBLE_WEIGHT for part in weights]
+    return {
+        "values": [
+            codes.dictionary.filter(kept).to_pylist() for codes, kept in zip(coded, telling)
+        ],
+        "weights": [part[kept] for part, kept in zip(weights, telling)],
+        "coupling": [coupling] * len(coded),
+    }
+
+
 def _score(texts: pa.Array, tagger: SpanTagger, threshold: float) -> Columns:
     tokens = split_tokens(texts)
     chances = tagger.marginals(tokens)
