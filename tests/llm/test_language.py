@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.llm.support import table, with_columns_named
+from tests.llm.support import stored_rows, table, with_columns_named
 from vitalsheets.llm.language import fit_text_model, identify_languages
-from vitalsheets.llm.queries import page_languages
+from vitalsheets.llm.queries import languages
 
 PAGES = "page_id long, url string, text string, declared_language string"
 ENGLISH, GERMAN = "the weather is with those who think ", "über die straße zog ein schöner zug "
@@ -61,7 +61,10 @@ def test_held_out_documents_are_identified_by_their_text(spark, sample):
     assert sum(row.lang == row.page_id for row in found) / len(found) > 0.97
 
 
-def test_the_corpus_query_mostly_confirms_what_pages_declare(spark, sample):
-    found = page_languages(spark, sample).collect()
-    assert len(found) == spark.read.parquet(f"{sample}/pages.parquet").count()
-    assert sum(row.lang == row.declared_lang for row in found) / len(found) > 0.95
+def test_the_corpus_query_mostly_confirms_what_pages_and_documents_state(spark, sample):
+    found = languages(spark, sample).collect()
+    pages = [row.lang == row.declared_lang for row in found if row.page_id is not None]
+    stated = {row["doc_id"]: row["lang"] for row in stored_rows(sample, "documents")}
+    docs = [row.lang == stated[row.doc_id] for row in found if row.page_id is None]
+    assert (len(pages), len(docs)) == (len(stored_rows(sample, "pages")), len(stated))
+    assert min(sum(right) / len(right) for right in (pages, docs)) > 0.95

@@ -11,7 +11,7 @@ host speaks for itself and an unknown one inherits from its domain or suffix.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,17 +83,18 @@ def fit_text_model(docs: DataFrame, unseen_share: float = 0.01) -> TextModel:
 def identify_languages(
     pages: DataFrame,
     model: TextModel,
+    ids: Sequence[str] = ("page_id",),
     smoothing: float = 4.0,
     suffix_odds: float = 20.0,
     suffix_languages: Mapping[str, str] = SUFFIX_LANGUAGES,
 ) -> DataFrame:
-    """Name the language of each row (``page_id``, ``url``, ``text``, ``declared_language``).
+    """Name the language of each row (its ``ids``, ``url``, ``text``, ``declared_language``).
 
     At each level of the address, the level above counts as ``smoothing`` pages. A country suffix
     multiplies the odds of its language by ``suffix_odds`` before any page is counted. No page, host
     or domain is counted towards its own prior.
 
-    Returns, per input row: ``page_id``, ``url``, ``host``, ``lang``, its posterior ``confidence``,
+    Returns, per input row: its ``ids``, ``host``, ``lang``, its posterior ``confidence``,
     and what single witnesses say: ``text_lang``, ``declared_lang`` and ``address_lang``. Evidence
     that is missing (a null or empty text, an unreadable address, a declaration that the model does
     not know) is left out, and the rest decides. Ties go to the first language by name. A model
@@ -103,7 +104,7 @@ def identify_languages(
     # A null stands in for the languages of an empty model, so that no array is empty.
     names = F.lit(list(model.languages) or [None]).cast("array<string>")
     size = max(len(model.languages), 1)
-    evidence = materialize(_evidence(pages, model, size))
+    evidence = materialize(_evidence(pages, ids, model, size))
 
     def summed(name: str) -> Column:
         return F.array(*(F.sum(F.col(name)[at]) for at in range(size)))
@@ -148,8 +149,7 @@ def identify_languages(
         return names[(F.array_position(name, F.array_max(name)) - 1).cast("int")]
 
     return fused.select(
-        "page_id",
-        "url",
+        *ids,
         F.nullif("host", F.lit("")).alias("host"),
         likeliest("posterior").alias("lang"),
         F.when(F.lit(bool(model.languages)), F.array_max("posterior")).alias("confidence"),
@@ -159,10 +159,10 @@ def identify_languages(
     )
 
 
-def _evidence(pages: DataFrame, model: TextModel, size: int) -> DataFrame:
+def _evidence(pages: DataFrame, ids: Sequence[str], model: TextModel, size: int) -> DataFrame:
     """Each page's address, declaration, ``text`` likelihoods, and ``own`` share in the counts."""
     scored = with_text_columns(
-        pages.select("page_id", "url", "text", "declared_language"),
+        pages.select(*ids, "url", "text", "declared_language"),
         "text",
         model.log_likelihoods,
         "log_likelihoods array<double>, has_text boolean",
@@ -175,8 +175,7 @@ def _evidence(pages: DataFrame, model: TextModel, size: int) -> DataFrame:
     )
     text = F.when(F.col("has_text") & bool(model.languages), _normalised(likelihoods))
     return scored.select(
-        "page_id",
-        "url",
+        *ids,
         "has_text",
         F.regexp_extract(address, _HOST, 1).alias("host"),
         F.nullif(code, F.lit("")).alias("declared_lang"),

@@ -18,6 +18,7 @@ from vitalsheets.llm.suffix_dedup import remove_repeated_passages
 from vitalsheets.llm.token_files import read_token_files, write_token_files
 from vitalsheets.llm.token_labels import label_tokens, labelled_sample
 from vitalsheets.llm.toxicity import SpanTagger, calibrate, fit_span_tagger, score_toxicity
+from vitalsheets.operators.frames import stack
 from vitalsheets.workspace import materialize, output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -83,10 +84,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_copies(read_table(spark, folder, "documents")).drop("row_key")
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of each page, with a text model counted from the documents."""
-    model = fit_text_model(read_table(spark, folder, "documents"))
-    return identify_languages(extract_main_text(read_table(spark, folder, "pages")), model)
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each page (``page_id``) and of each document (``doc_id``).
+
+    The text model is counted from the documents' stated languages. A document has no markup, and
+    its source stands in for a host.
+    """
+    docs = read_table(spark, folder, "documents")
+    pages = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    texts = stack([pages, docs.selectExpr("doc_id", "source AS url", "text")])
+    return identify_languages(texts, fit_text_model(docs), ids=("doc_id", "page_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
