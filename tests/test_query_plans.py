@@ -154,6 +154,7 @@ def test_lookups_agree_when_hot_keys_are_salted(spark, odd, monkeypatch, most_sa
     forced = {"UNSPLIT_BYTES": 0, "HOT_ROWS": 30, "MEASURED_SHARE": 1.0, "SALTS": 4}
     for name, value in {**forced, "MOST_SALTED_KEYS": most_salted}.items():
         monkeypatch.setattr(joins, name, value)
+    monkeypatch.setattr(line_lists_module, "MEASURED_SHARE", 1.0)
     monkeypatch.setattr(persons, "MOST_SALTED_KEYS", most_salted)
     for job in (hospital_reports, clinic_at_death):
         assert_same_rows(as_stated(job, spark, odd).collect(), run_sql(odd, definition(job))[1])

@@ -36,13 +36,13 @@ def shown_causes(death_cause: DataFrame) -> DataFrame:
     return causes(death_cause).where(F.col("code").isin(*SHOWN_LINES))
 
 
-def pivot_causes(rows: DataFrame, *keys: str) -> DataFrame:
-    """Turn each group's cause rows into the cause columns.
+def pivot_causes(rows: DataFrame, *keys: str, **others: Column) -> DataFrame:
+    """Turn each group's cause rows into the cause columns, and any ``others`` aggregates.
 
     Where a line was entered in several versions, each field takes its own greatest text.
     """
     maxima = (F.expr(f"max({cell}) AS {name}") for name, cell in CAUSE_CELLS.items())
-    return rows.groupBy(*keys).agg(*maxima)
+    return rows.groupBy(*keys).agg(*maxima, *(other.alias(name) for name, other in others.items()))
 
 
 def underlying_codes(death_cause: DataFrame) -> DataFrame:

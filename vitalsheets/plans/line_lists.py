@@ -1,6 +1,6 @@
 """The line lists of any number of forms, reports and sheets, made in one pass.
 
-1. *Selection* reads only short columns and settles which certificates stand on some sheet.
+1. *Selection* reads only short columns and finds the certificates that some sheet asks for.
 2. *Description* fetches the long texts, addresses, clinics and outcomes for those alone, once per
    certificate. Each of these tables is reduced before it is joined, so rows multiply only where a
    list really shows several.
@@ -22,7 +22,7 @@ from vitalsheets.codes import CHAIN_LINES
 from vitalsheets.functions.dates import day_text
 from vitalsheets.functions.logic import any_of
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import counted_hot_keys, skew_join
+from vitalsheets.operators.joins import MEASURED_SHARE, counted_hot_keys, skew_join
 from vitalsheets.operators.rules import EXACT, match_rules, satisfies
 from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import LINE, speaks_of_shown_cause
@@ -112,17 +112,18 @@ def _reports_by_certificate(extract: Extract, forms: Sequence[Form]) -> DataFram
     rules = stack(form.rules(extract.spark) for form in forms).withColumn("pick", pick)
     counts = F.col("form").isNotNull() & (in_chain() | F.col("pick").isNotNull())
     by_rules = F.collect_set(F.when(counts, F.struct("form", "report_id", "coronary", "pick")))
-    by_conditions = (_meeting(form.name, *typed) for form in forms for typed in form.conditions())
+    by_conditions = [_meeting(form.name, *typed) for form in forms for typed in form.conditions()]
+    # A sample of all causes rides along, which tells the hot certificates without another scan.
     return (
         match_rules(causes(extract.death_cause), rules, "left")
+        .withColumn("sampled", F.rand(seed=0) < MEASURED_SHARE)
+        .where(counts | F.col("sampled") | bool(by_conditions))
         .groupBy("cert_id")
         .agg(
             F.concat(by_rules, *by_conditions).alias("reports"),
-            F.bool_or(in_chain()).alias("has_chain"),
-            F.count("*").alias("cause_rows"),
+            (F.count_if("sampled") / MEASURED_SHARE).alias("cause_rows"),
         )
-        # Even a rule with line scope lists only certificates that have a chain of causes.
-        .where("has_chain AND size(reports) > 0")
+        .where("size(reports) > 0")
     )
 
 
@@ -157,7 +158,7 @@ def _describe(
     picks = F.array_distinct(F.transform("listings.pick", _name_of))
     return (
         rows.withColumn("picked", F.explode(picks))
-        .join(_picked_causes(extract.death_cause, selected), ["cert_id", "picked"], "left")
+        .join(_picked_causes(extract.death_cause, selected), ["cert_id", "picked"])
         .join(names, "lpu", "left")
     )
 
@@ -181,8 +182,12 @@ def _picked_causes(death_cause: DataFrame, selected: DataFrame) -> DataFrame:
     wanted = selected.selectExpr("cert_id", "explode(listings.pick) AS pick").distinct()
     shown = pick.isNull() | satisfies(F.col("mkb"), pick)
     hot = counted_hot_keys(selected, "cert_id", "cause_rows")
-    picked = skew_join(shown_causes(death_cause), wanted, ["cert_id"], where=shown, hot=hot)
-    return pivot_causes(picked.withColumn("picked", _name_of(pick)), "cert_id", "picked")
+    picked = skew_join(shown_causes(death_cause), wanted, ["cert_id"], hot=hot).withColumns(
+        {"picked": _name_of(pick), "in_chain": in_chain(), "code": F.when(shown, F.col("code"))}
+    )
+    # Even a rule with line scope lists only certificates that have a chain of causes.
+    pivoted = pivot_causes(picked, "cert_id", "picked", has_chain=F.bool_or("in_chain"))
+    return pivoted.where("has_chain")
 
 
 def _name_of(pick: Column) -> Column:
