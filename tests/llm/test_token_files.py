@@ -22,6 +22,7 @@ from vitalsheets.llm.grammar import Grammar, compress
 from vitalsheets.llm.queries import token_file_contents
 from vitalsheets.llm.token_files import read_token_files, read_token_range, write_token_files
 from vitalsheets.llm.tokenizing import ID, encode
+from vitalsheets.llm.word_cache import WordCache
 
 FRAGMENTS = [*"aZ1.,'<! \n\t\r\0éΣİж漢́ \u0085 🙂", "  ", "'s", "<|endoftext|>", " the"]
 
@@ -55,6 +56,17 @@ def test_any_range_of_a_stored_grammar_expands_to_its_ids(parts, data):
     assert grammar.expand(start, stop).tolist() == ids[start:stop].tolist()
 
 
+@given(st.lists(st.lists(st.sampled_from(["a", "a\0", "\0" * 24, "é" * 12, "é" * 13, "b"]))))
+@settings(deadline=None, database=None)
+def test_a_crowded_cache_forgets_words_but_never_confuses_them(batches):
+    cache = WordCache(slots=2, most_ids=40)
+    for batch in batches:
+        words = pa.array(batch, pa.string())
+        for word, start, size in zip(batch, *cache.find(words)):
+            assert size == -1 or cache.ids[start : start + size].tolist() == list(map(ord, word))
+        cache.add(words, [*map(ord, "".join(batch))], np.array([*map(len, batch)], int))
+
+
 @pytest.mark.parametrize("unit", [[5], list(range(100))])
 def test_repetition_collapses_into_nested_rules(unit):
     grammar = compress(np.resize(unit, 100_000))

@@ -1,24 +1,23 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once per worker."""
+"""Token ids from a ``tokenizers`` file, whose work on a word each worker remembers."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections import Counter
 from functools import lru_cache
-from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from vitalsheets.llm.arrays import distinct_strings, offsets_of, ranges, run_offsets, utf8
+from vitalsheets.llm.arrays import distinct_strings, offsets_of, ranges, utf8
+from vitalsheets.llm.word_cache import WordCache
 
 # Wherever ids are a binary column, they are little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-CACHED_WORDS = 400_000
-LONGEST_CACHED_WORD = 40
 _WORDS_TOGETHER = 200
 
 # Made-up text with every kind of place at which ``_cut`` cuts.
@@ -53,42 +52,42 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._splits_wherever_we_cut()
-        self._known: dict[str, bytes] = {}
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8(texts)
         cuts = _cut(data, offsets) if self._by_word else np.unique(offsets)
         words, entries = distinct_strings(data, cuts)
-        encoded = self._look_up(words.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID.itemsize
-        places = ranges(offsets_of(sizes)[entries], sizes[entries])
-        ids = np.frombuffer(b"".join(encoded), ID)[places]
+        starts, sizes = self._cache.find(words)
+        new = np.flatnonzero(sizes < 0)
+        plain = np.array(pc.match_substring_regex(words.take(new), r"^ \pL+$")) & self._by_word
+        for chosen, together in ((new[plain], True), (new[~plain], False)):
+            ids, sizes[chosen] = self._encode_new(words.take(chosen), together)
+            starts[chosen] = self._cache.add(words.take(chosen), ids, sizes[chosen])
+        ids = self._cache.ids[ranges(starts[entries], sizes[entries])]
         return ids, offsets_of(sizes[entries])[np.searchsorted(cuts, offsets)]
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        known = list(map(self._known.get, words))
-        new = [word for word, ids in zip(words, known) if ids is None]
-        fresh = dict(self._encode_together(new)) if self._by_word else {}
-        others = [word for word in new if word not in fresh]
-        encodings = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        fresh.update(zip(others, (np.array(each.ids, ID).tobytes() for each in encodings)))
-        self._known.update(item for item in fresh.items() if len(item[0]) <= LONGEST_CACHED_WORD)
-        return [fresh[word] if ids is None else ids for word, ids in zip(words, known)]
-
-    def _encode_together(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Encode plain words many to a text, which costs less than half as much as one by one."""
-        plain = [word for word in words if word[0] == " " and word[1:].isalpha()]
-        for start in range(0, len(plain), _WORDS_TOGETHER):
-            lot = plain[start : start + _WORDS_TOGETHER]
-            encoding = self._tokenizer.encode("".join(lot), add_special_tokens=False)
-            cuts = (run_offsets(np.array(encoding.word_ids)) * ID.itemsize).tolist()
-            # Otherwise the tokenizer has split a word, and the ids cannot be told apart.
-            if len(cuts) == len(lot) + 1:
-                ids = np.array(encoding.ids, ID).tobytes()
-                yield from zip(lot, [ids[begin:end] for begin, end in pairwise(cuts)])
+    def _encode_new(self, words: pa.Array, together: bool) -> tuple[np.ndarray, list[int]]:
+        """All ids, and each word's number of them."""
+        ids, sizes, texts = [], [], words.to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(texts), _WORDS_TOGETHER):
+            lot = texts[start : start + _WORDS_TOGETHER]
+            more_ids, more_sizes = self._as_one_text(lot) if together else self._one_by_one(lot)
+            ids += more_ids
+            sizes += more_sizes
+        return np.array(ids, ID), sizes
+
+    def _as_one_text(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """This costs half as much, but tells the words' ids apart only if no word is split."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        sizes = Counter(encoding.word_ids)
+        if list(sizes) != list(range(len(words))):
+            return self._one_by_one(words)
+        return encoding.ids, list(sizes.values())
+
+    def _one_by_one(self, words: list[str]) -> tuple[list[int], list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [token for each in encodings for token in each.ids], list(map(len, encodings))
 
     def _splits_wherever_we_cut(self) -> bool:
         """Whether words can be encoded apart. Any other tokenizer is given whole texts."""
