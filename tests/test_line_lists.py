@@ -258,3 +258,14 @@ def test_unusable_forms_are_refused(change):
 def test_unusable_rules_are_refused(fields):
     with pytest.raises(ValueError):
         Rule(*fields)
+
+
+def test_a_condition_keeps_most_of_very_many_codes_without_pairing_them(spark, extract_of):
+    lines = [cause(1, 5, f"Z{number}") for number in range(3000)]
+    lines += [cause(1, 1, "I21"), cause(1, 2, None, disease="uncoded"), cause(1, 3, "Z")]
+    text = "cc.mkb IS NULL OR cc.mkb LIKE 'Z_%' AND cc.mkb != 'Z999'"
+    source = extract_of(cert=[certificate(1)], death_cause=lines)
+    (row,) = diagnosis_line_list(
+        spark, source, diagnoses=condition(text), run_day=RUN_DAY
+    ).collect()
+    assert (row.mkb_1, row.disease_2, row.mkb_3, row.mkb_5) == (None, "uncoded", None, "Z998")

@@ -11,6 +11,8 @@ from vitalsheets.operators.joins import hot_keys, is_small, skew_join
 
 EXACT, PREFIX, RANGE = "exact", "prefix", "range"
 
+_LISTED = "listed"
+_WITH_NULLS = {"ignoreNullFields": "false"}
 _NON_ASCII = 128
 _SECOND_CHARACTER_CLASSES = 12
 
@@ -45,12 +47,19 @@ def satisfies(code: Column, rule: Column) -> Column:
     """Whether a code satisfies a single rule, given as a struct of ``op``, ``lo`` and ``hi``."""
     op, lo, hi = rule["op"], rule["lo"], rule["hi"]
     return (
-        F.when(op == EXACT, code.eqNullSafe(lo))
+        F.when(op == EXACT, code == lo)
         .when(op == PREFIX, code.startswith(lo))
         .when(op == RANGE, (code >= lo) & (code < hi))
+        .when(op == _LISTED, lo.contains(F.to_json(F.struct(code.alias("mkb")), _WITH_NULLS)))
     )
 
 
+def listed_rule(codes: Column) -> Column:
+    """A rule for ``satisfies`` that takes the codes, null too, in an array of ``mkb`` structs."""
+    listed, no_bound = F.to_json(codes, _WITH_NULLS), F.lit(None).cast("string")
+    return F.struct(F.lit(_LISTED).alias("op"), listed.alias("lo"), no_bound.alias("hi"))
+
+
 def _index(rules: DataFrame, label: Sequence[str]) -> DataFrame:
     """Each rule as a half-open interval of UTF-8 bytes, once for every bucket it reaches."""
     op, lo, hi = F.col("op"), F.col("lo"), F.col("hi")

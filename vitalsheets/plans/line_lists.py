@@ -7,7 +7,7 @@
 3. *Distribution* copies each described row to its sheets and merges the rows that look the same.
 
 A *listing* puts a certificate on one sheet. Its *pick* says which causes that sheet shows: null for
-all of them, or else the rule with line scope that they must satisfy.
+all of them, or else a rule that they must satisfy.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from vitalsheets.functions.dates import day_text
 from vitalsheets.functions.logic import any_of
 from vitalsheets.operators.frames import stack
 from vitalsheets.operators.joins import MEASURED_SHARE, counted_hot_keys, skew_join
-from vitalsheets.operators.rules import EXACT, match_rules, satisfies
+from vitalsheets.operators.rules import listed_rule, match_rules, satisfies
 from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import LINE, speaks_of_shown_cause
 from vitalsheets.plans.causes import causes, in_chain, pivot_causes, shown_causes
@@ -128,18 +128,22 @@ def _reports_by_certificate(extract: Extract, forms: Sequence[Form]) -> DataFram
 
 
 def _meeting(form: str, report_id: str, coronary: bool, condition: str) -> Column:
-    """An aggregate of a certificate's causes: its entries for a report with a typed condition."""
+    """An aggregate of a certificate's causes: its entry, if any, for a typed condition."""
+    codes = "sort_array(collect_set(struct(mkb)))"
     chain = f"collect_set(if(code IN {CHAIN_LINES}, struct(mkb), NULL))"
     holds = f"exists({chain}, cc1 -> {condition})"
-    if speaks_of_shown_cause(condition):
-        pick = f"named_struct('op', '{EXACT}', 'lo', kept.mkb, 'hi', string(NULL))"
-        picks = f"transform(filter(collect_set(struct(mkb)), cc -> {holds}), kept -> {pick})"
-    else:
-        all_causes = "cast(NULL AS struct<op: string, lo: string, hi: string>)"
-        picks = f"array_repeat({all_causes}, if({holds}, 1, 0))"
+    by_code = speaks_of_shown_cause(condition)
+    kept = F.expr(
+        f"filter({codes}, cc -> {holds})" if by_code else f"if({holds}, {codes}, array())"
+    )
     report = {"form": form, "report_id": report_id, "coronary": coronary}
     fields = [F.lit(value).alias(name) for name, value in report.items()]
-    return F.transform(F.expr(picks), lambda pick: F.struct(*fields, pick.alias("pick")))
+
+    def entry(some: Column) -> Column:
+        pick = F.when(F.size(some) < F.size(F.expr(codes)), listed_rule(some))
+        return F.struct(*fields, pick.alias("pick"))
+
+    return F.transform(F.filter(F.array(kept), lambda some: F.size(some) > 0), entry)
 
 
 def _describe(
@@ -180,10 +184,11 @@ def _picked_causes(death_cause: DataFrame, selected: DataFrame) -> DataFrame:
     """The cause columns for each selected certificate and each pick of its listings."""
     pick = F.col("pick")
     wanted = selected.selectExpr("cert_id", "explode(listings.pick) AS pick").distinct()
+    wanted = wanted.withColumn("picked", _name_of(pick))
     shown = pick.isNull() | satisfies(F.col("mkb"), pick)
     hot = counted_hot_keys(selected, "cert_id", "cause_rows")
     picked = skew_join(shown_causes(death_cause), wanted, ["cert_id"], hot=hot).withColumns(
-        {"picked": _name_of(pick), "in_chain": in_chain(), "code": F.when(shown, F.col("code"))}
+        {"in_chain": in_chain(), "code": F.when(shown, F.col("code"))}
     )
     # Even a rule with line scope lists only certificates that have a chain of causes.
     pivoted = pivot_causes(picked, "cert_id", "picked", has_chain=F.bool_or("in_chain"))
@@ -191,8 +196,8 @@ def _picked_causes(death_cause: DataFrame, selected: DataFrame) -> DataFrame:
 
 
 def _name_of(pick: Column) -> Column:
-    """A pick as text that is never null, to group and join by."""
-    return F.coalesce(F.to_json(pick), F.lit(""))
+    """A pick as a short text that is never null, to group and join by."""
+    return F.coalesce(F.md5(F.to_json(pick)), F.lit(""))
 
 
 def _distribute(described: DataFrame) -> DataFrame:
