@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from itertools import product
 
 import pytest
@@ -88,6 +89,35 @@ def test_references_are_decoded_once_and_white_space_is_folded():
     assert main_text(page) == "a&lt;bé cd e <p> f g"
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("""a <B title="x > y" alt='>'>b</B> 1 < 2 <3""", "a b 1 < 2 <3"),
+        ("a<!-->b<!-- <p> -->c<![if x]>d<?x y?>e", "abcde"),
+        ("a<script>if (b<c) '<!--'</SCRIPT >b<textarea></article></textarea>c", "abc"),
+        ("a<script src='x'/>b<svg/>c<span hidden id=/x/>d</span>e", "abce"),
+        ("a&#" + "9" * 5000 + ";b", "a\ufffdb"),
+    ],
+    ids=["brackets", "comments", "raw text", "closing slashes", "overlong reference"],
+)
+def test_markup_is_told_from_text(markup, text):
+    assert main_text(f"<article><p>{ONE} {markup}</article>") == f"{ONE} {text}"
+
+
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", "</", "<?", "<a b='", '<a b="c', "<style>"])
+def test_a_flood_of_unclosed_markup_is_read_in_one_pass(unclosed):
+    began = time.process_time()
+    assert main_text(f"<article><p>{ONE}" + unclosed * 100_000) == ONE
+    assert time.process_time() - began < 5
+
+
+@given(st.lists(st.sampled_from([*"<>/=\"' !-&#;a", "<p", "</p", "<h1>", "<article", "<nav>"])))
+@settings(deadline=None, database=None)
+def test_any_markup_gives_a_folded_text(parts):
+    text = main_text("".join(parts))
+    assert text == " ".join(text.split())
+
+
 def test_odd_rows(spark):
     deep = "<div>" * 5000 + f"<p>{ONE}" * 2000
     pages = [None, "", "<", "<![x <p", f"</p></div>{ONE}", f"<nav>{LINKS}</nav>", deep, deep]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+
+from vitalsheets.llm.html_tags import EndTag, StartTag, read_markup
 
 
 def _names(text: str) -> frozenset[str]:
@@ -91,16 +92,20 @@ class Block:
 
 def parse_page(html: str) -> tuple[list[Block], str | None]:
     """The blocks of a page in order, and the language that it declares. Any markup is accepted."""
-    parser = _BlockParser()
-    # Browsers read a marked section as a comment; some versions of the parser refuse it.
-    parser.feed(html.replace("<![", "<!_["))
-    parser.close()
-    return parser.blocks, parser.language
+    page = _Page()
+    for part in read_markup(html):
+        if isinstance(part, StartTag):
+            page.start(*part)
+        elif isinstance(part, EndTag):
+            page.end(part.name)
+        else:
+            page.add_text(part)
+    page.close()
+    return page.blocks, page.language
 
 
-class _BlockParser(HTMLParser):
+class _Page:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.language: str | None = None
         self._top = Element("")
@@ -109,20 +114,19 @@ class _BlockParser(HTMLParser):
         self._pieces: list[tuple[str, Element]] = []
         self._shallowest = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        values = {name: value or "" for name, value in attrs}
+    def start(self, tag: str, values: dict[str, str]) -> None:
         if tag == "html":
             self.language = self.language or values.get("lang") or values.get("xml:lang")
         elif tag == "meta" and values.get("http-equiv", "").lower() == "content-language":
             self.language = self.language or values.get("content")
         elif tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in BLOCK_TAGS:
             # An unseen inline element, such as a button, hides its blocks from the text around it.
             if self._top.box.unseen or not self._top.unseen:
                 self._end_block()
                 while self._top.box.tag == "p" or self._top.box.tag in IMPLIED_ENDS.get(tag, ()):
-                    self.handle_endtag(self._top.box.tag)
+                    self.end(self._top.box.tag)
         if tag in HEADINGS:
             # A heading's id repeats its text, as in "related-work".
             values.pop("id", None)
@@ -130,19 +134,18 @@ class _BlockParser(HTMLParser):
             self._top = self._element(tag, {} if tag in ("html", "body") else values)
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._open[tag]:
             while self._close_top().tag != tag:
                 pass
         elif tag in ("p", "br"):
-            self.handle_data(" ")
+            self.add_text(" ")
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._top.unseen:
             self._pieces.append((data, self._top))
 
     def close(self) -> None:
-        super().close()
         while self._top.parent:
             self._close_top()
         self._end_block()
