@@ -51,12 +51,37 @@ def test_the_cut_is_the_best_of_all_labellings(gains, bonds):
         "<div><div>{story}</div></div><div><div><p>{noise}</div></div><form><p>{noise}</form>",
         "<div class=post>{story}</div><div><article><a href=/c>A teaser</a></article></div>",
         "<article>{story}<p hidden>{noise}<script>'</p>'</script><!-- {noise} --></article>",
+        "<article class='post comments-open'>{story}</article><footer><p>{noise}<p>{noise}",
+        "<article>{story}</article><section><article>{noise}</article><article>{noise}</article>",
+        "<article>{story}<section><article><p>{noise}</article></section></article>",
+        "<main>{story}<h3>3 Comments</h3><h4>Ann says:</h4><p>{noise}<p>{noise}<p>{noise}</main>",
+        "<article>{story}<h3>Related articles</h3>{links}</article>",
+        "<article>{story}<div itemprop=comment>{noise}</div><p>Advertisement</article>",
+        "<article>{story}<p aria-label=Advertisement>{noise}<p aria-hidden=true>{noise}</article>",
+        "<div id=main><div id=header><h1>Site</h1>{links}</div><div>{story}</div></div>",
+        "<div class=comment><h1>Wow</h1><p>{noise}</div><article>{story}</article>",
+        "<nav>{links}<article>{story}</article>",
     ],
 )
 def test_the_article_is_found_in_any_layout(layout):
     assert main_text(layout.format(story=STORY, links=LINKS, noise=NOISE)) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>Title</h1><article><p>{ONE}<p>{TWO}</article></article>",
+        f"<main><article><p>{ONE}</article><article><p>{TWO}</article></main>",
+        f"<article><h1>Title</h1><section><h1>Part</h1><p>{ONE}</section></article>",
+        f"<article aria-label='The social side of it'><h1>Comments</h1><p>{ONE}</article>",
+        f"<article><h1>Title</h1><h2>Comments on the law</h2><p>{ONE}</article>",
+    ],
+    ids=["nested body", "two parts", "titled section", "telling title", "telling heading"],
+)
+def test_an_article_that_only_resembles_its_surroundings_stays_whole(page):
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
 def test_an_advert_and_a_byline_inside_the_article_go():
     head = "<header><h1>Title</h1><p>By A. Writer</header>"
     page = f"<article>{head}<p>{ONE}<div class=ad>{NOISE}</div><p>{TWO}</article>"

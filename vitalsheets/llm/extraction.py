@@ -20,7 +20,15 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitalsheets.llm.html_blocks import HEADINGS, UNMARKED, Block, Element, parse_page
+from vitalsheets.llm.html_blocks import (
+    ARTICLE,
+    HEADINGS,
+    MAIN,
+    UNMARKED,
+    Block,
+    Element,
+    parse_page,
+)
 from vitalsheets.llm.logistic import fit_weights
 from vitalsheets.llm.min_cut import best_labels
 from vitalsheets.llm.quality import BOILERPLATE_PHRASES, NAVIGATION_PHRASES
@@ -30,6 +38,26 @@ from vitalsheets.llm.tasks import Columns, map_slices, with_text_columns
 _PARTS = 100
 _NOTICE = re.compile("|".join(map(re.escape, BOILERPLATE_PHRASES + NAVIGATION_PHRASES)))
 _LONGEST_NOTICE = 300
+# An element counts as this many times its text if it holds a title.
+_TITLE_BONUS = 4
+
+# Whole headings, in lower case and without counts, under which follows what is not the article.
+APPENDIX_HEADINGS = (
+    "comment",
+    "comments",
+    "reader comments",
+    "leave a comment",
+    "leave a reply",
+    "kommentare",
+    "commentaires",
+    "comentarios",
+    "related articles",
+    "related posts",
+    "related stories",
+    "you may also like",
+)
+# Whole lines that label an advert.
+ADVERT_LABELS = ("advertisement", "sponsored", "anzeige", "publicité", "publicidad")
 
 
 class BlockFeatures(NamedTuple):
@@ -43,6 +71,10 @@ class BlockFeatures(NamedTuple):
     is_linked_item: float
     reads_as_notice: float
     in_furniture: float
+    in_appendix: float
+    in_other_article: float
+    is_advert_label: float
+    is_site_title: float
     is_byline: float
     in_marked_article: float
     beside_marked_article: float
@@ -60,6 +92,10 @@ DEFAULT_WEIGHTS = BlockFeatures(
     is_linked_item=-2.5,
     reads_as_notice=-2.5,
     in_furniture=-16.0,
+    in_appendix=-12.0,
+    in_other_article=-12.0,
+    is_advert_label=-9.0,
+    is_site_title=-9.0,
     is_byline=-7.0,
     in_marked_article=4.0,
     beside_marked_article=-4.0,
@@ -146,9 +182,14 @@ def _bonds(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
 
 def _features(blocks: list[Block]) -> Iterator[BlockFeatures]:
     prose = [len(block.text) * (1 - block.link_share) for block in blocks]
-    furnished = _in_furniture(blocks, prose)
-    free = [(b, size) for b, size, taken in zip(blocks, prose, furnished) if size and not taken]
+    furnished, appendix = _in_furniture(blocks, prose), list(_in_appendix(blocks))
+    free = [
+        (block, size)
+        for block, size, *taken in zip(blocks, prose, furnished, appendix)
+        if size and not any(taken)
+    ]
     marking, densest = _article_marking(free), _densest_box(free)
+    others, site_titles = _other_articles(free), _site_titles(blocks, densest)
     for at, block in enumerate(blocks):
         text, box = block.text, block.box
         yield BlockFeatures(
@@ -160,6 +201,10 @@ def _features(blocks: list[Block]) -> Iterator[BlockFeatures]:
             is_linked_item=box.tag == "li" and block.link_share > 0.8,
             reads_as_notice=len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower())),
             in_furniture=furnished[at],
+            in_appendix=appendix[at],
+            in_other_article=box.article in others,
+            is_advert_label=box.tag != "h1" and text.lower() in ADVERT_LABELS,
+            is_site_title=at in site_titles,
             is_byline=box.in_header and box.tag not in HEADINGS,
             in_marked_article=UNMARKED < marking <= box.marking,
             beside_marked_article=box.marking < marking and box.tag != "h1",
@@ -171,18 +216,58 @@ def _in_furniture(blocks: list[Block], prose: list[float]) -> list[bool]:
     """Whether each block lies in furniture. A form or a layout box around the article is none."""
     text_before = [0, *accumulate(prose)]
     titles_before = [0, *accumulate(block.box.tag == "h1" for block in blocks)]
+    marked_before = [0, *accumulate(b.box.tag == "h1" and b.box.marking >= MAIN for b in blocks)]
 
     def wraps_article(element: Element) -> bool:
         first, end = element.first_block, element.end_block
         share = (text_before[end] - text_before[first]) / max(text_before[-1], 1)
+        has_only_marked_title = 0 < marked_before[end] - marked_before[first] == marked_before[-1]
+        if element.tag in ("article", "main") and has_only_marked_title:
+            return True
         if element.tag in ("aside", "footer", "header", "nav") or element.in_header:
-            return False
+            # Such an element holds the article only if it was never closed.
+            return has_only_marked_title and share > 0.9
         titled = titles_before[end] > titles_before[first]
         return share > 0.5 and titled or share > 0.9 and element.tag == "form" and end - first > 3
 
     return [bool(block.furniture) and not wraps_article(block.furniture) for block in blocks]
 
 
+def _in_appendix(blocks: list[Block]) -> Iterator[bool]:
+    """From a heading such as "3 Comments" to the end of its box, or to a heading as high."""
+    end, rank = 0, ""
+    for at, block in enumerate(blocks):
+        box = block.box
+        if box.tag in HEADINGS and (at >= end or box.tag <= rank):
+            heading = block.text.lower().strip("0123456789 :()")
+            opens = box.tag != "h1" and heading in APPENDIX_HEADINGS
+            end, rank = box.parent.box.end_block if opens else 0, box.tag
+        yield at < end
+
+
+def _other_articles(free: list[tuple[Block, float]]) -> set[Element]:
+    """The ``article`` elements in or beside the page's titled one: its comments and teasers."""
+    sizes: Counter[Element] = Counter()
+    for block, size in free:
+        if block.box.article:
+            sizes[block.box.article] += size
+    titled = {block.box.article for block, _ in free if block.box.tag == "h1"}
+    own = _weightiest(sizes, titled)
+    others = set(sizes) if own in titled else set()
+    while own:
+        others.discard(own)
+        own = own.parent.article
+    return others
+
+
+def _site_titles(blocks: list[Block], densest: range) -> set[int]:
+    """The titles outside any article, if the main text has one of its own."""
+    titles = [at for at, block in enumerate(blocks) if block.box.tag == "h1"]
+    if not any(at in densest for at in titles):
+        return set()
+    return {at for at in titles if at not in densest and blocks[at].box.marking < ARTICLE}
+
+
 def _article_marking(free: list[tuple[Block, float]]) -> int:
     """The firmest marking that covers the title or a good part of the text, unlike a teaser."""
     sizes: Counter[int] = Counter()
@@ -207,5 +292,9 @@ def _densest_box(free: list[tuple[Block, float]]) -> range:
             sizes[holder.parent.box] += 0.6 * size
         if box.tag == "h1":
             titled.add(holder)
-    best = max(sizes, key=lambda box: sizes[box] * (4 if box in titled else 1), default=None)
+    best = _weightiest(sizes, titled)
     return range(best.first_block, best.end_block) if best else range(0)
+
+
+def _weightiest(sizes: Counter[Element], titled: set[Element]) -> Element | None:
+    return max(sizes, key=lambda e: sizes[e] * (_TITLE_BONUS if e in titled else 1), default=None)

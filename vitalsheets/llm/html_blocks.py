@@ -66,6 +66,7 @@ class Element:
     parent: Element | None = None
     box: Element | None = None
     furniture: Element | None = None
+    article: Element | None = None
     depth: int = 0
     marking: int = UNMARKED
     unseen: bool = False
@@ -104,6 +105,15 @@ def parse_page(html: str) -> tuple[list[Block], str | None]:
     return page.blocks, page.language
 
 
+def _naming_words(values: dict[str, str]) -> set[str]:
+    """The words by which attributes name an element. A longer label is a title, not a name."""
+    names = [values.get(attribute, "") for attribute in ("class", "id", "itemprop")]
+    if len(label := values.get("aria-label", "").split()) <= 2:
+        names += label
+    named = _DESCRIPTIVE_CLASS.sub("", " ".join(names))
+    return {word.lower() for word in _CLASS_WORD.findall(named)}
+
+
 class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
@@ -153,8 +163,7 @@ class _Page:
 
     def _element(self, tag: str, values: dict[str, str]) -> Element:
         parent, role = self._top, values.get("role", "").lower()
-        named = _DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {values.get('id', '')}")
-        words = {word.lower() for word in _CLASS_WORD.findall(named)}
+        words = _naming_words(values) if values else set()
         style = values.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
         if tag == "article" or values.get("itemprop") == "articleBody":
@@ -177,7 +186,9 @@ class _Page:
         furnishes = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS
         # The header of an article holds its title; any other is the site's.
         furnishes = furnishes or (header and element.marking == UNMARKED)
+        furnishes = furnishes or (tag in BLOCK_TAGS and values.get("aria-hidden") == "true")
         element.box = element if tag in BLOCK_TAGS else parent.box
+        element.article = element if tag == "article" else parent.article
         element.furniture = element if furnishes else parent.furniture
         return element
 
