@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import table, with_columns_named
 from tests.support import rows_of, settings
@@ -43,6 +44,22 @@ def test_rows_come_out_unchanged_as_often_as_planned(spark):
     assert rows_of(mixed, "doc_id", "text") == {(1, "a b"): 6, (None, "c"): 3}
 
 
+def test_rows_that_differ_only_in_a_further_column_are_each_taken(spark):
+    rows = [(None, "s", "a b", lang) for lang in ("de", "en", None)]
+    docs = table(spark, rows, f"{SCHEMA}, lang string").selectExpr("*", "map('k', lang) AS `a.b`")
+    mixed = mix_sources(docs, fixed_weights({"s": 1}), share=2)
+    assert rows_of(mixed, "lang") == {("de",): 2, ("en",): 2, (None,): 2}
+
+
+def test_a_flood_of_one_row_is_written_out_by_many_tasks(spark):
+    docs = spark.range(20_100).selectExpr("least(id, 1) AS doc_id", "'s' AS source", "'a' AS text")
+    mixed = mix_sources(docs, fixed_weights({"s": 1}), share=3)
+    by_task = mixed.groupBy("doc_id", F.spark_partition_id()).count().collect()
+    flood = [row["count"] for row in by_task if row.doc_id == 1]
+    assert [row["count"] for row in by_task if row.doc_id == 0] == [3]
+    assert sum(flood) == 3 * 20_099 and max(flood) < sum(flood) / 3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_a_corpus_without_words_gives_nothing_to_take(spark, rows):
     plan = plan_mix(table(spark, rows, SCHEMA), repeating_weights([1, 2, 3]))

@@ -87,7 +87,7 @@ def find_exact_copies(
 
 def drop_exact_copies(docs: DataFrame, **settings: object) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``find_exact_copies`` keeps."""
-    return take_rows(docs, find_exact_copies(docs, **settings), F.col("kept"), "text")
+    return take_rows(docs, row_key("text"), find_exact_copies(docs, **settings), F.col("kept"))
 
 
 def _merge_tree(digests: DataFrame, fan_in: int, stripe_entries: int) -> DataFrame:

@@ -53,15 +53,16 @@ def plan_mix(
     Returns, per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
     ``copies``, ``taken`` (words) and ``row_key``. The result depends on ``seed`` but not on the
     partitioning. A null source is a source of its own. A null or empty text has size 0 and no
-    copies. Null ids and repeated rows are sampled like any others, further columns are ignored, and
-    no rows give no rows.
+    copies. Null ids and repeated rows are sampled like any others. Further columns only tell apart
+    rows that are otherwise equal, and no rows give no rows.
     """
     sized = materialize(
         docs.select(
             "doc_id",
             "source",
             F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
-            row_key("text", "source"),
+            _whole_row_key(),
+            F.xxhash64(F.lit(seed), row_key("text", "source")).alias("draw"),
             F.to_json(F.struct("source")).alias("source_key"),
             F.monotonically_increasing_id().alias("row"),
         )
@@ -76,7 +77,7 @@ def plan_mix(
         look_up(sized, targets, "source_key").withColumn("expected", expected),
         "expected",
         # The row number orders only identical rows, and lets a flood of them be cut into slices.
-        order=["size", F.xxhash64(F.lit(seed), "row_key"), "row"],
+        order=["size", "draw", "row_key.content", "row"],
         within=["source"],
     )
     reached = F.col("running_total") + F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(PARTS))
@@ -95,7 +96,12 @@ def plan_mix(
 
 def mix_sources(docs: DataFrame, weigh: Weighing, **settings: float) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it."""
-    return take_rows(docs, plan_mix(docs, weigh, **settings), F.col("copies"), "text", "source")
+    return take_rows(docs, _whole_row_key(), plan_mix(docs, weigh, **settings), F.col("copies"))
+
+
+def _whole_row_key() -> Column:
+    # As JSON, columns of any type can be hashed, and a null cannot trade places with a value.
+    return row_key("text", F.to_json(F.struct("*").dropFields("text")))
 
 
 def _whole_part(parts: Column) -> Column:

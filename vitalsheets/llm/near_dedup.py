@@ -102,7 +102,7 @@ def find_near_copies(docs: DataFrame, settings: NearDedup = NearDedup()) -> Data
 
 def drop_near_copies(docs: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``find_near_copies`` keeps."""
-    return take_rows(docs, find_near_copies(docs, settings), F.col("kept"), "text")
+    return take_rows(docs, row_key("text"), find_near_copies(docs, settings), F.col("kept"))
 
 
 def _classes(nodes: DataFrame, texts: DataFrame, settings: NearDedup) -> DataFrame:

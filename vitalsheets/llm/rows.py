@@ -14,6 +14,9 @@ from vitalsheets.workspace import materialize
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The most copies of one row that are made in one go.
+LOT_COPIES = 1_000
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column in which null counts as empty."""
@@ -25,25 +28,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def row_key(*contents: str) -> Column:
+def row_key(*contents: Column | str) -> Column:
     """Tells rows apart by id and content, so that null and repeated ids can still be joined."""
     return F.struct(F.col("doc_id"), F.xxhash64(*contents).alias("content")).alias("row_key")
 
 
-def take_rows(docs: DataFrame, verdicts: DataFrame, copies: Column, *contents: str) -> DataFrame:
+def take_rows(docs: DataFrame, key: Column, verdicts: DataFrame, copies: Column) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as its verdicts' ``copies`` add up to.
 
-    ``verdicts`` carries the ``row_key`` of ``contents``. Rows with one key count as the same row.
+    ``key`` makes the ``row_key`` that ``verdicts`` carries. Rows with one key count as the same
+    row. A flood of them is reduced before the shuffle, and many tasks share in writing it out.
     """
-    wanted = verdicts.groupBy("row_key").agg(F.sum(copies.cast("long")).alias("copies"))
-    distinct = docs.select(row_key(*contents), F.struct("*").alias("row")).dropDuplicates(
-        ["row_key"]
-    )
-    return (
-        distinct.join(wanted.where("copies > 0"), "row_key")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    distinct = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    totals = verdicts.groupBy("row_key").agg(F.sum(copies.cast("long")).alias("copies"))
+    wanted = materialize(totals.where("copies > 0"))
+    is_flood = F.col("copies") > LOT_COPIES
+    taken = distinct.join(wanted.where(~is_flood), "row_key")
+    if not (floods := wanted.where(is_flood)).isEmpty():
+        taken = taken.unionByName(_in_lots(distinct.join(floods, "row_key")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _in_lots(floods: DataFrame) -> DataFrame:
+    first = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(LOT_COPIES)))
+    # Left to itself, Spark would merge partitions that look this small.
+    tasks = int(floods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = floods.withColumn("first", first).repartition(tasks, "row_key", "first")
+    size = F.least(F.col("copies") - F.col("first"), F.lit(LOT_COPIES))
+    return lots.select("row_key", "row", size.alias("copies"))
 
 
 def look_up(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
