@@ -50,7 +50,9 @@ def pack_pieces(
     Adds ``sequence_id`` and ``offset`` (gapless from 0), in place of any columns of those names.
     Repeated rows are placed separately. A length that is null, below 1 or above ``capacity`` is
     refused. So that no group outgrows ``group_pieces``, a group hands up only as many of its
-    emptiest bins as its parent has room for; the others become sequences as they are.
+    emptiest bins as its parent has room for; the others become sequences as they are. That costs
+    next to nothing: two bins fit together only if one is at most half full, best fit leaves a group
+    one such bin at most, and the emptiest bins are the likeliest to have room for it.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be 2 or more")
@@ -68,9 +70,9 @@ def pack_pieces(
         raise ValueError(f"{unfit} pieces do not have a length from 1 to {capacity}")
 
     groups = max(1, math.ceil(loose / group_pieces))
-    alone = items.selectExpr("item", "length", "item AS sequence_id", "0L AS offset")
-    finished = [alone.where(~short)]
-    residual = alone.where(short).withColumn("group", F.pmod(F.xxhash64("item"), F.lit(groups)))
+    alone = items.selectExpr("*", "item AS sequence_id", "0L AS offset")
+    group = F.pmod(F.xxhash64("item"), F.lit(groups))
+    residual, finished = alone.where(short).drop("row").withColumn("group", group), []
     pack = partial(_pack_group, capacity=capacity, full=nearly_full, quota=group_pieces // fan_in)
     schema = "group long, item long, length long, sequence_id long, offset long, underfull boolean"
     while groups > 1:
@@ -80,7 +82,9 @@ def pack_pieces(
         groups = math.ceil(groups / fan_in)
     finished.append(map_groups(residual, ["group"], pack, schema))
     places = stack(finished).select("item", "sequence_id", "offset")
-    return items.join(places, "item").select("row.*", "sequence_id", "offset")
+    # A full piece is a sequence by itself, so its ids are never shuffled.
+    placed = stack([alone.where(~short), items.where(short).join(places, "item")])
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
