@@ -45,5 +45,12 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     assert rows_of(kept, "doc_id", "text") == Counter([(1, "a"), (None, "b"), (1, "c")])
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, sample, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_exact_copies(spark.read.parquet(f"{sample}/documents.parquet")).explain()
+    # The other shuffle is that of the verdicts.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []

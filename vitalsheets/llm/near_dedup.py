@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitalsheets.llm import darts
 from vitalsheets.llm.arrays import owners
-from vitalsheets.llm.rows import look_up, row_key, take_rows, whole_text
+from vitalsheets.llm.rows import look_up, one_per_key, row_key, take_rows, whole_text
 from vitalsheets.llm.tasks import Columns, map_groups, map_slices
 from vitalsheets.operators.graphs import connected_components
 from vitalsheets.operators.joins import hot_keys, skew_join
@@ -111,7 +111,7 @@ def _classes(nodes: DataFrame, texts: DataFrame, settings: NearDedup) -> DataFra
     shared = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     members = materialize(look_up(entries, shared.where("size > 1"), "bucket"))
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.row_key")
-    bodies = materialize(texts.dropDuplicates(["row_key"]).join(wanted, "row_key").drop("row_key"))
+    bodies = materialize(one_per_key(texts, wanted).join(wanted, "row_key").drop("row_key"))
 
     linked = materialize(connected_components(_links_to_pivots(members, bodies, settings)))
     # A bucket of two has been compared in full.

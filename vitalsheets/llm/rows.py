@@ -33,15 +33,25 @@ def row_key(*contents: Column | str) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(*contents).alias("content")).alias("row_key")
 
 
+def one_per_key(rows: DataFrame, partner: DataFrame) -> DataFrame:
+    """One row of each ``row_key``, partitioned for a join with the stored table ``partner``.
+
+    A stored key has nullable fields. Unless both keys have that very type, Spark casts one of them
+    for the join, and so shuffles the rows a second time.
+    """
+    key = F.col("row_key").cast(partner.schema["row_key"].dataType)
+    return rows.withColumn("row_key", key).dropDuplicates(["row_key"])
+
+
 def take_rows(docs: DataFrame, key: Column, verdicts: DataFrame, copies: Column) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as its verdicts' ``copies`` add up to.
 
     ``key`` makes the ``row_key`` that ``verdicts`` carries. Rows with one key count as the same
     row. A flood of them is reduced before the shuffle, and many tasks share in writing it out.
     """
-    distinct = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["row_key"])
     totals = verdicts.groupBy("row_key").agg(F.sum(copies.cast("long")).alias("copies"))
     wanted = materialize(totals.where("copies > 0"))
+    distinct = one_per_key(docs.select(key, F.struct("*").alias("row")), wanted)
     is_flood = F.col("copies") > LOT_COPIES
     taken = distinct.join(wanted.where(~is_flood), "row_key")
     if not (floods := wanted.where(is_flood)).isEmpty():
