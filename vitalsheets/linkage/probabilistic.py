@@ -5,40 +5,37 @@ cannot be compared because a value is missing. The model learns, without labels,
 these occurs between certificates of one person and between those of two. A missing value is
 evidence for neither.
 
-Pairs come from the sorted neighbourhood method of Hernández and Stolfo: profiles that agree in one
-of several sets of fields are lined up by their other fields, and each meets its next few. So the
-work is linear however common a name is, and any two fields may be wrong or missing.
+Profiles that are equal in one of several sets of fields form a block, and every pair of a block is
+weighed, however common a name is. The sets are such that any two fields may be wrong or missing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalsheets.functions.logic import all_of
 from vitalsheets.functions.text import comparable_name, wording
+from vitalsheets.linkage.blocks import BlockPairs
+from vitalsheets.linkage.comparison import (
+    DIFFERENT,
+    FIELDS,
+    MISSING,
+    NAMES,
+    PATTERNS,
+    levels,
+    pattern_of,
+)
 from vitalsheets.operators.frames import constant_table, stack
 from vitalsheets.operators.graphs import connected_components
 from vitalsheets.operators.joins import with_group_totals
-from vitalsheets.operators.ordering import number_rows
 from vitalsheets.plans.deaths import certificates
 from vitalsheets.plans.persons import addresses_at_death, with_person_facts
 from vitalsheets.sources.extract import Extract
 from vitalsheets.workspace import materialize
 
-NAMES = ("surname", "firstname", "lastname")
-DAYS = ("birth_day", "death_day")
-FIELDS = (*NAMES, *DAYS, "address")
-BLOCKS = (*combinations(NAMES + DAYS, 3), *(("address", other) for other in ("surname", *DAYS)))
-
-DIFFERENT, NEAR, EQUAL, MISSING = range(4)
-# A pattern is a number whose base-4 digits are the levels of the fields, the first field highest.
-PATTERNS = np.array(list(product(range(4), repeat=len(FIELDS))))
-
 # Before any pair is seen, one person's fields are taken to be different, near and equal this often.
 _PRIOR_PAIRS = np.array([1.0, 2.0, 12.0])
 
@@ -52,14 +49,19 @@ class LinkageModel:
     by_chance: np.ndarray
 
     def match_probabilities(self) -> np.ndarray:
-        """For each pattern, the probability that a pair showing it is one person."""
-        ratios = np.column_stack([self.if_same / self.by_chance, np.ones(len(FIELDS))])
+        """For each pattern, the probability that a pair showing it is one person.
+
+        A field that differs never speaks more for one person than if it were near or equal.
+        """
+        ratios = self.if_same / self.by_chance
+        ratios[:, DIFFERENT] = ratios.min(axis=1)
+        ratios = np.column_stack([ratios, np.ones(len(FIELDS))])
         same = self.match_share * ratios[np.arange(len(FIELDS)), PATTERNS].prod(axis=1)
         return same / (same + 1 - self.match_share)
 
 
 def probabilistic_person_linkage(
-    spark: SparkSession, source: str, *, threshold: float = 0.9, neighbours: int = 4
+    spark: SparkSession, source: str, *, threshold: float = 0.9
 ) -> DataFrame:
     """Group certificates into persons, although names, dates and addresses may each differ.
 
@@ -80,15 +82,15 @@ def probabilistic_person_linkage(
     )
     distinct = profiles.where("cert_id = first").select("cert_id", "profile")
     count = distinct.count()
-    candidates = materialize(_candidates(distinct, neighbours))
-    model = fit(_counts(candidates), _counts(_strangers(distinct, count, neighbours)), count)
+    candidates = BlockPairs(distinct)
+    model = fit(candidates.counts(), _counts(_strangers(distinct, count, 4)), count)
 
-    itself = _pattern(F.col("profile"), F.col("profile"))
+    itself = pattern_of(levels(F.col("profile"), F.col("profile")))
     copies = profiles.where("cert_id <> first").withColumn("pattern", itself)
-    pairs = stack([candidates, copies.selectExpr("first AS a", "cert_id AS b", "pattern")])
+    copies = copies.selectExpr("first AS a", "cert_id AS b", "pattern")
     convincing = [row for row in enumerate(model.match_probabilities()) if row[1] >= threshold]
     weights = F.broadcast(constant_table(spark, convincing, "pattern int, p double"))
-    links = materialize(pairs.join(weights, "pattern"))
+    links = materialize(stack([candidates.links(weights), copies.join(weights, "pattern")]))
     persons = with_group_totals(
         connected_components(links),
         ["component"],
@@ -129,7 +131,7 @@ def fit(
 
 def _rates(pairs: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
     """For each field, the share of each level among the pairs in which it is not missing."""
-    seen = np.array([np.bincount(levels, pairs)[:MISSING] for levels in PATTERNS.T]) + prior
+    seen = np.array([np.bincount(digits, pairs)[:MISSING] for digits in PATTERNS.T]) + prior
     return seen / seen.sum(axis=1, keepdims=True)
 
 
@@ -150,39 +152,6 @@ def _profiles(extract: Extract) -> DataFrame:
     return rows.select("cert_id", "agent", profile.alias("profile"))
 
 
-def _candidates(profiles: DataFrame, neighbours: int) -> DataFrame:
-    """Each pair (``a``, ``b``) that stands close in some block, with its ``pattern``."""
-
-    def key(number: int, fields: tuple[str, ...]) -> Column:
-        values = [F.col("profile")[name] for name in fields]
-        return F.when(all_of(map(F.isnotnull, values)), F.xxhash64(F.lit(number), *values))
-
-    keys = F.array_compact(F.array(*(key(*block) for block in enumerate(BLOCKS))))
-    # Most profiles are alone in all their blocks, and drop out while rows are still narrow.
-    members = with_group_totals(
-        profiles.select("cert_id", F.explode(keys).alias("block")),
-        ["block"],
-        {"members": F.count("*")},
-        spread_by="cert_id",
-        having=F.col("members") > 1,
-    )
-    order = [F.col("profile")[name] for name in (*DAYS, "address", *NAMES)]
-    lined_up = number_rows(members.join(profiles, "cert_id"), order, ["block"])
-    ahead = F.sequence(F.col("row_no") + 1, F.least(F.col("row_no") + neighbours, "group_size"))
-    asking = lined_up.where("row_no < group_size").select(
-        "block", F.explode(ahead).alias("row_no"), F.struct("cert_id", "profile").alias("other")
-    )
-    return (
-        lined_up.join(asking, ["block", "row_no"])
-        .select(
-            F.least("cert_id", "other.cert_id").alias("a"),
-            F.greatest("cert_id", "other.cert_id").alias("b"),
-            _pattern(F.col("profile"), F.col("other.profile")).alias("pattern"),
-        )
-        .distinct()
-    )
-
-
 def _strangers(profiles: DataFrame, count: int, each: int) -> DataFrame:
     """The patterns of random pairs: neighbours in lots of about a thousand, drawn by hash."""
     draw = F.xxhash64("cert_id")
@@ -191,17 +160,4 @@ def _strangers(profiles: DataFrame, count: int, each: int) -> DataFrame:
     met = profiles.withColumn("others", others).withColumn(
         "other", F.explode(F.array_compact("others"))
     )
-    return met.select(_pattern(F.col("profile"), F.col("other")).alias("pattern"))
-
-
-def _pattern(one: Column, other: Column) -> Column:
-    pattern = F.lit(0)
-    for name in FIELDS:
-        a, b = one[name], other[name]
-        if name in DAYS:
-            near = (F.levenshtein(a, b, 1) >= 0) | (F.abs(F.datediff(a, b)) <= 3)
-        else:
-            near = F.levenshtein(a, b, 2) >= 0
-        level = F.when(a == b, EQUAL).when(near, NEAR).when(a != b, DIFFERENT).otherwise(MISSING)
-        pattern = pattern * 4 + level
-    return pattern
+    return met.select(pattern_of(levels(F.col("profile"), F.col("other"))).alias("pattern"))
