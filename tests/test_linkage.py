@@ -11,7 +11,7 @@ import pytest
 from tests.support import at, certificate
 from vitalsheets.linkage import probabilistic
 from vitalsheets.linkage.blocks import BLOCKS
-from vitalsheets.linkage.comparison import DAYS, EQUAL, FIELDS, NAMES
+from vitalsheets.linkage.comparison import DAYS, EQUAL, FIELDS, MISSING, NAMES
 
 
 def stranger(draw):
@@ -118,3 +118,20 @@ def test_hundreds_of_namesakes_are_linked_as_by_comparing_all_their_pairs(link):
         best[ends] = np.maximum(best[ends], chances[pair])
     assert [row.person_id for row in found] == persons.tolist()
     assert [row.match_probability or 0 for row in found] == pytest.approx(best.tolist())
+
+
+def test_the_rates_by_chance_are_those_of_all_pairs(link):
+    draw, people = random.Random(4), []
+    for length in [1, 2, 3, 5, 6, 7, 11, 20, 41, 90] * 5:
+        texts = {name: "".join(draw.choices("абвг", k=length)) for name in (*NAMES, "address")}
+        person = stranger(draw) | texts
+        people.append(person)
+        for _ in range(9):
+            slips = {name: slipped(draw, person[name]) or None for name in draw.sample(FIELDS, 5)}
+            people.append(person | slips | {draw.choice(FIELDS): None})
+    people = profiles_of(people)
+
+    *_, model = link(people + people[:5])
+    *_, levels = compare_all(people)
+    counts = np.array([np.bincount(field)[:MISSING] for field in levels.T]) + 0.5
+    assert model.by_chance == pytest.approx(counts / counts.sum(axis=1, keepdims=True), rel=1e-12)

@@ -14,19 +14,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalsheets.functions.text import comparable_name, wording
 from vitalsheets.linkage.blocks import BlockPairs
 from vitalsheets.linkage.comparison import (
     DIFFERENT,
+    EQUAL,
     FIELDS,
     MISSING,
     NAMES,
+    NEAR,
     PATTERNS,
     levels,
+    near_values,
     pattern_of,
+    value_counts,
 )
 from vitalsheets.operators.frames import constant_table, stack
 from vitalsheets.operators.graphs import connected_components
@@ -83,7 +87,7 @@ def probabilistic_person_linkage(
     distinct = profiles.where("cert_id = first").select("cert_id", "profile")
     count = distinct.count()
     candidates = BlockPairs(distinct)
-    model = fit(candidates.counts(), _counts(_strangers(distinct, count, 4)), count)
+    model = fit(candidates.counts(), _level_counts(distinct), count)
 
     itself = pattern_of(levels(F.col("profile"), F.col("profile")))
     copies = profiles.where("cert_id <> first").withColumn("pattern", itself)
@@ -112,32 +116,44 @@ def probabilistic_person_linkage(
 
 
 def fit(
-    candidates: np.ndarray, strangers: np.ndarray, profiles: int, steps: int = 200
+    candidates: np.ndarray, level_counts: np.ndarray, profiles: int, steps: int = 200
 ) -> LinkageModel:
     """Fit the model by expectation maximisation, from how many pairs show each pattern.
 
-    The random pairs in ``strangers`` fix the rates by chance. Of all pairs of the ``profiles``,
-    only the ``candidates`` are taken to be possible matches.
+    The ``level_counts`` of each field over all pairs of the ``profiles`` fix the rates by chance.
+    Of those pairs, only the ``candidates`` are taken to be possible matches.
     """
     all_pairs = profiles * (profiles - 1) / 2
-    by_chance = _rates(strangers, 0.5)
-    model = LinkageModel(0.1 / (profiles + 1), _rates(0 * candidates, _PRIOR_PAIRS), by_chance)
+    by_chance = _shares(level_counts + 0.5)
+    model = LinkageModel(0.1 / (profiles + 1), _rates(0 * candidates), by_chance)
     for _ in range(steps):
         same = candidates * model.match_probabilities()
         share = (same.sum() + 0.5) / (all_pairs + 1)
-        model = LinkageModel(share, _rates(same, _PRIOR_PAIRS), by_chance)
+        model = LinkageModel(share, _rates(same), by_chance)
     return model
 
 
-def _rates(pairs: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
+def _rates(pairs: np.ndarray) -> np.ndarray:
     """For each field, the share of each level among the pairs in which it is not missing."""
-    seen = np.array([np.bincount(digits, pairs)[:MISSING] for digits in PATTERNS.T]) + prior
-    return seen / seen.sum(axis=1, keepdims=True)
+    seen = np.array([np.bincount(digits, pairs)[:MISSING] for digits in PATTERNS.T])
+    return _shares(seen + _PRIOR_PAIRS)
 
 
-def _counts(pairs: DataFrame) -> np.ndarray:
-    found = dict(pairs.groupBy("pattern").count().collect())
-    return np.array([found.get(pattern, 0) for pattern in range(len(PATTERNS))], float)
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=1, keepdims=True)
+
+
+def _level_counts(profiles: DataFrame) -> np.ndarray:
+    """For each field, how many of all pairs are different, near and equal, by its value counts."""
+    values = materialize(value_counts(profiles))
+    near = dict(near_values(values).groupBy("field").sum("pairs").collect())
+    totals = values.groupBy("field").agg(F.sum("count"), F.expr("sum(count * (count - 1) DIV 2)"))
+    counts = np.zeros((len(FIELDS), MISSING))
+    for name, present, equal in totals.collect():
+        of_field = counts[FIELDS.index(name)]
+        of_field[[NEAR, EQUAL]] = near.get(name, 0), equal
+        of_field[DIFFERENT] = present * (present - 1) // 2 - near.get(name, 0) - equal
+    return counts
 
 
 def _profiles(extract: Extract) -> DataFrame:
@@ -150,14 +166,3 @@ def _profiles(extract: Extract) -> DataFrame:
     )
     rows = with_person_facts(certificates(extract.cert), addresses_at_death(extract.address))
     return rows.select("cert_id", "agent", profile.alias("profile"))
-
-
-def _strangers(profiles: DataFrame, count: int, each: int) -> DataFrame:
-    """The patterns of random pairs: neighbours in lots of about a thousand, drawn by hash."""
-    draw = F.xxhash64("cert_id")
-    lot = Window.partitionBy(F.pmod(draw, F.lit(count // 1000 + 1))).orderBy(draw)
-    others = F.array(*(F.lag("profile", step + 1).over(lot) for step in range(each)))
-    met = profiles.withColumn("others", others).withColumn(
-        "other", F.explode(F.array_compact("others"))
-    )
-    return met.select(pattern_of(levels(F.col("profile"), F.col("other"))).alias("pattern"))
