@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import unquote
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -95,6 +96,25 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def stages_of(spark, action):
+    """Run an action, and return Spark's record of each stage that it ran."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return [store.lastStageAttempt(n) for n in sorted({n for job in jobs for n in job.stageIds})]
+
+
+def shuffled_rows(spark, action):
+    """How many rows an action writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
 def certificate(number, **fields):
     """A faultless certificate of a man of working age, with these fields changed."""
     return {

@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import at, certificate
-from vitalsheets.linkage import probabilistic
+from tests.support import at, certificate, shuffled_rows
+from vitalsheets.linkage import blocks, probabilistic
 from vitalsheets.linkage.blocks import BLOCKS
 from vitalsheets.linkage.comparison import DAYS, EQUAL, FIELDS, MISSING, NAMES
+from vitalsheets.operators import joins
+from vitalsheets.operators.frames import constant_table
 
 
 def stranger(draw):
@@ -120,6 +122,24 @@ def test_hundreds_of_namesakes_are_linked_as_by_comparing_all_their_pairs(link):
     assert [row.match_probability or 0 for row in found] == pytest.approx(best.tolist())
 
 
+@pytest.mark.parametrize("small_block", [100, 2_000], ids=["by groups", "pair by pair"])
+def test_namesakes_are_linked_alike_when_their_values_are_hot(link, monkeypatch, small_block):
+    forced = {"UNSPLIT_BYTES": 0, "HOT_ROWS": 30, "MEASURED_SHARE": 1.0, "SALTS": 4}
+    for name, value in forced.items():
+        monkeypatch.setattr(joins, name, value)
+    monkeypatch.setattr(blocks, "MEASURED_SHARE", 1.0)
+    monkeypatch.setattr(blocks, "SMALL_BLOCK", small_block)
+    test_hundreds_of_namesakes_are_linked_as_by_comparing_all_their_pairs(link)
+
+
+def test_a_profile_is_not_shuffled_once_per_block(spark):
+    draw = random.Random(5)
+    fields = ", ".join(f"{name}: {'date' if name in DAYS else 'string'}" for name in FIELDS)
+    rows = [(number, stranger(draw)) for number in range(2000)]
+    profiles = constant_table(spark, rows, f"cert_id long, profile struct<{fields}>")
+    assert shuffled_rows(spark, lambda: blocks.BlockPairs(profiles)) < 4 * len(rows)
+
+
 def test_the_rates_by_chance_are_those_of_all_pairs(link):
     draw, people = random.Random(4), []
     for length in [1, 2, 3, 5, 6, 7, 11, 20, 41, 90] * 5:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalsheets.functions.logic import all_of
@@ -30,7 +30,14 @@ from vitalsheets.linkage.comparison import (
     value_counts,
 )
 from vitalsheets.operators.frames import constant_table, stack
-from vitalsheets.operators.joins import hot_keys, skew_join, tiled_join, with_group_totals
+from vitalsheets.operators.joins import (
+    MEASURED_SHARE,
+    broadcast_if_small,
+    hot_keys,
+    skew_join,
+    tiled_join,
+    with_group_totals,
+)
 from vitalsheets.workspace import materialize
 
 # The kinds of block, the most telling first. A pair is counted in the first one that it shares.
@@ -40,13 +47,25 @@ BLOCKS = sorted(
 )
 
 # Up to this size, a block is cheaper to compare pair by pair. The result is the same either way.
-SMALL_BLOCK = 100
+SMALL_BLOCK = 2_000
+
+# Every kind of block has one of these fields, all of which have many values, as its anchor.
+_ANCHORS = ("birth_day", "surname", "death_day")
+_ANCHOR_OF = [next(name for name in _ANCHORS if name in fields) for fields in BLOCKS]
+# A task sorts each of its profiles once per block, which for this many takes about 100 MB.
+_PROFILES_PER_TASK = 40_000
 
 # An open field is weighed as different, which is the least that it can count for.
 _OPEN = DIFFERENT
 _FIXED = np.array([np.isin(FIELDS, fields) for fields in BLOCKS])
+_FIXED_IN = dict(zip(FIELDS, _FIXED.T.tolist()))
 _SHARED = np.array([(PATTERNS[:, fixed] == EQUAL).all(axis=1) for fixed in _FIXED])
 _FIRST_SHARED = _SHARED & (_SHARED.cumsum(axis=0) == 1)
+# The first kind that a pair shares, or -1, by the binary number of its equal fields.
+_FIRST_KIND = [
+    int(kinds.argmax()) if kinds.any() else -1
+    for kinds in _SHARED.T[np.isin(PATTERNS, (DIFFERENT, EQUAL)).all(axis=1)]
+]
 # Groups meet through the first of these that their shape wants near.
 _RARELY_NEAR_FIRST = ("birth_day", "surname", "address", "firstname", "lastname", "death_day")
 
@@ -55,13 +74,23 @@ class BlockPairs:
     """The pairs of distinct ``profiles`` (``cert_id``, ``profile``) that share a block."""
 
     def __init__(self, profiles: DataFrame) -> None:
-        members = materialize(_members(profiles))
-        self._pairs = materialize(_pairs(members.where(F.col("members") <= SMALL_BLOCK)))
+        members = _gathered_members(profiles)
         self._grouped = self._group_pairs = None
-        if not (crowded := members.where(F.col("members") > SMALL_BLOCK)).isEmpty():
+        if not (large := materialize(_large_blocks(profiles))).isEmpty():
+            large = broadcast_if_small(large)
+            members = members.join(large, "block", "left_anti")
+            crowded = materialize(
+                with_group_totals(
+                    _members(profiles).join(large, "block", "left_semi"),
+                    ["block"],
+                    {"members": F.count("*")},
+                    spread_by="cert_id",
+                )
+            )
             near = near_values(materialize(value_counts(crowded)))
             self._grouped = materialize(_grouped(crowded))
             self._group_pairs = materialize(_group_pairs(self._grouped, materialize(near)))
+        self._pairs = materialize(_pairs(members))
 
     def counts(self) -> np.ndarray:
         """For each pattern, the weight of the pairs that show it.
@@ -97,36 +126,65 @@ class BlockPairs:
         return stack(rows.select("a", "b", "p") for rows in links).where("a <> b")
 
 
-def _members(profiles: DataFrame) -> DataFrame:
-    """Each profile in each ``block`` that it shares, with its ``kind`` and count of ``members``."""
+def _key(kind: Column) -> Column:
+    """A profile's block of one kind, null if it lacks one of the fields."""
+    fields = [(F.lit(fixed)[kind], F.col("profile")[name]) for name, fixed in _FIXED_IN.items()]
+    complete = all_of(~fixed | value.isNotNull() for fixed, value in fields)
+    return F.when(complete, F.xxhash64(kind, *(F.when(*field) for field in fields)))
 
-    def key(kind: int, fields: tuple[str, ...]) -> Column:
-        values = [F.col("profile")[name] for name in fields]
-        return F.when(all_of(map(F.isnotnull, values)), F.xxhash64(F.lit(kind), *values))
 
-    keys = F.array(*(key(*block) for block in enumerate(BLOCKS)))
-    # Most profiles are alone in all their blocks, and drop out while rows are still narrow.
-    return with_group_totals(
-        profiles.select("cert_id", F.posexplode(keys).alias("kind", "block")).dropna(),
-        ["block"],
-        {"members": F.count("*")},
-        spread_by="cert_id",
-        having=F.col("members") > 1,
-    ).join(profiles, "cert_id")
+def _members(profiles: DataFrame, kinds: str | None = None) -> DataFrame:
+    """Each profile in its ``block`` of each ``kind``, or only of those in the column ``kinds``."""
+    members = profiles.withColumn("kind", F.explode(kinds or F.lit([*range(len(BLOCKS))])))
+    return members.withColumn("block", _key(F.col("kind"))).where("block IS NOT NULL")
+
+
+def _large_blocks(profiles: DataFrame) -> DataFrame:
+    """The blocks that a share of the profiles shows to have more than ``SMALL_BLOCK`` members."""
+    sizes = _members(profiles.sample(MEASURED_SHARE, seed=0)).groupBy("block").count()
+    return sizes.where(F.col("count") > SMALL_BLOCK * MEASURED_SHARE).select("block")
+
+
+def _gathered_members(profiles: DataFrame) -> DataFrame:
+    """The members of all blocks, partitioned by a ``place`` that those of one block have in common.
+
+    The place is the value of the block's anchor, so a profile is sent three times rather than once
+    per block. Only the blocks of a hot value each have a place of their own.
+    """
+    values = {name: F.xxhash64(F.lit(name), F.col("profile")[name]) for name in _ANCHORS}
+    hot = hot_keys(profiles.select(F.explode(F.array(*values.values())).alias("value")), "value")
+
+    def addressed(anchor: str) -> DataFrame:
+        kinds = [kind for kind, name in enumerate(_ANCHOR_OF) if name == anchor]
+        together, apart = F.lit([kinds]), F.lit([[kind] for kind in kinds])
+        is_hot = F.xxhash64(values[anchor]).isin(hot)
+        return (
+            profiles.where(F.col("profile")[anchor].isNotNull())
+            .withColumn("kinds", F.explode(F.when(is_hot, apart).otherwise(together)))
+            .withColumn("place", F.when(is_hot, _key(F.col("kinds")[0])).otherwise(values[anchor]))
+        )
+
+    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + profiles.count() // (cores * _PROFILES_PER_TASK))
+    sent = stack(map(addressed, _ANCHORS)).where("place IS NOT NULL")
+    return _members(sent.repartition(tasks, "place"), "kinds")
 
 
 def _pairs(members: DataFrame) -> DataFrame:
     """Every pair (``a``, ``b``) with its ``pattern``, in the first block that it shares."""
-    others = members.selectExpr("block", "cert_id AS b", "profile AS other")
+    block = Window.partitionBy("block", "place").orderBy("cert_id")
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = block.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list(F.expr("struct(cert_id AS a, profile AS other)")).over(before)
     one, other = F.col("profile"), F.col("other")
-    shared = (
-        F.when(all_of(one[name] == other[name] for name in fields), kind)
-        for kind, fields in enumerate(BLOCKS)
+    equal = sum(
+        F.when(one[name] == other[name], 1 << bit).otherwise(0)
+        for bit, name in enumerate(reversed(FIELDS))
     )
     return (
-        members.withColumnRenamed("cert_id", "a")
-        .join(others, "block")
-        .where((F.col("a") < F.col("b")) & (F.col("kind") == F.coalesce(*shared)))
+        members.withColumns({"members": F.count("*").over(whole), "earlier": earlier})
+        .selectExpr("kind", "members", "cert_id AS b", "profile", "inline(earlier)")
+        .where(F.col("kind") == F.lit(_FIRST_KIND)[equal])
         .select("kind", "members", "a", "b", pattern_of(levels(one, other)).alias("pattern"))
     )
 

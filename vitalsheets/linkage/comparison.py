@@ -76,8 +76,11 @@ def near_values(values: DataFrame) -> DataFrame:
 
 
 def _near_days(a: Column, b: Column) -> Column:
-    apart = F.abs(F.datediff(a.try_cast("date"), b.try_cast("date")))
-    return (F.levenshtein(a, b, 1) >= 0) | (apart <= 3)
+    one, other = a.try_cast("date"), b.try_cast("date")
+    apart = F.abs(F.datediff(one, other))
+    # One wrong digit keeps the month or the day in it, so other days need not be spelled out.
+    possible = (apart <= 30) | (F.dayofmonth(one) == F.dayofmonth(other))
+    return (apart <= 3) | (possible & (F.levenshtein(a, b, 1) >= 0))
 
 
 def _near_texts(a: Column, b: Column) -> Column:

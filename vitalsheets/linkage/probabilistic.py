@@ -34,7 +34,7 @@ from vitalsheets.linkage.comparison import (
 )
 from vitalsheets.operators.frames import constant_table, stack
 from vitalsheets.operators.graphs import connected_components
-from vitalsheets.operators.joins import with_group_totals
+from vitalsheets.operators.joins import hot_keys, skew_join, with_group_totals
 from vitalsheets.plans.deaths import certificates
 from vitalsheets.plans.persons import addresses_at_death, with_person_facts
 from vitalsheets.sources.extract import Extract
@@ -76,21 +76,19 @@ def probabilistic_person_linkage(
     Certificates equal in every field are a class of their own. They are weighed like any pair, but
     say nothing about how a person's certificates differ, so the fit sees each profile once.
     """
-    profiles = materialize(
-        with_group_totals(
-            _profiles(Extract(spark, source)),
-            ["profile"],
-            {"first": F.min("cert_id")},
-            spread_by="cert_id",
-        )
+    profiles = materialize(_profiles(Extract(spark, source)))
+    classes = materialize(
+        profiles.groupBy("profile").agg(F.min("cert_id").alias("first"), F.count("*").alias("size"))
     )
-    distinct = profiles.where("cert_id = first").select("cert_id", "profile")
+    distinct = classes.selectExpr("first AS cert_id", "profile")
     count = distinct.count()
     candidates = BlockPairs(distinct)
     model = fit(candidates.counts(), _level_counts(distinct), count)
 
     itself = pattern_of(levels(F.col("profile"), F.col("profile")))
-    copies = profiles.where("cert_id <> first").withColumn("pattern", itself)
+    repeated = classes.where("size > 1")
+    copies = skew_join(profiles, repeated, ["profile"], hot=hot_keys(profiles, "profile"))
+    copies = copies.where("cert_id <> first").withColumn("pattern", itself)
     copies = copies.selectExpr("first AS a", "cert_id AS b", "pattern")
     convincing = [row for row in enumerate(model.match_probabilities()) if row[1] >= threshold]
     weights = F.broadcast(constant_table(spark, convincing, "pattern int, p double"))
