@@ -6,12 +6,22 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import RUN_DAY, as_stated, assert_same_rows, run_sql, settings
+from tests.support import (
+    RUN_DAY,
+    as_stated,
+    assert_same_rows,
+    cause,
+    certificate,
+    run_sql,
+    settings,
+    shuffled_rows,
+)
 from vitalsheets.definitions import definition
 from vitalsheets.operators import joins
 from vitalsheets.operators.joins import (
     broadcast_if_small,
     hot_keys,
+    key_sieve,
     skew_join,
     tiled_join,
     with_group_totals,
@@ -149,6 +159,35 @@ def test_line_lists_scan_the_causes_twice_and_shuffle_little(spark, sample, monk
     assert plan.count("Exchange hashpartitioning") <= 15 + 2
 
 
+def test_line_lists_do_not_shuffle_the_texts_of_unlisted_deaths(spark, extract_of, monkeypatch):
+    monkeypatch.setattr(joins, "UNSPLIT_BYTES", 0)
+    source = extract_of(
+        cert=[certificate(0)],
+        death_cause=[cause(n, 1, "Z00" if n else "I21") for n in range(5000)],
+        address=[{"agent": n, "kind": 0, "short_text": f"home {n}"} for n in range(5000)],
+    )
+
+    def make_lists():
+        lines = line_lists(Extract(spark, source), STANDARD_FORMS, Period.default(RUN_DAY), RUN_DAY)
+        assert {(row.mkb_1, row.address_registered) for row in lines.collect()} == {
+            ("I21", "home 0")
+        }
+
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_rows(spark, make_lists) < 1000
+
+
+@pytest.mark.parametrize(("limit", "most"), [(10_000, 1_300), (160, 20_000)], ids=["roomy", "full"])
+def test_a_sieve_keeps_every_wanted_row_once(spark, monkeypatch, limit, most):
+    monkeypatch.setattr(joins, "UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    rows = spark.range(-10_000, 10_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 20 = 0")
+    passed = key_sieve(wanted, "key")(rows).collect()
+    assert set(wanted.collect()) <= set(passed)
+    assert len(set(passed)) == len(passed) <= most
+
+
 @pytest.mark.parametrize("most_salted", [1, 200], ids=["everyone", "the crowded"])
 def test_lookups_agree_when_hot_keys_are_salted(spark, odd, monkeypatch, most_salted):
     forced = {"UNSPLIT_BYTES": 0, "HOT_ROWS": 30, "MEASURED_SHARE": 1.0, "SALTS": 4}

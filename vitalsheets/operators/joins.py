@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,34 @@ def _hottest(counts: DataFrame) -> list[int]:
     return [row.key for row in hot.take(MOST_SALTED_KEYS)]
 
 
+def key_sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops, without a shuffle, most rows whose ``key`` is not among the ``wanted``.
+
+    It never drops a row with a wanted key, so a later join on the key gives the same result. The
+    keys are broadcast as a Bloom filter of at most ``BROADCAST_BYTES``. Beyond a few million of
+    them, it lets more and more of the other rows pass.
+    """
+    hashed = F.xxhash64(key)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({n}, xxhash64(`{key}`)) & 63)" for n in range(3)))
+
+    @cache
+    def words() -> tuple[Column, DataFrame]:
+        word = F.pmod(hashed, F.lit(min(wanted.count() // 4 + 1, BROADCAST_BYTES // 16)))
+        filled = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return word, F.broadcast(materialize(filled))
+
+    def sieve(rows: DataFrame) -> DataFrame:
+        if dict(rows.dtypes)[key] != dict(wanted.dtypes)[key]:
+            raise TypeError(f"the key {key} must have the same type on both sides")
+        if _source_bytes(rows) < UNSPLIT_BYTES:
+            return rows
+        word, filled = words()
+        marked = F.col("_bits").bitwiseAND(bits) == bits
+        return rows.join(filled, (word == F.col("_word")) & marked, "left_semi")
+
+    return sieve
+
+
 def skew_join(
     rows: DataFrame,
     other: DataFrame,

@@ -2,8 +2,8 @@
 
 1. *Selection* reads only short columns and finds the certificates that some sheet asks for.
 2. *Description* fetches the long texts, addresses, clinics and outcomes for those alone, once per
-   certificate. Each of these tables is reduced before it is joined, so rows multiply only where a
-   list really shows several.
+   certificate. Each of these tables is sieved before it is shuffled, and reduced before it is
+   joined, so rows multiply only where a list really shows several.
 3. *Distribution* copies each described row to its sheets and merges the rows that look the same.
 
 A *listing* puts a certificate on one sheet. Its *pick* says which causes that sheet shows: null for
@@ -13,6 +13,7 @@ all of them, or else a rule that they must satisfy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from vitalsheets.codes import CHAIN_LINES
 from vitalsheets.functions.dates import day_text
 from vitalsheets.functions.logic import any_of
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.joins import MEASURED_SHARE, counted_hot_keys, skew_join
+from vitalsheets.operators.joins import MEASURED_SHARE, counted_hot_keys, key_sieve, skew_join
 from vitalsheets.operators.rules import listed_rule, match_rules, satisfies
 from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import LINE, speaks_of_shown_cause
@@ -154,11 +155,12 @@ def _describe(
     facts = [addresses_at_death(extract.address), clinics_at_death(extract.registration, run_day)]
     if any(form.shows_outcomes for form in forms):
         outcomes = outcome_facilities(extract.hosp_history, extract.medcard, names)
-        rows = with_person_facts(selected, *facts, _outcomes_where_shown(outcomes))
-    else:
-        rows = with_person_facts(selected, *facts).selectExpr(
-            "*", "string(NULL) AS outcome_facility"
-        )
+        facts.append(_outcomes_where_shown(outcomes))
+    sieve = key_sieve(selected, "agent")
+    facts = [replace(fact, records=sieve(fact.records)) for fact in facts]
+    rows = with_person_facts(selected, *facts)
+    if "outcome_facility" not in rows.columns:
+        rows = rows.selectExpr("*", "string(NULL) AS outcome_facility")
     picks = F.array_distinct(F.transform("listings.pick", _name_of))
     return (
         rows.withColumn("picked", F.explode(picks))
@@ -187,7 +189,8 @@ def _picked_causes(death_cause: DataFrame, selected: DataFrame) -> DataFrame:
     wanted = wanted.withColumn("picked", _name_of(pick))
     shown = pick.isNull() | satisfies(F.col("mkb"), pick)
     hot = counted_hot_keys(selected, "cert_id", "cause_rows")
-    picked = skew_join(shown_causes(death_cause), wanted, ["cert_id"], hot=hot).withColumns(
+    lines = key_sieve(selected, "cert_id")(shown_causes(death_cause))
+    picked = skew_join(lines, wanted, ["cert_id"], hot=hot).withColumns(
         {"in_chain": in_chain(), "code": F.when(shown, F.col("code"))}
     )
     # Even a rule with line scope lists only certificates that have a chain of causes.
