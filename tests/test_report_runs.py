@@ -19,6 +19,7 @@ from tests.support import (
     rows_of,
     run_sql,
     settings,
+    shuffled_rows,
     written_sheets,
 )
 from vitalsheets.definitions import definition
@@ -73,6 +74,21 @@ def test_sheets_hold_their_rows_unchanged_and_in_order_over_several_files(spark,
     assert rows_of(read_sheets(spark, str(tmp_path)), *lines.columns) == rows_of(lines)
 
 
+def test_the_rows_of_the_sheets_are_merged_and_sorted_in_one_shuffle(spark, extract_of, tmp_path):
+    source = extract_of(
+        cert=[*map(certificate, range(200)), certificate(200, agent=0, c_num_char="N0")],
+        death_cause=[cause(number, 1, "I21") for number in range(201)],
+        death_content=map(place, range(201)),
+    )
+    form = replace(STANDARD_FORMS[0], catalogue={f"r{n}": starting("I21") for n in range(50)})
+
+    def write():
+        manifest = as_stated(full_report_run, spark, source, forms=[form], output=str(tmp_path))
+        assert rows_of(manifest, "row_count") == {(200,): 50}
+
+    assert shuffled_rows(spark, write) < 1.5 * 200 * 50
+
+
 def test_control_characters_survive_in_any_reader(spark, extract_of, tmp_path):
     # The corrupted texts are made up for the test.
     texts = ["a\rb", "\r", "a\r", "\ufeffa", "a\x00b", "\x00", "a\u2028b", '""', "\\", "\n"]

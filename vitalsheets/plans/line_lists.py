@@ -24,6 +24,7 @@ from vitalsheets.functions.dates import day_text
 from vitalsheets.functions.logic import any_of
 from vitalsheets.operators.frames import stack
 from vitalsheets.operators.joins import MEASURED_SHARE, counted_hot_keys, key_sieve, skew_join
+from vitalsheets.operators.ordering import in_fixed_order
 from vitalsheets.operators.rules import listed_rule, match_rules, satisfies
 from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import LINE, speaks_of_shown_cause
@@ -36,7 +37,7 @@ from vitalsheets.plans.columns import (
     IDENTITY_COLUMNS,
 )
 from vitalsheets.plans.deaths import deaths, places, shown_sex
-from vitalsheets.plans.forms import SHEET_COLUMNS, Form
+from vitalsheets.plans.forms import SHEET_COLUMNS, SHEET_KEY, Form
 from vitalsheets.plans.hospitals import facility_names, outcome_facilities
 from vitalsheets.plans.persons import (
     Deceased,
@@ -51,6 +52,7 @@ from vitalsheets.workspace import materialize
 # What tells the rows of all lists apart. Merging sorts by it, which is fastest when the first
 # column is a number that seldom ties.
 LINE_KEY = tuple(dict.fromkeys(["date_death", *SHEET_COLUMNS, *IDENTITY_COLUMNS]))
+_LINE_COLUMNS = (*SHEET_COLUMNS, *ALL_COLUMNS)
 
 
 def line_lists(extract: Extract, forms: Sequence[Form], period: Period, run_day: date) -> DataFrame:
@@ -59,10 +61,24 @@ def line_lists(extract: Extract, forms: Sequence[Form], period: Period, run_day:
     Dates are still timestamps, since rows that differ only in a time of day stay apart.
     ``as_shown`` formats them.
     """
-    if not forms or len({form.name for form in forms}) < len(forms):
-        raise ValueError("give one or more forms with different names")
-    selected = materialize(_select(extract, forms, period))
-    return _distribute(_describe(extract, selected, forms, run_day))
+    return _merged(_unmerged(extract, forms, period, run_day), LINE_KEY).select(*_LINE_COLUMNS)
+
+
+def sheets_in_order(
+    extract: Extract, forms: Sequence[Form], period: Period, run_day: date
+) -> DataFrame:
+    """The ``line_lists`` by sheet and in ``print_order``, fixed as by ``in_fixed_order``.
+
+    Each sheet, even an empty one, opens with a row whose ``is_line`` is null. Rows that look the
+    same tie in that order, so one shuffle by its ranges serves both to merge and to sort them.
+    """
+    lines = _unmerged(extract, forms, period, run_day).withColumn("is_line", F.lit(True))
+    rows = stack([lines, *(form.sheet_table(extract.spark) for form in forms)])
+    *shown, tie_break = print_order()
+    order = [*SHEET_KEY, "is_line", *shown, "tie_break"]
+    ranged = rows.withColumn("tie_break", tie_break).repartitionByRange(*order)
+    merged = _merged(ranged, ["tie_break", "is_line", *LINE_KEY])
+    return in_fixed_order(merged, order).select(*_LINE_COLUMNS, "is_line", "position")
 
 
 def as_shown(lines: DataFrame) -> DataFrame:
@@ -79,6 +95,13 @@ def print_order() -> list[Column]:
     return [*shown, F.xxhash64(*IDENTITY_COLUMNS)]
 
 
+def _unmerged(extract: Extract, forms: Sequence[Form], period: Period, run_day: date) -> DataFrame:
+    if not forms or len({form.name for form in forms}) < len(forms):
+        raise ValueError("give one or more forms with different names")
+    selected = materialize(_select(extract, forms, period))
+    return _distribute(_describe(extract, selected, forms, run_day))
+
+
 def _select(extract: Extract, forms: Sequence[Form], period: Period) -> DataFrame:
     """One row per listed certificate and place of death, with its ``listings``."""
     sheets = [(form, sheet, sheet.population.includes()) for form in forms for sheet in form.sheets]
@@ -209,7 +232,9 @@ def _distribute(described: DataFrame) -> DataFrame:
         described.select("*", F.inline("listings"))
         .where(_name_of(F.col("pick")) == F.col("picked"))
         .withColumn("outcome_facility", outcome)
-        .groupBy(*LINE_KEY)
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in CAUSE_COLUMNS))
-        .selectExpr(*SHEET_COLUMNS, *ALL_COLUMNS)
+        .select(*_LINE_COLUMNS)
     )
+
+
+def _merged(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lines.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in CAUSE_COLUMNS))

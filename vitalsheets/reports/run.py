@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.ordering import in_fixed_order
 from vitalsheets.periods import Period
 from vitalsheets.plans.columns import ALL_COLUMNS
 from vitalsheets.plans.forms import SHEET_COLUMNS, SHEET_KEY, STANDARD_FORMS, Form
-from vitalsheets.plans.line_lists import as_shown, line_lists, print_order
+from vitalsheets.plans.line_lists import as_shown, sheets_in_order
 from vitalsheets.sinks.manifests import ManifestLog
 from vitalsheets.sinks.sheets import write_sheets
 from vitalsheets.sources.extract import Extract
@@ -61,11 +60,8 @@ class ReportRun:
 
     def _write(self, forms: Sequence[Form]) -> DataFrame:
         log.info("reporting on deaths from %s through %s", self.period.start, self.period.finish)
-        openings = [form.sheet_table(self.extract.spark) for form in forms]
         with short_lived_tables():
-            lines = line_lists(self.extract, forms, self.period, self.run_day)
-            rows = stack([lines.withColumn("is_line", F.lit(True)), *openings])
-            rows = as_shown(in_fixed_order(rows, [*SHEET_KEY, "is_line", *print_order()]))
+            rows = as_shown(sheets_in_order(self.extract, forms, self.period, self.run_day))
 
         # Earlier sheets stay in force until the new rows are safely computed.
         parameters = {form: self._parameters(form) for form in forms}
