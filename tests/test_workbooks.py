@@ -2,13 +2,18 @@
 
 import io
 from xml.etree import ElementTree
+from xml.parsers.expat import ExpatError
 from zipfile import ZipFile
 
-from tests.support import as_stated, cause, certificate, rows_of
+import pyarrow as pa
+import pytest
+
+from tests.support import as_stated, cause, certificate, rows_of, stages_of
 from vitalsheets.plans.catalogues import starting
 from vitalsheets.plans.columns import STANDARD_LABELS
 from vitalsheets.plans.forms import WORKING_AGE_FORM, Form
 from vitalsheets.reports.workbooks import report_workbooks
+from vitalsheets.sinks import xlsx
 from vitalsheets.sinks.xlsx import Worksheet, read_workbook, write_workbook
 
 
@@ -33,6 +38,43 @@ def test_any_text_stays_the_same_text_in_a_well_formed_package():
     assert addresses[25:27] + addresses[-1:] == ["Z1", "AA1", "B2"]
 
 
+def test_batches_are_written_and_measured_like_single_rows(monkeypatch):
+    # The corrupted texts are made up for the test.
+    texts = [" я😀 ", None, "", "007", 'a\r\n\t"<&>', "\x00\ufffe", "_x0041_", "_x00", "41_", "&lt;"]
+    texts += ["</row><v>1</v>", 'xml:space="preserve">', "\uffff", "_x005F\r", "\x85\u2028"]
+    rows = [[a, n - 9 if n % 3 else None, b] for n, a in enumerate(texts) for b in texts]
+    header = ["one", "number", "other"]
+    batch = pa.record_batch(list(map(list, zip(*rows))), header)
+    single, batched = io.BytesIO(), io.BytesIO()
+    write_workbook(single, [Worksheet("all", [header, *rows])])
+    write_workbook(batched, [Worksheet("all", [header, batch[:0], batch[:37], batch[37:]])])
+    assert len({ZipFile(file).read("xl/worksheets/sheet1.xml") for file in (single, batched)}) == 1
+
+    numbers = [cell for row in rows for cell in row if isinstance(cell, int)]
+    lengths = [len(cell) for row in rows for cell in row if isinstance(cell, str)]
+    expected = (3, len(rows), len(numbers), len(lengths), sum(numbers), sum(lengths))
+    for size in (7, 1000, 10**6):
+        monkeypatch.setattr(xlsx, "_READ_BYTES", size)
+        assert dict(xlsx.measure_workbook(batched)) == {"all": expected}
+
+
+def test_a_cut_off_worksheet_is_not_measured():
+    whole, cut = io.BytesIO(), io.BytesIO()
+    write_workbook(whole, [Worksheet("all", [["label"], ["text"]])])
+    with ZipFile(whole) as book, ZipFile(cut, "w") as damaged:
+        for name in book.namelist():
+            damaged.writestr(name, book.read(name).removesuffix(b"</worksheet>"))
+    with pytest.raises(ExpatError):
+        list(xlsx.measure_workbook(cut))
+
+
+def test_each_workbook_is_read_back_by_a_task_of_its_own(spark, extract_of, tmp_path):
+    source = extract_of(cert=[certificate(1)], death_cause=[cause(1, 1, "I21")])
+    form = Form("own", {f"r{n}": starting("I21") for n in range(11)}, WORKING_AGE_FORM.sheets)
+    figures = as_stated(report_workbooks, spark, source, forms=[form], output=str(tmp_path))
+    assert max(stage.numTasks() for stage in stages_of(spark, figures.collect)) == 11
+
+
 def test_a_long_report_goes_on_in_worksheets_and_volumes_that_a_rerun_replaces(
     spark, extract_of, tmp_path
 ):

@@ -24,12 +24,18 @@ def in_fixed_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``row_no``, counting from 1 in each group, and ``group_size``. Null keys are equal.
+    """Add ``row_no``, counting from 1 in each group, and ``group_size``. Null keys are equal."""
+    return number_ordered_rows(in_fixed_order(rows, [*within, *order]), within).select(
+        *rows.columns, "row_no", "group_size"
+    )
+
+
+def number_ordered_rows(ordered: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Like ``number_rows``, for rows that ``in_fixed_order`` has sorted by their groups first.
 
     The sort lays a large group over many partitions. Only the sizes of these slices, one row per
     group and partition, go through a window, which finds the number that each slice starts from.
     """
-    ordered = in_fixed_order(rows, [*within, *order])
     sliced = ordered.withColumns(
         {
             # A monotonically increasing id holds its partition above the low 33 bits.
@@ -50,5 +56,5 @@ def number_rows(
         F.sum("rows").over(group).alias("group_size"),
     )
     return sliced.join(broadcast_if_small(shifts), ["_slice", "_group"]).select(
-        *rows.columns, (F.col("position") + F.col("_shift")).alias("row_no"), "group_size"
+        *ordered.columns, (F.col("position") + F.col("_shift")).alias("row_no"), "group_size"
     )

@@ -9,24 +9,25 @@ from __future__ import annotations
 
 import logging
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from itertools import chain, groupby, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalsheets.files import Folder, TaskFolder, file_name
 from vitalsheets.operators.frames import stack
-from vitalsheets.operators.ordering import number_rows
+from vitalsheets.operators.ordering import number_ordered_rows
 from vitalsheets.periods import Period
 from vitalsheets.plans.columns import ALL_COLUMNS
-from vitalsheets.plans.forms import SHEET_KEY, STANDARD_FORMS, Form
-from vitalsheets.plans.line_lists import as_shown, line_lists, print_order
+from vitalsheets.plans.forms import SHEET_COLUMNS, SHEET_KEY, STANDARD_FORMS, Form
+from vitalsheets.plans.line_lists import as_shown, sheets_in_order
 from vitalsheets.reports.run import form_folders
 from vitalsheets.sinks import xlsx
 from vitalsheets.sources.extract import Extract
@@ -38,9 +39,18 @@ log = logging.getLogger(__name__)
 ONLY_WORKSHEET = "Sheet1"
 
 _BOOK = ("form", "report_id", "volume")
+_WORKSHEET = (*_BOOK, "sheet_no", "page", "column_count", "group_size")
 _FIGURES = ("row_count", "number_cells", "text_cells", "number_sum", "total_chars")
 
 
+class _Stretch(NamedTuple):
+    """Consecutive rows of one worksheet, with their ``_BOOK`` and the rest of ``_WORKSHEET``."""
+
+    book: tuple
+    worksheet: tuple
+    cells: pa.RecordBatch
+
+
 def report_workbooks(
     spark: SparkSession,
     source: str,
@@ -61,17 +71,15 @@ def report_workbooks(
         raise ValueError(f"a worksheet takes a header and up to {xlsx.MOST_ROWS - 1} rows")
     titles = {form.name: _worksheet_titles(form) for form in forms}
     period = period or Period.default(run_day)
-    lines = line_lists(Extract(spark, source, period), forms, period, run_day)
+    lines = sheets_in_order(Extract(spark, source, period), forms, period, run_day)
     paths = form_folders(spark, forms, output, folders)
     targets = {name: Folder(spark, path).for_tasks() for name, path in paths.items()}
     labels = {form.name: form.headers for form in forms}
 
     ship_library(spark)
     books = materialize(
-        _in_volumes(lines, forms, worksheet_rows * worksheets_per_volume).mapInArrow(
-            partial(
-                _write_books, titles=titles, labels=labels, folders=targets, size=worksheet_rows
-            ),
+        _in_volumes(lines, forms, worksheet_rows, worksheets_per_volume).mapInArrow(
+            partial(_write_books, titles=titles, labels=labels, folders=targets),
             "form string, report_id string, volume long",
         )
     )
@@ -81,7 +89,8 @@ def report_workbooks(
     last_volumes.foreach(partial(_empty_later_volumes, folders=targets))
 
     worksheet = "form string, report_id string, sheet string, sheet_no long, column_count long"
-    figures = books.repartition(*_BOOK).mapInArrow(
+    # A row stands for a whole workbook. Going by their size, Spark would give all to one task.
+    figures = books.repartitionByRange(books.count(), *_BOOK).mapInArrow(
         partial(_measure_books, folders=targets),
         ", ".join([worksheet, *(f"{name} long" for name in _FIGURES)]),
     )
@@ -99,15 +108,25 @@ def _worksheet_titles(form: Form) -> list[str]:
     return titles
 
 
-def _in_volumes(lines: DataFrame, forms: Sequence[Form], volume_rows: int) -> DataFrame:
-    """Each volume's rows together and in order. Each sheet opens with an unnumbered row."""
-    numbered = as_shown(number_rows(lines, print_order(), SHEET_KEY))
-    numbered = numbered.withColumn("volume", F.expr(f"(row_no - 1) DIV {volume_rows} + 1"))
-    needed = numbered.groupBy("form", "report_id").agg(F.max("volume").alias("volumes"))
+def _in_volumes(lines: DataFrame, forms: Sequence[Form], size: int, pages: int) -> DataFrame:
+    """Each volume's rows together and in order, ``size`` to a ``page`` of a sheet.
+
+    The row that opens a sheet is repeated in every volume of its report.
+    """
+    numbered = as_shown(number_ordered_rows(lines, SHEET_KEY)).withColumns(
+        {name: F.col(name) - 1 for name in ("row_no", "group_size")}
+    )
+    placed = numbered.where("is_line").selectExpr(
+        "*",
+        f"(row_no - 1) DIV {size * pages} + 1 AS volume",
+        f"(row_no - 1) DIV {size} % {pages} + 1 AS page",
+    )
     openings = (
-        stack(form.sheet_table(lines.sparkSession) for form in forms)
-        .join(needed, ["form", "report_id"], "left")
-        .withColumn("volume", F.expr("explode(sequence(1, coalesce(volumes, 1)))"))
+        numbered.where("is_line IS NULL")
+        .select(*SHEET_COLUMNS, "row_no", "group_size")
+        .withColumn("longest", F.max("group_size").over(Window.partitionBy("form", "report_id")))
+        .withColumn("volumes", F.expr(f"greatest(longest - 1, 0) DIV {size * pages} + 1"))
+        .selectExpr("*", "explode(sequence(1, volumes)) AS volume", "1L AS page")
     )
     sheet_no = F.coalesce(
         *(
@@ -117,10 +136,9 @@ def _in_volumes(lines: DataFrame, forms: Sequence[Form], volume_rows: int) -> Da
         )
     )
     return (
-        stack([numbered, openings])
-        .select(
-            *_BOOK, sheet_no.alias("sheet_no"), "column_count", "row_no", "group_size", *ALL_COLUMNS
-        )
+        stack([placed, openings])
+        .withColumn("sheet_no", sheet_no)
+        .select(*_WORKSHEET, "row_no", *ALL_COLUMNS)
         .repartition(*_BOOK)
         .sortWithinPartitions(*_BOOK, "sheet_no", "row_no")
     )
@@ -140,25 +158,29 @@ def _write_books(
     titles: Mapping[str, Sequence[str]],
     labels: Mapping[str, Sequence[str]],
     folders: Mapping[str, TaskFolder],
-    size: int,
 ) -> Iterator[pa.RecordBatch]:
-    def worksheets(form: str, rows: Iterator[dict]) -> Iterator[xlsx.Worksheet]:
-        for number, sheet in groupby(rows, itemgetter("sheet_no")):
-            title, header = titles[form][number], labels[form][: next(sheet)["column_count"]]
-            cells, page = itemgetter(*ALL_COLUMNS[: len(header)]), 0
-            for page, first in enumerate(sheet, 1):
-                shown = chain([header, cells(first)], map(cells, islice(sheet, size - 1)))
-                yield xlsx.Worksheet(_numbered(title, page), shown, first["group_size"])
-            if not page:
-                yield xlsx.Worksheet(title, [header])
-
-    all_rows = (row for batch in batches for row in batch.to_pylist())
-    for book, rows in groupby(all_rows, itemgetter(*_BOOK)):
+    def worksheets(form: str, stretches: Iterator[_Stretch]) -> Iterator[xlsx.Worksheet]:
+        for (number, page, width, rows), own in groupby(stretches, attrgetter("worksheet")):
+            shown = chain([labels[form][:width]], (stretch.cells for stretch in own))
+            yield xlsx.Worksheet(_numbered(titles[form][number], page), shown, rows)
+
+    for book, stretches in groupby(_stretches(batches), attrgetter("book")):
         with folders[book[0]].writing(_book_name(*book[1:])) as file:
-            xlsx.write_workbook(file, worksheets(book[0], rows))
+            xlsx.write_workbook(file, worksheets(book[0], stretches))
         yield pa.RecordBatch.from_pylist([dict(zip(_BOOK, book))])
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stretch]:
+    """Cut batches where the worksheet changes. The row that opens a sheet has no cells."""
+    for batch in batches:
+        ends = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in _WORKSHEET)
+        for start, stop in pairwise(sorted({0, *chain(*ends)})):
+            place = {name: batch[name][start].as_py() for name in _WORKSHEET}
+            first = start + (batch["row_no"][start].as_py() == 0)
+            cells = batch.select(ALL_COLUMNS[: place["column_count"]])[first:stop]
+            yield _Stretch(tuple(map(place.pop, _BOOK)), tuple(place.values()), cells)
+
+
 def _empty_later_volumes(book: tuple[str, str, int], folders: Mapping[str, TaskFolder]) -> None:
     form, report_id, volume = book
     filled = set(folders[form].filled_files())
@@ -172,21 +194,9 @@ def _measure_books(
     for book in (row for batch in batches for row in batch.to_pylist()):
         name, sheets, page = _book_name(book["report_id"], book.pop("volume")), [], 0
         with folders[book["form"]].reading(name) as file:
-            for title, rows in xlsx.read_workbook(file):
+            for title, figures in xlsx.measure_workbook(file):
                 page = page + 1 if sheets and title == _numbered(sheets[-1], page + 1) else 1
                 if page == 1:
                     sheets.append(title)
                 sheet = {"sheet": sheets[-1], "sheet_no": len(sheets)}
-                figures = {"column_count": len(next(rows))} | _figures(rows)
-                yield pa.RecordBatch.from_pylist([book | sheet | figures])
-
-
-def _figures(rows: Iterator[list[str | int]]) -> dict[str, int]:
-    totals: Counter[str] = Counter()
-    for row in rows:
-        numbers = [cell for cell in row if isinstance(cell, int)]
-        lengths = [len(cell) for cell in row if isinstance(cell, str)]
-        totals.update(
-            dict(zip(_FIGURES, (1, len(numbers), len(lengths), sum(numbers), sum(lengths))))
-        )
-    return {name: totals[name] for name in _FIGURES}
+                yield pa.RecordBatch.from_pylist([book | sheet | figures._asdict()])
