@@ -4,7 +4,7 @@ import csv
 import inspect
 import tempfile
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import unquote
@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from vitalsheets.periods import Period
 from vitalsheets.plans.catalogues import RANGES, exactly, starting
@@ -106,8 +107,17 @@ def stages_of(spark, action):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    return [store.lastStageAttempt(n) for n in sorted({n for job in jobs for n in job.stageIds})]
+    stages = {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        records = {}
+        for number in job.stageIds:
+            # In a long session Spark discards records, first those of the stages that it skipped.
+            with suppress(Py4JJavaError):
+                records[number] = store.lastStageAttempt(number)
+        complete = sum(stage.status().name() == "COMPLETE" for stage in records.values())
+        assert complete >= store.job(job.jobId).numCompletedStages(), "a stage that ran is missing"
+        stages |= records
+    return [stages[number] for number in sorted(stages)]
 
 
 def shuffled_rows(spark, action):
